@@ -1,0 +1,112 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, StringType, StructType
+
+from sightmill.storage import materialize
+
+BROADCAST_BYTES = 64 * 2**20
+# A key is split into parts that each receive about this many bytes from the lookup.
+BYTES_PER_PART = 32 * 2**20
+# Only the most frequent keys are split: any other holds less than 1/SPLIT_KEYS of the rows.
+SPLIT_KEYS = 10_000
+CLASSES_PER_TILE = 128
+
+
+class Lookup:
+    """A table of one row per key, stored and measured once so that joins can be fitted to it.
+
+    A small lookup is broadcast and the other side stays in place. A large one is joined by
+    shuffle, with the other side's frequent keys salted over several tasks.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self.table, self.key = materialize(table), key
+        totals = self.table.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(table))))
+        self.n_rows, self.n_bytes = totals.collect()[0]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.n_bytes <= BROADCAST_BYTES
+
+    def attach(
+        self, rows: DataFrame, how: str = "inner", on: str | None = None, suffix: str = ""
+    ) -> DataFrame:
+        """Add the lookup's columns, with ``suffix``, to rows that hold its key in column ``on``."""
+        on = on or self.key
+        names = (on if name == self.key else name + suffix for name in self.table.columns)
+        table = self.table.toDF(*names)
+        if self.is_small:
+            return rows.join(F.broadcast(table), on, how)
+        rows_per_part = BYTES_PER_PART * self.n_rows / max(self.n_bytes, 1)
+        return _salted_join(rows, table, on, how, max(rows_per_part, 1))
+
+    def attach_unique(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`attach` for rows in which the key is unique too, so that no salt is needed."""
+        return rows.join(self.table.hint("broadcast" if self.is_small else "merge"), self.key, how)
+
+
+def pair_classes(summaries: DataFrame) -> DataFrame:
+    """The cells of a class-by-class report, from a table of one row per ``label``.
+
+    Each class meets itself and every later class; columns get the suffixes ``_a`` and ``_b``.
+    The triangle is cut into tiles, so no task has to hold all classes.
+    """
+    summaries = materialize(summaries)
+    n_tiles = max(1, math.ceil(summaries.count() / CLASSES_PER_TILE))
+
+    def side(own: str, other: str) -> DataFrame:
+        return summaries.toDF(*(name + own for name in summaries.columns)).select(
+            "*",
+            F.pmod(F.hash(f"label{own}"), F.lit(n_tiles)).alias(f"tile{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))).alias(f"tile{other}"),
+        )
+
+    tile = ["tile_a", "tile_b"]
+    pairs = side("_a", "_b").join(side("_b", "_a").hint("merge"), tile)
+    return pairs.where(F.col("label_a") <= F.col("label_b")).drop(*tile)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, rows_per_part: float
+) -> DataFrame:
+    frequent_keys = materialize(
+        rows.groupBy(F.col(key).alias("_key"))
+        .agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"))
+        .limit(SPLIT_KEYS)
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.join(F.broadcast(frequent_keys), F.col(key).eqNullSafe(F.col("_key")), "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_parts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), parts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    return sum((_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(16))
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_bytes(value[field.name], field.dataType) for field in data_type)
+        case ArrayType(elementType=FloatType()):
+            content = 4 * F.array_size(value)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes(item, element))
+        case _:
+            content = F.lit(0)
+    return 8 + F.coalesce(content, F.lit(0))

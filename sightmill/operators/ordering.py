@@ -1,0 +1,71 @@
+"""Positions and running totals within groups that are too large for one window partition.
+
+A class or a camera may hold a third of all rows, and ``Window.partitionBy(group)`` would send
+them to one task. Here the sort order is cut into slices of even size, windows run inside a
+slice, and only one total per slice and group is brought together.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sightmill.storage import materialize
+
+SLICE = "_slice"
+
+
+def slice_in_order(
+    table: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add ``SLICE``, a number that never decreases along a group's order. Pass narrow rows.
+
+    The input is stored because range partitioning reads it twice. The output is stored because
+    the ranges come from a random sample, and every later reader has to see the same ones.
+    """
+    ranged = materialize(table).repartitionByRange(*group, *order)
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+
+
+def total_before(
+    table: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over the earlier rows of the same group.
+
+    ``order`` must tell the rows of a group apart, and ``group`` columns must not be null.
+    """
+    sliced = slice_in_order(table, group, order)
+    part = [*group, SLICE]
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(*earlier)
+    offsets = (
+        sliced.groupBy(*part)
+        .agg(F.sum(value).alias("_total"))
+        .select(*part, F.zeroifnull(F.sum("_total").over(earlier_slices)).alias("_offset"))
+    )
+    total = F.col("_offset") + F.zeroifnull(F.sum(value).over(earlier_rows))
+    return sliced.join(offsets.hint("shuffle_hash"), part).select(*table.columns, total.alias(name))
+
+
+def number_rows(
+    table: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "position"
+) -> DataFrame:
+    """Add each row's position within its group, counted from 0."""
+    return total_before(table, group, order, F.lit(1), name)
+
+
+def top_per_group(
+    table: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
+    """The first ``n`` rows of each group, with their ``rank`` from 1.
+
+    Spark keeps only ``n`` rows per group and task ahead of the shuffle, as long as ``n`` is
+    within its window group limit. Beyond that the rows are numbered slice by slice.
+    """
+    limit = int(table.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if n <= limit:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return table.withColumn("rank", rank).where(F.col("rank") <= n)
+    leading = number_rows(table, group, order, "rank").where(F.col("rank") < n)
+    return leading.withColumn("rank", (F.col("rank") + 1).cast("int"))

@@ -1,0 +1,30 @@
+"""Bad input travels as data.
+
+A step that meets a damaged file or frame does not raise. It emits a row whose ``problem`` column
+says what is wrong, and later steps pass that row along. One scan of the input so yields both
+the results and the reject list.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sightmill.storage import materialize, replace_table
+
+PROBLEM = "problem"
+
+
+def accepted(table: DataFrame) -> DataFrame:
+    """The rows without a problem."""
+    return table.where(F.col(PROBLEM).isNull()).drop(PROBLEM)
+
+
+def rejected(table: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a problem: the given identifying columns and the problem."""
+    return table.where(F.col(PROBLEM).isNotNull()).select(*columns, PROBLEM)
+
+
+def set_aside(table: DataFrame, path: str, *columns: str) -> DataFrame:
+    """Compute ``table`` once, save its :func:`rejected` rows at ``path`` and return the others."""
+    table = materialize(table)
+    replace_table(rejected(table, *columns), path)
+    return accepted(table)

@@ -1,0 +1,32 @@
+"""Steps whose cost depends on the size of a table, each behind a check of that size."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a model-sized table. A larger one raises; it is never cut short."""
+    rows = table.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit:,} {what}, found more")
+    return rows
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few local rows, such as model names or fitted figures, as a DataFrame."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core work when a scan has too few splits. Large inputs are left unshuffled.
+
+    Spark sizes splits by stored bytes, which say little about the cost of embedding an image.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
