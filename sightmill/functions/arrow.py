@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long, non-null lists as a matrix with one row per list."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, rows: np.ndarray | None = None) -> np.ndarray:
+    """Equally long, non-null lists as the rows of a matrix; ``rows`` masks which to take."""
     if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
+    if rows is not None and not rows.all():
+        vectors = vectors.filter(rows)
     values = vectors.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
@@ -25,3 +27,10 @@ def from_arrays(arrays: Sequence[np.ndarray]) -> pa.ListArray:
     """Arrays of any sizes, each flattened, as a list column."""
     offsets = pa.array(np.cumsum([0, *(array.size for array in arrays)]), pa.int32())
     return pa.ListArray.from_arrays(offsets, np.concatenate([array.ravel() for array in arrays]))
+
+
+def with_gaps(values: pa.Array, present: np.ndarray) -> pa.Array:
+    """``values`` placed, in order, where ``present`` is true, with nulls in between."""
+    if present.all():
+        return values
+    return values.take(pa.array(np.cumsum(present) - 1, mask=~present))

@@ -2,45 +2,48 @@
 
 import numpy as np
 
-from sightmill.functions.vectors import lengths
+from sightmill.functions.vectors import lengths, row_dots
 
-_SCORES_PER_STEP = 2**20
-_PAIRS_PER_STEP = 256
+_QUERIES_PER_STEP = 256
+_PAIRS_PER_STEP = 64
 
 
-def best_matches(
-    queries: np.ndarray, corpus: np.ndarray, corpus_ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, corpus rows and cosines of each query's ``k`` best, ties to the lowest id.
+class Matcher:
+    """A block of corpus vectors and their ids, ready to be searched.
 
     A single-precision matrix product finds every pair that can be among the best, given its
     rounding error. Those are measured again, one by one in double precision, so that equal
     vectors tie exactly in whichever block they lie.
     """
-    k = min(k, len(corpus))
-    if not k or not len(queries):
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    query_lengths, corpus_lengths = lengths(queries), lengths(corpus)
-    unit_corpus = (corpus / corpus_lengths[:, None]).astype(np.float32)
-    margin = (corpus.shape[1] + 2) * np.finfo(np.float32).eps
-
-    def measure(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        dots = np.vecdot(queries[left].astype(np.float64), corpus[right].astype(np.float64))
-        return dots / (query_lengths[left] * corpus_lengths[right])
-
-    found = []
-    for block in _steps(len(queries), max(1, _SCORES_PER_STEP // len(corpus))):
-        rough = (queries[block] / query_lengths[block, None]).astype(np.float32) @ unit_corpus.T
-        bar = (rough.max(axis=1) if k == 1 else np.partition(rough, -k, axis=1)[:, -k]) - margin
-        left, right = np.divmod(np.flatnonzero(rough >= bar[:, None]), len(corpus))
-        left += block.start
-        parts = _steps(len(left), _PAIRS_PER_STEP)
-        cosines = np.concatenate([measure(left[part], right[part]) for part in parts])
-        order = np.lexsort((corpus_ids[right], -cosines, left))
+
+    def __init__(self, corpus: np.ndarray, ids: np.ndarray):
+        self.corpus, self.ids, self.lengths = corpus, ids, lengths(corpus)
+        self.units = _unit_rows(corpus, self.lengths)
+
+    def best(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query rows, corpus rows and cosines of each query's ``k`` best; ties to the lowest id."""
+        k = min(k, len(self.corpus))
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for start in range(0, len(queries) if k else 0, _QUERIES_PER_STEP):
+            left, right, cosines = self._best_of_few(queries[start : start + _QUERIES_PER_STEP], k)
+            found.append((start + left, right, cosines))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _best_of_few(self, queries: np.ndarray, k: int):
+        query_lengths = lengths(queries)
+        rough = _unit_rows(queries, query_lengths) @ self.units.T
+        kth_best = rough.max(axis=1) if k == 1 else np.partition(rough, -k, axis=1)[:, -k]
+        margin = (queries.shape[1] + 2) * np.finfo(np.float32).eps
+        left, right = np.divmod(np.flatnonzero(rough >= (kth_best - margin)[:, None]), len(self.ids))
+
+        cuts = range(_PAIRS_PER_STEP, len(left), _PAIRS_PER_STEP)
+        steps = zip(np.split(left, cuts), np.split(right, cuts))
+        dots = np.concatenate([row_dots(queries[a], self.corpus[b]) for a, b in steps])
+        cosines = dots / (query_lengths[left] * self.lengths[right])
+        order = np.lexsort((self.ids[right], -cosines, left))
         best = order[np.arange(len(left)) - np.searchsorted(left, left) < k]
-        found.append((left[best], right[best], cosines[best]))
-    return tuple(np.concatenate(column) for column in zip(*found))
+        return left[best], right[best], cosines[best]
 
 
-def _steps(total: int, size: int) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, total, size)]
+def _unit_rows(matrix: np.ndarray, row_lengths: np.ndarray) -> np.ndarray:
+    return np.divide(matrix, row_lengths[:, None], out=np.empty(matrix.shape, np.float32))

@@ -17,6 +17,8 @@ FEATURE_WIDTH = 512
 # Vector lengths count as at least this, so that a zero vector has cosine 0 with everything.
 MIN_LENGTH = 1e-6
 
+_ROWS_PER_STEP = 64
+
 
 def all_finite(vector: Column | str) -> Column:
     """Whether a non-empty array holds no null, NaN or infinity. Never null itself.
@@ -34,21 +36,23 @@ def is_usable(vector: Column | str, width: int = FEATURE_WIDTH) -> Column:
     return F.array_size(vector).eqNullSafe(width) & all_finite(vector)
 
 
-def lengths(matrix: np.ndarray) -> np.ndarray:
-    """The Euclidean length of each row, in double precision and at least ``MIN_LENGTH``."""
-    matrix = matrix.astype(np.float64, copy=False)
-    return np.maximum(np.sqrt(np.vecdot(matrix, matrix)), MIN_LENGTH)
-
+def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Dot products along the last axis, broadcast over the others, in double precision.
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Rows scaled so that their dot products are their cosines."""
-    return matrix / lengths(matrix)[:, None]
+    Each is computed on its own, so equal vectors give equal results bit for bit. Rows are
+    widened a few at a time, which keeps the copies within the processor's cache.
+    """
+    result = np.empty(np.broadcast_shapes(left.shape, right.shape)[:-1])
+    for start in range(0, len(result), _ROWS_PER_STEP):
+        rows = slice(start, start + _ROWS_PER_STEP)
+        sides = (side if len(side) == 1 else side[rows] for side in (left, right))
+        np.vecdot(*sides, dtype=np.float64, out=result[rows])
+    return result
 
 
-def row_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The cosine of each row of ``left`` with the same row of ``right``, in double precision."""
-    left, right = left.astype(np.float64), right.astype(np.float64)
-    return np.vecdot(left, right) / (lengths(left) * lengths(right))
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, taken as at least ``MIN_LENGTH``."""
+    return np.maximum(np.sqrt(row_dots(matrix, matrix)), MIN_LENGTH)
 
 
 def cosine(left: Column | str, right: Column | str) -> Column:
@@ -64,6 +68,7 @@ def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
     result = np.full(len(left), np.nan)
     for width in np.unique(widths[widths > 0]):
         rows = (widths == width) & (right_widths == width)
+        a, b = (to_matrix(side, rows) for side in (left, right))
         with np.errstate(invalid="ignore"):
-            result[rows] = row_cosines(to_matrix(left.filter(rows)), to_matrix(right.filter(rows)))
+            result[rows] = row_dots(a, b) / (lengths(a) * lengths(b))
     return pa.array(result, mask=np.isnan(result))

@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sightmill.functions.arrow import from_matrix, to_matrix
+from sightmill.functions.arrow import from_matrix, to_matrix, with_gaps
 from sightmill.functions.columns import constant
+from sightmill.functions.vectors import row_dots
 from sightmill.models.classifier import MAX_CLASSES, Classifier
 from sightmill.operators.sizing import collect_at_most
 from sightmill.session import ship_package
@@ -110,10 +111,8 @@ class LinearModel(Classifier):
 
         def linear_scores(vectors: pa.Array) -> pa.Array:
             fits = pc.list_value_length(vectors).fill_null(-1).to_numpy() == weights.shape[1]
-            matrix = to_matrix(vectors if fits.all() else vectors.filter(fits)).astype(np.float64)
-            # One dot product per row and class: equal vectors get equal scores, bit for bit.
-            margins = np.vecdot(matrix.reshape(-1, 1, weights.shape[1]), weights) + intercepts
-            return from_matrix(margins).take(pa.array(np.cumsum(fits) - 1, mask=~fits))
+            matrix = to_matrix(vectors, fits).reshape(-1, 1, weights.shape[1])
+            return with_gaps(from_matrix(row_dots(matrix, weights[None]) + intercepts), fits)
 
         ship_package(table.sparkSession)
         return table.withColumn(name, F.arrow_udf(linear_scores, "array<double>")("features"))

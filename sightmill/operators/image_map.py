@@ -6,6 +6,7 @@ size. Only their result returns to the JVM: 2 kB of features, say, and not a 600
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sightmill.functions.arrow import with_gaps
 from sightmill.functions.pixels import UnreadableImage
 from sightmill.functions.png import decode_png
 from sightmill.operators.rejects import PROBLEM
@@ -63,7 +65,7 @@ def _present(content: bytes | None) -> bytes:
 
 
 def _from_bgr(image: np.ndarray) -> np.ndarray:
-    return image[:, :, 2::-1]
+    return image[:, :, [2, 1, 0, 3]] if image.shape[2] == 4 else image[:, :, ::-1]
 
 
 def _from_bytes(height: int, width: int, pixels: bytes) -> np.ndarray:
@@ -108,13 +110,11 @@ def map_images(
 
     def to_batch(carried: pa.RecordBatch, chunk: list[_Found]) -> pa.RecordBatch:
         rows, numbers, images, problems = zip(*chunk)
-        missing = np.array([image is None for image in images])
-        present = [image for image in images if image is not None]
-        values = transform(present) if present else [[] for _ in value_types]
-        places = pa.array(np.cumsum(~missing) - 1, mask=missing)
+        present = np.array([image is not None for image in images])
+        values = transform(list(compress(images, present))) if present.any() else repeat([])
         arrays = [column.take(pa.array(rows)) for column in carried.columns]
         arrays += [pa.array(numbers, pa.int64())] if reader.numbered_as else []
-        arrays += [pa.array(column, kind).take(places) for column, kind in zip(values, value_types)]
+        arrays += [with_gaps(pa.array(*typed), present) for typed in zip(values, value_types)]
         return pa.record_batch([*arrays, pa.array(problems, pa.string())], names=schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

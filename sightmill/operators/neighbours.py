@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sightmill.operators.joins import Lookup
 from sightmill.operators.ordering import top_per_group
-from sightmill.operators.search import approximate_search, exact_search
+from sightmill.operators.search import DEFAULT_RECALL, CellIndex, exact_search
 from sightmill.operators.similarity import first_members
 from sightmill.storage import materialize
 
@@ -20,7 +20,7 @@ def most_similar_to_examples(samples: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("label", example_id, "rank", "match_id", "match_label", "cosine")
 
 
-def nearest_neighbours(samples: DataFrame, k: int = 5, recall: float = 0.97) -> DataFrame:
+def nearest_neighbours(samples: DataFrame, k: int = 5, recall: float = DEFAULT_RECALL) -> DataFrame:
     """About the ``k`` most similar other samples of every usable sample.
 
     The search runs on distinct vectors, and copies share its answer. A vector's ``k + 1`` lowest
@@ -39,7 +39,7 @@ def nearest_neighbours(samples: DataFrame, k: int = 5, recall: float = 0.97) ->
     )
     queries = vectors.select(F.col("id").alias("query_id"), "fingerprint", "features")
     corpus = vectors.select(F.col("id").alias("match_id"), "copies", "features")
-    matches = approximate_search(queries, corpus, k + 1, recall).select("*", F.inline("copies"))
+    matches = CellIndex(corpus, recall).search(queries, k + 1).select("*", F.inline("copies"))
 
     candidate = F.struct((-F.col("cosine")).alias("order"), "id", "label", "cosine")
     closest = F.slice(F.sort_array(F.collect_list(candidate)), 1, k + 1).alias("closest")
@@ -61,12 +61,12 @@ def nearest_neighbours(samples: DataFrame, k: int = 5, recall: float = 0.97) ->
 
 
 def match_to_samples(
-    vectors: DataFrame, key: str, samples: DataFrame, recall: float = 0.97
+    vectors: DataFrame, key: str, samples: DataFrame, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """For each of ``vectors``, about the most similar sample; nulls if there are no samples."""
     queries = materialize(vectors.select(F.col(key).alias("query_id"), "features"))
     distinct = top_per_group(samples.select("*", _fingerprint()), ["fingerprint"], ["sample_id"], 1)
-    matches = approximate_search(queries, materialize(_as_corpus(distinct)), 1, recall)
+    matches = CellIndex(materialize(_as_corpus(distinct)), recall).search(queries, 1)
     answered = queries.select("query_id").join(matches, "query_id", "left")
     return answered.select(F.col("query_id").alias(key), "match_id", "match_label", "cosine")
 

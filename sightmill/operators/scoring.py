@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.functions.columns import constant
+from sightmill.functions.video_decoders import VideoDecoder
 from sightmill.models.classifier import Classifier
 from sightmill.models.networks import Network
 from sightmill.operators.image_map import BGR_PIXELS, PNG_FILES, ImageReader
 from sightmill.operators.images import check_frames, embed_images
-from sightmill.sources.videos import VideoDecoder, embed_video_frames
+from sightmill.sources.videos import embed_video_frames
 
 FRAME_KEY = ["camera_id", "frame_no"]
 UPLOAD_KEY = ["upload_id"]

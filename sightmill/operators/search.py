@@ -8,7 +8,6 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +15,14 @@ from pyspark.sql.types import StructType
 
 from sightmill.functions.arrow import from_matrix, to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
-from sightmill.functions.matching import best_matches
+from sightmill.functions.matching import Matcher
 from sightmill.operators import joins
 from sightmill.operators.joins import Lookup
 from sightmill.operators.ordering import top_per_group
 from sightmill.session import ship_package
 from sightmill.storage import materialize
 
+DEFAULT_RECALL = 0.97
 MIN_CELL_SIZE, MAX_CELL_SIZE = 64, 2048
 MAX_BROADCAST_PIVOTS = 8192
 VECTORS_PER_TILE = 8192
@@ -52,77 +52,78 @@ def exact_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     return _keep_best(reduce(DataFrame.union, map(scan, range(n_portions))), k)
 
 
-def approximate_search(
-    queries: DataFrame, corpus: DataFrame, k: int, recall: float = 0.97, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """About the ``k`` best matches of any number of queries, with exact cosines.
+class CellIndex:
+    """An inverted-file index, for approximate search with any number of queries.
 
-    An inverted-file search. Random corpus vectors serve as pivots, each vector joins the cell of
-    its nearest pivot, and a query visits only its nearest cells. How many it visits is not
-    fixed: it is measured, as the number at which trial queries find the share ``recall`` of
-    their true matches. Both tables are read several times, so pass stored ones, and remove
-    copies from the corpus first, as no choice of pivots can tell them apart.
+    Random corpus vectors serve as pivots, each vector joins the cell of its nearest pivot, and a
+    query visits only its nearest cells. How many it visits is not fixed: it is measured, as the
+    number at which trial queries find the share ``recall`` of their true matches. The pivots are
+    broadcast while they are few, and get an index of their own beyond that.
+
+    Corpus and queries are read several times, so pass stored tables. Remove copies from the
+    corpus first, as no choice of pivots can tell them apart.
     """
-    ship_package(corpus.sparkSession)
-    n_vectors, lowest_id = corpus.agg(F.count("*"), F.min("match_id")).collect()[0]
-    cell_size = min(max(2 * math.isqrt(n_vectors), MIN_CELL_SIZE), MAX_CELL_SIZE)
-    is_pivot = (draw_below(cell_size, seed, "match_id") == 0) | (F.col("match_id") == lowest_id)
-    pivots = _Pivots(corpus.where(is_pivot).select("match_id", "features"), recall, seed + 1)
-
-    # A pivot belongs to its own cell. So no cell is empty, and k visits always yield k matches.
-    cell = F.when(is_pivot, F.col("match_id")).otherwise(F.col("_cells")[0])
-    members = materialize(pivots.route(corpus, "match_id", 1).withColumn("_cell", cell).drop("_cells"))
-    n_visits = max(k, _visits_needed(queries, members, pivots, k, recall, seed))
-    routed = materialize(pivots.route(queries, "query_id", n_visits))
-    visitors = routed.withColumn("_cell", F.explode("_cells")).drop("_cells")
-    return _keep_best(_match_in_cells(visitors, members, k), k)
-
-
-class _Pivots:
-    """Finds the nearest pivots: by broadcast if they are few, else by a search of their own."""
-
-    def __init__(self, pivots: DataFrame, recall: float, seed: int):
-        self.table, self.recall, self.seed = materialize(pivots), recall, seed
-        self.count = self.table.count()
-        self.shared = None
-        if self.count <= MAX_BROADCAST_PIVOTS:
-            self.shared = pivots.sparkSession.sparkContext.broadcast(self.table.toArrow())
-
-    def route(self, points: DataFrame, key: str, n: int) -> DataFrame:
+
+    def __init__(self, corpus: DataFrame, recall: float = DEFAULT_RECALL, seed: int = DEFAULT_SEED):
+        ship_package(corpus.sparkSession)
+        self.recall, self.seed = recall, seed
+        n_vectors, lowest_id = corpus.agg(F.count("*"), F.min("match_id")).collect()[0]
+        cell_size = min(max(2 * math.isqrt(n_vectors), MIN_CELL_SIZE), MAX_CELL_SIZE)
+        is_pivot = (draw_below(cell_size, seed, "match_id") == 0) | (F.col("match_id") == lowest_id)
+        pivots = materialize(corpus.where(is_pivot).select("match_id", "features"))
+        self.n_cells = pivots.count()
+        if self.n_cells <= MAX_BROADCAST_PIVOTS:
+            self.pivots = corpus.sparkSession.sparkContext.broadcast(pivots.toArrow())
+        else:
+            self.pivots = CellIndex(pivots, recall, seed + 1)
+
+        # A pivot is in its own cell. So no cell is empty, and k visits always yield k matches.
+        cell = F.when(is_pivot, F.col("match_id")).otherwise(F.col("_cells")[0])
+        routed = self._route(corpus, "match_id", 1)
+        self.members = materialize(routed.withColumn("_cell", cell).drop("_cells"))
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """About the ``k`` best matches of each query, with their exact cosines."""
+        n_visits = max(k, self._visits_needed(queries, k))
+        routed = materialize(self._route(queries, "query_id", n_visits))
+        visitors = routed.withColumn("_cell", F.explode("_cells")).drop("_cells")
+        return _keep_best(_match_in_cells(visitors, self.members, k), k)
+
+    def _route(self, points: DataFrame, key: str, n: int) -> DataFrame:
         """Add ``_cells``: the ids of each point's ``n`` nearest pivots, nearest first."""
-        if self.shared is None:
-            asking = points.select(F.col(key).alias("query_id"), "features")
-            nearest = approximate_search(asking, self.table, n, self.recall, self.seed)
+        pivots, n = self.pivots, min(n, self.n_cells)
+        if isinstance(pivots, CellIndex):
+            nearest = pivots.search(points.select(F.col(key).alias("query_id"), "features"), n)
             in_order = F.sort_array(F.collect_list(F.struct("rank", "match_id")))["match_id"]
             cells = nearest.groupBy(F.col("query_id").alias(key)).agg(in_order.alias("_cells"))
             return points.join(cells.hint("shuffle_hash"), key)
-        shared, n = self.shared, min(n, self.count)
-
-        def nearest_pivots(vectors: pa.Array) -> pa.Array:
-            ids, pivots = shared.value["match_id"].to_numpy(), to_matrix(shared.value["features"])
-            _, rows, _ = best_matches(to_matrix(vectors), pivots, ids, n)
-            return from_matrix(ids[rows].reshape(len(vectors), n))
-
-        return points.withColumn("_cells", F.arrow_udf(nearest_pivots, "array<bigint>")("features"))
-
-
-def _visits_needed(
-    queries: DataFrame, members: DataFrame, pivots: _Pivots, k: int, recall: float, seed: int
-) -> int:
-    """The fewest cells to visit so that trial queries find ``recall`` of their true matches."""
-    one_in = max(1, queries.count() // CALIBRATION_QUERIES)
-    trial = queries.where(draw_below(one_in, ~seed, "query_id") == 0).select("query_id", "features")
-    truth = exact_search(trial, members.select("match_id", "_cell", "features"), k)
-    truth = materialize(truth.select("query_id", "_cell"))
-    horizon = 8 * k
-    while True:
-        routes = pivots.route(trial, "query_id", horizon).drop("features")
-        found_at = truth.join(routes, "query_id").select(F.array_position("_cells", F.col("_cell")))
-        visits = np.array([row[0] or np.inf for row in found_at.collect()])
-        needed = np.quantile(visits, recall, method="inverted_cdf") if len(visits) else 1
-        if needed <= horizon or horizon >= pivots.count:
-            return int(min(needed, horizon))
-        horizon *= 4
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = _matcher(pivots.value)
+            for batch in batches:
+                _, rows, _ = matcher.best(to_matrix(batch["features"]), n)
+                cells = matcher.ids[rows].reshape(batch.num_rows, n)
+                yield batch.append_column("_cells", from_matrix(cells))
+
+        return points.mapInArrow(route, f"{points.schema.toDDL()}, _cells array<bigint>")
+
+    def _visits_needed(self, queries: DataFrame, k: int) -> int:
+        """The fewest cells to visit so that trial queries find ``recall`` of their true matches."""
+        one_in = max(1, round(queries.count() / CALIBRATION_QUERIES))
+        is_trial = draw_below(one_in, ~self.seed, "query_id") == 0
+        trial = materialize(queries.where(is_trial).select("query_id", "features"))
+        true_matches = exact_search(trial, self.members.select("match_id", "_cell", "features"), k)
+        truth = materialize(true_matches.select("query_id", "_cell"))
+        place = F.array_position("_cells", F.col("_cell"))
+        found_at = F.when(place > 0, place).otherwise(math.inf)
+        quantile = F.zeroifnull(F.percentile_approx(found_at, self.recall))
+        horizon = 8 * k
+        while True:
+            routes = self._route(trial, "query_id", horizon).drop("features")
+            (needed,) = truth.join(routes, "query_id").agg(quantile).collect()[0]
+            if needed <= horizon or horizon >= self.n_cells:
+                return int(min(needed, horizon))
+            horizon *= 4
 
 
 def _match_in_cells(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -156,9 +157,12 @@ def _match_in_cells(visitors: DataFrame, members: DataFrame, k: int) -> DataFram
     return query_tiles.cogroup(corpus_tiles).applyInArrow(match, schema)
 
 
+def _matcher(corpus: pa.Table) -> Matcher:
+    return Matcher(to_matrix(corpus["features"]), corpus["match_id"].to_numpy())
+
+
 def _match_blocks(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
-    matrices = to_matrix(queries["features"]), to_matrix(corpus["features"])
-    query_rows, corpus_rows, cosines = best_matches(*matrices, corpus["match_id"].to_numpy(), k)
+    query_rows, corpus_rows, cosines = _matcher(corpus).best(to_matrix(queries["features"]), k)
     left = queries.drop_columns("features").take(query_rows)
     right = corpus.drop_columns("features").take(corpus_rows)
     names = [*left.column_names, *right.column_names, "cosine"]

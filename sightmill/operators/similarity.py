@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sightmill.functions.arrow import from_matrix, to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
-from sightmill.functions.vectors import cosine, unit_rows
+from sightmill.functions.vectors import cosine, lengths, row_dots
 from sightmill.operators.joins import Lookup, pair_classes
 from sightmill.operators.ordering import number_rows
 from sightmill.operators.samples import nth_per_class
@@ -174,13 +174,15 @@ def _sum_directions(samples: DataFrame) -> DataFrame:
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["label"].dictionary_encode()
-            codes, units = labels.indices.to_numpy(), unit_rows(to_matrix(batch["features"]))
-            sums = [units[codes == code].sum(axis=0) for code in range(len(labels.dictionary))]
+            codes, matrix = labels.indices.to_numpy(), to_matrix(batch["features"])
+            scales = 1 / lengths(matrix)
+            classes = (codes == code for code in range(len(labels.dictionary)))
+            sums = [np.einsum("i,ij->j", scales[rows], matrix[rows]) for rows in classes]
             columns = {
                 "label": labels.dictionary,
                 "n": np.bincount(codes),
                 "direction": from_matrix(np.stack(sums)),
-                "own_cosines": np.bincount(codes, np.vecdot(units, units)),
+                "own_cosines": np.bincount(codes, row_dots(matrix, matrix) * scales**2),
             }
             yield pa.record_batch(columns)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.functions.vectors import FEATURE_WIDTH
+from sightmill.functions.video_decoders import VideoDecoder
 from sightmill.models.networks import Network
 from sightmill.operators.image_map import PNG_FILES, ImageReader
 from sightmill.operators.images import embed_images, measure_images
@@ -24,7 +25,7 @@ from sightmill.sources.feature_store import (
     write_feature_store,
 )
 from sightmill.sources.folders import labelled_files
-from sightmill.sources.videos import VideoDecoder, embed_video_frames
+from sightmill.sources.videos import embed_video_frames
 from sightmill.storage import replace_table
 
 # A stored vector comes from a file of the class folders or from an upload, and has that one id.

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.operators.rejects import PROBLEM, accepted, rejected
+from sightmill.functions.video_decoders import VideoDecoder, decode_recording
+from sightmill.operators.rejects import PROBLEM, accepted, rejected, set_aside
 from sightmill.operators.scoring import classify_frames, classify_videos
 from sightmill.operators.timelines import label_runs, top_labels
 from sightmill.plans.extraction import store_frame_features
@@ -21,6 +22,16 @@ def extract_video_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(videos.extract_video_frames(files.select("video_id", "content")))
 
 
+def extract_compressed_video_frames(
+    spark: SparkSession, data_dir: str, decoder: VideoDecoder = decode_recording
+) -> DataFrame:
+    """The same through a decoder function. The default takes MP4 as well as frame stacks."""
+    files = read_table(spark, data_dir, "video_files").drop("modified_at")
+    damaged = f"{new_folder(spark, 'video_frames')}/damaged_videos"
+    frames = set_aside(videos.extract_video_frames(files, decoder), damaged, "video_id", "path")
+    return frames.drop("path")
+
+
 def scan_video_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's number of whole frames and its status, found without touching a frame."""
     described = videos.describe_frame_stacks(read_table(spark, data_dir, "video_files"))

@@ -13,8 +13,11 @@ from pyspark.sql import SparkSession
 from sightmill.storage import new_folder, write_new_file
 
 RECOMMENDED_SETTINGS = {
-    # Rows hold whole files or long vectors, so the default of 4,096 rows per batch is too many.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Rows hold whole files or long vectors, so Spark's batches of thousands are far too large.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -7,7 +7,6 @@ and the data is only ever viewed as floats, so pickled objects are never loaded.
 import io
 import lzma
 import math
-import tokenize
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -19,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sightmill.functions.arrow import from_matrix
+from sightmill.functions.arrow import from_matrix, with_gaps
+from sightmill.functions.npy import read_npy_header
 from sightmill.functions.vectors import FEATURE_WIDTH, all_finite
-from sightmill.operators.rejects import PROBLEM, accepted
+from sightmill.operators.rejects import PROBLEM
 from sightmill.session import ship_package
 
 # The problems of an archive, a member and a row, and two findings that are not faults.
@@ -33,18 +33,15 @@ EMPTY_ARCHIVE, EMPTY_MEMBER = "empty_archive", "empty_member"
 _SUFFIX = ".npy"
 _ROWS_PER_BATCH = 4096
 _ENTRY_COLUMNS = f"member string, position bigint, features array<float>, {PROBLEM} string"
-# What zipfile, its decompressors and NumPy's header parser raise for damaged bytes.
+# What zipfile, its decompressors and NumPy raise for damaged bytes.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
-    tokenize.TokenError,
     EOFError,
     OSError,
     OverflowError,
     RuntimeError,
-    SyntaxError,
-    TypeError,
     ValueError,
 )
 
@@ -128,7 +125,7 @@ def _to_columns(pieces: list[_Piece], width: int) -> list[pa.Array]:
     matrices = [piece.vectors for piece in pieces if piece.vectors is not None]
     with np.errstate(over="ignore", invalid="ignore"):
         matrix = np.concatenate([np.empty((0, width)), *matrices], dtype=np.float32)
-    features = from_matrix(matrix).take(pa.array(np.cumsum(~missing) - 1, mask=missing))
+    features = with_gaps(from_matrix(matrix), ~missing)
     return [members, pa.array(positions, mask=missing), features, problems]
 
 
@@ -152,15 +149,10 @@ def _read_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo, width: int)
     if not name.endswith(_SUFFIX):
         return [_Piece(name, "not_an_array")]
     data = archive.read(member)
-    stream, npy = io.BytesIO(data), np.lib.format
-    is_first_version = npy.read_magic(stream) == (1, 0)
-    read_header = npy.read_array_header_1_0 if is_first_version else npy.read_array_header_2_0
-    shape, by_column, element = read_header(stream)
+    shape, by_column, element, data_start = read_npy_header(data)
     if element.kind != "f" or element.itemsize not in (4, 8):
         return [_Piece(name, "wrong_type")]
-    if min(shape, default=0) < 0:
-        return [_Piece(name, "wrong_shape")]
-    values = np.frombuffer(data, element, math.prod(shape), stream.tell())
+    values = np.frombuffer(data, element, math.prod(shape), data_start)
     if not values.size:
         return [_Piece(name, EMPTY_MEMBER)]
     if shape[1:] != (width,):

@@ -7,61 +7,66 @@ A video that is unreadable, frameless or cut off adds one row with a ``problem``
 after whatever whole frames it has.
 """
 
-import tempfile
-from collections.abc import Callable, Iterable, Iterator
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightmill.functions.pixels import UnreadableImage
+from sightmill.functions.npy import NPY_MAGIC
+from sightmill.functions.video_decoders import VideoDecoder
 from sightmill.models.networks import Network
 from sightmill.operators.image_map import BGR_PIXELS, map_images, video_files
 from sightmill.operators.images import embed_images
 from sightmill.operators.rejects import PROBLEM
 
-VideoDecoder = Callable[[bytes], Iterable[np.ndarray]]
-
 FRAMES_PER_CLIP = 256
 
-# The NPY format: its magic bytes, and the header entries that declare a stack of frames.
-_NPY_MAGIC = b"\x93NUMPY"
-_UNSIGNED_BYTES = r"""['"]descr['"]\s*:\s*['"][|<>=]?(u1|B|uint8)['"]"""
-_C_ORDER = r"""['"]fortran_order['"]\s*:\s*False"""
-_SHAPE = r"""['"]shape['"]\s*:\s*\(\s*(\d+)L?\s*,\s*(\d+)L?\s*,\s*(\d+)L?\s*,\s*3L?\s*,?\s*\)"""
+# The entries of an NPY header that declare a stack of frames.
+_UNSIGNED_BYTES = r"descr.\s*:\s*.[|<>=]?(u1|B|uint8)\W"
+_C_ORDER = r"fortran_order.\s*:\s*False"
+_SHAPE = r"shape.\s*:\s*\(\s*(\d+)L?\s*,\s*(\d+)L?\s*,\s*(\d+)L?\s*,\s*3L?\s*,?\s*\)"
+
+_FRAME_BYTES = "(3L * height * width)"
 
 
 def describe_frame_stacks(videos: DataFrame) -> DataFrame:
-    """Add ``height``, ``width``, ``n_frames`` (whole ones), ``data_start`` and ``problem``."""
-    content = F.col("content")
-    length_bytes = F.when(_little_endian(content, 6, 1) == 1, 2).otherwise(4)
-    header_length = _little_endian(content, 8, length_bytes)
-    header_end = 8 + length_bytes + header_length
-    has_header = (_slice(content, 0, 6) == F.lit(_NPY_MAGIC)) & (header_end <= F.length(content))
-    text = F.decode(_slice(content, 8 + length_bytes, header_length), "ISO-8859-1")
-    opened = _compute_once(videos, {"_header": F.when(has_header, text), "data_start": header_end})
-
-    header = F.col("_header")
-    stack_header = F.when(header.rlike(_UNSIGNED_BYTES) & header.rlike(_C_ORDER), header)
-    shape = {"_declared": "bigint", "height": "int", "width": "int"}
-    sizes = {
-        name: F.regexp_extract(stack_header, _SHAPE, group).try_cast(data_type)
-        for group, (name, data_type) in enumerate(shape.items(), start=1)
-    }
-    sized = _compute_once(opened, sizes)
-
-    declared = F.col("_declared")
-    readable = declared.isNotNull() & (F.col("height") > 0) & (F.col("width") > 0)
-    present = F.floor((F.length(content) - F.col("data_start")) / _frame_bytes("double"))
-    n_frames = F.when(readable, F.least(declared, present))
-    problem = (
-        F.when(F.zeroifnull(F.length(content)) == 0, "no_content")
-        .when(n_frames.isNull(), "unreadable")
-        .when(n_frames < declared, "cut_off")
-        .when(n_frames == 0, "no_frames")
+    """Add ``height``, ``width``, ``data_start``, ``n_frames`` (whole ones) and ``problem``."""
+    # The magic bytes and version are followed by the header's length, in two bytes or four.
+    data_start = f"""
+        CASE WHEN substring(opening, 1, 6) != X'{NPY_MAGIC.hex()}' THEN NULL
+             WHEN substring(opening, 7, 1) = X'01' THEN 10 + {_little_endian("opening", 9, 2)}
+             ELSE 12 + {_little_endian("opening", 9, 4)} END"""
+    header = """
+        CASE WHEN data_start <= n_bytes
+             THEN decode(substring(content, 1, int(data_start)), 'ISO-8859-1') END"""
+    n_frames = """
+        CASE WHEN is_stack AND declared IS NOT NULL AND height > 0 AND width > 0
+             THEN floor(least(declared, (n_bytes - data_start) / (3 * height * width))) END"""
+    problem = """
+        CASE WHEN zeroifnull(n_bytes) = 0 THEN 'no_content'
+             WHEN n_frames IS NULL THEN 'unreadable'
+             WHEN n_frames < declared THEN 'cut_off'
+             WHEN n_frames = 0 THEN 'no_frames' END"""
+
+    def size(group: int) -> str:
+        """As a double, since a damaged header may declare any size."""
+        return f"try_cast(regexp_extract(header, r'{_SHAPE}', {group}) AS double)"
+
+    table = _compute_once(videos, opening="substring(content, 1, 12)", n_bytes="length(content)")
+    table = _compute_once(table, data_start=data_start)
+    table = _compute_once(table, header=header)
+    table = _compute_once(
+        table,
+        is_stack=f"header RLIKE r'{_UNSIGNED_BYTES}' AND header RLIKE r'{_C_ORDER}'",
+        declared=size(1),
+        height=size(2),
+        width=size(3),
+    )
+    return _compute_once(table, n_frames=n_frames).select(
+        *videos.columns,
+        *(F.col(side).try_cast("int").alias(side) for side in ("height", "width")),
+        "data_start",
+        F.zeroifnull("n_frames").alias("n_frames"),
+        F.expr(problem).alias(PROBLEM),
     )
-    described = _compute_once(sized, {"n_frames": F.zeroifnull(n_frames), PROBLEM: problem})
-    return described.drop("_header", "_declared")
 
 
 def extract_video_frames(videos: DataFrame, decoder: VideoDecoder | None = None) -> DataFrame:
@@ -95,38 +100,13 @@ def embed_video_frames(
     return embed_images(frames, network, BGR_PIXELS)
 
 
-def decode_with_opencv(content: bytes) -> Iterator[np.ndarray]:
-    """A :data:`VideoDecoder` for MP4 and other formats. Needs ``opencv-python`` on the executors."""
-    import cv2
-
-    # OpenCV opens paths only. The copy is private to this task and goes with it.
-    with tempfile.NamedTemporaryFile() as copy:
-        copy.write(content)
-        copy.flush()
-        capture = cv2.VideoCapture(copy.name)
-        try:
-            if not capture.isOpened():
-                raise UnreadableImage("unreadable")
-            remaining = capture.get(cv2.CAP_PROP_FRAME_COUNT)
-            while (frame := capture.read()[1]) is not None:
-                remaining -= 1
-                yield frame
-            if remaining > 0:
-                raise UnreadableImage("cut_off")
-        finally:
-            capture.release()
-
-
 def _to_clips(stacks: DataFrame) -> DataFrame:
     """One row per stretch of ``FRAMES_PER_CLIP`` frames, and one for the video's problem."""
-    frame_bytes = _frame_bytes("bigint")
-    data = _slice(F.col("content"), F.col("data_start"), F.col("n_frames") * frame_bytes)
-    nothing = F.array().cast("array<binary>")
-    clips = F.when(F.col("n_frames") > 0, _cut(data, frame_bytes * FRAMES_PER_CLIP))
-    marker = F.when(F.col(PROBLEM).isNotNull(), F.array(F.lit(None).cast("binary")))
-    pieces = F.concat(clips.otherwise(nothing), marker.otherwise(nothing))
+    data = f"substring(content, int(data_start) + 1, int(n_frames * {_FRAME_BYTES}))"
+    clips = f"if(n_frames > 0, {_cut(data, f'{FRAMES_PER_CLIP} * {_FRAME_BYTES}')}, array())"
+    marker = f"if({PROBLEM} IS NULL, array(), array(binary(NULL)))"
     return (
-        stacks.select("*", F.posexplode(pieces).alias("_clip_no", "_clip"))
+        stacks.selectExpr("*", f"posexplode(concat({clips}, {marker})) AS (_clip_no, _clip)")
         .withColumn(PROBLEM, F.when(F.col("_clip").isNull(), F.col(PROBLEM)))
         .drop("content", "data_start", "n_frames")
     )
@@ -134,42 +114,30 @@ def _to_clips(stacks: DataFrame) -> DataFrame:
 
 def _to_frames(clips: DataFrame) -> DataFrame:
     kept = clips.drop("_clip_no", "_clip", "height", "width", PROBLEM).columns
-    pieces = F.when(F.col("_clip").isNotNull(), _cut(F.col("_clip"), _frame_bytes("bigint")))
-    frame_no = F.col("_clip_no").cast("bigint") * FRAMES_PER_CLIP + F.col("_place")
-    return clips.select("*", F.posexplode_outer(pieces).alias("_place", "pixels")).select(
-        *kept, frame_no.alias("frame_no"), "height", "width", "pixels", PROBLEM
-    )
+    pieces = f"if(_clip IS NULL, NULL, {_cut('_clip', _FRAME_BYTES)})"
+    frame_no = F.expr(f"bigint(_clip_no) * {FRAMES_PER_CLIP} + _place").alias("frame_no")
+    frames = clips.selectExpr("*", f"posexplode_outer({pieces}) AS (_place, pixels)")
+    return frames.select(*kept, frame_no, "height", "width", "pixels", PROBLEM)
 
 
-def _compute_once(table: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """``withColumns`` through a generator, whose expressions Spark does not copy into filters."""
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return table.select("*", F.inline(F.array(fields)))
+def _compute_once(table: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns through a generator, whose expressions Spark does not copy into later filters."""
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return table.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def _frame_bytes(data_type: str) -> Column:
-    return F.col("height").cast(data_type) * F.col("width") * 3
-
-
-def _cut(data: Column, size: Column) -> Column:
-    """Non-empty bytes as an array of pieces of ``size``; the last may be shorter.
+def _cut(data: str, size: str) -> str:
+    """SQL for non-empty bytes as an array of pieces of ``size``; the last may be shorter.
 
     Every read of a binary column copies it. Binding it to a lambda variable makes that one copy
     per row, not one per piece.
     """
-
-    def pieces(whole: Column) -> Column:
-        starts = F.sequence(F.lit(0).cast("bigint"), F.length(whole) - 1, size)
-        return F.transform(starts, lambda start: _slice(whole, start, F.least(size, F.length(whole))))
-
-    return F.transform(F.array(data), pieces)[0]
-
-
-def _slice(data: Column, start: Column | int, length: Column | int) -> Column:
-    return F.substring(data, (F.lit(start) + 1).try_cast("int"), F.lit(length).try_cast("int"))
+    starts = f"sequence(1L, length(whole), {size})"
+    piece = f"substring(whole, int(start), int(least({size}, length(whole) - start + 1)))"
+    return f"transform(array({data}), whole -> transform({starts}, start -> {piece}))[0]"
 
 
-def _little_endian(data: Column, start: int, n_bytes: Column | int) -> Column:
-    """An unsigned integer of up to four bytes."""
-    digits = F.rpad(F.hex(_slice(data, start, n_bytes)), 8, "0")
-    return F.conv(F.regexp_replace(digits, "(..)(..)(..)(..)", "$4$3$2$1"), 16, 10).cast("bigint")
+def _little_endian(data: str, start: int, n_bytes: int) -> str:
+    """SQL for the unsigned integer that begins at byte ``start``, counted from 1."""
+    digits = (f"substring({data}, {start + place}, 1)" for place in reversed(range(n_bytes)))
+    return f"bigint(conv(hex(concat({', '.join(digits)})), 16, 10))"
