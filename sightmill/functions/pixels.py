@@ -1,10 +1,7 @@
-"""Arithmetic on the pixels of one image.
-
-An *image* is a (height, width, channels) array of bytes. *Planes* are the same values
-channel-first, which is the layout that networks take.
-"""
+"""Arithmetic on one image, a (height, width, channels) array of byte values."""
 
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,9 +12,7 @@ CHANNEL_STD = (0.229, 0.224, 0.225)
 
 CHANNEL_NAMES = ("red", "green", "blue")
 
-_INPUTS_PER_BAND = 64
-# Below this sum of weights, single precision holds every step of the rounded mean exactly.
-_SINGLE_PRECISION_TOTAL = 2**15
+_INPUTS_PER_BAND = 12
 
 
 class UnreadableImage(ValueError):
@@ -29,14 +24,9 @@ def to_rgb(image: np.ndarray) -> np.ndarray:
     return image[:, :, :3] if image.shape[2] >= 3 else image[:, :, :1].repeat(3, axis=2)
 
 
-def to_planes(image: np.ndarray) -> np.ndarray:
-    """The red, green and blue planes of an image."""
-    return to_rgb(image).transpose(2, 0, 1)
-
-
-def to_tensor(planes: np.ndarray) -> np.ndarray:
-    """Byte values scaled to the range from 0 to 1."""
-    return planes / 255
+def to_tensor(image: np.ndarray) -> np.ndarray:
+    """The red, green and blue planes, channel first, scaled to the range from 0 to 1."""
+    return np.ascontiguousarray(to_rgb(image).transpose(2, 0, 1)) / 255
 
 
 def normalize(tensor: np.ndarray, mean=CHANNEL_MEAN, std=CHANNEL_STD) -> np.ndarray:
@@ -45,45 +35,64 @@ def normalize(tensor: np.ndarray, mean=CHANNEL_MEAN, std=CHANNEL_STD) -> np.ndar
     return (tensor - mean) / std
 
 
-def resize(planes: np.ndarray, size: tuple[int, int] = INPUT_SIZE) -> np.ndarray:
-    """Stretch planes to ``size`` (height, width), bilinearly and antialiased.
+def resize(image: np.ndarray, size: tuple[int, int] = INPUT_SIZE) -> np.ndarray:
+    """The RGB image stretched to ``size`` (height, width), bilinearly and antialiased.
 
     The width is done first. Each pass rounds the exact weighted mean to a whole number, halves
     up, so the result (whole numbers held as floats) is the same on every machine.
     """
     height, width = size
-    widened = _resize_rows(planes.transpose(0, 2, 1), width).transpose(0, 2, 1)
+    widened = _resize_rows(to_rgb(image).swapaxes(0, 1), width).swapaxes(0, 1)
     return _resize_rows(widened, height)
 
 
-def _resize_rows(planes: np.ndarray, n_out: int) -> np.ndarray:
-    n_planes, n_in, row_length = planes.shape
-    planes = np.ascontiguousarray(planes, np.float32)
-    result = np.empty((n_planes, n_out, row_length), np.float32)
-    for outputs, inputs, weights, totals in _weight_bands(n_in, n_out):
-        band = result[:, outputs]
-        in_place = band if weights.dtype == band.dtype else None
-        sums = np.matmul(weights, planes[:, inputs], out=in_place)
-        sums += totals / 2
-        sums /= totals
-        np.floor(sums, out=band)
-    return result
+class _Band(NamedTuple):
+    """Neighbouring output rows, as ``floor((weights @ inputs + offset) / divisor)``."""
+
+    outputs: slice
+    inputs: slice
+    weights: np.ndarray
+    offset: np.ndarray | float
+    divisor: np.ndarray | None = None
+
+
+def _resize_rows(image: np.ndarray, n_out: int) -> np.ndarray:
+    rows = np.ascontiguousarray(image, np.float32).reshape(len(image), -1)
+    result = np.empty((n_out, rows.shape[1]), np.float32)
+    for band in _bands(len(image), n_out):
+        target = result[band.outputs]
+        if band.divisor is None:
+            means = np.matmul(band.weights, rows[band.inputs], out=target)
+            means += band.offset
+        else:
+            means = (band.weights @ rows[band.inputs] + band.offset) / band.divisor
+        np.floor(means, out=target)
+    return result.reshape(n_out, *image.shape[1:])
 
 
 @lru_cache(maxsize=512)
-def _weight_bands(n_in: int, n_out: int) -> list[tuple[slice, slice, np.ndarray, np.ndarray]]:
-    """The triangle filter in whole numbers, as the non-zero blocks of its weight matrix."""
+def _bands(n_in: int, n_out: int) -> list[_Band]:
+    """The triangle filter, as the non-zero blocks of its matrix of whole-number weights.
+
+    An exact mean is a multiple of 1/total, so nudging it by a quarter of that step does not
+    change how it rounds. Where single precision errs by less than the nudge, it is thus exact,
+    and the division can move into the weights. Elsewhere the sums stay whole, in doubles.
+    """
     reach = 2 * max(n_in, n_out)
     input_centres = (2 * np.arange(n_in) + 1) * n_out
     output_centres = (2 * np.arange(n_out) + 1) * n_in
-    step = max(1, _INPUTS_PER_BAND * n_out // n_in)
+    step = max(4, _INPUTS_PER_BAND * n_out // n_in)
     bands = []
     for start in range(0, n_out, step):
         outputs = slice(start, start + step)
         centres = output_centres[outputs]
         inputs = slice(*np.searchsorted(input_centres, [centres[0] - reach, centres[-1] + reach]))
-        weights = np.maximum(0, reach - np.abs(input_centres[inputs] - centres[:, None]))
+        weights = np.maximum(0.0, reach - np.abs(input_centres[inputs] - centres[:, None]))
         totals = weights.sum(axis=1, keepdims=True)
-        precision = np.float32 if totals.max() < _SINGLE_PRECISION_TOTAL else np.float64
-        bands.append((outputs, inputs, weights.astype(precision), totals.astype(precision)))
+        nudge = 0.25 / float(totals.max())
+        worst_error = (np.count_nonzero(weights, axis=1).max() + 3) * 256 * 2**-24
+        if worst_error < nudge:
+            bands.append(_Band(outputs, inputs, (weights / totals).astype(np.float32), 0.5 + nudge))
+        else:
+            bands.append(_Band(outputs, inputs, weights, totals / 2, totals))
     return bands

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sightmill.functions.arrow import to_matrix
 from sightmill.functions.columns import as_column
-from sightmill.session import ship_package
+from sightmill.session import prepare_workers
 
 # The number of outputs of ResNet-18's average-pooling layer.
 FEATURE_WIDTH = 512
@@ -57,7 +57,7 @@ def lengths(matrix: np.ndarray) -> np.ndarray:
 
 def cosine(left: Column | str, right: Column | str) -> Column:
     """The cosine of two array columns; null unless both are finite and equally long."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(_cosines, "double")(as_column(left), as_column(right))
 
 

@@ -20,22 +20,22 @@ RESNET_POOLING_OUTPUT = "/avgpool/GlobalAveragePool_output_0"
 class Network(ABC):
     """Subclass this and write :meth:`forward` to plug in any runtime. Instances get pickled."""
 
-    batch_size = 16
+    batch_size = 8
 
     @abstractmethod
     def forward(self, inputs: np.ndarray) -> np.ndarray:
         """The features of a batch of prepared images, one row each."""
 
-    def prepare(self, planes: np.ndarray) -> np.ndarray:
+    def prepare(self, image: np.ndarray) -> np.ndarray:
         """The network's input for one resized image: a normalised 3x224x224 tensor."""
-        return pixels.normalize(pixels.to_tensor(planes))
+        return pixels.normalize(pixels.to_tensor(image))
 
     def embed(self, images: Sequence[np.ndarray]) -> np.ndarray:
         """The features of images of any size, as a matrix of 32-bit floats."""
         outputs = []
         for start in range(0, len(images), self.batch_size):
             batch = images[start : start + self.batch_size]
-            inputs = [self.prepare(pixels.resize(pixels.to_planes(image))) for image in batch]
+            inputs = [self.prepare(pixels.resize(image)) for image in batch]
             outputs.append(self.forward(np.stack(inputs)).reshape(len(batch), -1))
         return np.concatenate(outputs, dtype=np.float32)
 
@@ -49,7 +49,7 @@ class PatchNetwork(Network):
 
     BLOCK = 8
     PATCH = 4
-    batch_size = 4
+    batch_size = 1
 
     def __init__(self, weights: np.ndarray, biases: np.ndarray):
         if weights.shape != (len(biases), 3 * self.PATCH**2):
@@ -66,12 +66,14 @@ class PatchNetwork(Network):
             raise ValueError("filters must be numbered from 0 without gaps")
         return cls(np.array([row.weights for row in rows]), np.array([row.bias for row in rows]))
 
-    def prepare(self, planes: np.ndarray) -> np.ndarray:
+    def prepare(self, image: np.ndarray) -> np.ndarray:
         """Averaging commutes with normalising, so it goes first and leaves 1/64 of the values."""
-        _, height, width = planes.shape
-        mean = np.full(self.BLOCK, 1 / self.BLOCK, planes.dtype)
-        blocks = (mean @ planes.reshape(-1, self.BLOCK, width)).reshape(-1, self.BLOCK) @ mean
-        return super().prepare(blocks.reshape(3, height // self.BLOCK, -1).astype(np.float64))
+        height, width, n_channels = image.shape
+        mean = np.full(self.BLOCK, 1 / self.BLOCK, image.dtype)
+        strips = mean @ image.reshape(-1, self.BLOCK, width * n_channels)
+        blocks = strips.reshape(-1, n_channels).T.reshape(-1, self.BLOCK) @ mean
+        planes = blocks.reshape(n_channels, height // self.BLOCK, -1).astype(np.float64)
+        return super().prepare(planes.transpose(1, 2, 0))
 
     def forward(self, inputs: np.ndarray) -> np.ndarray:
         n_images, n_channels, height, width = inputs.shape

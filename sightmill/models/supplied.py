@@ -17,7 +17,7 @@ from sightmill.functions.columns import constant
 from sightmill.functions.vectors import row_dots
 from sightmill.models.classifier import MAX_CLASSES, Classifier
 from sightmill.operators.sizing import collect_at_most
-from sightmill.session import ship_package
+from sightmill.session import prepare_workers
 
 MAX_FOREST_NODES = 1_000_000
 MAX_WEIGHT_ROWS = 20_000
@@ -114,7 +114,7 @@ class LinearModel(Classifier):
             matrix = to_matrix(vectors, fits).reshape(-1, 1, weights.shape[1])
             return with_gaps(from_matrix(row_dots(matrix, weights[None]) + intercepts), fits)
 
-        ship_package(table.sparkSession)
+        prepare_workers(table.sparkSession)
         return table.withColumn(name, F.arrow_udf(linear_scores, "array<double>")("features"))
 
 

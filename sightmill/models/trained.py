@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from sightmill.functions.columns import DEFAULT_SEED
 from sightmill.models.classifier import Classifier
-from sightmill.session import CONCURRENT_JOBS
 
 VECTOR = "vector"
 
@@ -52,7 +51,7 @@ def boosted_trees(seed: int = DEFAULT_SEED, **settings) -> GBTClassifier:
 def one_vs_rest(binary: Estimator | None = None) -> OneVsRest:
     """One two-class model per class, by default unpenalised logistic; the highest margin wins."""
     binary = binary or LogisticRegression(**ONE_VS_REST_SETTINGS)
-    return OneVsRest(classifier=binary, parallelism=CONCURRENT_JOBS, **_COLUMNS)
+    return OneVsRest(classifier=binary, **_COLUMNS)
 
 
 def standard_estimators() -> dict[str, Estimator]:

@@ -20,10 +20,11 @@ from sightmill.functions.arrow import with_gaps
 from sightmill.functions.pixels import UnreadableImage
 from sightmill.functions.png import decode_png
 from sightmill.operators.rejects import PROBLEM
-from sightmill.session import ship_package
+from sightmill.session import prepare_workers
 
 IMAGES_PER_CHUNK = 128
-PIXEL_BYTES_PER_CHUNK = 16 * 2**20
+PIXEL_BYTES_PER_CHUNK = 4 * 2**20
+KEYS_REMEMBERED = 100_000
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,7 @@ def map_images(
     columns: str,
     transform: Callable[[list[np.ndarray]], Sequence],
     repeats_by: Sequence[str] = (),
+    chunk_size: int = IMAGES_PER_CHUNK,
 ) -> DataFrame:
     """Replace the picture columns of a batch or streaming table with ``columns`` and ``problem``.
 
@@ -100,7 +102,7 @@ def map_images(
     read, which spares their work and keeps a flood of copies out of the shuffle that finally
     removes them.
     """
-    ship_package(table.sparkSession)
+    prepare_workers(table.sparkSession)
     if PROBLEM not in table.columns:
         table = table.withColumn(PROBLEM, F.lit(None).cast("string"))
     kept = table.drop(*reader.columns, PROBLEM).schema
@@ -118,24 +120,31 @@ def map_images(
         return pa.record_batch([*arrays, pa.array(problems, pa.string())], names=schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _in_chunks(_read_batch(batch, reader, repeats_by)):
+        for batch in _thinned_out(batches, repeats_by) if repeats_by else batches:
+            for chunk in _in_chunks(_read_batch(batch, reader), chunk_size):
                 yield to_batch(batch.select(kept.names), chunk)
 
     return table.mapInArrow(run, schema)
 
 
-def _read_batch(
-    batch: pa.RecordBatch, reader: ImageReader, repeats_by: Sequence[str]
-) -> Iterator[_Found]:
-    rows = range(batch.num_rows)
-    if repeats_by:
-        rows = dict(zip(zip(*(batch[name].to_pylist() for name in repeats_by)), rows)).values()
+def _thinned_out(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The batches without the rows whose key this task has seen lately."""
+    seen = set()
+    for batch in batches:
+        if len(seen) > KEYS_REMEMBERED:
+            seen.clear()
+        is_new = []
+        for values in zip(*(batch[name].to_pylist() for name in key)):
+            is_new.append(values not in seen)
+            seen.add(values)
+        yield batch if all(is_new) else batch.filter(is_new)
+
+
+def _read_batch(batch: pa.RecordBatch, reader: ImageReader) -> Iterator[_Found]:
     sources = [batch[name] for name in reader.columns]
-    problems = batch[PROBLEM].to_pylist()
-    for row in rows:
-        if problems[row] is not None:
-            yield _Found(row, None, None, problems[row])
+    for row, problem in enumerate(batch[PROBLEM].to_pylist()):
+        if problem is not None:
+            yield _Found(row, None, None, problem)
             continue
         try:
             for number, image in enumerate(reader.read(*(cells[row].as_py() for cells in sources))):
@@ -144,12 +153,12 @@ def _read_batch(
             yield _Found(row, None, None, str(error))
 
 
-def _in_chunks(items: Iterable[_Found]) -> Iterator[list[_Found]]:
+def _in_chunks(items: Iterable[_Found], size: int) -> Iterator[list[_Found]]:
     chunk, n_bytes = [], 0
     for item in items:
         chunk.append(item)
         n_bytes += 0 if item.image is None else item.image.nbytes
-        if len(chunk) >= IMAGES_PER_CHUNK or n_bytes >= PIXEL_BYTES_PER_CHUNK:
+        if len(chunk) >= size or n_bytes >= PIXEL_BYTES_PER_CHUNK:
             yield chunk
             chunk, n_bytes = [], 0
     if chunk:

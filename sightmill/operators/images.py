@@ -67,11 +67,10 @@ def resize_images(
 
     def resize(chunk):
         sizes = zip(*((*image.shape[:2], *size) for image in chunk))
-        resized = (pixels.resize(pixels.to_planes(image), size).astype(np.uint8) for image in chunk)
-        return *sizes, [np.stack(planes, axis=-1).tobytes() for planes in resized]
+        return *sizes, [pixels.resize(image, size).astype(np.uint8).tobytes() for image in chunk]
 
     columns = "source_height int, source_width int, height int, width int, pixels binary"
-    return map_images(images, reader, columns, resize)
+    return map_images(images, reader, columns, resize, chunk_size=8)
 
 
 def normalize_channels(
@@ -84,7 +83,7 @@ def normalize_channels(
 
     def normalize(chunk):
         sizes = zip(*(image.shape[:2] for image in chunk))
-        tensors = (pixels.to_tensor(pixels.to_planes(image)) for image in chunk)
+        tensors = (pixels.to_tensor(image) for image in chunk)
         normalized = [pixels.normalize(tensor, mean, std).astype(np.float32) for tensor in tensors]
         return *sizes, from_arrays(normalized)
 
@@ -118,7 +117,7 @@ def channel_statistics(images: DataFrame, reader: ImageReader = PNG_FILES) -> Da
     """
 
     def moments(chunk):
-        values = (pixels.to_planes(image).reshape(3, -1).astype(np.int64) for image in chunk)
+        values = (pixels.to_rgb(image).reshape(-1, 3).T.astype(np.int64, "C") for image in chunk)
         n_pixels, sums, squares = zip(*((v.shape[1], v.sum(1), np.vecdot(v, v)) for v in values))
         return n_pixels, from_arrays(sums), from_arrays(squares)
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sightmill.functions.columns import DEFAULT_SEED, draw_below, draw_uniform
@@ -68,16 +68,20 @@ def count_split(samples: DataFrame, by: Sequence[str] = ("label",)) -> DataFrame
     )
 
 
+def count_labels(samples: DataFrame) -> DataFrame:
+    """``n_samples`` of each label."""
+    return samples.groupBy("label").agg(F.count("*").alias("n_samples"))
+
+
 def index_labels(samples: DataFrame) -> DataFrame:
     """The label dictionary as a table: most frequent label first, ties by code point."""
-    numbered = number_rows(_count_labels(samples), [], _dictionary_order(), "label_index")
+    numbered = number_rows(count_labels(samples), [], _dictionary_order(), "label_index")
     return numbered.select("label", F.col("label_index").cast("int"), "n_samples")
 
 
-def learn_labels(samples: DataFrame) -> list[str]:
-    """The dictionary of :func:`index_labels` as the list that a model carries."""
-    ordered = _count_labels(samples).orderBy(*_dictionary_order())
-    return [row.label for row in collect_at_most(ordered, MAX_CLASSES, "classes")]
+def collect_classes(counts: DataFrame) -> list[Row]:
+    """Per-label counts, collected in the order of :func:`index_labels`, for a model to carry."""
+    return collect_at_most(counts.orderBy(*_dictionary_order()), MAX_CLASSES, "classes")
 
 
 def prepare_training_table(samples: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -128,9 +132,5 @@ def flatten_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.select("label", members).select("sample_id", "label", "features")
 
 
-def _count_labels(samples: DataFrame) -> DataFrame:
-    return samples.groupBy("label").agg(F.count("*").alias("n_samples"))
-
-
 def _dictionary_order() -> list[Column]:
     return [F.desc("n_samples"), F.asc("label")]

@@ -29,7 +29,8 @@ def with_verdicts(table: DataFrame, models: Mapping[str, Classifier]) -> DataFra
 
 def classify_with_each(table: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """One row per input row and ``model``, with that model's verdict in place of ``features``."""
-    return with_verdicts(table, models).select("*", F.inline("verdicts")).drop("verdicts")
+    # A plain inline would make Spark filter out empty arrays first, and so score every row twice.
+    return with_verdicts(table, models).select("*", F.inline_outer("verdicts")).drop("verdicts")
 
 
 def class_scores(table: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:

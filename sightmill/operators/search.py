@@ -19,7 +19,7 @@ from sightmill.functions.matching import Matcher
 from sightmill.operators import joins
 from sightmill.operators.joins import Lookup
 from sightmill.operators.ordering import top_per_group
-from sightmill.session import ship_package
+from sightmill.session import prepare_workers
 from sightmill.storage import materialize
 
 DEFAULT_RECALL = 0.97
@@ -35,7 +35,7 @@ def exact_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     The queries are broadcast, in several portions if they exceed the broadcast limit. The corpus
     is not shuffled: each of its batches gives up only ``k`` matches per query.
     """
-    ship_package(corpus.sparkSession)
+    prepare_workers(corpus.sparkSession)
     stored = Lookup(queries, "query_id")
     n_portions = max(1, math.ceil(stored.n_bytes / joins.BROADCAST_BYTES))
 
@@ -65,7 +65,7 @@ class CellIndex:
     """
 
     def __init__(self, corpus: DataFrame, recall: float = DEFAULT_RECALL, seed: int = DEFAULT_SEED):
-        ship_package(corpus.sparkSession)
+        prepare_workers(corpus.sparkSession)
         self.recall, self.seed = recall, seed
         n_vectors, lowest_id = corpus.agg(F.count("*"), F.min("match_id")).collect()[0]
         cell_size = min(max(2 * math.isqrt(n_vectors), MIN_CELL_SIZE), MAX_CELL_SIZE)

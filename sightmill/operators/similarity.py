@@ -21,7 +21,7 @@ from sightmill.operators.joins import Lookup, pair_classes
 from sightmill.operators.ordering import number_rows
 from sightmill.operators.samples import nth_per_class
 from sightmill.operators.sizing import spread
-from sightmill.session import ship_package
+from sightmill.session import prepare_workers
 from sightmill.storage import materialize
 
 # The pairs of (label, position) by which an archive is spot-checked.
@@ -186,7 +186,7 @@ def _sum_directions(samples: DataFrame) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    ship_package(samples.sparkSession)
+    prepare_workers(samples.sparkSession)
     partial_sums = samples.select("label", "features").mapInArrow(
         sum_batches, "label string, n bigint, direction array<double>, own_cosines double"
     )

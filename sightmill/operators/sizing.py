@@ -24,9 +24,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core work when a scan has too few splits. Large inputs are left unshuffled.
+    """Deal a small scan's rows evenly to the cores. A large scan is left unshuffled.
 
-    Spark sizes splits by stored bytes, which say little about the cost of embedding an image.
+    Splits follow stored bytes and row groups, so with only one wave of them some cores would
+    have all the images to embed and others none.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

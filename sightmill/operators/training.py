@@ -7,36 +7,40 @@ from itertools import accumulate, product
 
 import numpy as np
 from pyspark.ml import Estimator
+from pyspark.ml.classification import OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.models.trained import VECTOR, TrainedClassifier, logistic_regression, random_forest
 from sightmill.operators.evaluation import accuracy, accuracy_by_model
-from sightmill.operators.samples import assign_folds, learn_labels
+from sightmill.operators.samples import assign_folds, collect_classes, count_labels, count_split
 from sightmill.operators.scoring import classify_with_each
 from sightmill.operators.sizing import small_table
-from sightmill.session import run_concurrently
+from sightmill.session import CONCURRENT_JOBS, run_concurrently
 from sightmill.storage import cached, materialize
 
-_TRIAL_COLUMNS = "n_samples bigint, n_test bigint, n_correct bigint, accuracy double, is_best boolean"
+# How many rows all running fits together may cache per core: 64 MB at 512 features.
+CACHED_ROWS_PER_CORE = 16_384
+MIN_ROWS_PER_TASK = 2048
+
+_TRIAL_COLUMNS = (
+    "n_samples bigint, n_test bigint, n_correct bigint, accuracy double, is_best boolean"
+)
 
 
 def fit_classifiers(
     samples: DataFrame, estimators: Mapping[Hashable, Estimator], labels: Sequence[str] | None = None
 ) -> dict[Hashable, TrainedClassifier]:
-    """Fit the estimators side by side on one cached copy of the rows marked ``is_train``.
+    """Fit the estimators on one cached copy of the rows marked ``is_train``.
 
     The dictionary is learnt from all samples, so a class seen only in testing has a number too.
     """
-    labels = labels or learn_labels(samples)
-    with _cached_vectors(samples.where("is_train")) as training:
-        models = run_concurrently(
-            samples.sparkSession,
-            lambda estimator: TrainedClassifier.fit(estimator, training, labels),
-            estimators.values(),
-        )
-    return dict(zip(estimators, models))
+    classes = collect_classes(count_split(samples))
+    labels, n_rows = labels or [row.label for row in classes], sum(row.n_train for row in classes)
+    with _cached_vectors(samples.where("is_train"), n_rows) as training:
+        fits = [(estimator, training) for estimator in estimators.values()]
+        return dict(zip(estimators, _fit_all(fits, labels, n_rows)))
 
 
 def fit_classifier(
@@ -59,23 +63,21 @@ def cross_validate(
     key: Sequence[str] = ("sample_id",),
 ) -> DataFrame:
     """Per model and ``fold``: the accuracy on that fold of a fit on all the others."""
-    spark, labels = samples.sparkSession, learn_labels(samples)
+    spark, classes = samples.sparkSession, collect_classes(count_labels(samples))
+    labels, n_rows = [row.label for row in classes], sum(row.n_samples for row in classes)
     trials = list(product(estimators, range(n_folds)))
-    with _cached_vectors(assign_folds(samples, n_folds, key), "fold") as rows:
-
-        def fit(trial: tuple[str, int]) -> TrainedClassifier:
-            name, fold = trial
-            return TrainedClassifier.fit(estimators[name], rows.where(F.col("fold") != fold), labels)
+    with _cached_vectors(assign_folds(samples, n_folds, key), n_rows, "fold") as rows:
+        fits = [(estimators[name], rows.where(F.col("fold") != fold)) for name, fold in trials]
+        models = dict(zip(trials, _fit_all(fits, labels, n_rows)))
 
         def test(fold: int) -> DataFrame:
             of_fold = {name: models[name, fold] for name in estimators}
             return classify_with_each(rows.where(F.col("fold") == fold), of_fold)
 
-        models = dict(zip(trials, run_concurrently(spark, fit, trials)))
         predictions = reduce(DataFrame.union, run_concurrently(spark, test, range(n_folds)))
         groups = small_table(spark, trials, "model string, fold int")
         results = materialize(accuracy(predictions, groups.columns, groups))
-        n_samples = F.lit(rows.count()).cast("bigint").alias("n_samples")
+    n_samples = F.lit(n_rows).cast("bigint").alias("n_samples")
     n_test = F.col("n_samples").alias("n_test")
     return results.select("model", "fold", n_samples, n_test, "n_correct", "accuracy")
 
@@ -151,10 +153,42 @@ def _try_each(
     return [(model, (n_samples, *results[name][1:], name == best)) for name, model in models.items()]
 
 
+def _fit_all(
+    fits: Sequence[tuple[Estimator, DataFrame]], labels: Sequence[str], n_rows: int
+) -> list[TrainedClassifier]:
+    """Fit each estimator on its rows: side by side if the rows are few, else one after another.
+
+    On few rows a fit leaves the cluster idle between its short jobs, and others fill the gaps.
+    But MLlib caches a copy of the rows for every fit, so large ones would crowd each other out.
+    """
+    spark = fits[0][1].sparkSession
+    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // n_rows
+    at_once = max(1, min(room, len(fits), CONCURRENT_JOBS))
+    classes_at_once = max(1, min(room // at_once, CONCURRENT_JOBS))
+
+    def fit(job: tuple[Estimator, DataFrame]) -> TrainedClassifier:
+        estimator, rows = job
+        if isinstance(estimator, OneVsRest):
+            estimator = estimator.copy().setParallelism(classes_at_once)
+        return TrainedClassifier.fit(estimator.copy(), rows, labels)
+
+    return run_concurrently(spark, fit, fits, at_once)
+
+
 @contextmanager
-def _cached_vectors(samples: DataFrame, *columns: str) -> Iterator[DataFrame]:
-    vectors = samples.select("label", array_to_vector("features").alias(VECTOR), *columns)
-    with cached(vectors):
-        if vectors.count() == 0:
-            raise ValueError("there are no samples to train on")
+def _cached_vectors(samples: DataFrame, n_rows: int, *columns: str) -> Iterator[DataFrame]:
+    """The samples as cached rows of ``label`` and MLlib vector.
+
+    A fit passes over them many times, so a small set is first dealt to as many tasks as pay off.
+    It is then sorted, because a forest's draws follow the order of rows, which a shuffle loses.
+    """
+    if not n_rows:
+        raise ValueError("there are no samples to train on")
+    rows = samples.select("label", "features", *columns)
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    if n_rows <= cores * CACHED_ROWS_PER_CORE:
+        n_tasks = max(1, min(n_rows // MIN_ROWS_PER_TASK, cores))
+        rows = rows.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
+    with cached(rows.select("label", array_to_vector("features").alias(VECTOR), *columns)) as vectors:
+        vectors.count()
         yield vectors

@@ -12,14 +12,21 @@ from pyspark.sql import SparkSession
 
 from sightmill.storage import new_folder, write_new_file
 
-RECOMMENDED_SETTINGS = {
+# Sizes that affect speed and memory but never a result. They apply unless the session sets them.
+TUNING_DEFAULTS = {
     # Rows hold whole files or long vectors, so Spark's batches of thousands are far too large.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "512",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    # The default of 4 MB would give a task at most 32 photos, and a small table a single task.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM does not compile longer methods, and would interpret their loops over the features.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+# These can be chosen only when a session is built.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -31,15 +38,23 @@ _contexts_with_package = weakref.WeakSet()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
+    """A session with the ``STARTUP_SETTINGS``, overridden by ``settings``."""
     builder = SparkSession.builder.appName("sightmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
+def tune_session(spark: SparkSession) -> None:
+    """Fill in the ``TUNING_DEFAULTS`` that the session leaves unset."""
+    for name, value in TUNING_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Get ready for a Python stage: tune the session and, once, ship this package."""
+    tune_session(spark)
     context = spark.sparkContext
     if context in _contexts_with_package:
         return
@@ -58,11 +73,10 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
-def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Call ``action`` on each item, with several Spark jobs in flight; results keep their order.
-
-    An iterative fit leaves the cluster idle between its short jobs, and other fits fill the gaps.
-    """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+def run_concurrently(
+    spark: SparkSession, action: Callable, items: Iterable, at_once: int = CONCURRENT_JOBS
+) -> list:
+    """Call ``action`` on each item, with several Spark jobs in flight; results keep their order."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

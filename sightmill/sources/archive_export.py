@@ -14,7 +14,7 @@ from sightmill.functions.arrow import to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
 from sightmill.functions.vectors import FEATURE_WIDTH
 from sightmill.operators.rejects import accepted
-from sightmill.session import ship_package
+from sightmill.session import prepare_workers
 from sightmill.sources.archives import read_archive_vectors
 from sightmill.sources.folders import read_files
 from sightmill.storage import publish_file, qualified, replace_table
@@ -34,7 +34,7 @@ def export_archives(
     committed only when all archives are in place.
     """
     spark = samples.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     needed = math.ceil(samples.count() / vectors_per_archive)
     n_archives = max(needed, spark.sparkContext.defaultParallelism)
     folder = qualified(spark, f"{output}/archives")

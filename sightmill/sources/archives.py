@@ -22,7 +22,7 @@ from sightmill.functions.arrow import from_matrix, with_gaps
 from sightmill.functions.npy import read_npy_header
 from sightmill.functions.vectors import FEATURE_WIDTH, all_finite
 from sightmill.operators.rejects import PROBLEM
-from sightmill.session import ship_package
+from sightmill.session import prepare_workers
 
 # The problems of an archive, a member and a row, and two findings that are not faults.
 UNREADABLE_ARCHIVE = "unreadable_archive"
@@ -64,7 +64,7 @@ def read_archives(archives: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
 
     There is one entry per matrix row, and one per archive or member that has no rows to give.
     """
-    ship_package(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
     kept = archives.drop("content").schema
     schema = StructType([*kept, *StructType.fromDDL(_ENTRY_COLUMNS)])
 

@@ -15,7 +15,7 @@ shapes = st.tuples(st.integers(1, 9), st.integers(1, 9), st.sampled_from([1, 3,
 
 
 def resized(image: np.ndarray, height: int, width: int) -> np.ndarray:
-    return pixels.resize(pixels.to_planes(image), (height, width)).transpose(1, 2, 0)
+    return pixels.resize(image, (height, width))
 
 
 @settings(deadline=None, database=None)
@@ -83,6 +83,5 @@ def test_resize_to_the_same_size_changes_nothing():
 
 
 def test_normalisation_constants():
-    planes = pixels.to_planes(np.array([[[255, 0, 128]]], np.uint8))
-    tensor = pixels.normalize(pixels.to_tensor(planes))
+    tensor = pixels.normalize(pixels.to_tensor(np.array([[[255, 0, 128]]], np.uint8)))
     assert tensor.ravel() == pytest.approx([2.2489, -2.0357, 0.4265], abs=1e-4)

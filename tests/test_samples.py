@@ -50,7 +50,8 @@ def test_split_and_folds_are_even_for_patterned_ids(spark, step):
 def test_models_and_tables_share_one_dictionary_order(spark, handmade_dir):
     valid = inputs.valid(spark, handmade_dir)
     table = operators.index_labels(valid).orderBy("label_index")
-    assert operators.learn_labels(valid) == [row.label for row in table.collect()]
+    classes = operators.collect_classes(operators.count_labels(valid))
+    assert classes == table.drop("label_index").collect()
 
 
 def test_training_table_has_dense_vectors_and_decodes_back(spark, handmade_dir):

@@ -13,6 +13,7 @@ from sightmill.operators.samples import split_samples
 from sightmill.operators.scoring import classify_frames
 from sightmill.operators.training import fit_classifier
 from sightmill.queries import inputs, streams
+from sightmill.session import tune_session
 from sightmill.sources.folders import CLASS_FOLDERS
 from sightmill.sources.tables import read_table
 from sightmill.streaming import cameras, files, uploads
@@ -67,6 +68,7 @@ def ingest_archives(stream, _network, _model, output):
     ],
 )
 def test_a_backfill_gives_the_batch_result(spark, sample_dir, query, expected):
+    tune_session(spark)
     settings = spark.conf.getAll
     assert_rows(query(spark, sample_dir), expected(sample_dir), tolerance=0)
     assert spark.conf.getAll == settings
