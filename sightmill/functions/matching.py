@@ -34,7 +34,8 @@ class Matcher:
         rough = _unit_rows(queries, query_lengths) @ self.units.T
         kth_best = rough.max(axis=1) if k == 1 else np.partition(rough, -k, axis=1)[:, -k]
         margin = (queries.shape[1] + 2) * np.finfo(np.float32).eps
-        left, right = np.divmod(np.flatnonzero(rough >= (kth_best - margin)[:, None]), len(self.ids))
+        contenders = np.flatnonzero(rough >= (kth_best - margin)[:, None])
+        left, right = np.divmod(contenders, len(self.ids))
 
         cuts = range(_PAIRS_PER_STEP, len(left), _PAIRS_PER_STEP)
         steps = zip(np.split(left, cuts), np.split(right, cuts))

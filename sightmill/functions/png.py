@@ -67,8 +67,9 @@ def _unfilter(filters: np.ndarray, differences: np.ndarray) -> np.ndarray:
         elif kind == _UP:
             np.add.accumulate(rows[start - 1 : end], axis=0, out=rows[start - 1 : end])
         elif kind in (_AVERAGE, _PAETH):
+            predict = _average if kind == _AVERAGE else _paeth
             for row in range(start, end):
-                _unfilter_serially(_average if kind == _AVERAGE else _paeth, rows[row], rows[row - 1])
+                _unfilter_serially(predict, rows[row], rows[row - 1])
         elif kind != _NONE:
             raise UnreadableImage("corrupt")
     return rows[1:]

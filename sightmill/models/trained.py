@@ -16,11 +16,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.functions.columns import DEFAULT_SEED
 from sightmill.models.classifier import Classifier
+from sightmill.storage import refuse_foreign_files
 
 VECTOR = "vector"
 
@@ -79,7 +80,7 @@ class TrainedClassifier(Classifier):
         decoder = IndexToString(
             inputCol="prediction", outputCol="predicted_label", labels=list(labels)
         )
-        stages = Pipeline(stages=[indexer, estimator, decoder]).fit(training.select("label", VECTOR))
+        stages = Pipeline(stages=[indexer, estimator, decoder]).fit(training)
         # From here on, a missing or unknown label must not stop a row from being scored.
         indexer.setHandleInvalid("keep")
         return cls(stages)
@@ -91,6 +92,7 @@ class TrainedClassifier(Classifier):
 
     def save(self, path: str) -> None:
         """Write dictionary, classifier and decoder as one MLlib model, replacing an earlier one."""
+        refuse_foreign_files(SparkSession.active(), path, "metadata|stages")
         self.stages.write().overwrite().save(path)
 
     @property
@@ -105,7 +107,8 @@ class TrainedClassifier(Classifier):
             scores = vector_to_array(name)
         else:
             # The two-class models are applied in turn: OneVsRestModel.transform rejects streams.
-            scored, margins = table, [f"{name}_{number}" for number in range(len(self.model.models))]
+            margins = [f"{name}_{number}" for number in range(len(self.model.models))]
+            scored = table
             for binary, margin in zip(self.model.models, margins):
                 scored = _apply(binary, scored, margin=margin)
             scores = F.array(*(vector_to_array(margin)[1] for margin in margins))

@@ -62,7 +62,7 @@ def confusion_matrix(predictions: DataFrame, by: Sequence[str] = ("model",)) ->
 
 
 def confusion_grid(predictions: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """One model's matrix for display: a zero-filled column per class, ``total``, and a total row."""
+    """One model's matrix for display: a zero-filled column per class, with totals both ways."""
     own_row = F.struct(F.col("actual"), F.lit(False).alias("is_total"))
     total_row = F.struct(F.lit(TOTAL).alias("actual"), F.lit(True).alias("is_total"))
     cells = confusion_cells(predictions, by=())

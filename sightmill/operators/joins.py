@@ -84,7 +84,7 @@ def _salted_join(
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.join(F.broadcast(frequent_keys), F.col(key).eqNullSafe(F.col("_key")), "left")
+        marked = table.join(F.broadcast(frequent_keys), F.equal_null(key, "_key"), "left")
         return marked.withColumn("_salt", salt).drop("_key", "_parts")
 
     dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), parts))
@@ -106,7 +106,7 @@ def _bytes(value: Column, data_type: DataType) -> Column:
         case ArrayType(elementType=FloatType()):
             content = 4 * F.array_size(value)
         case ArrayType(elementType=element):
-            content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes(item, element))
+            content = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes(item, element))
         case _:
             content = F.lit(0)
     return 8 + F.coalesce(content, F.lit(0))

@@ -72,7 +72,7 @@ def match_to_samples(
 
 
 def _as_corpus(samples: DataFrame) -> DataFrame:
-    return samples.select("sample_id", "label", "features").toDF("match_id", "match_label", "features")
+    return samples.selectExpr("sample_id AS match_id", "label AS match_label", "features")
 
 
 def _fingerprint() -> Column:

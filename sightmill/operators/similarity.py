@@ -128,7 +128,8 @@ def similarity_quantiles(
     )
     for side in ("_a", "_b"):
         label, sample, place = (name + side for name in ("label", "sample", "place"))
-        drawn = drawn.join(seats.toDF(label, sample, place).hint("merge"), [label, place]).drop(place)
+        occupants = seats.toDF(label, sample, place).hint("merge")
+        drawn = drawn.join(occupants, [label, place]).drop(place)
 
     estimates = F.percentile_approx("cosine", list(quantiles.values()), accuracy=n_draws)
     return (
@@ -147,7 +148,7 @@ def spot_check_archives(
         (label, position): (F.col("label") == label) & (F.col("position") == position)
         for label, position in places
     }
-    picked = [F.first(F.when(is_at[place], F.col("features")), ignorenulls=True) for place in places]
+    picked = [F.first(F.when(here, F.col("features")), ignorenulls=True) for here in is_at.values()]
 
     def side(place: Place, suffix: str) -> list[Column]:
         return [

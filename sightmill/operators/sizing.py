@@ -23,6 +23,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Partitions for rows that are small to move but costly to process.
+
+    Left to choose, adaptive execution would go by their bytes and merge them into a few tasks.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan's rows evenly to the cores. A large scan is left unshuffled.
 

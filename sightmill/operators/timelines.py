@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from sightmill.operators.ordering import SLICE, slice_in_order
 
+# The zone in which the pieces at the edges of all slices meet.
+_EDGES = -1
+
 
 def top_labels(frames: DataFrame, source: str = "video_id") -> DataFrame:
     """Per source, the label predicted for most of its frames; ties go to the first by code point.
@@ -34,12 +37,17 @@ def label_runs(frames: DataFrame, source: str = "camera_id") -> DataFrame:
     pieces = (
         _number_runs(sliced, by_frame, _repeats_label(by_frame), "piece")
         .groupBy(source, SLICE, "piece", "predicted_label")
-        .agg(F.min("frame_no").alias("first"), F.max("frame_no").alias("last"), F.count("*").alias("n"))
+        .agg(
+            F.min("frame_no").alias("first"),
+            F.max("frame_no").alias("last"),
+            F.count("*").alias("n"),
+        )
     )
 
     opens_slice = F.col("piece") == 1
     closes_slice = F.col("piece") == F.max("piece").over(in_slice)
-    zoned = pieces.withColumn("zone", F.when(opens_slice | closes_slice, -1).otherwise(F.col(SLICE)))
+    zone = F.when(opens_slice | closes_slice, _EDGES).otherwise(F.col(SLICE))
+    zoned = pieces.withColumn("zone", zone)
     in_zone = Window.partitionBy(source, "zone").orderBy("first")
     return (
         _number_runs(zoned, in_zone, opens_slice & _repeats_label(in_zone), "run")

@@ -1,6 +1,6 @@
 """Fit classifiers on valid samples, compare them on held-out rows, and look inside them."""
 
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import accumulate, product
@@ -30,8 +30,8 @@ _TRIAL_COLUMNS = (
 
 
 def fit_classifiers(
-    samples: DataFrame, estimators: Mapping[Hashable, Estimator], labels: Sequence[str] | None = None
-) -> dict[Hashable, TrainedClassifier]:
+    samples: DataFrame, estimators: Mapping[str, Estimator], labels: Sequence[str] | None = None
+) -> dict[str, TrainedClassifier]:
     """Fit the estimators on one cached copy of the rows marked ``is_train``.
 
     The dictionary is learnt from all samples, so a class seen only in testing has a number too.
@@ -150,7 +150,7 @@ def _try_each(
     results = {row.model: row for row in holdout_accuracy(samples, models).collect()}
     best = max(models, key=lambda name: results[name].n_correct)
     n_samples = samples.count()
-    return [(model, (n_samples, *results[name][1:], name == best)) for name, model in models.items()]
+    return [(models[name], (n_samples, *results[name][1:], name == best)) for name in models]
 
 
 def _fit_all(
@@ -189,6 +189,7 @@ def _cached_vectors(samples: DataFrame, n_rows: int, *columns: str) -> Iterator[
     if n_rows <= cores * CACHED_ROWS_PER_CORE:
         n_tasks = max(1, min(n_rows // MIN_ROWS_PER_TASK, cores))
         rows = rows.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
-    with cached(rows.select("label", array_to_vector("features").alias(VECTOR), *columns)) as vectors:
+    vectors = rows.select("label", array_to_vector("features").alias(VECTOR), *columns)
+    with cached(vectors):
         vectors.count()
         yield vectors

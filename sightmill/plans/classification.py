@@ -48,7 +48,10 @@ def classify_video_folder(
     output: str,
     decoder: VideoDecoder | None = None,
 ) -> DataFrame:
-    """Classify every whole frame. Writes ``predictions``, which is returned, and ``damaged_videos``."""
+    """Classify every whole frame of every video.
+
+    Writes ``predictions``, which is returned, and ``damaged_videos``.
+    """
     results = classify_videos(videos.select("video_id", "path", "content"), network, model, decoder)
     frames = set_aside(results, f"{output}/damaged_videos", "video_id", "path")
     predictions = frames.select("video_id", "frame_no", "prediction", "predicted_label")

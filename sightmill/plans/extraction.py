@@ -77,9 +77,12 @@ def refresh_feature_store(
     stored = store.read().select("path", version.alias("stored"))
     newer = offered.join(stored, "path", "left").where("stored IS NULL OR offered > stored")
 
-    winners = Lookup(newer.select("offered.upload_id"), "upload_id").attach(labelled)
-    embedded = embed_images(winners, network, reader, UPLOAD_KEY).dropDuplicates(UPLOAD_KEY)
-    store.upsert(_as_stored(embedded, "image_id").select("*", class_key()))
+    winners = Lookup(newer.select("offered.upload_id"), "upload_id")
+    # Where the images must be shuffled to meet the winners, their copies are dropped on the way.
+    candidates = labelled if winners.is_small else labelled.dropDuplicates(UPLOAD_KEY)
+    embedded = embed_images(winners.attach_unique(candidates), network, reader, UPLOAD_KEY)
+    changes = _as_stored(embedded.dropDuplicates(UPLOAD_KEY), "image_id")
+    store.upsert(changes.select("*", class_key()))
     return read_image_store(spark, output)
 
 
@@ -101,7 +104,7 @@ def store_frame_features(
 
 
 def load_archives(archives: DataFrame, output: str, width: int = FEATURE_WIDTH) -> DataFrame:
-    """The sound vectors of all archives. Writes bad files, members and rows to ``archive_rejects``."""
+    """The archives' sound vectors. Bad files, members and rows go to ``archive_rejects``."""
     entries = read_archive_vectors(archives.select("archive_id", "path", "content"), width)
     place = "archive_id", "path", "member", "position"
     vectors = set_aside(entries, f"{output}/archive_rejects", *place)

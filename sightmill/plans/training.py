@@ -61,7 +61,7 @@ def train_two_class_boosting(
 ) -> TrainedClassifier:
     """Boosted trees fitted on split samples of two ``classes``. Writes ``accuracy``."""
     if len(set(classes)) != 2:
-        raise ValueError("boosted trees take two classes; for more, use one_vs_rest(boosted_trees())")
+        raise ValueError("boosted trees take two classes; wrap them in one_vs_rest for more")
     boosted = fit_classifier(samples, boosted_trees(), classes)
     _report_accuracy(holdout_accuracy(samples, {"boosted_trees": boosted}), output)
     return boosted
@@ -70,7 +70,7 @@ def train_two_class_boosting(
 def write_evaluation(
     samples: DataFrame, models: Mapping[str, TrainedClassifier], output: str
 ) -> DataFrame:
-    """Write ``test_predictions``, and from those ``confusion`` and ``accuracy``, which is returned."""
+    """Write ``test_predictions``, their ``confusion`` and their ``accuracy``; return the last."""
     held_out = samples.where(~F.col("is_train")).drop("is_train")
     predictions = replace_table(classify_with_each(held_out, models), f"{output}/test_predictions")
     replace_table(confusion_matrix(predictions), f"{output}/confusion")

@@ -22,7 +22,8 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of the labelled folders after the new and replaced images are merged into it."""
     folders, network = inputs.class_folders(spark, data_dir), inputs.network(spark, data_dir)
-    images, uploads = (inputs.media(spark, data_dir, name) for name in ("image_files", "new_images"))
+    images = inputs.media(spark, data_dir, "image_files")
+    uploads = inputs.media(spark, data_dir, "new_images")
     output = new_folder(spark, "feature_store")
     extraction.build_feature_store(images, folders, network, output)
     store = extraction.refresh_feature_store(uploads, folders, network, output)

@@ -10,16 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.functions.arrow import to_matrix
+from sightmill.functions.arrow import from_matrix, to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
-from sightmill.functions.vectors import FEATURE_WIDTH
-from sightmill.operators.rejects import accepted
+from sightmill.operators.sizing import task_count
 from sightmill.session import prepare_workers
-from sightmill.sources.archives import read_archive_vectors
-from sightmill.sources.folders import read_files
-from sightmill.storage import publish_file, qualified, replace_table
+from sightmill.storage import fetch_file, publish_file, qualified, replace_table
 
-VECTORS_PER_ARCHIVE = 32_768
+VECTORS_PER_ARCHIVE = 8192
 
 _MANIFEST_COLUMNS = "sample_id bigint, archive_name string, label string, position bigint"
 
@@ -53,14 +50,25 @@ def export_archives(
     return replace_table(manifest, f"{output}/manifest")
 
 
-def read_export(spark: SparkSession, output: str, width: int = FEATURE_WIDTH) -> DataFrame:
-    """An export's manifest with each sample's ``features`` as they stand in its archive."""
-    files = read_files(spark, f"{output}/archives", "archive_id", "*.npz")
-    archives = files.select(F.col("path").alias("archive_name"), "content")
-    vectors = accepted(read_archive_vectors(archives, width))
+def read_export(spark: SparkSession, output: str) -> DataFrame:
+    """An export's manifest with each sample's ``features`` as they stand in its archive.
+
+    The manifest's rows go to their archives, so no vector is shuffled.
+    """
+    prepare_workers(spark)
+    folder = qualified(spark, f"{output}/archives")
+
+    def read_archive(rows: pa.Table) -> pa.Table:
+        content = fetch_file(f"{folder}/{rows['archive_name'][0].as_py()}")
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = {name: np.load(archive.open(name)) for name in archive.namelist()}
+        places = zip(rows["label"].to_pylist(), rows["position"].to_pylist())
+        vectors = np.stack([members[f"{label}.npy"][position] for label, position in places])
+        return rows.append_column("features", from_matrix(vectors))
+
     manifest = spark.read.schema(_MANIFEST_COLUMNS).parquet(f"{output}/manifest")
-    joined = vectors.join(manifest.hint("shuffle_hash"), ["archive_name", "label", "position"])
-    return joined.select(*manifest.columns, "features")
+    by_archive = manifest.repartition(task_count(spark), "archive_name").groupBy("archive_name")
+    return by_archive.applyInArrow(read_archive, f"{_MANIFEST_COLUMNS}, features array<float>")
 
 
 def _archive_name(number: Column | str) -> Column:
@@ -74,6 +82,8 @@ def _pack(rows: pa.Table) -> tuple[bytes, np.ndarray]:
     buffer, positions, start = io.BytesIO(), [], 0
     with zipfile.ZipFile(buffer, "w") as archive:
         for label, end in zip(classes.values.to_pylist(), classes.run_ends.to_pylist()):
+            if "\0" in label:
+                raise ValueError(f"ZIP readers would cut the label {label!r} at its null character")
             with archive.open(f"{label}.npy", "w") as member:
                 np.save(member, matrix[start:end], allow_pickle=False)
             positions.append(np.arange(end - start))

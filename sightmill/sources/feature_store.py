@@ -45,4 +45,5 @@ def refreshable_store(spark: SparkSession, path: str, columns: str | None = None
     """The store as a table to upsert into by ``path``. Rebuilding it discards the upserts."""
     reader = spark.read.schema(f"{columns}, {CLASS_KEY} string") if columns else spark.read
     base = reader.parquet(path)
-    return UpsertTable(spark, f"{path}/_refreshes", base.schema.toDDL(), ["path"], base, [CLASS_KEY])
+    folder = f"{path}/_refreshes"
+    return UpsertTable(spark, folder, base.schema.toDDL(), ["path"], base, [CLASS_KEY])

@@ -50,7 +50,7 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot, later = self._versions()
-        settled = self._load("snapshots", [snapshot]).drop("version") if snapshot >= 0 else self.base
+        settled = self.base if snapshot < 0 else self._load("snapshots", [snapshot]).drop("version")
         if not later:
             return small_table(self.spark, [], self.columns) if settled is None else settled
         changes = self._load("changes", later)

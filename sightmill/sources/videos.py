@@ -16,6 +16,7 @@ from sightmill.models.networks import Network
 from sightmill.operators.image_map import BGR_PIXELS, map_images, video_files
 from sightmill.operators.images import embed_images
 from sightmill.operators.rejects import PROBLEM
+from sightmill.operators.sizing import task_count
 
 FRAMES_PER_CLIP = 256
 
@@ -94,8 +95,7 @@ def embed_video_frames(
         return embed_images(videos, network, video_files(decoder))
     stacks = describe_frame_stacks(videos)
     is_long = F.col("n_frames") > FRAMES_PER_CLIP
-    cores = videos.sparkSession.sparkContext.defaultParallelism
-    dealt = _to_clips(stacks.where(is_long)).repartition(cores)
+    dealt = _to_clips(stacks.where(is_long)).repartition(task_count(videos.sparkSession))
     frames = _to_frames(_to_clips(stacks.where(~is_long)).unionByName(dealt))
     return embed_images(frames, network, BGR_PIXELS)
 

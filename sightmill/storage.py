@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TABLE_FILES = r"_.*|\.?part-.*|\w+=.*"
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster see, as named by ``spark.checkpoint.dir``.
@@ -51,10 +57,22 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def replace_table(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Save ``table`` as Parquet in Spark's overwrite mode and return it as read back."""
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """Save ``table`` as Parquet in Spark's overwrite mode and return it as read back.
+
+    Only an earlier table, whole or half written, is replaced. Any other content is an error.
+    """
+    spark = table.sparkSession
+    if not is_committed(spark, path):
+        refuse_foreign_files(spark, path, _TABLE_FILES)
+    table.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def refuse_foreign_files(spark: SparkSession, path: str, own_names: str) -> None:
+    """Raise if ``path`` holds a name that the pattern ``own_names`` does not match."""
+    for name in list_folder(spark, path):
+        if not re.fullmatch(own_names, name):
+            raise FileExistsError(f"{path} holds {name!r}, which is not earlier output")
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -92,8 +110,7 @@ def publish_file(location: str, content: bytes) -> None:
 
     The file gets its name only once it is whole, so a lost or repeated task does no harm.
     """
-    root, path = re.fullmatch(r"([^:/]+:(?://[^/]*)?)(/.*)", location, re.DOTALL).groups()
-    file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root) + quote(path))
+    file_system, path = _locate_in_task(location)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
@@ -102,6 +119,19 @@ def publish_file(location: str, content: bytes) -> None:
     file_system.move(draft, path)
 
 
+def fetch_file(location: str) -> bytes:
+    """Read a file from inside a task, given its :func:`qualified` path."""
+    file_system, path = _locate_in_task(location)
+    with file_system.open_input_file(path) as stream:
+        return stream.read()
+
+
+def _locate_in_task(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Python workers cannot call Hadoop, so they reach the same storage through Arrow."""
+    root, path = re.fullmatch(r"([^:/]+:(?://[^/]*)?)(/.*)", location, re.DOTALL).groups()
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root) + quote(path))
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object through which Spark itself would reach ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

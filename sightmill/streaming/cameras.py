@@ -59,6 +59,8 @@ def count_labels_per_minute(
 
 def label_counts(spark: SparkSession, output: str) -> UpsertTable:
     """The table that :func:`count_labels_per_minute` keeps."""
-    columns = "camera_id bigint, minute_start timestamp_ntz, predicted_label string, n_frames bigint"
+    columns = (
+        "camera_id bigint, minute_start timestamp_ntz, predicted_label string, n_frames bigint"
+    )
     key = ["camera_id", "minute_start", "predicted_label"]
     return UpsertTable(spark, f"{output}/label_counts", columns, key)

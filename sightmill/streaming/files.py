@@ -42,7 +42,7 @@ def read_video_predictions(spark: SparkSession, output: str) -> DataFrame:
 def ingest_archive_stream(
     archives: DataFrame, output: str, every: str | None = None, width: int = FEATURE_WIDTH
 ) -> StreamJob:
-    """Append each archive's vectors to ``features``, by class, and faults to ``archive_rejects``."""
+    """Append the vectors to ``features``, by class, and faults to ``archive_rejects``."""
 
     def write(batch: DataFrame, batch_no: int) -> None:
         with cached(read_archive_vectors(batch, width)) as entries:

@@ -21,7 +21,9 @@ def png_chunk(kind: bytes, data: bytes) -> bytes:
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
 
-def png_file(width: int, height: int, colour_type: int, lines: bytes, depth=8, interlace=0) -> bytes:
+def png_file(
+    width: int, height: int, colour_type: int, lines: bytes, depth: int = 8, interlace: int = 0
+) -> bytes:
     """A PNG file around filtered lines, with a text chunk and the data in two chunks."""
     header = struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, interlace)
     data = zlib.compress(lines)

@@ -19,7 +19,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that tests can make the first one fail.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -15,7 +15,8 @@ MODEL_TABLES = ["class_folders", "net_filters", "model_labels", "linear_weights"
 CLASSES = ["door", "face", "stairs", "pedestrian"]
 FOLDERS = ["Doors", "Faces", "Stairs", "Pedestrians"]
 # Spellings that are easily merged, misread as numbers or paths, or sorted wrongly in UTF-16.
-RARE_LABELS = ["Door", "stairs ", "", "All", "01", "a/b=%", "é", "é", "～", "\U0001f6aa"]
+RARE_LABELS = ["Door", "stairs ", "", "All", "01", "a/b=%"]
+RARE_LABELS += ["\xe9", "e\u0301", "\uff5e", "\U0001f6aa"]
 
 
 def at(minutes: float) -> datetime:
@@ -29,6 +30,13 @@ def class_vectors(class_no: int, n: int, seed: int = 0) -> np.ndarray:
     return (np.round(np.maximum(centre + noise, 0) * 16) / 16).astype(np.float32)
 
 
+def file_rows(id_column: str, folder: str, contents: list) -> list[dict]:
+    return [
+        {id_column: 2**33 + no, "path": f"{folder}/{no}", "modified_at": at(0), "content": content}
+        for no, content in enumerate(contents)
+    ]
+
+
 def write_table(folder: Path, name: str, rows: list[dict], like: Path) -> None:
     schema = pq.read_schema(like / f"{name}.parquet")
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -52,7 +60,8 @@ def feature_samples() -> list[dict]:
     ]
     rows += zip(RARE_LABELS, class_vectors(1, len(RARE_LABELS)).tolist())
     rows += [(None, vector) for vector in class_vectors(2, 4).tolist()]
-    rows += [("door", sound)] * 200 + [("face", sound), ("face", [0.0] * 512), ("Door", [0.0] * 512)]
+    rows += [("door", sound)] * 200 + [("face", sound)]
+    rows += [("face", [0.0] * 512), ("Door", [0.0] * 512)]
     rows += [("door", bad) for bad in (None, [], sound[:-1], sound + [1.0])] + [(None, None)]
     rows += [("lost", [*sound[:-1], bad]) for bad in (None, np.nan, np.inf, -np.inf)]
     ids = np.random.default_rng(1).permutation(len(rows)) * 2**33 - 2**34
@@ -123,10 +132,7 @@ def video_files() -> list[dict]:
     contents += [None, b"", b"not a video", whole[:5], whole[:9], whole[:100]]
     wrong = [video(2).astype(np.int8), np.asfortranarray(video(2)), video(2)[0], video(2)[..., :2]]
     contents += [npy(array) for array in [*wrong, np.zeros((2, 0, 4, 3), np.uint8)]]
-    return [
-        {"video_id": 2**33 + number, "path": f"v/{number}", "modified_at": at(0), "content": content}
-        for number, content in enumerate(contents)
-    ]
+    return file_rows("video_id", "v", contents)
 
 
 def camera_frames() -> list[dict]:
@@ -153,7 +159,7 @@ def camera_frames() -> list[dict]:
 
 def feature_archives() -> list[dict]:
     def by_class(seed: int) -> dict:
-        return {f"{label}.npy": class_vectors(no, 20 - no, seed) for no, label in enumerate(CLASSES)}
+        return {f"{name}.npy": class_vectors(no, 20 - no, seed) for no, name in enumerate(CLASSES)}
 
     spoilt = class_vectors(0, 6).astype(np.float64)
     spoilt[[0, 2, 3], 5], spoilt[4] = [np.nan, np.inf, 1e300], 0
@@ -178,10 +184,7 @@ def feature_archives() -> list[dict]:
     whole = zip_file(by_class(1))
     contents = [whole, whole, zip_file(by_class(2), zipfile.ZIP_DEFLATED), zip_file(mixed)]
     contents += [whole[:300] + b"?" + whole[301:], zip_file({}), None, b"", b"junk", whole[:-5]]
-    return [
-        {"archive_id": 2**33 + number, "path": f"a/{number}", "modified_at": at(0), "content": content}
-        for number, content in enumerate(contents)
-    ]
+    return file_rows("archive_id", "a", contents)
 
 
 TABLES = {

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from sightmill.operators.similarity import SPOT_CHECKS
 from sightmill.plans.extraction import load_archives
@@ -78,7 +79,7 @@ def test_object_arrays_are_never_unpickled(spark, tmp_path):
 
 def test_a_member_larger_than_one_batch(spark):
     matrix = np.arange(20_000, dtype=np.float32).reshape(-1, 2)
-    files = spark.createDataFrame([(1, zip_file({"a.npy": matrix}))], "archive_id int, content binary")
+    files = spark.createDataFrame([(1, zip_file({"a.npy": matrix}))], ["archive_id", "content"])
     entries = read_archives(files, width=2)
     assert entries.where("features[0] = 2 * position").count() == len(matrix)
     assert summarize_archives(entries).collect() == [(1, True, 1, 0, 0, len(matrix), 0)]
@@ -92,7 +93,8 @@ def test_write_feature_archives_returns_the_samples(spark, data_dir):
 def test_numpy_reads_an_export_in_id_order(spark, handmade_dir, tmp_path):
     output = tmp_path / "an export + more"
     manifest = rows_of(export_archives(inputs.valid(spark, handmade_dir), str(output), 20))
-    features = {row["sample_id"]: row["features"] for row in brute_force.valid_samples(handmade_dir)}
+    valid = brute_force.valid_samples(handmade_dir)
+    features = {row["sample_id"]: row["features"] for row in valid}
     members = {}
     for row in sorted(manifest, key=lambda row: row["sample_id"]):
         member = members.setdefault((row["archive_name"], row["label"]), [])
@@ -104,6 +106,12 @@ def test_numpy_reads_an_export_in_id_order(spark, handmade_dir, tmp_path):
             np.testing.assert_array_equal(archive[label], np.float32(vectors), strict=True)
 
 
+def test_a_label_that_numpy_would_read_as_another_is_refused(spark, tmp_path):
+    samples = spark.createDataFrame([(1, "door\0", [1.0])], ["sample_id", "label", "features"])
+    with pytest.raises(Exception, match="null character"):
+        export_archives(samples, str(tmp_path))
+
+
 def test_an_export_replaces_the_earlier_one(spark, handmade_dir, tmp_path):
     samples = inputs.valid(spark, handmade_dir)
     export_archives(samples, str(tmp_path), vectors_per_archive=20)

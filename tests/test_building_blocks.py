@@ -14,7 +14,7 @@ from sightmill.operators.ordering import SLICE, slice_in_order, total_before
 from sightmill.operators.scoring import vote
 from sightmill.operators.sizing import collect_at_most, small_table, spread
 from sightmill.sources.upsert_table import UpsertTable
-from sightmill.storage import new_folder, shared_folder
+from sightmill.storage import new_folder, replace_table, shared_folder
 
 
 def session_without_shared_folder(master: str, chosen: list):
@@ -39,6 +39,13 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert [shared_folder(session_without_shared_folder("local[2]", chosen))] == chosen
 
 
+def test_a_folder_that_is_not_earlier_output_is_never_replaced(spark, tmp_path):
+    (tmp_path / "holiday.jpg").write_bytes(b"made up")
+    with pytest.raises(FileExistsError, match="holiday.jpg"):
+        replace_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "holiday.jpg").exists()
+
+
 def test_an_oversized_model_table_is_refused_and_not_cut(spark):
     assert len(collect_at_most(spark.range(5), 5, "rows")) == 5
     with pytest.raises(ValueError, match="at most 4 rows"):

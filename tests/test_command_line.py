@@ -65,10 +65,12 @@ def test_from_folders_by_way_of_archives_to_predictions(spark, handmade_dir, tmp
     assert "one_vs_rest" in capsys.readouterr().out
     run("train", "trained", archives=f"{tmp_path}/export/archives")
     run("classify-images", "labelled", uploads=uploads, **model, **classes)
-    assert [row.label == row.predicted_label for row in written("labelled/predictions")] == [True] * 10
+    predictions = written("labelled/predictions")
+    assert [row.label == row.predicted_label for row in predictions] == [True] * 10
 
     clip = np.stack([tinted("Reds", 20), tinted("Blues", 21)])[..., ::-1]
-    run("classify-videos", "frames", videos=write_files(tmp_path / "videos", {"a": npy(clip)}), **model)
+    videos = write_files(tmp_path / "videos", {"a": npy(clip)})
+    run("classify-videos", "frames", videos=videos, **model)
     assert [row.predicted_label for row in sorted(written("frames/predictions"))] == ["red", "blue"]
 
     read_table(spark, handmade_dir, "camera_frames").write.parquet(f"{tmp_path}/arrivals")

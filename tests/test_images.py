@@ -134,5 +134,6 @@ def test_onnx_network_gives_the_chosen_layer(
 
 
 def test_filters_with_a_gap_are_refused(spark, sample_dir):
+    filters = read_table(spark, sample_dir, "net_filters")
     with pytest.raises(ValueError, match="without gaps"):
-        PatchNetwork.from_table(read_table(spark, sample_dir, "net_filters").where("feature_no != 3"))
+        PatchNetwork.from_table(filters.where("feature_no != 3"))

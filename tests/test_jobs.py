@@ -72,6 +72,11 @@ def test_refresh_feature_store(spark, data_dir):
     assert_rows(jobs.refresh_feature_store(spark, data_dir), merged_store(data_dir), 1e-6)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_refresh_with_more_changes_than_can_be_broadcast(spark, handmade_dir):
+    assert_rows(jobs.refresh_feature_store(spark, handmade_dir), merged_store(handmade_dir), 1e-6)
+
+
 def test_refreshes_in_any_order_and_a_repeat_embeds_nothing(
     spark, table, handmade_dir, network, tmp_path
 ):
@@ -100,7 +105,8 @@ def test_classify_video_folder(spark, data_dir):
 
 
 def test_train_and_compare_classifiers(spark, sample_dir):
-    rows = {row.model: row for row in jobs.train_and_compare_classifiers(spark, sample_dir).collect()}
+    report = jobs.train_and_compare_classifiers(spark, sample_dir)
+    rows = {row.model: row for row in report.collect()}
     n = len(brute_force.archive_vectors(sample_dir))
     assert sorted(rows) == ["forest", "logistic", "one_vs_rest"]
     assert all(row.n_vectors == row.n_train + row.n_test == n for row in rows.values())
@@ -117,9 +123,11 @@ def test_written_predictions_and_matrices_agree_with_the_comparison(spark, table
         expected[row.model, "actual_total", row.label, "All"] += 1
         expected[row.model, "predicted_total", "All", row.predicted_label] += 1
         expected[row.model, "grand_total", "All", "All"] += 1
-    assert {row[:4]: row.n for row in spark.read.parquet(f"{tmp_path}/confusion").collect()} == expected
+    matrix = spark.read.parquet(f"{tmp_path}/confusion").collect()
+    assert {row[:4]: row.n for row in matrix} == expected
     for result in report:
-        right = [row.label == row.predicted_label for row in predictions if row.model == result.model]
+        own = [row for row in predictions if row.model == result.model]
+        right = [row.label == row.predicted_label for row in own]
         assert (result.n_test, result.n_correct) == (len(right), sum(right))
 
 
@@ -137,7 +145,8 @@ def test_train_and_classify_videos(spark, sample_dir):
     supplied = {(row["video_id"], row["frame_no"]): row["predicted_label"] for row in frames}
     rows = jobs.train_and_classify_videos(spark, sample_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(supplied)
-    assert all(archive_dictionary(sample_dir)[row.prediction] == row.predicted_label for row in rows)
+    labels = archive_dictionary(sample_dir)
+    assert all(labels[row.prediction] == row.predicted_label for row in rows)
     assert np.mean([row.predicted_label == supplied[row[:2]] for row in rows]) >= 0.7
 
 

@@ -83,9 +83,9 @@ def test_mean_similarity_is_the_mean_over_all_pairs(spark, data_dir):
 
 
 def test_similarity_quantiles_are_within_their_rank_error(spark, data_dir):
-    truth = {pair: values for pair, values in cosines_by_class_pair(data_dir).items() if len(values)}
+    truth = cosines_by_class_pair(data_dir)
     rows = similarity.similarity_quantiles_approx(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted(truth)
+    assert sorted(row[:2] for row in rows) == sorted(pair for pair in truth if len(truth[pair]))
     for row in rows:
         values = truth[row.label_a, row.label_b]
         assert row.n_pairs == len(values) and row.p05 <= row.p50 <= row.p95
@@ -121,7 +121,8 @@ def test_nearest_neighbours_of_very_few_or_equal_vectors(spark, matrix):
 
 
 def test_match_new_images(spark, data_dir):
-    uploads, samples = brute_force.images(data_dir, "new_images"), brute_force.valid_samples(data_dir)
+    uploads = brute_force.images(data_dir, "new_images")
+    samples = brute_force.valid_samples(data_dir)
     place = {row["sample_id"]: number for number, row in enumerate(samples)}
     rows = similarity.match_new_images_approx(spark, data_dir).collect()
     assert len(rows) == len(uploads)

@@ -18,22 +18,22 @@ from sightmill.sources.folders import CLASS_FOLDERS
 from sightmill.sources.tables import read_table
 from sightmill.streaming import cameras, files, uploads
 from sightmill.streaming.sources import replay_table, watch_table
-from tests import brute_force
+from tests.brute_force import archive_vectors, camera_frames, images, video_frames
 from tests.compare import assert_rows, rows_of
 
 
 def label_counts(data_dir: str) -> list[dict]:
     counts = Counter(
-        (row["camera_id"], row["captured_at"].replace(second=0, microsecond=0), row["predicted_label"])
-        for row in brute_force.camera_frames(data_dir)
-        if row["captured_at"]
+        (row["camera_id"], time.replace(second=0, microsecond=0), row["predicted_label"])
+        for row in camera_frames(data_dir)
+        if (time := row["captured_at"])
     )
     names = ["camera_id", "minute_start", "predicted_label", "n_frames"]
     return [dict(zip(names, [*key, n])) for key, n in counts.items()]
 
 
 def current_labels(data_dir: str) -> list[dict]:
-    rows = brute_force.images(data_dir, "new_images")
+    rows = images(data_dir, "new_images")
     by_version = sorted(rows, key=lambda row: (row["modified_at"], row["upload_id"]))
     return list({row["path"]: row for row in by_version}.values())
 
@@ -41,7 +41,7 @@ def current_labels(data_dir: str) -> list[dict]:
 def daily_confusion(data_dir: str) -> list[dict]:
     counts = Counter(
         (row["received_at"].date(), row["label"], row["predicted_label"])
-        for row in brute_force.images(data_dir, "new_images")
+        for row in images(data_dir, "new_images")
         if row["label"]
     )
     names = ["received_on", "actual", "predicted", "n"]
@@ -59,12 +59,12 @@ def ingest_archives(stream, _network, _model, output):
 @pytest.mark.parametrize(
     "query, expected",
     [
-        (streams.classify_frame_stream, brute_force.camera_frames),
+        (streams.classify_frame_stream, camera_frames),
         (streams.stream_label_counts, label_counts),
         (streams.classify_upload_stream, current_labels),
         (streams.stream_confusion_matrix, daily_confusion),
-        (streams.classify_video_file_stream, brute_force.video_frames),
-        (streams.ingest_archive_stream, brute_force.archive_vectors),
+        (streams.classify_video_file_stream, video_frames),
+        (streams.ingest_archive_stream, archive_vectors),
     ],
 )
 def test_a_backfill_gives_the_batch_result(spark, sample_dir, query, expected):
@@ -77,12 +77,12 @@ def test_a_backfill_gives_the_batch_result(spark, sample_dir, query, expected):
 @pytest.mark.parametrize(
     "start, name, expected, rejects",
     [
-        (cameras.classify_frame_stream, "camera_frames", brute_force.camera_frames, {"rejected_frames": 7}),
+        (cameras.classify_frame_stream, "camera_frames", camera_frames, {"rejected_frames": 7}),
         (cameras.count_labels_per_minute, "camera_frames", label_counts, {}),
         (uploads.classify_upload_stream, "new_images", current_labels, {"rejected_uploads": 8}),
         (count_confusions, "new_images", daily_confusion, {}),
-        (files.classify_video_stream, "video_files", brute_force.video_frames, {"damaged_videos": 15}),
-        (ingest_archives, "feature_archives", brute_force.archive_vectors, {"archive_rejects": 18}),
+        (files.classify_video_stream, "video_files", video_frames, {"damaged_videos": 15}),
+        (ingest_archives, "feature_archives", archive_vectors, {"archive_rejects": 18}),
     ],
 )
 def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(
@@ -132,7 +132,7 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, handmade_dir, tm
     read_table(spark, handmade_dir, "feature_archives").repartition(4).write.parquet(str(folder))
     stream = replay_table(spark, str(tmp_path), "feature_archives")
     job = files.ingest_archive_stream(stream, str(tmp_path / "output"))
-    assert_rows(job.finish(), brute_force.archive_vectors(handmade_dir), tolerance=0)
+    assert_rows(job.finish(), archive_vectors(handmade_dir), tolerance=0)
     assert folder.name in job.query.lastProgress.sources[0].description
 
 

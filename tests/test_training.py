@@ -134,7 +134,8 @@ def test_fit_save_reload_model(spark, data_dir):
 
 
 def test_compare_models(spark, sample_dir):
-    accuracy = dict(training.compare_models(spark, sample_dir).select("model", "accuracy").collect())
+    report = training.compare_models(spark, sample_dir)
+    accuracy = dict(report.select("model", "accuracy").collect())
     assert min(accuracy["forest"], accuracy["one_vs_rest"]) >= 0.8 and accuracy["logistic"] >= 0.5
 
 
@@ -183,6 +184,6 @@ def test_important_features_separate_the_classes(spark, sample_dir):
     assert len(importance) == 512 and importance.min() == 0 and importance.sum() == pytest.approx(1)
     valid = brute_force.valid_samples(sample_dir)
     matrix, labels = np.array([row["features"] for row in valid]), [row["label"] for row in valid]
-    centres = {label: matrix[[own == label for own in labels]].mean(axis=0) for label in set(labels)}
+    centres = {label: matrix[np.array(labels) == label].mean(axis=0) for label in set(labels)}
     between = np.var([centres[label] for label in labels], axis=0) / matrix.var(axis=0).clip(1e-12)
     assert between @ importance > between.mean()

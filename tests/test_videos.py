@@ -40,7 +40,8 @@ def test_extract_video_frames(spark, data_dir, query):
 
 
 def test_embed_video_frames(spark, data_dir):
-    assert_rows(videos.embed_video_frames(spark, data_dir), brute_force.video_frames(data_dir), 1e-6)
+    expected = brute_force.video_frames(data_dir)
+    assert_rows(videos.embed_video_frames(spark, data_dir), expected, 1e-6)
 
 
 def test_scan_video_files_counts_whole_frames(spark, data_dir):
@@ -119,7 +120,8 @@ def test_video_label_summary(spark, data_dir):
         frames = [f for f in brute_force.video_frames(data_dir) if f["video_id"] == row["video_id"]]
         counts = Counter(sorted(frame["predicted_label"] for frame in frames))
         label, n_top = counts.most_common(1)[0] if frames else (None, 0)
-        top = {"top_label": label, "n_top": n_top, "top_share": n_top / len(frames) if frames else None}
+        share = n_top / len(frames) if frames else None
+        top = {"top_label": label, "n_top": n_top, "top_share": share}
         expected.append(row | top | {"n_frames": len(frames)})
     assert_rows(videos.video_label_summary(spark, data_dir), expected)
 
@@ -140,7 +142,7 @@ def test_camera_label_runs(spark, data_dir):
 def test_runs_are_joined_across_slices(spark, chance_of_change):
     changes = np.random.default_rng(0).random(1000) < chance_of_change
     frames = [
-        {"camera_id": max(0, (number - 700) // 50), "frame_no": 3 * number, "predicted_label": "ab"[n % 2]}
-        for number, n in enumerate(changes.cumsum())
+        {"camera_id": max(0, (no - 700) // 50), "frame_no": 3 * no, "predicted_label": "ab"[n % 2]}
+        for no, n in enumerate(changes.cumsum())
     ]
     assert_rows(label_runs(spark.createDataFrame(frames[::-1])), runs_of(frames))
