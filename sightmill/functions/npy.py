@@ -21,11 +21,13 @@ class NpyHeader(NamedTuple):
 def read_npy_header(content: bytes) -> NpyHeader:
     """Parse the header with NumPy. Raises ``ValueError`` if it is missing or damaged."""
     stream, npy = io.BytesIO(content), np.lib.format
-    is_first_version = npy.read_magic(stream) == (1, 0)
-    read = npy.read_array_header_1_0 if is_first_version else npy.read_array_header_2_0
+    version = npy.read_magic(stream)
+    if version not in ((1, 0), (2, 0), (3, 0)):
+        raise ValueError("unknown NPY version")
+    read = npy.read_array_header_1_0 if version == (1, 0) else npy.read_array_header_2_0
     try:
         header = NpyHeader(*read(stream), stream.tell())
-    except (SyntaxError, TypeError, tokenize.TokenError) as error:
+    except (LookupError, SyntaxError, TypeError, tokenize.TokenError) as error:
         raise ValueError("malformed NPY header") from error
     if min(header.shape, default=0) < 0:
         raise ValueError("negative size in NPY header")

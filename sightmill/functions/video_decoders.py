@@ -1,7 +1,7 @@
 """Decoder functions that yield the BGR frames of one video file, in order."""
 
+import io
 import math
-import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -38,25 +38,22 @@ def decode_frame_stack(content: bytes) -> Iterator[np.ndarray]:
 
 
 def decode_with_opencv(content: bytes) -> Iterator[np.ndarray]:
-    """For MP4 and other compressed formats. Needs ``opencv-python`` on the executors."""
+    """For MP4 and other compressed formats. Needs OpenCV 4.11 or later on the executors."""
     try:
         import cv2
     except ImportError as error:
         raise ImportError("install opencv-python on the executors, or pass a decoder") from error
 
-    # OpenCV opens paths only. The copy is private to this task and goes with it.
-    with tempfile.NamedTemporaryFile() as copy:
-        copy.write(content)
-        copy.flush()
-        capture = cv2.VideoCapture(copy.name)
-        try:
-            if not capture.isOpened():
-                raise UnreadableImage("unreadable")
-            remaining = capture.get(cv2.CAP_PROP_FRAME_COUNT)
-            while (frame := capture.read()[1]) is not None:
-                remaining -= 1
-                yield frame
-            if remaining > 0:
-                raise UnreadableImage("cut_off")
-        finally:
-            capture.release()
+    stream = io.BytesIO(content)
+    capture = cv2.VideoCapture(stream, cv2.CAP_FFMPEG, [])
+    try:
+        if not capture.isOpened():
+            raise UnreadableImage("unreadable")
+        remaining = capture.get(cv2.CAP_PROP_FRAME_COUNT)
+        while (frame := capture.read()[1]) is not None:
+            remaining -= 1
+            yield frame
+        if remaining > 0:
+            raise UnreadableImage("cut_off")
+    finally:
+        capture.release()

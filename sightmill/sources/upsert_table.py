@@ -45,7 +45,13 @@ class UpsertTable:
         rows = changes.select(*StructType.fromDDL(self.columns).names)
         replace_table(rows, self._path("changes", version), *self.partition_by)
         if version - snapshot >= self.compact_every:
-            replace_table(self.read(), self._path("snapshots", version), *self.partition_by)
+            self.compact()
+
+    def compact(self) -> None:
+        """Save the current rows as a snapshot. Worth calling early after a large upsert."""
+        _, later = self._versions()
+        if later:
+            replace_table(self.read(), self._path("snapshots", later[-1]), *self.partition_by)
 
     def read(self) -> DataFrame:
         """The current rows."""

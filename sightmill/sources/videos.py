@@ -7,6 +7,8 @@ A video that is unreadable, frameless or cut off adds one row with a ``problem``
 after whatever whole frames it has.
 """
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,11 @@ from sightmill.operators.sizing import task_count
 
 FRAMES_PER_CLIP = 256
 
-# The entries of an NPY header that declare a stack of frames.
-_UNSIGNED_BYTES = r"descr.\s*:\s*.[|<>=]?(u1|B|uint8)\W"
-_C_ORDER = r"fortran_order.\s*:\s*False"
-_SHAPE = r"shape.\s*:\s*\(\s*(\d+)L?\s*,\s*(\d+)L?\s*,\s*(\d+)L?\s*,\s*3L?\s*,?\s*\)"
+# The NPY header of a frame stack, without its quotes and blanks: these entries in any order.
+_QUOTES_AND_BLANKS = r"[\x22\x27 \t\r\n]"
+_SHAPE = r"shape:\((\d+),(\d+),(\d+),3,?\)"
+_ENTRIES = (r"descr:[|<>=]?(u1|B|uint8)", "fortran_order:False", _SHAPE)
+_STACK_HEADER = r"^\{(" + "|".join(map(",".join, permutations(_ENTRIES))) + r"),?\}$"
 
 _FRAME_BYTES = "(3L * height * width)"
 
@@ -31,13 +34,16 @@ _FRAME_BYTES = "(3L * height * width)"
 def describe_frame_stacks(videos: DataFrame) -> DataFrame:
     """Add ``height``, ``width``, ``data_start``, ``n_frames`` (whole ones) and ``problem``."""
     # The magic bytes and version are followed by the header's length, in two bytes or four.
-    data_start = f"""
+    header_start = f"""
         CASE WHEN substring(opening, 1, 6) != X'{NPY_MAGIC.hex()}' THEN NULL
-             WHEN substring(opening, 7, 1) = X'01' THEN 10 + {_little_endian("opening", 9, 2)}
-             ELSE 12 + {_little_endian("opening", 9, 4)} END"""
-    header = """
-        CASE WHEN data_start <= n_bytes
-             THEN decode(substring(content, 1, int(data_start)), 'ISO-8859-1') END"""
+             WHEN substring(opening, 7, 2) = X'0100' THEN 10
+             WHEN substring(opening, 7, 2) IN (X'0200', X'0300') THEN 12 END"""
+    short, long = (_little_endian("opening", 9, n_bytes) for n_bytes in (2, 4))
+    header_length = f"if(substring(opening, 7, 1) = X'01', {short}, {long})"
+    text = "decode(substring(content, header_start + 1, int(header_length)), 'ISO-8859-1')"
+    header = f"""
+        CASE WHEN header_start + header_length <= n_bytes
+             THEN regexp_replace({text}, r'{_QUOTES_AND_BLANKS}', '') END"""
     n_frames = """
         CASE WHEN is_stack AND declared IS NOT NULL AND height > 0 AND width > 0
              THEN floor(least(declared, (n_bytes - data_start) / (3 * height * width))) END"""
@@ -52,11 +58,11 @@ def describe_frame_stacks(videos: DataFrame) -> DataFrame:
         return f"try_cast(regexp_extract(header, r'{_SHAPE}', {group}) AS double)"
 
     table = _compute_once(videos, opening="substring(content, 1, 12)", n_bytes="length(content)")
-    table = _compute_once(table, data_start=data_start)
-    table = _compute_once(table, header=header)
+    table = _compute_once(table, header_start=header_start, header_length=header_length)
+    table = _compute_once(table, header=header, data_start="header_start + header_length")
     table = _compute_once(
         table,
-        is_stack=f"header RLIKE r'{_UNSIGNED_BYTES}' AND header RLIKE r'{_C_ORDER}'",
+        is_stack=f"header RLIKE r'{_STACK_HEADER}'",
         declared=size(1),
         height=size(2),
         width=size(3),

@@ -6,6 +6,7 @@ import zipfile
 import zlib
 from fractions import Fraction
 from functools import cache
+from tokenize import TokenError
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -145,9 +146,9 @@ def camera_frames(data_dir: str) -> list[dict]:
 def frames_of(content: bytes | None) -> list[np.ndarray]:
     stream, npy = io.BytesIO(content or b""), np.lib.format
     try:
-        readers = {1: npy.read_array_header_1_0, 2: npy.read_array_header_2_0}
-        shape, by_column, element = readers[npy.read_magic(stream)[0]](stream)
-    except ValueError:
+        readers = {(1, 0): npy.read_array_header_1_0, (2, 0): npy.read_array_header_2_0}
+        shape, by_column, element = readers[npy.read_magic(stream)](stream)
+    except (KeyError, SyntaxError, TokenError, ValueError):
         return []
     if by_column or element != np.uint8 or len(shape) != 4 or shape[3] != 3 or 0 in shape:
         return []

@@ -17,6 +17,16 @@ def picture(seed: int, height: int = 12, width: int = 9, channels: int = 3) -> n
     return np.clip(values + rng.normal(0, 9, values.shape), 0, 255).astype(np.uint8)
 
 
+def variants(whole: bytes) -> list[bytes]:
+    """The content damaged on purpose: cut off at each byte, and with each byte changed."""
+    changed = [
+        whole[:place] + bytes([byte ^ bits]) + whole[place + 1 :]
+        for place, byte in enumerate(whole)
+        for bits in (1, 8, 255)
+    ]
+    return [whole[:place] for place in range(len(whole))] + changed
+
+
 def png_chunk(kind: bytes, data: bytes) -> bytes:
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 

@@ -15,9 +15,14 @@ from tests import handmade
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        # Checksum files double the number of local files, each of which costs a process launch.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=512m",
     }
     # Two attempts per task, so that tests can make the first one fail.
     session = build_session("local[*,2]", settings)

@@ -1,6 +1,7 @@
 """Reading, checking and writing NPZ archives."""
 
 import os
+import zipfile
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from sightmill.sources.archive_export import export_archives, read_export
 from sightmill.sources.archives import read_archives, summarize_archives
 from sightmill.sources.tables import read_table
 from tests import brute_force
-from tests.builders import zip_file
+from tests.builders import npy, variants, zip_file
 from tests.compare import assert_rows, rows_of
 
 
@@ -77,6 +78,15 @@ def test_object_arrays_are_never_unpickled(spark, tmp_path):
     assert not (tmp_path / "loaded").exists()
 
 
+@pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_no_damage_to_an_archive_or_member_stops_the_scan(spark, compression):
+    member = npy(np.ones((2, 2), np.float32))
+    contents = variants(zip_file({"a.npy": member}, compression))
+    contents += [zip_file({"a.npy": damaged}, compression) for damaged in variants(member)]
+    files = spark.createDataFrame(enumerate(contents), ["archive_id", "content"])
+    assert summarize_archives(read_archives(files, width=2)).count() == len(contents)
+
+
 def test_a_member_larger_than_one_batch(spark):
     matrix = np.arange(20_000, dtype=np.float32).reshape(-1, 2)
     files = spark.createDataFrame([(1, zip_file({"a.npy": matrix}))], ["archive_id", "content"])

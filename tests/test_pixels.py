@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import arrays
 from sightmill.functions import pixels
 from sightmill.functions.png import decode_png
 from tests import brute_force
-from tests.builders import picture, png, png_file
+from tests.builders import picture, png, png_file, variants
 
 shapes = st.tuples(st.integers(1, 9), st.integers(1, 9), st.sampled_from([1, 3, 4]))
 
@@ -25,12 +25,9 @@ def test_png_decodes_to_the_encoded_pixels(image, filters):
 
 
 def test_every_cut_or_flipped_byte_makes_a_png_unreadable():
-    whole = png(picture(0, 3, 3))
-    for place in range(len(whole)):
-        flipped = whole[:place] + bytes([whole[place] ^ 1]) + whole[place + 1 :]
-        for damaged in (whole[:place], flipped):
-            with pytest.raises(pixels.UnreadableImage):
-                decode_png(damaged)
+    for damaged in variants(png(picture(0, 3, 3))):
+        with pytest.raises(pixels.UnreadableImage):
+            decode_png(damaged)
 
 
 @pytest.mark.parametrize(

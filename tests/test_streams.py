@@ -56,17 +56,17 @@ def ingest_archives(stream, _network, _model, output):
     return files.ingest_archive_stream(stream, output)
 
 
-@pytest.mark.parametrize(
-    "query, expected",
-    [
-        (streams.classify_frame_stream, camera_frames),
-        (streams.stream_label_counts, label_counts),
-        (streams.classify_upload_stream, current_labels),
-        (streams.stream_confusion_matrix, daily_confusion),
-        (streams.classify_video_file_stream, video_frames),
-        (streams.ingest_archive_stream, archive_vectors),
-    ],
-)
+BACKFILLS = [
+    (streams.classify_frame_stream, camera_frames),
+    (streams.stream_label_counts, label_counts),
+    (streams.classify_upload_stream, current_labels),
+    (streams.stream_confusion_matrix, daily_confusion),
+    (streams.classify_video_file_stream, video_frames),
+    (streams.ingest_archive_stream, archive_vectors),
+]
+
+
+@pytest.mark.parametrize("query, expected", BACKFILLS)
 def test_a_backfill_gives_the_batch_result(spark, sample_dir, query, expected):
     tune_session(spark)
     settings = spark.conf.getAll

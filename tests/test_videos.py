@@ -15,7 +15,7 @@ from sightmill.operators.timelines import label_runs, top_labels
 from sightmill.queries import videos
 from sightmill.sources.videos import embed_video_frames, extract_video_frames
 from tests import brute_force
-from tests.builders import npy, video
+from tests.builders import npy, variants, video
 from tests.compare import assert_rows, rows_of
 
 
@@ -77,6 +77,18 @@ def test_each_damaged_video_is_reported_once(spark, decoder):
     assert accepted(frames).count() == 5
 
 
+@pytest.mark.parametrize("decoder", [None, decode_recording])
+def test_every_damaged_video_yields_the_frames_that_numpy_finds(spark, decoder):
+    contents = variants(npy(video(2, height=2, width=2)))
+    frames = accepted(extract_video_frames(files_of(spark, *contents), decoder))
+    expected = [
+        {"video_id": video_id, "frame_no": frame_no, "pixels": frame.tobytes()}
+        for video_id, content in enumerate(contents)
+        for frame_no, frame in enumerate(brute_force.frames_of(content))
+    ]
+    assert_rows(frames.drop("height", "width"), expected)
+
+
 def test_a_supplied_decoder_gives_the_same_frames_and_features(spark, network):
     def decode_raw(content: bytes):
         for start in range(0, len(content), 90):
@@ -104,8 +116,8 @@ def test_opencv_decoder_stops_at_the_last_frame(monkeypatch, opens, declared, n_
         read=lambda: next(reads),
         release=lambda: released.append(True),
     )
-    stand_in = SimpleNamespace(VideoCapture=lambda _: capture, CAP_PROP_FRAME_COUNT=7)
-    monkeypatch.setitem(sys.modules, "cv2", stand_in)
+    opencv = SimpleNamespace(VideoCapture=lambda *_: capture, CAP_FFMPEG=0, CAP_PROP_FRAME_COUNT=1)
+    monkeypatch.setitem(sys.modules, "cv2", opencv)
     frames, found = [], None
     try:
         frames.extend(decode_recording(b"\0\0\0\x18ftyp made up"))
