@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.sizing import spread
 from sightmill.functions.vectors import FEATURE_WIDTH
 from sightmill.functions.video_decoders import decode_recording
 from sightmill.models.networks import RESNET_POOLING_OUTPUT, Network, OnnxNetwork, PatchNetwork
 from sightmill.models.trained import TrainedClassifier
 from sightmill.operators.image_map import BGR_PIXELS, PNG_FILES, ImageReader
-from sightmill.operators.sizing import spread
 from sightmill.plans import classification, end_to_end, extraction, training
 from sightmill.session import build_session
 from sightmill.sources.archive_export import export_archives

@@ -1,6 +1,6 @@
 """Conversions between Arrow list columns and NumPy matrices, without a loop over rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,18 @@ def from_arrays(arrays: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate([array.ravel() for array in arrays]))
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches joined into tables of about ``n_rows`` rows."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= n_rows:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def with_gaps(values: pa.Array, present: np.ndarray) -> pa.Array:
     """``values`` placed, in order, where ``present`` is true, with nulls in between."""
     if present.all():

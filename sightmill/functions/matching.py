@@ -6,21 +6,24 @@ from sightmill.functions.vectors import lengths, row_dots
 
 _QUERIES_PER_STEP = 256
 _PAIRS_PER_STEP = 64
+_SPARE_CONTENDERS = 32
+
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Matcher:
     """A block of corpus vectors and their ids, ready to be searched.
 
-    A single-precision matrix product finds every pair that can be among the best, given its
-    rounding error. Those are measured again, one by one in double precision, so that equal
-    vectors tie exactly in whichever block they lie.
+    A matrix product finds every pair that can be among the best, given its rounding error. It
+    runs in single precision unless the vectors lie too close for that. Those contenders are
+    measured again one by one, so that equal vectors tie exactly in whichever block they lie.
     """
 
     def __init__(self, corpus: np.ndarray, ids: np.ndarray):
         self.corpus, self.ids, self.lengths = corpus, ids, lengths(corpus)
-        self.units = _unit_rows(corpus, self.lengths)
+        self._units = {}
 
-    def best(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def best(self, queries: np.ndarray, k: int) -> Matches:
         """Query rows, corpus rows and cosines of each query's ``k`` best; ties to the lowest id."""
         k = min(k, len(self.corpus))
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -29,22 +32,31 @@ class Matcher:
             found.append((start + left, right, cosines))
         return tuple(np.concatenate(column) for column in zip(*found))
 
-    def _best_of_few(self, queries: np.ndarray, k: int):
+    def _best_of_few(self, queries: np.ndarray, k: int) -> Matches:
         query_lengths = lengths(queries)
-        rough = _unit_rows(queries, query_lengths) @ self.units.T
-        kth_best = rough.max(axis=1) if k == 1 else np.partition(rough, -k, axis=1)[:, -k]
-        margin = (queries.shape[1] + 2) * np.finfo(np.float32).eps
-        contenders = np.flatnonzero(rough >= (kth_best - margin)[:, None])
-        left, right = np.divmod(contenders, len(self.ids))
-
+        for precision in (np.float32, np.float64):
+            left, right = self._contenders(_unit_rows(queries, query_lengths, precision), k)
+            if len(left) <= (k + _SPARE_CONTENDERS) * len(queries):
+                break
         cuts = range(_PAIRS_PER_STEP, len(left), _PAIRS_PER_STEP)
         steps = zip(np.split(left, cuts), np.split(right, cuts))
         dots = np.concatenate([row_dots(queries[a], self.corpus[b]) for a, b in steps])
         cosines = dots / (query_lengths[left] * self.lengths[right])
         order = np.lexsort((self.ids[right], -cosines, left))
-        best = order[np.arange(len(left)) - np.searchsorted(left, left) < k]
+        rank = np.arange(len(left)) - np.searchsorted(left, left)
+        best = order[rank < k]
         return left[best], right[best], cosines[best]
 
+    def _contenders(self, unit_queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Query rows, ascending, and corpus rows of the pairs that may be among the best."""
+        precision = unit_queries.dtype
+        if precision not in self._units:
+            self._units[precision] = _unit_rows(self.corpus, self.lengths, precision)
+        rough = unit_queries @ self._units[precision].T
+        kth_best = rough.max(axis=1) if k == 1 else np.partition(rough, -k, axis=1)[:, -k]
+        margin = (unit_queries.shape[1] + 2) * np.finfo(precision).eps
+        return np.divmod(np.flatnonzero(rough >= (kth_best - margin)[:, None]), len(self.ids))
+
 
-def _unit_rows(matrix: np.ndarray, row_lengths: np.ndarray) -> np.ndarray:
-    return np.divide(matrix, row_lengths[:, None], out=np.empty(matrix.shape, np.float32))
+def _unit_rows(matrix: np.ndarray, row_lengths: np.ndarray, precision) -> np.ndarray:
+    return np.divide(matrix, row_lengths[:, None], out=np.empty(matrix.shape, precision))

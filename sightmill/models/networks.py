@@ -8,8 +8,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from sightmill.common.sizing import collect_at_most
 from sightmill.functions import pixels
-from sightmill.operators.sizing import collect_at_most
 
 MAX_FILTERS = 65_536
 MAX_MODEL_BYTES = 512 * 2**20
@@ -20,7 +20,7 @@ RESNET_POOLING_OUTPUT = "/avgpool/GlobalAveragePool_output_0"
 class Network(ABC):
     """Subclass this and write :meth:`forward` to plug in any runtime. Instances get pickled."""
 
-    batch_size = 8
+    batch_size = 4
 
     @abstractmethod
     def forward(self, inputs: np.ndarray) -> np.ndarray:
@@ -99,7 +99,7 @@ class OnnxNetwork(Network):
             raise ValueError(f"the model is larger than {MAX_MODEL_BYTES:,} bytes")
         self.layer = layer
         self._id = uuid.uuid4()
-        self._model = spark.sparkContext.broadcast(model)
+        self._model = spark.sparkContext.broadcast(model + _extra_output(layer))
 
     @classmethod
     def from_file(
@@ -123,11 +123,8 @@ class OnnxNetwork(Network):
 
     def _session(self):
         if self._id not in self._sessions:
-            session = _open_session(self._model.value)
-            if self.layer not in [output.name for output in session.get_outputs()]:
-                session = _open_session(self._model.value + _extra_output(self.layer))
             self._sessions.clear()
-            self._sessions[self._id] = session
+            self._sessions[self._id] = _open_session(self._model.value)
         return self._sessions[self._id]
 
 

@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sightmill.common.sizing import collect_at_most
 from sightmill.functions.arrow import from_matrix, to_matrix, with_gaps
 from sightmill.functions.columns import constant
 from sightmill.functions.vectors import row_dots
 from sightmill.models.classifier import MAX_CLASSES, Classifier
-from sightmill.operators.sizing import collect_at_most
 from sightmill.session import prepare_workers
 
 MAX_FOREST_NODES = 1_000_000

@@ -11,9 +11,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightmill.common.ordering import top_per_group, total_before
+from sightmill.common.sizing import small_table
 from sightmill.functions.columns import sum_where
-from sightmill.operators.ordering import top_per_group, total_before
-from sightmill.operators.sizing import small_table
 
 # The heading of the totals in a confusion matrix.
 TOTAL = "All"

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sightmill.common.rejects import PROBLEM
 from sightmill.functions.arrow import with_gaps
 from sightmill.functions.pixels import UnreadableImage
 from sightmill.functions.png import decode_png
-from sightmill.operators.rejects import PROBLEM
 from sightmill.session import prepare_workers
 
 IMAGES_PER_CHUNK = 128

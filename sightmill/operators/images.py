@@ -11,12 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightmill.common.rejects import PROBLEM, accepted
 from sightmill.functions import pixels
 from sightmill.functions.arrow import from_arrays, from_matrix
 from sightmill.functions.columns import constant
 from sightmill.models.networks import Network
 from sightmill.operators.image_map import BGR_PIXELS, PNG_FILES, ImageReader, map_images
-from sightmill.operators.rejects import PROBLEM, accepted
 
 
 def check_frames(frames: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightmill.operators.joins import Lookup
-from sightmill.operators.ordering import top_per_group
+from sightmill.common.joins import Lookup
+from sightmill.common.ordering import top_per_group
 from sightmill.operators.search import DEFAULT_RECALL, CellIndex, exact_search
 from sightmill.operators.similarity import first_members
 from sightmill.storage import materialize
 
+# Up to here, one exact scan of the samples costs less than building and calibrating an index.
+MAX_QUERIES_TO_SCAN_FOR = 2048
+
 
 def most_similar_to_examples(samples: DataFrame, k: int = 10) -> DataFrame:
     """For each class's first member, the exact ``k`` most similar of all other usable samples."""
@@ -65,8 +68,12 @@ def match_to_samples(
 ) -> DataFrame:
     """For each of ``vectors``, about the most similar sample; nulls if there are no samples."""
     queries = materialize(vectors.select(F.col(key).alias("query_id"), "features"))
-    distinct = top_per_group(samples.select("*", _fingerprint()), ["fingerprint"], ["sample_id"], 1)
-    matches = CellIndex(materialize(_as_corpus(distinct)), recall).search(queries, 1)
+    if queries.count() <= MAX_QUERIES_TO_SCAN_FOR:
+        matches = exact_search(queries, _as_corpus(samples), 1)
+    else:
+        marked = samples.select("*", _fingerprint())
+        distinct = top_per_group(marked, ["fingerprint"], ["sample_id"], 1)
+        matches = CellIndex(materialize(_as_corpus(distinct)), recall).search(queries, 1)
     answered = queries.select("query_id").join(matches, "query_id", "left")
     return answered.select(F.col("query_id").alias(key), "match_id", "match_label", "cosine")
 

@@ -6,12 +6,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sightmill.common.joins import Lookup
+from sightmill.common.ordering import number_rows, top_per_group
+from sightmill.common.sizing import collect_at_most
 from sightmill.functions.columns import DEFAULT_SEED, draw_below, draw_uniform
 from sightmill.functions.vectors import FEATURE_WIDTH, all_finite, is_usable
 from sightmill.models.classifier import MAX_CLASSES
-from sightmill.operators.joins import Lookup
-from sightmill.operators.ordering import number_rows, top_per_group
-from sightmill.operators.sizing import collect_at_most
 
 TRAIN_SHARE = 0.7
 

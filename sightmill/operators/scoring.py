@@ -11,7 +11,7 @@ from sightmill.models.classifier import Classifier
 from sightmill.models.networks import Network
 from sightmill.operators.image_map import BGR_PIXELS, PNG_FILES, ImageReader
 from sightmill.operators.images import check_frames, embed_images
-from sightmill.sources.videos import embed_video_frames
+from sightmill.operators.videos import embed_video_frames
 
 FRAME_KEY = ["camera_id", "frame_no"]
 UPLOAD_KEY = ["upload_id"]

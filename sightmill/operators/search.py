@@ -9,23 +9,25 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sightmill.functions.arrow import from_matrix, to_matrix
+from sightmill.common import joins
+from sightmill.common.joins import Lookup
+from sightmill.common.ordering import top_per_group
+from sightmill.functions.arrow import from_matrix, in_blocks, to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
 from sightmill.functions.matching import Matcher
-from sightmill.operators import joins
-from sightmill.operators.joins import Lookup
-from sightmill.operators.ordering import top_per_group
 from sightmill.session import prepare_workers
 from sightmill.storage import materialize
 
 DEFAULT_RECALL = 0.97
 MIN_CELL_SIZE, MAX_CELL_SIZE = 64, 2048
 MAX_BROADCAST_PIVOTS = 8192
-VECTORS_PER_TILE = 8192
+# How much of the corpus, and how many queries, one task compares at a time.
+MEMBERS_PER_TILE = 8192
+QUERIES_PER_TILE = 32_768
 CALIBRATION_QUERIES = 1000
 
 
@@ -33,7 +35,7 @@ def exact_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     """The true ``k`` best matches of a modest number of queries, by scanning the corpus.
 
     The queries are broadcast, in several portions if they exceed the broadcast limit. The corpus
-    is not shuffled: each of its batches gives up only ``k`` matches per query.
+    is not shuffled: each block of it gives up only ``k`` matches per query.
     """
     prepare_workers(corpus.sparkSession)
     stored = Lookup(queries, "query_id")
@@ -44,8 +46,8 @@ def exact_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
         shared = corpus.sparkSession.sparkContext.broadcast(portion.toArrow())
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _match_blocks(shared.value, pa.table(batch), k).to_batches()
+            for block in in_blocks(batches, MEMBERS_PER_TILE):
+                yield from _match_blocks(shared.value, block, k).to_batches()
 
         return corpus.mapInArrow(match, _match_schema(queries, corpus))
 
@@ -132,20 +134,20 @@ def _match_in_cells(visitors: DataFrame, members: DataFrame, k: int) -> DataFram
         members.select("_cell", F.lit(False))
     )
     grid = sides.groupBy("_cell").agg(
-        F.ceil(F.count_if("visits") / VECTORS_PER_TILE).alias("_n_rows"),
-        F.ceil(F.count_if(~F.col("visits")) / VECTORS_PER_TILE).alias("_n_columns"),
+        F.ceil(F.count_if("visits") / QUERIES_PER_TILE).alias("_n_rows"),
+        F.ceil(F.count_if(~F.col("visits")) / MEMBERS_PER_TILE).alias("_n_columns"),
     )
-    grid = Lookup(grid.where(F.col("_n_rows") > 0), "_cell")
+    crowded = Lookup(grid.where("_n_rows * _n_columns > 1"), "_cell")
     tile = ["_cell", "_row", "_column"]
 
     def one_of(count: str, key: str) -> Column:
-        return F.pmod(F.hash(key), F.col(count))
+        return F.pmod(F.hash(key), F.coalesce(count, F.lit(1)))
 
     def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))
 
-    def tiled(side: DataFrame, row: Column, column: Column):
-        placed = grid.attach(side).select(*side.columns, row, column)
+    def tiled(side: DataFrame, row: Column, column: Column) -> GroupedData:
+        placed = crowded.attach(side, "left").select(*side.columns, row, column)
         return placed.toDF(*side.columns, "_row", "_column").groupBy(*tile)
 
     def match(queries: pa.Table, corpus: pa.Table) -> pa.Table:

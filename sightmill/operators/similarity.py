@@ -14,13 +14,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightmill.common.joins import Lookup, pair_classes
+from sightmill.common.ordering import number_rows
+from sightmill.common.sizing import spread
 from sightmill.functions.arrow import from_matrix, to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
 from sightmill.functions.vectors import cosine, lengths, row_dots
-from sightmill.operators.joins import Lookup, pair_classes
-from sightmill.operators.ordering import number_rows
 from sightmill.operators.samples import nth_per_class
-from sightmill.operators.sizing import spread
 from sightmill.session import prepare_workers
 from sightmill.storage import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sightmill.operators.ordering import SLICE, slice_in_order
+from sightmill.common.ordering import SLICE, slice_in_order
 
 # The zone in which the pieces at the edges of all slices meet.
 _EDGES = -1

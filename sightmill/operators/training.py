@@ -5,18 +5,17 @@ from contextlib import contextmanager
 from functools import reduce
 from itertools import accumulate, product
 
-import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightmill.models.trained import VECTOR, TrainedClassifier, logistic_regression, random_forest
+from sightmill.common.sizing import small_table
+from sightmill.models.trained import VECTOR, TrainedClassifier, random_forest
 from sightmill.operators.evaluation import accuracy, accuracy_by_model
 from sightmill.operators.samples import assign_folds, collect_classes, count_labels, count_split
 from sightmill.operators.scoring import classify_with_each
-from sightmill.operators.sizing import small_table
 from sightmill.session import CONCURRENT_JOBS, run_concurrently
 from sightmill.storage import cached, materialize
 
@@ -24,10 +23,6 @@ from sightmill.storage import cached, materialize
 CACHED_ROWS_PER_CORE = 16_384
 MIN_ROWS_PER_TASK = 2048
 
-_TRIAL_COLUMNS = (
-    "n_samples bigint, n_test bigint, n_correct bigint, accuracy double, is_best boolean"
-)
-
 
 def fit_classifiers(
     samples: DataFrame, estimators: Mapping[str, Estimator], labels: Sequence[str] | None = None
@@ -82,31 +77,6 @@ def cross_validate(
     return results.select("model", "fold", n_samples, n_test, "n_correct", "accuracy")
 
 
-def tune_forest(
-    samples: DataFrame, tree_counts: Sequence[int] = (10, 30), depths: Sequence[int] = (2, 5, 8)
-) -> DataFrame:
-    """Held-out accuracy for each size of forest. Of equally good ones the smallest is best."""
-    sizes = sorted(product(tree_counts, depths))
-    forests = [random_forest(numTrees=n_trees, maxDepth=depth) for n_trees, depth in sizes]
-    rows = [(*size, *result) for size, (_, result) in zip(sizes, _try_each(samples, forests))]
-    return small_table(samples.sparkSession, rows, f"n_trees int, max_depth int, {_TRIAL_COLUMNS}")
-
-
-def tune_logistic(
-    samples: DataFrame, penalties: Sequence[float] = (0.3, 0.1, 0.03, 0.01)
-) -> DataFrame:
-    """Held-out accuracy and weights in use for each penalty. Of equals the strongest is best."""
-    penalties = sorted(penalties, reverse=True)
-    trials = _try_each(samples, [logistic_regression(regParam=penalty) for penalty in penalties])
-    rows = [
-        (number, penalty, *result, np.count_nonzero(fitted.model.coefficientMatrix.toArray()))
-        for number, (penalty, (fitted, result)) in enumerate(zip(penalties, trials))
-    ]
-    columns = f"candidate int, penalty double, {_TRIAL_COLUMNS}, n_nonzero bigint"
-    report = small_table(samples.sparkSession, rows, columns)
-    return report.select(*report.drop("is_best").columns, "is_best")
-
-
 def feature_importance(samples: DataFrame, estimator: Estimator | None = None) -> DataFrame:
     """Each feature's share of the impurity that a forest, fitted on the training rows, removes."""
     forest = fit_classifier(samples, estimator or random_forest()).model
@@ -142,17 +112,6 @@ def boosting_curve(samples: DataFrame, boosted: TrainedClassifier) -> DataFrame:
     )
 
 
-def _try_each(
-    samples: DataFrame, estimators: Sequence[Estimator]
-) -> list[tuple[TrainedClassifier, tuple]]:
-    """Each estimator's model and its ``_TRIAL_COLUMNS``. The first of the most accurate is best."""
-    models = fit_classifiers(samples, {str(number): each for number, each in enumerate(estimators)})
-    results = {row.model: row for row in holdout_accuracy(samples, models).collect()}
-    best = max(models, key=lambda name: results[name].n_correct)
-    n_samples = samples.count()
-    return [(models[name], (n_samples, *results[name][1:], name == best)) for name in models]
-
-
 def _fit_all(
     fits: Sequence[tuple[Estimator, DataFrame]], labels: Sequence[str], n_rows: int
 ) -> list[TrainedClassifier]:

@@ -12,13 +12,13 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightmill.common.rejects import PROBLEM
+from sightmill.common.sizing import task_count
 from sightmill.functions.npy import NPY_MAGIC
 from sightmill.functions.video_decoders import VideoDecoder
 from sightmill.models.networks import Network
 from sightmill.operators.image_map import BGR_PIXELS, map_images, video_files
 from sightmill.operators.images import embed_images
-from sightmill.operators.rejects import PROBLEM
-from sightmill.operators.sizing import task_count
 
 FRAMES_PER_CLIP = 256
 

@@ -4,12 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from sightmill.common.rejects import set_aside
 from sightmill.functions.vectors import FEATURE_WIDTH
 from sightmill.functions.video_decoders import VideoDecoder
 from sightmill.models.classifier import Classifier
 from sightmill.models.networks import Network
 from sightmill.operators.image_map import PNG_FILES, ImageReader
-from sightmill.operators.rejects import set_aside
 from sightmill.operators.scoring import classify_uploads, classify_videos
 from sightmill.plans.training import train_forest
 from sightmill.sources.folders import path_label

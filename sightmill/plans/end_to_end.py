@@ -7,14 +7,14 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.rejects import set_aside
+from sightmill.common.sizing import small_table
 from sightmill.models.networks import Network
 from sightmill.models.trained import standard_estimators
 from sightmill.operators.image_map import PNG_FILES, ImageReader
 from sightmill.operators.images import embed_images
-from sightmill.operators.rejects import set_aside
 from sightmill.operators.samples import split_samples
 from sightmill.operators.scoring import UPLOAD_KEY, classify_with_each
-from sightmill.operators.sizing import small_table
 from sightmill.operators.training import fit_classifiers
 from sightmill.plans.extraction import build_feature_store, read_image_store
 from sightmill.plans.training import load_models, save_models, write_evaluation

@@ -8,15 +8,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.joins import Lookup
+from sightmill.common.rejects import set_aside
 from sightmill.functions.vectors import FEATURE_WIDTH
 from sightmill.functions.video_decoders import VideoDecoder
 from sightmill.models.networks import Network
 from sightmill.operators.image_map import PNG_FILES, ImageReader
 from sightmill.operators.images import embed_images, measure_images
-from sightmill.operators.joins import Lookup
-from sightmill.operators.rejects import set_aside
 from sightmill.operators.samples import check_samples
 from sightmill.operators.scoring import UPLOAD_KEY
+from sightmill.operators.videos import embed_video_frames
 from sightmill.sources.archives import read_archive_vectors
 from sightmill.sources.feature_store import (
     class_key,
@@ -25,7 +26,6 @@ from sightmill.sources.feature_store import (
     write_feature_store,
 )
 from sightmill.sources.folders import labelled_files
-from sightmill.sources.videos import embed_video_frames
 from sightmill.storage import replace_table
 
 # A stored vector comes from a file of the class folders or from an upload, and has that one id.

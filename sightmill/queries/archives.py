@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightmill.operators.rejects import accepted
+from sightmill.common.rejects import accepted
 from sightmill.operators.similarity import spot_check_archives
 from sightmill.queries import inputs
 from sightmill.sources.archive_export import export_archives, read_export

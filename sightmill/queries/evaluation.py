@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.sizing import small_table
 from sightmill.operators import evaluation
 from sightmill.operators.samples import valid_samples
 from sightmill.operators.scoring import class_scores, classify_with_each, with_verdicts
-from sightmill.operators.sizing import small_table
 from sightmill.queries import inputs
 from sightmill.queries.scoring import PREDICTIONS_SQL
 from sightmill.sources.folders import CLASS_FOLDERS

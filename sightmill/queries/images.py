@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.rejects import PROBLEM, accepted
 from sightmill.operators import images
-from sightmill.operators.rejects import PROBLEM, accepted
 from sightmill.operators.scoring import FRAME_KEY
 from sightmill.queries import inputs
 from sightmill.sources.folders import labelled_files

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightmill.common.sizing import spread
 from sightmill.models.classifier import Classifier
 from sightmill.models.networks import PatchNetwork
 from sightmill.models.supplied import Forest, LinearModel, load_dictionaries, load_linear_models
 from sightmill.operators.samples import usable_samples, valid_samples
-from sightmill.operators.sizing import spread
 from sightmill.sources.folders import load_class_folders
 from sightmill.sources.tables import read_table
 

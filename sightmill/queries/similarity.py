@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightmill.common.rejects import accepted
 from sightmill.operators import neighbours, similarity
 from sightmill.operators.images import embed_images
-from sightmill.operators.rejects import accepted
 from sightmill.operators.scoring import UPLOAD_KEY
 from sightmill.queries import inputs
 from sightmill.queries.inputs import SAMPLES_SQL

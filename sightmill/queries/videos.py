@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.rejects import PROBLEM, accepted, rejected, set_aside
 from sightmill.functions.video_decoders import VideoDecoder, decode_recording
-from sightmill.operators.rejects import PROBLEM, accepted, rejected, set_aside
+from sightmill.operators import videos
 from sightmill.operators.scoring import classify_frames, classify_videos
 from sightmill.operators.timelines import label_runs, top_labels
 from sightmill.plans.extraction import store_frame_features
 from sightmill.queries import inputs
-from sightmill.sources import videos
 from sightmill.sources.tables import read_table
 from sightmill.storage import new_folder, replace_table
 

@@ -1 +1 @@
-"""Readers and writers: input tables, folders, videos, archives and the feature store."""
+"""Readers and writers: input tables, folders of files, archives and the feature store."""

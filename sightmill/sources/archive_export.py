@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.sizing import task_count
 from sightmill.functions.arrow import from_matrix, to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
-from sightmill.operators.sizing import task_count
 from sightmill.session import prepare_workers
 from sightmill.storage import fetch_file, publish_file, qualified, replace_table
 

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sightmill.common.rejects import PROBLEM
 from sightmill.functions.arrow import from_matrix, with_gaps
 from sightmill.functions.npy import read_npy_header
 from sightmill.functions.vectors import FEATURE_WIDTH, all_finite
-from sightmill.operators.rejects import PROBLEM
 from sightmill.session import prepare_workers
 
 # The problems of an archive, a member and a row, and two findings that are not faults.

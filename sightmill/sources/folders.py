@@ -9,21 +9,21 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.rejects import PROBLEM
+from sightmill.common.sizing import collect_at_most
 from sightmill.functions.columns import constant
-from sightmill.models.classifier import MAX_CLASSES
-from sightmill.operators.rejects import PROBLEM
-from sightmill.operators.sizing import collect_at_most
 from sightmill.storage import qualified
 
 # The standard class folders and their labels.
 CLASS_FOLDERS = {"Doors": "door", "Faces": "face", "Stairs": "stairs", "Pedestrians": "pedestrian"}
+MAX_CLASS_FOLDERS = 100_000
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
 def load_class_folders(class_folders: DataFrame) -> dict[str, str]:
     """A table of ``folder`` and ``label`` as a mapping."""
-    rows = collect_at_most(class_folders, MAX_CLASSES, "class folders")
+    rows = collect_at_most(class_folders, MAX_CLASS_FOLDERS, "class folders")
     return {row.folder: row.label for row in rows}
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sightmill.operators.ordering import top_per_group
-from sightmill.operators.sizing import small_table
+from sightmill.common.ordering import top_per_group
+from sightmill.common.sizing import small_table
 from sightmill.storage import is_committed, list_folder, replace_table
 
 

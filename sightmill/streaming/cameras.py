@@ -8,9 +8,9 @@ frame counts once, however late or often it comes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.rejects import accepted, rejected
 from sightmill.models.classifier import Classifier
 from sightmill.models.networks import Network
-from sightmill.operators.rejects import accepted, rejected
 from sightmill.operators.scoring import FRAME_KEY, classify_frames
 from sightmill.sources.upsert_table import UpsertTable
 from sightmill.storage import cached

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightmill.common.rejects import accepted, rejected
 from sightmill.functions.vectors import FEATURE_WIDTH
 from sightmill.functions.video_decoders import VideoDecoder
 from sightmill.models.classifier import Classifier
 from sightmill.models.networks import Network
-from sightmill.operators.rejects import accepted, rejected
 from sightmill.operators.scoring import classify_videos
 from sightmill.sources.archives import read_archive_vectors
 from sightmill.sources.feature_store import CLASS_KEY, class_key

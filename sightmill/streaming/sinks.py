@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sightmill.operators.sizing import small_table
+from sightmill.common.sizing import small_table
 from sightmill.storage import list_folder, replace_table
 
 # A repeat may come however late, so seen keys are never forgotten and must not live on the heap.

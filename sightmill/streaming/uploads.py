@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.common.rejects import PROBLEM, accepted, rejected
 from sightmill.models.classifier import Classifier
 from sightmill.models.networks import Network
 from sightmill.operators.evaluation import confusion_cells
 from sightmill.operators.image_map import PNG_FILES, ImageReader
-from sightmill.operators.rejects import PROBLEM, accepted, rejected
 from sightmill.operators.scoring import classify_uploads
 from sightmill.sources.folders import labelled_files
 from sightmill.sources.upsert_table import UpsertTable

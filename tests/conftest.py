@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from sightmill.operators import joins
+from sightmill.common import joins
 from sightmill.queries import inputs
 from sightmill.session import build_session
 from tests import handmade

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from sightmill.common.joins import Lookup
+from sightmill.common.ordering import SLICE, slice_in_order, total_before
+from sightmill.common.sizing import collect_at_most, small_table, spread
 from sightmill.models.supplied import Forest, LinearModel
-from sightmill.operators.joins import Lookup
-from sightmill.operators.ordering import SLICE, slice_in_order, total_before
 from sightmill.operators.scoring import vote
-from sightmill.operators.sizing import collect_at_most, small_table, spread
 from sightmill.sources.upsert_table import UpsertTable
 from sightmill.storage import new_folder, replace_table, shared_folder
 

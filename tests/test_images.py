@@ -5,11 +5,11 @@ import hashlib
 import numpy as np
 import pytest
 
+from sightmill.common.rejects import accepted, rejected
 from sightmill.functions.pixels import CHANNEL_NAMES
 from sightmill.models.networks import RESNET_POOLING_OUTPUT, Network, OnnxNetwork, PatchNetwork
 from sightmill.operators import images as operators
 from sightmill.operators.image_map import RGB_PIXELS
-from sightmill.operators.rejects import accepted, rejected
 from sightmill.queries import images
 from sightmill.sources.tables import read_table
 from tests import brute_force

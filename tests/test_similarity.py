@@ -6,11 +6,13 @@ from itertools import combinations_with_replacement, groupby
 import numpy as np
 import pytest
 
+from sightmill.common import joins
+from sightmill.common.sizing import small_table
+from sightmill.functions.matching import Matcher
 from sightmill.functions.vectors import cosine
-from sightmill.operators import joins, search
+from sightmill.operators import neighbours, search
 from sightmill.operators.neighbours import match_to_samples, nearest_neighbours
 from sightmill.operators.similarity import QUANTILES
-from sightmill.operators.sizing import small_table
 from sightmill.queries import inputs, similarity
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -38,11 +40,11 @@ def share_of_true_neighbours(found, samples: list[dict], k: int = 5) -> float:
     rows = sorted(found.collect(), key=lambda row: (row.sample_id, row.rank))
     assert len(rows) == k * len(samples)
     for sample_id, group in groupby(rows, lambda row: row.sample_id):
-        own, neighbours = place[sample_id], list(group)
-        assert [row.rank for row in neighbours] == list(range(1, k + 1))
-        order = [(-row.cosine, row.neighbour_id) for row in neighbours]
+        own, ranked = place[sample_id], list(group)
+        assert [row.rank for row in ranked] == list(range(1, k + 1))
+        order = [(-row.cosine, row.neighbour_id) for row in ranked]
         assert order == sorted(set(order))
-        for row in neighbours:
+        for row in ranked:
             other = place[row.neighbour_id]
             assert row.cosine == pytest.approx(matrix[own, other], abs=1e-12)
             assert row.label == samples[own]["label"]
@@ -73,6 +75,17 @@ def test_cosine_of_odd_vectors(spark):
         assert row[1] == row[2] == pytest.approx(row.expected)
 
 
+@pytest.mark.parametrize("spread", [1, 1e-2, 1e-4])
+def test_best_matches_are_exact_however_close_the_vectors_lie(spread):
+    matrix = np.float32(1 + spread * np.random.default_rng(0).normal(size=(400, 64)))
+    matrix[300:] = matrix[0]
+    ids, rows = np.arange(400)[::-1], [{"features": vector} for vector in matrix]
+    _, found, cosines = Matcher(matrix, ids).best(matrix, 3)
+    expected = -np.sort(-brute_force.cosines(rows, rows))[:, :3]
+    np.testing.assert_allclose(cosines.reshape(-1, 3), expected, rtol=0, atol=1e-14)
+    assert ids[found[:3]].tolist() == [0, 1, 2]
+
+
 def test_mean_similarity_is_the_mean_over_all_pairs(spark, data_dir):
     expected = [
         {"label_a": a, "label_b": b, "n_pairs": len(values)}
@@ -104,7 +117,8 @@ def test_nearest_neighbours_with_nested_pivots_and_tiled_cells(spark, sample_dir
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000_000)
     monkeypatch.setattr(search, "MAX_CELL_SIZE", 12)
     monkeypatch.setattr(search, "MAX_BROADCAST_PIVOTS", 30)
-    monkeypatch.setattr(search, "VECTORS_PER_TILE", 25)
+    monkeypatch.setattr(search, "MEMBERS_PER_TILE", 20)
+    monkeypatch.setattr(search, "QUERIES_PER_TILE", 100)
     found = nearest_neighbours(inputs.usable(spark, sample_dir))
     assert share_of_true_neighbours(found, brute_force.usable_samples(sample_dir)) >= 0.9
 
@@ -120,7 +134,9 @@ def test_nearest_neighbours_of_very_few_or_equal_vectors(spark, matrix):
     assert share_of_true_neighbours(nearest_neighbours(samples), rows_of(samples)) == 1
 
 
-def test_match_new_images(spark, data_dir):
+@pytest.mark.parametrize("scan_limit", [neighbours.MAX_QUERIES_TO_SCAN_FOR, 0])
+def test_match_new_images(spark, data_dir, monkeypatch, scan_limit):
+    monkeypatch.setattr(neighbours, "MAX_QUERIES_TO_SCAN_FOR", scan_limit)
     uploads = brute_force.images(data_dir, "new_images")
     samples = brute_force.valid_samples(data_dir)
     place = {row["sample_id"]: number for number, row in enumerate(samples)}
@@ -135,6 +151,8 @@ def test_match_new_images(spark, data_dir):
     assert np.mean(close) >= 0.9
 
 
-def test_match_without_samples_gives_nulls(spark):
+@pytest.mark.parametrize("scan_limit", [neighbours.MAX_QUERIES_TO_SCAN_FOR, 0])
+def test_match_without_samples_gives_nulls(spark, monkeypatch, scan_limit):
+    monkeypatch.setattr(neighbours, "MAX_QUERIES_TO_SCAN_FOR", scan_limit)
     vectors = samples_of(spark, np.ones((1, 3)))
     assert match_to_samples(vectors, "sample_id", vectors.limit(0)).collect() == [(0, *[None] * 3)]

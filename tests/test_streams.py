@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from sightmill.common.rejects import accepted
 from sightmill.models.trained import one_vs_rest
-from sightmill.operators.rejects import accepted
 from sightmill.operators.samples import split_samples
 from sightmill.operators.scoring import classify_frames
 from sightmill.operators.training import fit_classifier

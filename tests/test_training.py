@@ -9,10 +9,10 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from sightmill.common.sizing import small_table
 from sightmill.models import trained
 from sightmill.operators import training as operators
 from sightmill.operators.samples import split_samples
-from sightmill.operators.sizing import small_table
 from sightmill.plans.training import train_two_class_boosting
 from sightmill.queries import inputs, samples, training
 from tests import brute_force

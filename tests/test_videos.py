@@ -8,12 +8,12 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from sightmill.common.rejects import accepted, rejected
 from sightmill.functions.pixels import UnreadableImage
 from sightmill.functions.video_decoders import decode_recording
-from sightmill.operators.rejects import accepted, rejected
 from sightmill.operators.timelines import label_runs, top_labels
+from sightmill.operators.videos import embed_video_frames, extract_video_frames
 from sightmill.queries import videos
-from sightmill.sources.videos import embed_video_frames, extract_video_frames
 from tests import brute_force
 from tests.builders import npy, variants, video
 from tests.compare import assert_rows, rows_of
