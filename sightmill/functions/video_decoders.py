@@ -9,7 +9,7 @@ import numpy as np
 from sightmill.functions.npy import NPY_MAGIC, read_npy_header
 from sightmill.functions.pixels import UnreadableImage
 
-# Raises UnreadableImage for a damaged file, after yielding the whole frames that it has.
+# Yields a new array per frame. For a damaged file it raises UnreadableImage after the whole ones.
 VideoDecoder = Callable[[bytes], Iterable[np.ndarray]]
 
 

@@ -31,28 +31,26 @@ LOGISTIC_SETTINGS = {"maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8}
 ONE_VS_REST_SETTINGS = {"maxIter": 10, "tol": 1e-6, "fitIntercept": True}
 BOOSTING_SETTINGS = {"maxIter": 10, "maxDepth": 5, "stepSize": 0.1}
 
-_COLUMNS = {"featuresCol": VECTOR, "labelCol": "label_index"}
-
 
 def random_forest(seed: int = DEFAULT_SEED, **settings) -> RandomForestClassifier:
     """A multiclass random forest."""
-    return RandomForestClassifier(seed=seed, **_COLUMNS, **FOREST_SETTINGS | settings)
+    return RandomForestClassifier(seed=seed, **FOREST_SETTINGS | settings)
 
 
 def logistic_regression(**settings) -> LogisticRegression:
     """Multinomial logistic regression with an elastic-net penalty on standardised features."""
-    return LogisticRegression(family="multinomial", **_COLUMNS, **LOGISTIC_SETTINGS | settings)
+    return LogisticRegression(family="multinomial", **LOGISTIC_SETTINGS | settings)
 
 
 def boosted_trees(seed: int = DEFAULT_SEED, **settings) -> GBTClassifier:
     """Gradient-boosted trees for two classes. For more, pass them to :func:`one_vs_rest`."""
-    return GBTClassifier(seed=seed, **_COLUMNS, **BOOSTING_SETTINGS | settings)
+    return GBTClassifier(seed=seed, **BOOSTING_SETTINGS | settings)
 
 
 def one_vs_rest(binary: Estimator | None = None) -> OneVsRest:
     """One two-class model per class, by default unpenalised logistic; the highest margin wins."""
     binary = binary or LogisticRegression(**ONE_VS_REST_SETTINGS)
-    return OneVsRest(classifier=binary, **_COLUMNS)
+    return OneVsRest(classifier=binary)
 
 
 def standard_estimators() -> dict[str, Estimator]:
@@ -80,7 +78,8 @@ class TrainedClassifier(Classifier):
         decoder = IndexToString(
             inputCol="prediction", outputCol="predicted_label", labels=list(labels)
         )
-        stages = Pipeline(stages=[indexer, estimator, decoder]).fit(training)
+        classifier = estimator.copy().setFeaturesCol(VECTOR).setLabelCol("label_index")
+        stages = Pipeline(stages=[indexer, classifier, decoder]).fit(training)
         # From here on, a missing or unknown label must not stop a row from being scored.
         indexer.setHandleInvalid("keep")
         return cls(stages)

@@ -34,7 +34,7 @@ def usable_samples(samples: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
 
 
 def valid_samples(samples: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
-    """The samples that a model can learn from or be judged by: usable ones with a label."""
+    """The samples that a model can learn from or be tested on: usable ones with a label."""
     return usable_samples(samples.where(F.col("label").isNotNull()), width)
 
 

@@ -129,7 +129,7 @@ def _fit_all(
         estimator, rows = job
         if isinstance(estimator, OneVsRest):
             estimator = estimator.copy().setParallelism(classes_at_once)
-        return TrainedClassifier.fit(estimator.copy(), rows, labels)
+        return TrainedClassifier.fit(estimator, rows, labels)
 
     return run_concurrently(spark, fit, fits, at_once)
 

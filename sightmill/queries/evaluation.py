@@ -1,4 +1,4 @@
-"""Queries that judge the supplied models against the labels of the valid samples."""
+"""Queries that measure the supplied models against the labels of the valid samples."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from sightmill.storage import new_folder, write_new_file
 
-# Sizes that affect speed and memory but never a result. They apply unless the session sets them.
+# Batch and code sizes that suit this kind of data. They apply unless the session sets them.
 TUNING_DEFAULTS = {
     # Rows hold whole files or long vectors, so Spark's batches of thousands are far too large.
     "spark.sql.parquet.columnarReaderBatchSize": "256",

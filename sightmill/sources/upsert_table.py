@@ -68,7 +68,8 @@ class UpsertTable:
     def _versions(self) -> tuple[int, list[int]]:
         """The newest committed snapshot (-1 if none) and the committed changes after it."""
         names = list_folder(self.spark, f"{self.folder}/snapshots")
-        snapshots = sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
+        numbers = (name.removeprefix("version=") for name in names)
+        snapshots = sorted(map(int, filter(str.isdigit, numbers)), reverse=True)
         snapshot = next((v for v in snapshots if self._is_committed("snapshots", v)), -1)
         later = takewhile(lambda v: self._is_committed("changes", v), count(snapshot + 1))
         return snapshot, list(later)

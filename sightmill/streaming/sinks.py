@@ -45,11 +45,15 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    settings, context = stream.sparkSession.conf, stream.sparkSession.sparkContext
+    defaults = dict(STATE_SETTINGS)
+    if context.master.startswith("local"):
+        # State partitions are never merged, and Spark's default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [name for name in defaults if settings.get(name, None) is None]
     try:
         for name in unset:
-            settings.set(name, STATE_SETTINGS[name])
+            settings.set(name, defaults[name])
         return writer.start(checkpointLocation=f"{output}/checkpoint")
     finally:
         for name in unset:

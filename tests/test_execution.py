@@ -66,7 +66,7 @@ def test_repeats_are_removed_without_shuffling_pixels(spark, sample_dir, network
     assert "pixels" not in shuffled and "features" not in shuffled
 
 
-def test_three_models_are_judged_in_one_pruned_scan(spark, sample_dir, plan_of):
+def test_three_models_are_evaluated_in_one_pruned_scan(spark, sample_dir, plan_of):
     plan = plan_of(evaluation.confusion_matrix(spark, sample_dir), "formatted")
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<label:string,features:array<float>>"]
     assert "PushedFilters: [IsNotNull(label)]" in plan

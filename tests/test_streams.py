@@ -14,6 +14,7 @@ from sightmill.operators.scoring import classify_frames
 from sightmill.operators.training import fit_classifier
 from sightmill.queries import inputs, streams
 from sightmill.session import tune_session
+from sightmill.sources.feature_store import read_feature_store
 from sightmill.sources.folders import CLASS_FOLDERS
 from sightmill.sources.tables import read_table
 from sightmill.streaming import cameras, files, uploads
@@ -134,6 +135,8 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, handmade_dir, tm
     job = files.ingest_archive_stream(stream, str(tmp_path / "output"))
     assert_rows(job.finish(), archive_vectors(handmade_dir), tolerance=0)
     assert folder.name in job.query.lastProgress.sources[0].description
+    doors = read_feature_store(spark, f"{tmp_path}/output/features", "door").drop("batch")
+    assert_rows(doors, [row for row in archive_vectors(handmade_dir) if row["label"] == "door"], 0)
 
 
 def test_tables_are_empty_until_something_arrives(spark, network, forest, tmp_path):

@@ -1,10 +1,11 @@
-"""Trained models, judged by held-out accuracy and by MLlib's own evaluators."""
+"""Trained models, checked by held-out accuracy and by MLlib's own evaluators."""
 
 import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ ESTIMATORS = {
     "forest": trained.random_forest,
     "logistic": trained.logistic_regression,
     "one_vs_rest": trained.one_vs_rest,
+    "any_other": DecisionTreeClassifier,
     "boosted": lambda: trained.one_vs_rest(trained.boosted_trees(maxIter=2)),
 }
 
