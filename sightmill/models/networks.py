@@ -87,7 +87,7 @@ class PatchNetwork(Network):
 
 
 class OnnxNetwork(Network):
-    """A pretrained network in an ONNX file, cut off at one layer. Needs ``onnxruntime``.
+    """A pretrained network in an ONNX file, read out at one layer. Needs ``onnxruntime``.
 
     The file is broadcast once, and each Python worker builds its inference session once.
     """

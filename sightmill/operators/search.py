@@ -29,6 +29,7 @@ MAX_BROADCAST_PIVOTS = 8192
 MEMBERS_PER_TILE = 8192
 QUERIES_PER_TILE = 32_768
 CALIBRATION_QUERIES = 1000
+NEAR_COPY_COSINE = 1 - 1e-6
 
 
 def exact_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
@@ -115,9 +116,11 @@ class CellIndex:
         is_trial = draw_below(one_in, ~self.seed, "query_id") == 0
         trial = materialize(queries.where(is_trial).select("query_id", "features"))
         true_matches = exact_search(trial, self.members.select("match_id", "_cell", "features"), k)
-        truth = materialize(true_matches.select("query_id", "_cell"))
+        truth = materialize(true_matches.select("query_id", "_cell", "cosine"))
         place = F.array_position("_cells", F.col("_cell"))
-        found_at = F.when(place > 0, place).otherwise(math.inf)
+        # Near copies of the query may fill many cells, but the first ones do as well as any.
+        is_near_copy = F.col("cosine") > NEAR_COPY_COSINE
+        found_at = F.when(is_near_copy, 1).when(place > 0, place).otherwise(math.inf)
         quantile = F.zeroifnull(F.percentile_approx(found_at, self.recall))
         horizon = 8 * k
         while True:

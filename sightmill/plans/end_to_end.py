@@ -14,7 +14,7 @@ from sightmill.models.trained import standard_estimators
 from sightmill.operators.image_map import PNG_FILES, ImageReader
 from sightmill.operators.images import embed_images
 from sightmill.operators.samples import split_samples
-from sightmill.operators.scoring import UPLOAD_KEY, classify_with_each
+from sightmill.operators.scoring import UPLOAD_KEY, with_verdicts
 from sightmill.operators.training import fit_classifiers
 from sightmill.plans.extraction import build_feature_store, read_image_store
 from sightmill.plans.training import load_models, save_models, write_evaluation
@@ -68,11 +68,13 @@ def folders_to_predictions(
         write_evaluation(stored_samples(), saved_models(), output)
 
     def classify() -> None:
-        embedded = embed_images(uploads, network, reader, UPLOAD_KEY).dropDuplicates(UPLOAD_KEY)
-        vectors = set_aside(embedded, f"{output}/rejected_uploads", "upload_id", "path")
-        verdicts = classify_with_each(vectors, saved_models())
-        label = path_label(class_folders).alias("label")
-        predictions = verdicts.select("upload_id", "model", label, "predicted_label")
+        embedded = embed_images(uploads, network, reader, UPLOAD_KEY)
+        results = with_verdicts(embedded, saved_models()).dropDuplicates(UPLOAD_KEY)
+        predictions = (
+            set_aside(results, f"{output}/rejected_uploads", "upload_id", "path")
+            .select("upload_id", path_label(class_folders).alias("label"), F.inline("verdicts"))
+            .select("upload_id", "model", "label", "predicted_label")
+        )
         replace_table(predictions, f"{output}/predictions")
 
     stages = {"embed": embed, "train": train, "evaluate": evaluate, "classify": classify}

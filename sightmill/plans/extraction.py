@@ -1,6 +1,6 @@
 """Jobs that turn images, videos, archives and raw samples into checked feature vectors.
 
-Each replaces the tables that it writes, so running it again after a stop is always safe.
+Each can be run again after a stop, and then leaves the same rows as one undisturbed run.
 """
 
 from collections.abc import Mapping
@@ -26,7 +26,7 @@ from sightmill.sources.feature_store import (
     write_feature_store,
 )
 from sightmill.sources.folders import labelled_files
-from sightmill.storage import replace_table
+from sightmill.storage import is_committed, replace_table
 
 # A stored vector comes from a file of the class folders or from an upload, and has that one id.
 IMAGE_STORE_COLUMNS = (
@@ -66,7 +66,7 @@ def refresh_feature_store(
     are embedded and written. Merging the same uploads again embeds nothing.
     """
     spark = uploads.sparkSession
-    store = refreshable_store(spark, f"{output}/features", IMAGE_STORE_COLUMNS)
+    store = refreshable_store(spark, _built_store(spark, output), IMAGE_STORE_COLUMNS)
     labelled = labelled_files(uploads, class_folders)
     checked = measure_images(labelled, reader, UPLOAD_KEY).dropDuplicates(UPLOAD_KEY)
     decodable = set_aside(checked, f"{output}/rejected_uploads", "upload_id", "path")
@@ -88,7 +88,7 @@ def refresh_feature_store(
 
 def read_image_store(spark: SparkSession, output: str, label: str | None = None) -> DataFrame:
     """The store that was built, and perhaps refreshed, in ``output``; or one class of it."""
-    return read_feature_store(spark, f"{output}/features", label, IMAGE_STORE_COLUMNS)
+    return read_feature_store(spark, _built_store(spark, output), label, IMAGE_STORE_COLUMNS)
 
 
 def store_frame_features(
@@ -118,6 +118,14 @@ def quarantine_samples(samples: DataFrame, output: str, width: int = FEATURE_WID
     return checked
 
 
+def _built_store(spark: SparkSession, output: str) -> str:
+    """The store's path, provided that its build ran to the end."""
+    path = f"{output}/features"
+    if not is_committed(spark, path):
+        raise FileNotFoundError(f"{path} holds no finished feature store; build it first")
+    return path
+
+
 def _as_stored(vectors: DataFrame, absent_id: str) -> DataFrame:
     rows = vectors.withColumn(absent_id, F.lit(None).cast("bigint"))
     return rows.select("image_id", "upload_id", "path", "label", "modified_at", "features")

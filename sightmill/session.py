@@ -25,6 +25,8 @@ TUNING_DEFAULTS = {
 }
 # These can be chosen only when a session is built.
 STARTUP_SETTINGS = {
+    # Every sort, aggregation and broadcast takes a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.common.sizing import task_count
+from sightmill.common.sizing import small_table, task_count
 from sightmill.functions.arrow import from_matrix, to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
 from sightmill.session import prepare_workers
@@ -27,14 +27,15 @@ def export_archives(
     """Write valid samples to ``output/archives``, replacing an earlier export.
 
     Samples are dealt to archives by a hash of their id, so archives are of even size whatever
-    the classes' sizes. Returns ``output/manifest``, which says where each sample went and is
-    committed only when all archives are in place.
+    the classes' sizes. Returns ``output/manifest``, which says where each sample went and stays
+    empty until all archives are in place.
     """
     spark = samples.sparkSession
     prepare_workers(spark)
     needed = math.ceil(samples.count() / vectors_per_archive)
     n_archives = max(needed, spark.sparkContext.defaultParallelism)
     folder = qualified(spark, f"{output}/archives")
+    replace_table(small_table(spark, [], _MANIFEST_COLUMNS), f"{output}/manifest")
     # The folder is itself a table, of the archive names in use; saving it starts the folder anew.
     replace_table(spark.range(n_archives, numPartitions=1).select(_archive_name("id")), folder)
 

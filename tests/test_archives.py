@@ -118,8 +118,10 @@ def test_numpy_reads_an_export_in_id_order(spark, handmade_dir, tmp_path):
 
 def test_a_label_that_numpy_would_read_as_another_is_refused(spark, tmp_path):
     samples = spark.createDataFrame([(1, "door\0", [1.0])], ["sample_id", "label", "features"])
+    export_archives(samples.replace("door\0", "door"), str(tmp_path))
     with pytest.raises(Exception, match="null character"):
         export_archives(samples, str(tmp_path))
+    assert read_export(spark, str(tmp_path)).isEmpty()
 
 
 def test_an_export_replaces_the_earlier_one(spark, handmade_dir, tmp_path):

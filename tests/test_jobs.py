@@ -68,6 +68,12 @@ def test_a_rebuild_lists_rejects_and_leaves_nothing_earlier(
     assert sorted(row.path for row in rejects) == [f"set/Doors/bad{number}" for number in range(7)]
 
 
+def test_a_half_built_store_is_not_taken_for_a_whole_one(spark, tmp_path):
+    (tmp_path / "features" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no finished feature store"):
+        extraction.read_image_store(spark, str(tmp_path))
+
+
 def test_refresh_feature_store(spark, data_dir):
     assert_rows(jobs.refresh_feature_store(spark, data_dir), merged_store(data_dir), 1e-6)
 

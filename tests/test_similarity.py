@@ -128,6 +128,22 @@ def test_vectors_without_clusters_get_more_visits_and_not_worse_answers(spark):
     assert share_of_true_neighbours(nearest_neighbours(samples), rows_of(samples)) >= 0.9
 
 
+def test_a_crowd_of_near_copies_needs_no_more_visits(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(6000, 2)) @ rng.normal(size=(2, 64))
+    matrix[:2000] = matrix[0] + rng.normal(0, 1e-5, (2000, 64))
+    n_visits, match_in_cells = [], search._match_in_cells
+
+    def count_visits(visitors, members, k):
+        n_visits.append(visitors.count())
+        return match_in_cells(visitors, members, k)
+
+    monkeypatch.setattr(search, "_match_in_cells", count_visits)
+    found = nearest_neighbours(samples_of(spark, matrix))
+    assert found.where("sample_id < 2000 AND cosine > 0.999999").count() == 5 * 2000
+    assert n_visits == [6 * len(matrix)]
+
+
 @pytest.mark.parametrize("matrix", [np.ones((1, 3)), np.eye(3), np.zeros((9, 3))])
 def test_nearest_neighbours_of_very_few_or_equal_vectors(spark, matrix):
     samples = samples_of(spark, matrix)
