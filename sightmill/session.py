@@ -41,23 +41,24 @@ _contexts_with_package = weakref.WeakSet()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the ``STARTUP_SETTINGS``, overridden by ``settings``."""
+    """A tuned session with the ``STARTUP_SETTINGS``, overridden by ``settings``."""
     builder = SparkSession.builder.appName("sightmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    tune_session(spark)
+    return spark
 
 
 def tune_session(spark: SparkSession) -> None:
-    """Fill in the ``TUNING_DEFAULTS`` that the session leaves unset."""
+    """Fill in the ``TUNING_DEFAULTS`` that a session built elsewhere leaves unset."""
     for name, value in TUNING_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Get ready for a Python stage: tune the session and, once, ship this package."""
-    tune_session(spark)
+    """Get ready for a Python stage: ship this package to the executors, once."""
     context = spark.sparkContext
     if context in _contexts_with_package:
         return

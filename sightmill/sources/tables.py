@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightmill.session import tune_session
-
 _FILE = "path string, modified_at timestamp_ntz, content binary"
 
 SCHEMAS = {
@@ -38,5 +36,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    tune_session(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
