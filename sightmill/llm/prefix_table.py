@@ -13,7 +13,7 @@ from itertools import pairwise
 import ahocorasick
 
 _NO_MERGE = -math.inf
-_REMEMBERED_PAIRS = 2**17
+_REMEMBERED_PAIRS = 2**18
 
 # One moment in the making of a piece: its first and last symbol, and the score of its next merge.
 Step = tuple[str, str, float]
@@ -26,7 +26,8 @@ class PrefixTableEncoder:
         self._scores = scores
         self._automaton = ahocorasick.Automaton()
         for piece in scores:
-            self._automaton.add_word(piece, (piece, len(piece)))
+            if len(piece) > 1:
+                self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
         self._history = lru_cache(len(scores))(self._trace_merges)
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._test_pair)
@@ -35,8 +36,8 @@ class PrefixTableEncoder:
         """The pieces of ``text``. A character outside the vocabulary is a piece of its own."""
         # last[n] ends the encoding of text[:n]; it is one character unless a match says otherwise.
         last, settled, compatible = ["", *text], -1, self._compatible
-        for index, (piece, length) in self._automaton.iter(text):
-            if index != settled and length > 1 and compatible(last[index + 1 - length], piece):
+        for index, piece in self._automaton.iter(text):
+            if index != settled and compatible(last[index + 1 - len(piece)], piece):
                 last[index + 1], settled = piece, index
         pieces, end = [], len(text)
         while end:

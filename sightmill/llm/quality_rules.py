@@ -5,6 +5,8 @@ Everything is a Spark SQL expression on one row, so no Python runs and nothing i
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,22 +148,39 @@ def _judge_document(lines: Column, rules: QualityRules) -> Column:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Sorting the three-word windows puts equal ones side by side; their words are then counted."""
-    n_windows = F.size(words) - 2
+    """The words in repeated three-word windows.
 
-    def window_at(start: Column) -> Column:
-        window = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return record_of(window=window, start=start)
+    Sorting the windows' hashes, packed into integers with their starts, finds the suspects
+    cheaply. Only those are then sorted and compared as text.
+    """
+
+    def window_at(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window_at(start)).cast("bigint"), 32) + start
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        return record_of(window=F.concat_ws(" ", *window_at(start)), start=start)
+
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    suspects = _with_twins(F.transform(starts, hashed), lambda packed: F.shiftright(packed, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda suspect: suspect["window"])
+    covered = F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.when(F.size(words) < 4, 0).otherwise(F.size(F.array_distinct(F.flatten(covered))))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, which must lead their sort order, occurs more than once."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
 
-    def count_covered(ordered: Column) -> Column:
-        later = F.sequence(F.lit(1), n_windows - 1)
-        twins = F.filter(later, lambda i: ordered[i]["window"] == ordered[i - 1]["window"])
-        starts = F.transform(twins, lambda i: F.array(ordered[i - 1]["start"], ordered[i]["start"]))
-        covered = F.transform(F.flatten(starts), lambda start: F.sequence(start, start + 2))
-        return F.size(F.array_distinct(F.flatten(covered)))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), n_windows - 1), window_at)
-    return F.when(n_windows < 2, 0).otherwise(_let(F.sort_array(windows), count_covered))
+    return _let(F.sort_array(items), among)
 
 
 def _count_stutters(words: Column) -> Column:
@@ -169,7 +188,9 @@ def _count_stutters(words: Column) -> Column:
 
 
 def _count_any(text: Column, characters: str) -> Column:
-    return F.regexp_count(text, F.lit(f"[{characters}]"))
+    """Most lines have none of the characters, which a plain search shows faster than a pattern."""
+    has_any = reduce(or_, map(text.contains, characters))
+    return F.when(has_any, F.regexp_count(text, F.lit(f"[{characters}]"))).otherwise(0)
 
 
 def _total(items: Column, value: Callable[[Column], Column]) -> Column:

@@ -11,8 +11,6 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # Odd multipliers with well-spread bits: the golden ratio, and one from SplitMix64.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
@@ -25,7 +23,9 @@ def text_of(column: str = "text") -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 @dataclass(frozen=True)
