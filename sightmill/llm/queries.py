@@ -4,20 +4,28 @@ import os
 from collections.abc import Sequence
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.llm.language_model import score_texts
 from sightmill.llm.main_text import extract_main_text
 from sightmill.llm.mixing import Source, plan_mix
+from sightmill.llm.near_duplicates import find_near_duplicates
 from sightmill.llm.pieces import encode_texts
+from sightmill.llm.quality_classifier import QualityClassifier
 from sightmill.llm.quality_rules import apply_quality_rules
 from sightmill.llm.tables import read_corpus_table
 from sightmill.llm.token_counts import length_histogram
 from sightmill.llm.top_k import quantize, top_k_search
+from sightmill.llm.toxicity import ToxicityClassifier
 
 PIECE_MODEL = "piece_bpe_32k.model"
 # The standard mix is half as large again as the corpus, and repeats no document more than once.
 MIX_OPTIONS = {"budget_share": 1.5, "max_copies": 2}
+# The fold that each model holds out for evaluation, and of how many.
+TOXICITY_FOLD = (0, 5)
+LANGUAGE_MODEL_FOLD = (2, 7)
+QUALITY_FOLD = (1, 3)
 
 
 def piece_model_file(tokenizer_dir: str | None = None) -> str:
@@ -30,6 +38,17 @@ def mix_weights(sources: Sequence[Source]) -> dict[Source, float]:
     return dict(zip(sources, cycle([5, 2, 1])))
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of a ``doc_id``, written in decimal, leaves the remainder ``fold``."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityClassifier:
+    """A toxicity classifier for ``docs`` that never sees the labels of the held-out fold."""
+    labels = _training_labels(docs.sparkSession, data_dir, "toxic", in_fold(*TOXICITY_FOLD))
+    return ToxicityClassifier.fit(docs, labels)
+
+
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """Add each text's ``ids``, their number, and SHA-256 digests of them and of their decoding."""
     encoded = encode_texts(docs, piece_model_file(), add_end=True, decode_again=True)
@@ -101,9 +120,43 @@ QUALIFY rank <= 10
 """
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _verdicts(fit_toxicity(docs, data_dir).score(docs), in_fold(*TOXICITY_FOLD))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model learnt from six sevenths of the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_texts(docs, is_training=~in_fold(*LANGUAGE_MODEL_FOLD))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, and whether it is the one to keep."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. Its declared length is the only metadata."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(*QUALITY_FOLD)
+    labels = _training_labels(spark, data_dir, "quality", held_out)
+    return _verdicts(QualityClassifier.fit(docs, labels, ["n_chars"]).score(docs), held_out)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     docs = read_corpus_table(spark, data_dir, "documents")
     taken = (F.col("copies") * F.col("size")).alias("taken")
     planned = plan_mix(docs, mix_weights, **MIX_OPTIONS)
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate")
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
