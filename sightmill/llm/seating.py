@@ -15,6 +15,8 @@ EXACT_CUSTOMERS = 512
 
 _WEIGHTS_AT_ONCE = 2**20
 _BISECTIONS = 50
+# The least relative gap between a draw's variance and its mean.
+_NEARLY_POISSON = 1e-4
 
 
 def draw_tables(
@@ -54,10 +56,11 @@ def _log_stirling(discount: float) -> np.ndarray:
 def _draw_further_tables(
     customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """A binomial draw with the saddle-point mean and variance of the number of tables.
+    """A draw with the saddle-point mean and variance of the number of tables.
 
     Table sizes have the generating function ``1 - (1 - z) ** discount``. The saddle point ``z`` is
-    where the expected sizes add up to the customers; it is found on the logit scale.
+    where the expected sizes add up to the customers; it is found on the logit scale. Where
+    most customers sit alone, it is the number of the others that is drawn.
     """
     needed = np.log(customers / weight)
     low, high = np.full(len(needed), -100.0), np.full(len(needed), 100 / (1 - discount))
@@ -68,5 +71,9 @@ def _draw_further_tables(
         low, high = np.where(too_high, low, logit), np.where(too_high, logit, high)
     mean = weight / discount * -np.expm1(discount * log_rest)
     lost_variance = customers * np.exp(log_rest) / (1 - discount * np.exp(log_z))
-    trials = np.ceil(mean**2 / np.maximum(lost_variance, mean**2 / customers)).clip(1, customers)
-    return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    trials = np.ceil(mean / np.clip(lost_variance / mean, _NEARLY_POISSON, 1)).astype(np.int64)
+    few = random.binomial(trials, mean / trials)
+    joining = np.maximum(customers - mean, _NEARLY_POISSON)
+    dispersion = np.maximum((mean - lost_variance) / joining - 1, _NEARLY_POISSON)
+    many = customers - random.poisson(random.gamma(joining / dispersion, dispersion))
+    return np.where(mean < joining, few, many).clip(0, customers)
