@@ -1,8 +1,8 @@
 """A generative model of noisy voters that learns their accuracies and correlations.
 
-Given a document's hidden class, each voter fires with a probability that also depends on one
-other voter. Those dependencies form the tree of greatest conditional mutual information, so that
-voters which repeat each other are not counted twice. Tree and probabilities are learnt by
+Given a document's hidden class, each voter fires with a probability that may also depend on one
+other voter. Those dependencies form the forest of greatest conditional mutual information, so that
+voters which repeat each other are not counted twice. Forest and probabilities are learnt by
 expectation maximisation.
 """
 
@@ -11,7 +11,11 @@ from typing import Self
 
 import numpy as np
 
-_ROUNDS = 30
+_ROUNDS = 100
+# Two voters count as independent unless one explains this share of the other's entropy.
+_LEAST_DEPENDENCE = 0.2
+# Where the votes fit several models equally well, this picks the one nearest to their majority.
+_MAJORITY_PULL = 0.02
 # Imagined documents per class and parent's vote, among which a voter fires at its usual rate.
 _PRIOR_DOCS = 1.0
 
@@ -21,7 +25,7 @@ class LabelModel:
     """``fire_rates[voter, class, parent fired]``, each voter's parent, and the share of class 1.
 
     ``accuracies`` is the probability that a voter is right when it fires, and ``dependence`` the
-    mutual information of every two voters given the class. The first voter has no parent (-1).
+    mutual information of every two voters given the class. A parent of -1 is none.
     """
 
     prior: float
@@ -40,11 +44,11 @@ class LabelModel:
         label, or NaN; known labels anchor the classes, but there need not be any.
         """
         in_favour, against = votes @ polarity, votes @ (1 - polarity)
-        belief = np.where(in_favour > against, 0.9, 0.01)
+        belief = majority = (in_favour > against).astype(float)
         for _ in range(_ROUNDS):
             belief = np.where(np.isnan(known), belief, known)
             model = cls._estimate(votes, np.stack([1 - belief, belief]) * counts, polarity)
-            belief = model.posteriors(votes)
+            belief = (1 - _MAJORITY_PULL) * model.posteriors(votes) + _MAJORITY_PULL * majority
         return model
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
@@ -65,12 +69,14 @@ class LabelModel:
         apart /= together.sum((3, 4), keepdims=True)
         dependence = (together * np.log(together / apart)).sum((0, 3, 4)) / max(docs.sum(), 1)
         parents, voters = _spanning_tree(dependence), np.arange(votes.shape[1])
+        entropy = np.minimum(dependence[voters, voters], dependence[parents, parents])
+        parents[dependence[voters, parents] < _LEAST_DEPENDENCE * entropy] = -1
 
         fired = docs @ votes
         usual = (fired + 0.5) / (docs.sum(axis=1, keepdims=True) + 1)
         given = together[:, voters, parents]
         rates = (given[:, :, 1] + _PRIOR_DOCS * usual[:, :, None]) / (given.sum(2) + _PRIOR_DOCS)
-        rates[:, 0] = usual[:, :1]
+        rates[:, parents < 0] = usual[:, parents < 0, None]
         accuracies = (fired[polarity, voters] + 0.5) / (fired.sum(axis=0) + 1)
         prior = (docs[1].sum() + 0.5) / (docs.sum() + 1)
         return cls(prior, parents, rates.transpose(1, 0, 2), accuracies, dependence)
