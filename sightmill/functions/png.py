@@ -7,6 +7,7 @@ import struct
 import sys
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -15,6 +16,8 @@ from sightmill.functions.pixels import UnreadableImage
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+# One NumPy step along a diagonal costs as much as so many bytes undone one by one.
+_BYTES_PER_DIAGONAL = 32
 
 
 def decode_png(content: bytes) -> np.ndarray:
@@ -38,7 +41,13 @@ def decode_png(content: bytes) -> np.ndarray:
     if not (width and height and len(raw) == n_bytes and inflater.eof):
         raise UnreadableImage("corrupt")
     lines = np.frombuffer(raw, np.uint8).reshape(height, -1)
-    return _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, channels))
+    filters, differences = lines[:, 0], lines[:, 1:].reshape(height, width, channels)
+    if filters.max() > _PAETH:
+        raise UnreadableImage("corrupt")
+    n_serial_bytes = np.count_nonzero(filters >= _AVERAGE) * width * channels
+    if n_serial_bytes > _BYTES_PER_DIAGONAL * (height + width):
+        return _unfilter_by_diagonals(filters, differences)
+    return _unfilter(filters, differences)
 
 
 def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
@@ -70,11 +79,40 @@ def _unfilter(filters: np.ndarray, differences: np.ndarray) -> np.ndarray:
             predict = _average if kind == _AVERAGE else _paeth
             for row in range(start, end):
                 _unfilter_serially(predict, rows[row], rows[row - 1])
-        elif kind != _NONE:
-            raise UnreadableImage("corrupt")
     return rows[1:]
 
 
+def _unfilter_by_diagonals(filters: np.ndarray, differences: np.ndarray) -> np.ndarray:
+    """Undo any mix of filters. A pixel depends only on the two anti-diagonals before its own."""
+    height, width, channels = differences.shape
+    image = np.zeros((channels, height + 1, width + 1), np.uint8)
+    pixels = image[:, 1:, 1:].transpose(1, 2, 0)
+    pixels[:] = differences
+    # Unfiltered rows are put under the filter Sub, so that one table serves all rows.
+    pixels[filters == _NONE, 1:] = np.diff(differences[filters == _NONE], axis=1)
+    centres = np.pad((np.maximum(filters, _SUB) - _SUB) * np.intp(512**2) + 256 * 513, (1, 0))
+    flat, table = image.reshape(channels, -1), _prediction_table()
+    older, newer = np.zeros((2, channels, height + 1), np.intp)
+    for diagonal in range(2, height + width + 1):
+        first, last = max(1, diagonal - width), min(height, diagonal - 1)
+        rows, above = slice(first, last + 1), slice(first - 1, last)
+        left, up, corner = newer[:, rows], newer[:, above], older[:, above]
+        cells = flat[:, diagonal + first * width : diagonal + last * width + 1 : width]
+        from_corner = table.take(centres[rows] + (left - corner) * 512 + up - corner)
+        cells[:] = older[:, rows] = cells + from_corner + corner.astype(np.uint8)
+        older, newer = newer, older
+    return np.ascontiguousarray(pixels)
+
+
+@cache
+def _prediction_table() -> np.ndarray:
+    """What Sub, Up, Average and Paeth predict for each left and upper byte, all less the corner."""
+    left, up = np.indices((512, 512), np.int16) - 256
+    to_left, to_up, to_corner = abs(up), abs(left), abs(left + up)
+    paeth = np.select([to_left <= np.minimum(to_up, to_corner), to_up <= to_corner], [left, up])
+    return np.stack([left, up, (left + up) >> 1, paeth]).astype(np.uint8).ravel()
+
+
 def _unfilter_serially(predict, row: np.ndarray, above: np.ndarray) -> None:
     """For the two filters in which a byte depends non-linearly on its left neighbour."""
     step = row.shape[1]

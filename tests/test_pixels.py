@@ -24,6 +24,14 @@ def test_png_decodes_to_the_encoded_pixels(image, filters):
     np.testing.assert_array_equal(decode_png(png(image, filters)), image)
 
 
+@pytest.mark.parametrize("filters", [[3], [4], [4, 0, 3, 1, 4, 2, 3]])
+@pytest.mark.parametrize("shape", [(150, 170, 1), (40, 200, 3), (200, 40, 4)])
+def test_a_large_png_is_not_undone_byte_by_byte(monkeypatch, shape, filters):
+    monkeypatch.delattr("sightmill.functions.png._unfilter_serially")
+    image = np.random.default_rng(0).integers(256, size=shape, dtype=np.uint8)
+    np.testing.assert_array_equal(decode_png(png(image, filters)), image)
+
+
 def test_every_cut_or_flipped_byte_makes_a_png_unreadable():
     for damaged in variants(png(picture(0, 3, 3))):
         with pytest.raises(pixels.UnreadableImage):
