@@ -67,7 +67,10 @@ def pair_classes(summaries: DataFrame) -> DataFrame:
         )
 
     tile = ["tile_a", "tile_b"]
-    pairs = side("_a", "_b").join(side("_b", "_a").hint("merge"), tile)
+    # The sides are narrow and the pairs many, so adaptive execution must not merge the tasks.
+    sides = side("_a", "_b"), side("_b", "_a")
+    rows, columns = (own.repartition(n_tiles**2, *tile) for own in sides)
+    pairs = rows.join(columns.hint("merge"), tile)
     return pairs.where(F.col("label_a") <= F.col("label_b")).drop(*tile)
 
 

@@ -6,17 +6,16 @@ and ``features``. Both searches return the other columns of both sides, ``cosine
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sightmill.common import joins
 from sightmill.common.joins import Lookup
 from sightmill.common.ordering import top_per_group
-from sightmill.functions.arrow import from_matrix, in_blocks, to_matrix
+from sightmill.functions.arrow import in_blocks, to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
 from sightmill.functions.matching import Matcher
 from sightmill.session import prepare_workers
@@ -24,111 +23,131 @@ from sightmill.storage import materialize
 
 DEFAULT_RECALL = 0.97
 MIN_CELL_SIZE, MAX_CELL_SIZE = 64, 2048
-MAX_BROADCAST_PIVOTS = 8192
+# The pivots below one node of the tree, on average. Those below the root are broadcast.
+FAN_OUT = 4096
+MAX_SCAN_QUERY_BYTES = 256 * 2**20
 # How much of the corpus, and how many queries, one task compares at a time.
 MEMBERS_PER_TILE = 8192
 QUERIES_PER_TILE = 32_768
 CALIBRATION_QUERIES = 1000
+FIRST_BEAM = 8
 NEAR_COPY_COSINE = 1 - 1e-6
 
 
 def exact_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     """The true ``k`` best matches of a modest number of queries, by scanning the corpus.
 
-    The queries are broadcast, in several portions if they exceed the broadcast limit. The corpus
-    is not shuffled: each block of it gives up only ``k`` matches per query.
+    The queries are broadcast; more than ``MAX_SCAN_QUERY_BYTES`` of them are an error. The corpus
+    is read once and not shuffled: each block of it gives up only ``k`` matches per query.
     """
     prepare_workers(corpus.sparkSession)
     stored = Lookup(queries, "query_id")
-    n_portions = max(1, math.ceil(stored.n_bytes / joins.BROADCAST_BYTES))
+    if stored.n_bytes > MAX_SCAN_QUERY_BYTES:
+        raise ValueError(f"expected at most {MAX_SCAN_QUERY_BYTES:,} bytes of queries, found more")
+    shared = corpus.sparkSession.sparkContext.broadcast(stored.table.toArrow())
 
-    def scan(number: int) -> DataFrame:
-        portion = stored.table.where(draw_below(n_portions, 0, "query_id") == number)
-        shared = corpus.sparkSession.sparkContext.broadcast(portion.toArrow())
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, MEMBERS_PER_TILE):
+            yield from _match_blocks(shared.value, block, k).to_batches()
 
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches, MEMBERS_PER_TILE):
-                yield from _match_blocks(shared.value, block, k).to_batches()
-
-        return corpus.mapInArrow(match, _match_schema(queries, corpus))
-
-    return _keep_best(reduce(DataFrame.union, map(scan, range(n_portions))), k)
+    return _keep_best(corpus.mapInArrow(match, _match_schema(queries, corpus)), k)
 
 
 class CellIndex:
     """An inverted-file index, for approximate search with any number of queries.
 
     Random corpus vectors serve as pivots, each vector joins the cell of its nearest pivot, and a
-    query visits only its nearest cells. How many it visits is not fixed: it is measured, as the
-    number at which trial queries find the share ``recall`` of their true matches. The pivots are
-    broadcast while they are few, and get an index of their own beyond that.
+    query visits only its nearest cells. The pivots form a tree of fixed fan-out, in which only
+    the depth follows the size of the corpus. How widely a query searches it is measured, as the
+    width at which trial queries find the share ``recall`` of their true matches.
 
-    Corpus and queries are read several times, so pass stored tables. Remove copies from the
-    corpus first, as no choice of pivots can tell them apart.
+    The index holds ids and no copy of the vectors. Corpus and queries are read several times, so
+    pass stored tables. Remove copies from the corpus first, as no pivots can tell them apart.
     """
 
     def __init__(self, corpus: DataFrame, recall: float = DEFAULT_RECALL, seed: int = DEFAULT_SEED):
         prepare_workers(corpus.sparkSession)
-        self.recall, self.seed = recall, seed
+        self.corpus, self.recall, self.seed = corpus, recall, seed
         n_vectors, lowest_id = corpus.agg(F.count("*"), F.min("match_id")).collect()[0]
-        cell_size = min(max(2 * math.isqrt(n_vectors), MIN_CELL_SIZE), MAX_CELL_SIZE)
-        is_pivot = (draw_below(cell_size, seed, "match_id") == 0) | (F.col("match_id") == lowest_id)
-        pivots = materialize(corpus.where(is_pivot).select("match_id", "features"))
-        self.n_cells = pivots.count()
-        if self.n_cells <= MAX_BROADCAST_PIVOTS:
-            self.pivots = corpus.sparkSession.sparkContext.broadcast(pivots.toArrow())
-        else:
-            self.pivots = CellIndex(pivots, recall, seed + 1)
-
-        # A pivot is in its own cell. So no cell is empty, and k visits always yield k matches.
-        cell = F.when(is_pivot, F.col("match_id")).otherwise(F.col("_cells")[0])
-        routed = self._route(corpus, "match_id", 1)
-        self.members = materialize(routed.withColumn("_cell", cell).drop("_cells"))
+        # Each level keeps one vector in so many, and is a part of the level below it.
+        strides = [min(max(6 * math.isqrt(n_vectors), MIN_CELL_SIZE), MAX_CELL_SIZE)]
+        while strides[0] * FAN_OUT < n_vectors:
+            strides.insert(0, strides[0] * FAN_OUT)
+
+        def is_pivot(stride: int) -> Column:
+            return (draw_below(stride, seed, "match_id") == 0) | (F.col("match_id") == lowest_id)
+
+        vectors = corpus.select("match_id", "features")
+        top = vectors.where(is_pivot(strides[0])).toArrow()
+        self._top, self._levels = corpus.sparkSession.sparkContext.broadcast(top), []
+        for above, stride in zip(strides, [*strides[1:], 1]):
+            level = vectors if stride == 1 else materialize(vectors.where(is_pivot(stride)))
+            routes = self._route(level.toDF("query_id", "features"), beam=1, n_cells=1)
+            # A pivot is in its own cell, so that no cell is empty.
+            cell = F.when(is_pivot(above), F.col("match_id")).otherwise(F.col("_cell"))
+            placed = routes.withColumnRenamed("query_id", "match_id")
+            self._cells = Lookup(placed.select("match_id", cell.alias("_cell")), "match_id")
+            if stride > 1:
+                self._levels.append(self._cells.attach_unique(level))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """About the ``k`` best matches of each query, with their exact cosines."""
-        n_visits = max(k, self._visits_needed(queries, k))
-        routed = materialize(self._route(queries, "query_id", n_visits))
-        visitors = routed.withColumn("_cell", F.explode("_cells")).drop("_cells")
-        return _keep_best(_match_in_cells(visitors, self.members, k), k)
-
-    def _route(self, points: DataFrame, key: str, n: int) -> DataFrame:
-        """Add ``_cells``: the ids of each point's ``n`` nearest pivots, nearest first."""
-        pivots, n = self.pivots, min(n, self.n_cells)
-        if isinstance(pivots, CellIndex):
-            nearest = pivots.search(points.select(F.col(key).alias("query_id"), "features"), n)
-            in_order = F.sort_array(F.collect_list(F.struct("rank", "match_id")))["match_id"]
-            cells = nearest.groupBy(F.col("query_id").alias(key)).agg(in_order.alias("_cells"))
-            return points.join(cells.hint("shuffle_hash"), key)
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = _matcher(pivots.value)
-            for batch in batches:
-                _, rows, _ = matcher.best(to_matrix(batch["features"]), n)
-                cells = matcher.ids[rows].reshape(batch.num_rows, n)
-                yield batch.append_column("_cells", from_matrix(cells))
+        routes = self._route(queries, *self._calibrate(queries, k))
+        members = self._cells.attach_unique(self.corpus)
+        return _keep_best(_match_in_cells(_visitors(queries, routes), members, k), k)
+
+    def _route(self, points: DataFrame, beam: int, n_cells: int) -> DataFrame:
+        """Each ``query_id`` with its ``n_cells`` nearest cells, as rows of ``_cell`` and ``rank``.
 
-        return points.mapInArrow(route, f"{points.schema.toDDL()}, _cells array<bigint>")
+        On the way down, a point follows its ``beam`` nearest pivots of each level.
+        """
+        top, points = self._top, points.select("query_id", "features")
+        first_width, *widths = [*[beam] * len(self._levels), n_cells]
+
+        def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = _matcher(top.value)
+            for batch in batches:
+                rows, pivots, _ = matcher.best(to_matrix(batch["features"]), first_width)
+                ranks = 1 + np.arange(len(rows)) - np.searchsorted(rows, rows)
+                columns = [batch["query_id"].take(rows), matcher.ids[pivots], ranks]
+                yield pa.record_batch(columns, names=["query_id", "_cell", "rank"])
+
+        columns = f"{points.select('query_id').schema.toDDL()}, _cell bigint, rank bigint"
+        routes = points.mapInArrow(enter, columns)
+        for level, width in zip(self._levels, widths):
+            nearest = _keep_best(_match_in_cells(_visitors(points, routes), level, width), width)
+            routes = nearest.select("query_id", F.col("match_id").alias("_cell"), "rank")
+        return routes
+
+    def _calibrate(self, queries: DataFrame, k: int) -> tuple[int, int]:
+        """The beam, and the number of cells to visit, that give trial queries their ``recall``."""
+        sizes = self._cells.table.groupBy("_cell").count()
+        n_cells, n_tiny = sizes.agg(F.count("*"), F.count_if(F.col("count") < k)).collect()[0]
+        # So many visits always meet k vectors, if the corpus has them.
+        fewest = min(k, n_tiny + 1)
 
-    def _visits_needed(self, queries: DataFrame, k: int) -> int:
-        """The fewest cells to visit so that trial queries find ``recall`` of their true matches."""
         one_in = max(1, round(queries.count() / CALIBRATION_QUERIES))
         is_trial = draw_below(one_in, ~self.seed, "query_id") == 0
         trial = materialize(queries.where(is_trial).select("query_id", "features"))
-        true_matches = exact_search(trial, self.members.select("match_id", "_cell", "features"), k)
-        truth = materialize(true_matches.select("query_id", "_cell", "cosine"))
-        place = F.array_position("_cells", F.col("_cell"))
+        true_matches = exact_search(trial, self.corpus.select("match_id", "features"), k)
+        truth = materialize(self._cells.attach_unique(true_matches.drop("rank")))
         # Near copies of the query may fill many cells, but the first ones do as well as any.
         is_near_copy = F.col("cosine") > NEAR_COPY_COSINE
-        found_at = F.when(is_near_copy, 1).when(place > 0, place).otherwise(math.inf)
+        found_at = F.when(is_near_copy, 1).otherwise(F.coalesce("rank", F.lit(math.inf)))
         quantile = F.zeroifnull(F.percentile_approx(found_at, self.recall))
-        horizon = 8 * k
+        beam = max(fewest, FIRST_BEAM)
         while True:
-            routes = self._route(trial, "query_id", horizon).drop("features")
-            (needed,) = truth.join(routes, "query_id").agg(quantile).collect()[0]
-            if needed <= horizon or horizon >= self.n_cells:
-                return int(min(needed, horizon))
-            horizon *= 4
+            tried = truth.join(self._route(trial, beam, beam), ["query_id", "_cell"], "left")
+            (needed,) = tried.agg(quantile).collect()[0]
+            if needed <= beam or beam >= n_cells:
+                return beam, max(fewest, int(min(needed, beam)))
+            beam *= 3
+
+
+def _visitors(points: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each point once for every ``_cell`` on its route."""
+    cells = routes.groupBy("query_id").agg(F.collect_list("_cell").alias("_cell"))
+    return Lookup(cells, "query_id").attach_unique(points).withColumn("_cell", F.explode("_cell"))
 
 
 def _match_in_cells(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:

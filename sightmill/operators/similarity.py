@@ -33,6 +33,7 @@ SPOT_CHECKS = (
     (("door", 0), ("stairs", 0)),
     (("face", 0), ("stairs", 0)),
 )
+DRAWS_PER_TASK = 250_000
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 Place = tuple[str, int]
@@ -110,22 +111,7 @@ def similarity_quantiles(
     """
     n_draws = math.ceil(math.log(2 / risk) / (2 * rank_error**2))
     seats = materialize(number_rows(samples.select("label", "sample_id"), ["label"], ["sample_id"]))
-    class_pairs = pair_classes(seats.groupBy("label").agg(F.count("*").alias("n")))
-
-    n_ordered = F.col("n_a").cast("double") * _partners()
-    draw = F.explode(F.sequence(F.lit(0), F.least(n_ordered, F.lit(n_draws)).cast("int") - 1))
-    take_all, ticket = n_ordered <= n_draws, ("label_a", "label_b", "draw")
-    first = F.when(take_all, F.floor(F.col("draw") / _partners()))
-    first = first.otherwise(draw_below(F.col("n_a"), seed, *ticket))
-    partner = F.when(take_all, F.col("draw") % _partners())
-    partner = partner.otherwise(draw_below(_partners(), seed + 1, *ticket))
-    # Partners are counted on from the first position, so within a class it never meets itself.
-    second = (first + 1 + partner) % F.col("n_b")
-    drawn = (
-        class_pairs.where(_partners() > 0)
-        .withColumn("draw", draw)
-        .select("label_a", "label_b", _n_pairs(), first.alias("place_a"), second.alias("place_b"))
-    )
+    drawn = draw_pairs(seats.groupBy("label").agg(F.count("*").alias("n")), n_draws, seed)
     for side in ("_a", "_b"):
         label, sample, place = (name + side for name in ("label", "sample", "place"))
         occupants = seats.toDF(label, sample, place).hint("merge")
@@ -139,6 +125,27 @@ def similarity_quantiles(
     )
 
 
+def draw_pairs(class_sizes: DataFrame, n_draws: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For every two classes of ``n`` members, up to ``n_draws`` pairs of positions in them."""
+    class_pairs = materialize(pair_classes(class_sizes).where(_partners() > 0))
+    n_ordered = F.col("n_a").cast("double") * _partners()
+    n_drawn = F.least(n_ordered, F.lit(n_draws)).cast("int")
+    (total,) = class_pairs.agg(F.zeroifnull(F.sum(n_drawn))).collect()[0]
+
+    take_all, ticket = n_ordered <= n_draws, ("label_a", "label_b", "draw")
+    first = F.when(take_all, F.floor(F.col("draw") / _partners()))
+    first = first.otherwise(draw_below(F.col("n_a"), seed, *ticket))
+    partner = F.when(take_all, F.col("draw") % _partners())
+    partner = partner.otherwise(draw_below(_partners(), seed + 1, *ticket))
+    # Partners are counted on from the first position, so within a class it never meets itself.
+    second = (first + 1 + partner) % F.col("n_b")
+    return (
+        class_pairs.repartition(total // DRAWS_PER_TASK + 1, "label_a", "label_b")
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), n_drawn - 1)))
+        .select("label_a", "label_b", _n_pairs(), first.alias("place_a"), second.alias("place_b"))
+    )
+
+
 def spot_check_archives(
     vectors: DataFrame, checks: Sequence[tuple[Place, Place]] = SPOT_CHECKS, key: str = "archive_id"
 ) -> DataFrame:

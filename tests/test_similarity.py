@@ -5,14 +5,14 @@ from itertools import combinations_with_replacement, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sightmill.common import joins
 from sightmill.common.sizing import small_table
 from sightmill.functions.matching import Matcher
 from sightmill.functions.vectors import cosine
-from sightmill.operators import neighbours, search
+from sightmill.operators import search
 from sightmill.operators.neighbours import match_to_samples, nearest_neighbours
-from sightmill.operators.similarity import QUANTILES
+from sightmill.operators.similarity import QUANTILES, draw_pairs
 from sightmill.queries import inputs, similarity
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -114,9 +114,8 @@ def test_nearest_neighbours(spark, data_dir):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_nearest_neighbours_with_nested_pivots_and_tiled_cells(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000_000)
     monkeypatch.setattr(search, "MAX_CELL_SIZE", 12)
-    monkeypatch.setattr(search, "MAX_BROADCAST_PIVOTS", 30)
+    monkeypatch.setattr(search, "FAN_OUT", 10)
     monkeypatch.setattr(search, "MEMBERS_PER_TILE", 20)
     monkeypatch.setattr(search, "QUERIES_PER_TILE", 100)
     found = nearest_neighbours(inputs.usable(spark, sample_dir))
@@ -141,7 +140,7 @@ def test_a_crowd_of_near_copies_needs_no_more_visits(spark, monkeypatch):
     monkeypatch.setattr(search, "_match_in_cells", count_visits)
     found = nearest_neighbours(samples_of(spark, matrix))
     assert found.where("sample_id < 2000 AND cosine > 0.999999").count() == 5 * 2000
-    assert n_visits == [6 * len(matrix)]
+    assert len(n_visits) == 1 and n_visits[0] <= 2 * len(matrix)
 
 
 @pytest.mark.parametrize("matrix", [np.ones((1, 3)), np.eye(3), np.zeros((9, 3))])
@@ -150,9 +149,7 @@ def test_nearest_neighbours_of_very_few_or_equal_vectors(spark, matrix):
     assert share_of_true_neighbours(nearest_neighbours(samples), rows_of(samples)) == 1
 
 
-@pytest.mark.parametrize("scan_limit", [neighbours.MAX_QUERIES_TO_SCAN_FOR, 0])
-def test_match_new_images(spark, data_dir, monkeypatch, scan_limit):
-    monkeypatch.setattr(neighbours, "MAX_QUERIES_TO_SCAN_FOR", scan_limit)
+def test_match_new_images(spark, data_dir):
     uploads = brute_force.images(data_dir, "new_images")
     samples = brute_force.valid_samples(data_dir)
     place = {row["sample_id"]: number for number, row in enumerate(samples)}
@@ -167,8 +164,20 @@ def test_match_new_images(spark, data_dir, monkeypatch, scan_limit):
     assert np.mean(close) >= 0.9
 
 
-@pytest.mark.parametrize("scan_limit", [neighbours.MAX_QUERIES_TO_SCAN_FOR, 0])
-def test_match_without_samples_gives_nulls(spark, monkeypatch, scan_limit):
-    monkeypatch.setattr(neighbours, "MAX_QUERIES_TO_SCAN_FOR", scan_limit)
+def test_match_without_samples_gives_nulls(spark):
     vectors = samples_of(spark, np.ones((1, 3)))
     assert match_to_samples(vectors, "sample_id", vectors.limit(0)).collect() == [(0, *[None] * 3)]
+
+
+def test_an_exact_search_refuses_more_queries_than_it_may_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(search, "MAX_SCAN_QUERY_BYTES", 1000)
+    vectors = samples_of(spark, np.ones((50, 8))).drop("label")
+    with pytest.raises(ValueError, match="bytes of queries"):
+        search.exact_search(vectors.toDF("query_id", "features"), vectors, 1)
+
+
+def test_the_draws_for_a_thousand_classes_are_made_in_many_tasks(spark):
+    classes = spark.range(1000).selectExpr("string(id) AS label", "3L AS n")
+    tasks = draw_pairs(classes, n_draws=8).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in tasks) == 8 * math.comb(1000, 2) + 6 * 1000
+    assert len(tasks) >= 16 and max(n for _, n in tasks) < 300_000
