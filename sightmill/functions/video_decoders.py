@@ -3,6 +3,7 @@
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -12,6 +13,24 @@ from sightmill.functions.pixels import UnreadableImage
 # Yields a new array per frame. For a damaged file it raises UnreadableImage after the whole ones.
 VideoDecoder = Callable[[bytes], Iterable[np.ndarray]]
 
+# OpenCV may estimate the number of frames from the duration; it can be off by about this much.
+_COUNT_ERROR_FRAMES, _COUNT_ERROR_SHARE = 2, 0.02
+
+
+@dataclass(frozen=True)
+class SeekingDecoder:
+    """A decoder that can start at any frame, so that several tasks can share one recording.
+
+    ``count_frames`` may be an estimate. ``decode_range(content, start, stop)`` yields the frames
+    from ``start`` on and before ``stop``, or to the end if that is None.
+    """
+
+    count_frames: Callable[[bytes], int]
+    decode_range: Callable[[bytes, int, int | None], Iterable[np.ndarray]]
+
+    def __call__(self, content: bytes) -> Iterable[np.ndarray]:
+        return self.decode_range(content, 0, None)
+
 
 def decode_recording(content: bytes) -> Iterator[np.ndarray]:
     """Tells MP4 files and NPY frame stacks apart by their first bytes, and decodes either."""
@@ -49,11 +68,11 @@ def decode_with_opencv(content: bytes) -> Iterator[np.ndarray]:
     try:
         if not capture.isOpened():
             raise UnreadableImage("unreadable")
-        remaining = capture.get(cv2.CAP_PROP_FRAME_COUNT)
+        declared = remaining = capture.get(cv2.CAP_PROP_FRAME_COUNT)
         while (frame := capture.read()[1]) is not None:
             remaining -= 1
             yield frame
-        if remaining > 0:
+        if remaining > max(_COUNT_ERROR_FRAMES, _COUNT_ERROR_SHARE * declared):
             raise UnreadableImage("cut_off")
     finally:
         capture.release()

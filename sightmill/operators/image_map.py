@@ -20,6 +20,7 @@ from sightmill.common.rejects import PROBLEM
 from sightmill.functions.arrow import with_gaps
 from sightmill.functions.pixels import UnreadableImage
 from sightmill.functions.png import decode_png
+from sightmill.functions.video_decoders import SeekingDecoder
 from sightmill.session import prepare_workers
 
 IMAGES_PER_CHUNK = 128
@@ -59,6 +60,25 @@ def video_files(decode: Callable[[bytes], Iterable[np.ndarray]]) -> ImageReader:
     return ImageReader(("content",), read, "frame_no")
 
 
+def video_ranges(decoder: SeekingDecoder) -> ImageReader:
+    """A reader for the frames of ``content`` from ``start`` to ``stop``, numbered from 0.
+
+    A file that ends early is reported by its last range alone, which has no ``stop``.
+    """
+
+    def read(content: bytes | None, start: int, stop: int | None) -> Iterator[np.ndarray]:
+        if not start and stop is None:
+            yield from video_files(decoder).read(content)
+            return
+        try:
+            yield from map(_from_bgr, decoder.decode_range(content, start, stop))
+        except UnreadableImage as error:
+            if stop is None or str(error) != "cut_off":
+                raise
+
+    return ImageReader(("content", "start", "stop"), read, "frame_no")
+
+
 def _present(content: bytes | None) -> bytes:
     if not content:
         raise UnreadableImage("no_content")

@@ -7,26 +7,37 @@ A video that is unreadable, frameless or cut off adds one row with a ``problem``
 after whatever whole frames it has.
 """
 
+from collections.abc import Callable, Sequence
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightmill.common.rejects import PROBLEM
+from sightmill.common.rejects import PROBLEM, rejected
 from sightmill.common.sizing import task_count
 from sightmill.functions.npy import NPY_MAGIC
-from sightmill.functions.video_decoders import VideoDecoder
+from sightmill.functions.pixels import UnreadableImage
+from sightmill.functions.video_decoders import SeekingDecoder, VideoDecoder
 from sightmill.models.networks import Network
-from sightmill.operators.image_map import BGR_PIXELS, map_images, video_files
-from sightmill.operators.images import embed_images
+from sightmill.operators.image_map import BGR_PIXELS, map_images, video_files, video_ranges
+from sightmill.operators.images import embed_images, measure_images
 
 FRAMES_PER_CLIP = 256
-
-# The NPY header of a frame stack, without its quotes and blanks: these entries in any order.
-_QUOTES_AND_BLANKS = r"[\x22\x27 \t\r\n]"
-_SHAPE = r"shape:\((\d+),(\d+),(\d+),3,?\)"
-_ENTRIES = (r"descr:[|<>=]?(u1|B|uint8)", "fortran_order:False", _SHAPE)
-_STACK_HEADER = r"^\{(" + "|".join(map(",".join, permutations(_ENTRIES))) + r"),?\}$"
+# Every range of a compressed video takes a copy of the whole file along, so ranges are longer.
+FRAMES_PER_RANGE = 2048
+
+# The NPY header of a frame stack is a Python dictionary with these entries in any order. In the
+# patterns a space stands for any blanks, and Python 2 wrote an L after a number.
+_NUMBER = r"(0+|[1-9][0-9]*)L?"
+_SHAPE = rf"\( {_NUMBER} , {_NUMBER} , {_NUMBER} , 3L? ,? \)"
+_QUOTED = r"(?:\x27{0}\x27|\x22{0}\x22)".format
+_ENTRIES = (
+    f"{_QUOTED('descr')} : {_QUOTED('(?:[|<>=]?(?:u1|B)|uint8)')}",
+    f"{_QUOTED('fortran_order')} : False",
+    f"{_QUOTED('shape')} : {_SHAPE}",
+)
+_STACK_HEADER = r"^ \{ (?:" + "|".join(map(" , ".join, permutations(_ENTRIES))) + r") ,? \} \z"
 
 _FRAME_BYTES = "(3L * height * width)"
 
@@ -41,9 +52,7 @@ def describe_frame_stacks(videos: DataFrame) -> DataFrame:
     short, long = (_little_endian("opening", 9, n_bytes) for n_bytes in (2, 4))
     header_length = f"if(substring(opening, 7, 1) = X'01', {short}, {long})"
     text = "decode(substring(content, header_start + 1, int(header_length)), 'ISO-8859-1')"
-    header = f"""
-        CASE WHEN header_start + header_length <= n_bytes
-             THEN regexp_replace({text}, r'{_QUOTES_AND_BLANKS}', '') END"""
+    header = f"if(header_start + header_length <= n_bytes, {text}, NULL)"
     n_frames = """
         CASE WHEN is_stack AND declared IS NOT NULL AND height > 0 AND width > 0
              THEN floor(least(declared, (n_bytes - data_start) / (3 * height * width))) END"""
@@ -55,14 +64,14 @@ def describe_frame_stacks(videos: DataFrame) -> DataFrame:
 
     def size(group: int) -> str:
         """As a double, since a damaged header may declare any size."""
-        return f"try_cast(regexp_extract(header, r'{_SHAPE}', {group}) AS double)"
+        return f"try_cast(regexp_extract(header, {_pattern(_SHAPE)}, {group}) AS double)"
 
     table = _compute_once(videos, opening="substring(content, 1, 12)", n_bytes="length(content)")
     table = _compute_once(table, header_start=header_start, header_length=header_length)
     table = _compute_once(table, header=header, data_start="header_start + header_length")
     table = _compute_once(
         table,
-        is_stack=f"header RLIKE r'{_STACK_HEADER}'",
+        is_stack=f"header RLIKE {_pattern(_STACK_HEADER)}",
         declared=size(1),
         height=size(2),
         width=size(3),
@@ -88,22 +97,88 @@ def extract_video_frames(videos: DataFrame, decoder: VideoDecoder | None = None)
     return map_images(videos, video_files(decoder), "height int, width int, pixels binary", as_bgr)
 
 
+def find_damaged_videos(videos: DataFrame, decoder: VideoDecoder) -> DataFrame:
+    """The videos with a ``problem``, without ``content``. No pixel leaves the decoding task."""
+    return rejected(measure_images(videos, video_files(decoder)), *videos.drop("content").columns)
+
+
 def embed_video_frames(
     videos: DataFrame, network: Network, decoder: VideoDecoder | None = None
 ) -> DataFrame:
     """Replace ``content`` with ``frame_no``, ``features`` and ``problem``.
 
-    Short frame stacks are embedded where they are read. Long ones are cut into clips and dealt
-    out over the cluster, so that one recording cannot hold up the job. Compressed videos are
-    decoded and embedded in one step, as their frames are far too large to move.
+    Short videos are embedded where they are read. Long ones are cut into pieces and dealt out
+    over the cluster, so that one recording cannot hold up the job; for compressed videos that
+    takes a :class:`SeekingDecoder`. Decoded frames never move, as they are far too large.
     """
-    if decoder is not None:
-        return embed_images(videos, network, video_files(decoder))
-    stacks = describe_frame_stacks(videos)
-    is_long = F.col("n_frames") > FRAMES_PER_CLIP
-    dealt = _to_clips(stacks.where(is_long)).repartition(task_count(videos.sparkSession))
-    frames = _to_frames(_to_clips(stacks.where(~is_long)).unionByName(dealt))
-    return embed_images(frames, network, BGR_PIXELS)
+    kept = videos.drop("content").columns
+    if decoder is None:
+
+        def embed_clips(clips: DataFrame) -> DataFrame:
+            return embed_images(_to_frames(clips), network, BGR_PIXELS)
+
+        stacks = describe_frame_stacks(videos)
+        return _embed_long_ones_apart(stacks, kept, FRAMES_PER_CLIP, _to_clips, embed_clips)
+    if isinstance(decoder, SeekingDecoder):
+
+        def embed_ranges(ranges: DataFrame) -> DataFrame:
+            frame_no = F.col("frame_no") + F.col("_clip_no").cast("bigint") * FRAMES_PER_RANGE
+            embedded = embed_images(ranges, network, video_ranges(decoder))
+            return embedded.withColumn("frame_no", frame_no).drop("_clip_no")
+
+        measured = {"n_frames": _count_frames(decoder), PROBLEM: F.lit(None).cast("string")}
+        counted = videos.withColumns(measured)
+        return _embed_long_ones_apart(counted, kept, FRAMES_PER_RANGE, _to_ranges, embed_ranges)
+    return embed_images(videos, network, video_files(decoder))
+
+
+def _embed_long_ones_apart(
+    videos: DataFrame,
+    kept: Sequence[str],
+    max_frames: int,
+    cut: Callable[[DataFrame], DataFrame],
+    embed: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Embed in two passes over one scan: the short videos, then the shuffled pieces of the rest.
+
+    Each pass carries the rows of the other along in a struct, marked by a problem to be skipped.
+    """
+    source = videos.drop(*kept).columns
+    result = F.struct("frame_no", "features", PROBLEM)
+
+    def unpack(table: DataFrame, video: Column, aside: Column) -> DataFrame:
+        fields = {name: video[name] for name in source}
+        fields[PROBLEM] = F.when(video.isNull(), "other_pass").otherwise(fields[PROBLEM])
+        return table.select(*kept, aside, *(field.alias(name) for name, field in fields.items()))
+
+    is_long, whole = F.col("n_frames") > max_frames, F.struct(*source)
+    short = unpack(videos, F.when(~is_long, whole), F.when(is_long, whole).alias("_long"))
+    done = F.when(F.col("_long").isNull(), result).alias("_done")
+    pieces = cut(unpack(embed(cut(short)), F.col("_long"), done))
+    finished = embed(pieces.repartition(task_count(videos.sparkSession), *kept, "_clip_no"))
+    return finished.withColumn("_done", F.coalesce("_done", result)).select(*kept, "_done.*")
+
+
+def _count_frames(decoder: SeekingDecoder) -> Column:
+    def count(content: bytes | None) -> int:
+        try:
+            return decoder.count_frames(content) if content else 0
+        except UnreadableImage:
+            return 0
+
+    @F.arrow_udf("bigint")
+    def counts(contents: pa.Array) -> pa.Array:
+        return pa.array([count(content.as_py()) for content in contents], pa.int64())
+
+    return counts("content")
+
+
+def _to_ranges(videos: DataFrame) -> DataFrame:
+    """One row per stretch of ``FRAMES_PER_RANGE`` frames; the last runs to the end of the file."""
+    starts = F.sequence(F.lit(0), F.greatest("n_frames", F.lit(1)) - 1, F.lit(FRAMES_PER_RANGE))
+    stop = F.col("start") + FRAMES_PER_RANGE
+    ranges = videos.select("*", F.posexplode_outer(starts).alias("_clip_no", "start"))
+    return ranges.withColumn("stop", F.when(stop < F.col("n_frames"), stop)).drop("n_frames")
 
 
 def _to_clips(stacks: DataFrame) -> DataFrame:
@@ -132,6 +207,11 @@ def _compute_once(table: DataFrame, **expressions: str) -> DataFrame:
     return table.selectExpr("*", f"inline(array(struct({fields})))")
 
 
+def _pattern(tokens: str) -> str:
+    """SQL for a regular expression in which blanks may stand between the tokens."""
+    return "r'" + tokens.replace(" ", r"[ \t\f\r\n]*+") + "'"
+
+
 def _cut(data: str, size: str) -> str:
     """SQL for non-empty bytes as an array of pieces of ``size``; the last may be shorter.
 

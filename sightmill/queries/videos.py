@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.common.rejects import PROBLEM, accepted, rejected, set_aside
+from sightmill.common.rejects import PROBLEM, accepted, rejected
 from sightmill.functions.video_decoders import VideoDecoder, decode_recording
 from sightmill.operators import videos
 from sightmill.operators.scoring import classify_frames, classify_videos
@@ -27,9 +27,9 @@ def extract_compressed_video_frames(
 ) -> DataFrame:
     """The same through a decoder function. The default takes MP4 as well as frame stacks."""
     files = read_table(spark, data_dir, "video_files").drop("modified_at")
-    damaged = f"{new_folder(spark, 'video_frames')}/damaged_videos"
-    frames = set_aside(videos.extract_video_frames(files, decoder), damaged, "video_id", "path")
-    return frames.drop("path")
+    damaged = videos.find_damaged_videos(files, decoder)
+    replace_table(damaged, f"{new_folder(spark, 'video_frames')}/damaged_videos")
+    return accepted(videos.extract_video_frames(files.drop("path"), decoder))
 
 
 def scan_video_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 
 from sightmill.common.rejects import accepted, rejected
 from sightmill.functions.pixels import UnreadableImage
-from sightmill.functions.video_decoders import decode_recording
+from sightmill.functions.video_decoders import SeekingDecoder, decode_frame_stack, decode_recording
+from sightmill.operators.image_map import video_files
 from sightmill.operators.timelines import label_runs, top_labels
 from sightmill.operators.videos import embed_video_frames, extract_video_frames
 from sightmill.queries import videos
@@ -28,6 +29,14 @@ def runs_of(frames: list[dict]) -> list[dict]:
     return runs
 
 
+def status_of(content: bytes | None) -> str:
+    try:
+        list(video_files(decode_frame_stack).read(content))
+    except UnreadableImage as error:
+        return str(error)
+    return "ok"
+
+
 def files_of(spark, *contents):
     return spark.createDataFrame(enumerate(contents), "video_id bigint, content binary")
 
@@ -44,10 +53,49 @@ def test_embed_video_frames(spark, data_dir):
     assert_rows(videos.embed_video_frames(spark, data_dir), expected, 1e-6)
 
 
-def test_scan_video_files_counts_whole_frames(spark, data_dir):
+def test_scan_video_files_counts_whole_frames_and_names_the_damage(spark, data_dir):
     rows = brute_force.table(data_dir, "video_files")
     expected = [row | {"n_frames": len(brute_force.frames_of(row["content"]))} for row in rows]
-    assert_rows(videos.scan_video_files(spark, data_dir).drop("status"), expected)
+    statuses = [row | {"status": status_of(row["content"])} for row in expected]
+    assert_rows(videos.scan_video_files(spark, data_dir), statuses)
+
+
+@pytest.mark.parametrize("decoder", [None, decode_recording])
+def test_unusual_headers_are_read_as_numpy_reads_them(spark, decoder):
+    # Made-up headers, some of them damaged on purpose.
+    cases = [
+        ("{'descr': '|u1', 'fortran_order': False, 'shape': (10L,2L,2L,3), }", 10),
+        ('{"shape":( 10 , 2,2,3 ,),"descr" :"u1",\n"fortran_order":False}', 10),
+        ("{'descr': '|u1', 'fortran_order': False, 'shape': (1 0,2, 2, 3), }", 0),
+        ("{'descr': '|u1', 'fortran_order': False, 'shape': (010, 2, 2, 3), }", 0),
+        ("{'descr': '|u1', 'fortran_order: False, 'shape': (10, 2, 2, 3), }", 0),
+        ("{'descr': '|u1', 'fortran_order': 'False', 'shape': (10, 2, 2, 3), }", 0),
+    ]
+    contents = (b"\x93NUMPY\1\0v\0" + f"{text:117}\n".encode() + bytes(120) for text, _ in cases)
+    frames = extract_video_frames(files_of(spark, *contents), decoder).collect()
+    expected = {(no, None if n else "unreadable"): n or 1 for no, (_, n) in enumerate(cases)}
+    assert Counter((row.video_id, row.problem) for row in frames) == expected
+
+
+def test_a_decoder_that_can_seek_shares_a_long_recording_out(spark, network, monkeypatch):
+    monkeypatch.setattr("sightmill.operators.videos.FRAMES_PER_RANGE", 16)
+
+    def decode_range(content: bytes, start: int, stop: int | None):
+        offsets = range(0, len(content), 90)[start:stop]
+        assert len(offsets) <= 16
+        for offset in offsets:
+            if offset + 90 > len(content):
+                break
+            yield np.frombuffer(content, np.uint8, 90, offset).reshape(6, 5, 3)
+        if len(content) % 90 and (stop is None or 90 * stop > len(content)):
+            raise UnreadableImage("cut_off")
+
+    overestimating = SeekingDecoder(lambda content: len(content) // 60, decode_range)
+    recordings = [(video(100), None), (video(40, 7), -1), (video(3, 9), None)]
+    stacks = files_of(spark, *(npy(frames)[:end] for frames, end in recordings), None)
+    raw = files_of(spark, *(frames.tobytes()[:end] for frames, end in recordings), None)
+    expected = rows_of(embed_video_frames(stacks, network))
+    assert_rows(embed_video_frames(raw, network, overestimating), expected, tolerance=0)
 
 
 @pytest.mark.parametrize("decoder", [None, decode_recording])
@@ -106,7 +154,7 @@ def test_a_supplied_decoder_gives_the_same_frames_and_features(spark, network):
 
 @pytest.mark.parametrize(
     "opens, declared, n_frames, problem",
-    [(True, 2, 2, None), (True, 5, 2, "cut_off"), (False, 0, 0, "unreadable")],
+    [(True, 2, 2, None), (True, 3, 2, None), (True, 5, 2, "cut_off"), (False, 0, 0, "unreadable")],
 )
 def test_opencv_decoder_stops_at_the_last_frame(monkeypatch, opens, declared, n_frames, problem):
     reads, released = iter([*((True, frame) for frame in video(2)), (False, None)]), []
