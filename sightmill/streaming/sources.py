@@ -5,26 +5,43 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from sightmill.sources.tables import SCHEMAS, read_table, table_path
-from sightmill.storage import new_folder
+from sightmill.storage import new_folder, stored_bytes
+
+# The stored bytes that a batch takes in, unless a single file is larger.
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def watch_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in ``folder``, with the schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    limit = bytes_per_batch or _batch_bytes(spark)
+    return spark.readStream.load(folder, "parquet", SCHEMAS[name], maxBytesPerTrigger=limit)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int = 3) -> DataFrame:
-    """Stream a stored table in about ``n_batches`` batches, to backfill a streaming job.
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    min_batches: int = 3,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream a stored table to backfill a job: a larger table gives more batches, not larger ones.
 
-    A file stream takes files whole. A table of many files is therefore streamed where it lies,
-    while one of too few is first copied, unchanged, into smaller files in the shared folder.
+    A file stream takes files whole. A table of many small files is therefore streamed where it
+    lies, while any other is first copied, unchanged, into smaller files in the shared folder.
     """
+    limit = bytes_per_batch or _batch_bytes(spark)
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     n_files = len(table.inputFiles())
+    n_batches = max(min_batches, math.ceil(stored_bytes(spark, folder) / limit))
     if n_files < max(n_batches, 2):
         n_files, folder = n_batches * spark.sparkContext.defaultParallelism, new_folder(spark, name)
         table.repartition(n_files).write.parquet(folder)
-    return watch_table(spark, folder, name, math.ceil(n_files / n_batches))
+    # Half a file to spare keeps a batch from just missing its last one.
+    share = math.ceil(stored_bytes(spark, folder) * (1 / min_batches + 0.5 / n_files))
+    return watch_table(spark, folder, name, min(limit, share))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

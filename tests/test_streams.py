@@ -13,7 +13,6 @@ from sightmill.operators.samples import split_samples
 from sightmill.operators.scoring import classify_frames
 from sightmill.operators.training import fit_classifier
 from sightmill.queries import inputs, streams
-from sightmill.session import tune_session
 from sightmill.sources.feature_store import read_feature_store
 from sightmill.sources.folders import CLASS_FOLDERS
 from sightmill.sources.tables import read_table
@@ -69,7 +68,6 @@ BACKFILLS = [
 
 @pytest.mark.parametrize("query, expected", BACKFILLS)
 def test_a_backfill_gives_the_batch_result(spark, sample_dir, query, expected):
-    tune_session(spark)
     settings = spark.conf.getAll
     assert_rows(query(spark, sample_dir), expected(sample_dir), tolerance=0)
     assert spark.conf.getAll == settings
@@ -96,7 +94,7 @@ def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(
         pq.write_table(rows.take(list(range(part, len(rows), 3))), arrivals / f"{part}.parquet")
 
     def run():
-        stream = watch_table(spark, str(arrivals), name, files_per_batch=1)
+        stream = watch_table(spark, str(arrivals), name, bytes_per_batch=1)
         return start(stream, network, forest, str(tmp_path / "output")).finish()
 
     def stop_after_second_write(writer, write, for_each_batch=DataStreamWriter.foreachBatch):
@@ -121,7 +119,7 @@ def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(
 def test_a_trained_model_scores_a_stream_in_several_batches(spark, handmade_dir, network, tmp_path):
     samples = split_samples(inputs.valid(spark, handmade_dir)).where("label IN ('door', 'face')")
     model = fit_classifier(samples, one_vs_rest())
-    stream = replay_table(spark, handmade_dir, "camera_frames", n_batches=2)
+    stream = replay_table(spark, handmade_dir, "camera_frames", min_batches=2)
     job = cameras.classify_frame_stream(stream, network, model, str(tmp_path))
     batch = classify_frames(read_table(spark, handmade_dir, "camera_frames"), network, model)
     assert_rows(job.finish(), rows_of(accepted(batch)))
@@ -144,3 +142,17 @@ def test_tables_are_empty_until_something_arrives(spark, network, forest, tmp_pa
     stream = watch_table(spark, str(tmp_path / "arrivals"), "camera_frames")
     for start in (cameras.classify_frame_stream, cameras.count_labels_per_minute):
         assert start(stream, network, forest, str(tmp_path / start.__name__)).finish().isEmpty()
+
+
+def test_a_larger_table_gives_more_batches_and_not_larger_ones(spark, tmp_path):
+    def batch_sizes(n_rows: int) -> list[int]:
+        pairs = spark.range(n_rows).selectExpr("xxhash64(id) AS sample_a", "id AS sample_b")
+        pairs.coalesce(1).write.parquet(f"{tmp_path}/{n_rows}/sample_pairs.parquet")
+        stream = replay_table(spark, f"{tmp_path}/{n_rows}", "sample_pairs", 3, 100_000)
+        query = stream.writeStream.format("noop").trigger(availableNow=True).start()
+        query.awaitTermination()
+        return [progress.numInputRows for progress in query.recentProgress]
+
+    small, large = batch_sizes(25_000), batch_sizes(75_000)
+    assert (sum(small), sum(large)) == (25_000, 75_000)
+    assert len(large) > 2 * len(small) >= 6 and max(large) < 100_000 / 8
