@@ -17,10 +17,18 @@ from sightmill.functions.video_decoders import decode_recording
 from sightmill.models.networks import RESNET_POOLING_OUTPUT, Network, OnnxNetwork, PatchNetwork
 from sightmill.models.trained import TrainedClassifier
 from sightmill.operators.image_map import BGR_PIXELS, PNG_FILES, ImageReader
+from sightmill.operators.samples import usable_samples
 from sightmill.plans import classification, end_to_end, extraction, training
 from sightmill.session import build_session
 from sightmill.sources.archive_export import export_archives
-from sightmill.sources.folders import CLASS_FOLDERS, read_files, read_photos
+from sightmill.sources.folders import (
+    CLASS_FOLDERS,
+    below,
+    read_files,
+    read_photos,
+    require_classes,
+    root_name,
+)
 from sightmill.sources.tables import SCHEMAS
 from sightmill.streaming.cameras import classify_frame_stream
 from sightmill.streaming.sources import watch_table
@@ -31,12 +39,23 @@ Arguments = argparse.Namespace
 def build_store(spark: SparkSession, args: Arguments) -> DataFrame:
     """Embed labelled image folders into a feature store."""
     images, reader = _images(spark, args.images, "image_files", "image_id")
+    require_classes(images, dict(args.classes))
     store = extraction.build_feature_store(
         images, dict(args.classes), _network(spark, args), args.output, reader
     )
     return store.groupBy("label").count()
 
 
+def build_archive(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Embed the class folders directly below a root into one NPZ archive."""
+    images, reader = _images(spark, args.images, "image_files", "image_id", only_depth=None)
+    require_classes(images, dict(args.classes))
+    places = extraction.archive_class_folders(
+        images, dict(args.classes), _network(spark, args), args.output, reader
+    )
+    return places.groupBy("archive_name", "label").agg(F.count("features").alias("count"))
+
+
 def refresh_store(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge new and replaced images into the feature store in the output folder."""
     uploads, reader = _images(spark, args.uploads, "new_images", "upload_id")
@@ -54,25 +73,41 @@ def export_store(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Train three classifiers on feature archives and report accuracies and confusions."""
-    archives = _files(spark, args.archives, "feature_archives", "archive_id", "*.npz")
-    return training.train_and_compare(archives, args.output, width=args.width)
+    """Train three classifiers on feature archives and save them with accuracies and grids."""
+    archives = _files(spark, args.archives, "feature_archives", "archive_id", ".npz")
+    return training.train_and_compare(archives, args.output, width=args.width, keep_models=True)
 
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train a forest on feature archives and save it as OUTPUT/models/forest."""
-    archives = _files(spark, args.archives, "feature_archives", "archive_id", "*.npz")
+    archives = _files(spark, args.archives, "feature_archives", "archive_id", ".npz")
     forest = training.train_forest(archives, args.output, args.width)
     training.save_models(spark, {"forest": forest}, args.output)
     return spark.read.parquet(f"{args.output}/accuracy")
 
 
+def score_samples(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Classify a table of vectors with all the models that compare or train has saved."""
+    samples = spark.read.schema(SCHEMAS["feature_samples"]).parquet(args.samples)
+    usable = usable_samples(samples, args.width)
+    return training.score_with_saved_models(usable, args.trained, args.output)
+
+
 def classify_images(spark: SparkSession, args: Arguments) -> DataFrame:
     """Classify new images with a saved model."""
     uploads, reader = _images(spark, args.uploads, "new_images", "upload_id")
     network, model = _network(spark, args), TrainedClassifier.load(args.model)
     return classification.classify_image_folder(
-        uploads, dict(args.classes), network, model, args.output, reader
+        uploads, dict(args.classes), network, model, args.output, reader, args.label
+    )
+
+
+def check_folder(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count how many images of a flat folder a saved model recognises as the expected class."""
+    uploads, reader = _images(spark, args.uploads, "new_images", "upload_id", only_depth=None)
+    network, model = _network(spark, args), TrainedClassifier.load(args.model)
+    return classification.check_folders_against_label(
+        uploads, args.expect, network, model, args.output, reader=reader
     )
 
 
@@ -96,6 +131,7 @@ def run_all(spark: SparkSession, args: Arguments) -> DataFrame:
     if _is_table(args.images) != _is_table(args.uploads):
         raise ValueError("--images and --uploads must both be tables or both be folders")
     images, reader = _images(spark, args.images, "image_files", "image_id")
+    require_classes(images, dict(args.classes))
     uploads, _ = _images(spark, args.uploads, "new_images", "upload_id")
     folders, network = dict(args.classes), _network(spark, args)
     return end_to_end.folders_to_predictions(
@@ -105,22 +141,29 @@ def run_all(spark: SparkSession, args: Arguments) -> DataFrame:
 
 COMMANDS = {
     build_store: ["images", "classes", "network", "layer"],
+    build_archive: ["images", "classes", "network", "layer"],
     refresh_store: ["uploads", "classes", "network", "layer"],
     export_store: ["store"],
     compare: ["archives", "width"],
     train: ["archives", "width"],
-    classify_images: ["uploads", "classes", "network", "layer", "model"],
+    score_samples: ["samples", "trained", "width"],
+    classify_images: ["uploads", "classes", "label", "network", "layer", "model"],
+    check_folder: ["uploads", "expect", "network", "layer", "model"],
     classify_videos: ["videos", "network", "layer", "model"],
     watch_frames: ["frames", "network", "layer", "model", "every"],
     run_all: ["images", "uploads", "classes", "network", "layer", "run-id"],
 }
 OPTIONS = {
-    "images": {"help": "labelled images, laid out as COLLECTION/FOLDER/NAME"},
+    "images": {"help": "labelled images, laid out as FOLDER/NAME or COLLECTION/FOLDER/NAME"},
     "uploads": {"help": "new images"},
     "videos": {"help": "recorded videos"},
     "archives": {"help": "NPZ feature archives"},
     "frames": {"help": "the folder in which Parquet files of camera frames arrive"},
     "store": {"help": "the output folder of build-store"},
+    "samples": {"help": "a table of feature vectors"},
+    "trained": {"help": "the output folder of compare or train"},
+    "label": {"help": "the class of images that lie in no class folder", "default": None},
+    "expect": {"help": "the class that all the images should have"},
     "model": {"help": "a saved classifier"},
     "network": {"help": "the network that embeds the images"},
     "output": {"help": "the folder for the job's tables, which replace earlier ones"},
@@ -159,19 +202,21 @@ def _is_table(path: str) -> bool:
 
 
 def _files(
-    spark: SparkSession, path: str, table: str, id_column: str, pattern: str = "*"
+    spark: SparkSession, path: str, table: str, id_column: str, suffix: str = ""
 ) -> DataFrame:
     if _is_table(path):
         return spark.read.schema(SCHEMAS[table]).parquet(path)
-    return read_files(spark, path, id_column, pattern)
+    return read_files(spark, path, id_column, suffix)
 
 
 def _images(
-    spark: SparkSession, path: str, table: str, id_column: str
+    spark: SparkSession, path: str, table: str, id_column: str, only_depth: int | None = 2
 ) -> tuple[DataFrame, ImageReader]:
+    """Images from a table or a folder. Class folders directly below it count as one collection."""
     if _is_table(path):
         return spread(_files(spark, path, table, id_column)), PNG_FILES
-    return read_photos(spark, path, id_column), BGR_PIXELS
+    photos = read_photos(spark, path, id_column)
+    return below(root_name(spark, path), photos, only_depth), BGR_PIXELS
 
 
 def _network(spark: SparkSession, args: Arguments) -> Network:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sightmill.common.ordering import top_per_group, total_before
 from sightmill.common.sizing import small_table
-from sightmill.functions.columns import sum_where
+from sightmill.functions.columns import constant, sum_where
 
 # The heading of the totals in a confusion matrix.
 TOTAL = "All"
@@ -74,6 +74,38 @@ def confusion_grid(predictions: DataFrame, classes: Sequence[str]) -> DataFrame:
     )
 
 
+def square_grids(
+    predictions: DataFrame, models: Sequence[str], classes: Sequence[str]
+) -> DataFrame:
+    """Each model's zero-filled grid: a row per class and one of totals, with ``counts`` by class.
+
+    The counts are a map, because classes such as ``Door`` and ``door`` cannot name two columns.
+    """
+    own_row = F.struct(F.col("actual"), F.lit(False).alias("is_total"))
+    total_row = F.struct(F.lit(TOTAL).alias("actual"), F.lit(True).alias("is_total"))
+    row = ["model", "actual", "is_total"]
+    observed = (
+        confusion_cells(predictions, ["model"])
+        .select("model", F.inline(F.array(own_row, total_row)), "predicted", "n")
+        .groupBy(*row, "predicted")
+        .agg(F.sum("n").alias("n"))
+        .groupBy(*row)
+        .agg(F.map_from_entries(F.collect_list(F.struct("predicted", "n"))), F.sum("n"))
+        .toDF(*row, "seen", "total")
+    )
+    lines = [*((name, False) for name in classes), (TOTAL, True)]
+    rows = small_table(
+        predictions.sparkSession,
+        [(model, *line) for model in models for line in lines],
+        "model string, actual string, is_total boolean",
+    )
+    names = constant(list(classes), "array<string>")
+    counts = F.transform(names, lambda name: F.coalesce(F.try_element_at("seen", name), F.lit(0)))
+    return rows.join(observed, row, "left").select(
+        *row, F.map_from_arrays(names, counts).alias("counts"), F.zeroifnull("total").alias("total")
+    )
+
+
 def per_class_metrics(predictions: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """Counts, precision, recall and F1 for each label that is given or predicted."""
     label, actual, predicted = F.col("label"), F.col("actual"), F.col("predicted")

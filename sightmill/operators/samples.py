@@ -1,9 +1,12 @@
 """Tables of labelled vectors: validation, label dictionary, splits, and order within a class."""
 
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sightmill.common.joins import Lookup
@@ -14,6 +17,7 @@ from sightmill.functions.vectors import FEATURE_WIDTH, all_finite, is_usable
 from sightmill.models.classifier import MAX_CLASSES
 
 TRAIN_SHARE = 0.7
+MAX_SPANS = 200_000
 
 
 def check_samples(samples: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
@@ -106,16 +110,29 @@ def nth_per_class(samples: DataFrame, positions: Sequence[int]) -> DataFrame:
 def group_by_class(samples: DataFrame, chunk_size: int = 256) -> DataFrame:
     """Each class in id order, cut into rows of ``chunk_size`` ``sample_ids`` and ``vectors``.
 
-    Positions are worked out on the ids alone; the vectors are never sorted as a whole.
+    The ids alone are numbered, to find where spans of whole chunks begin. The vectors then move
+    once, straight to their span, and are cut into chunks there.
     """
     numbered = number_rows(samples.select("label", "sample_id"), ["label"], ["sample_id"])
-    chunks = numbered.select("sample_id", F.floor(F.col("position") / chunk_size).alias("chunk_no"))
+    span_size = chunk_size * (numbered.count() // (chunk_size * MAX_SPANS) + 1)
+    position = F.col("position")
+    starts = numbered.where((position > 0) & (position % span_size == 0))
+    span_starts = defaultdict(list)
+    for label, sample_id, _ in sorted(collect_at_most(starts, MAX_SPANS, "spans")):
+        span_starts[label].append(sample_id)
+
+    @F.arrow_udf("bigint")
+    def span_no(labels: pa.Array, ids: pa.Array) -> pa.Array:
+        own_starts = (span_starts.get(label, ()) for label in labels.to_pylist())
+        return pa.array(list(map(bisect, own_starts, ids.to_pylist())), pa.int64())
+
+    in_span = F.row_number().over(Window.partitionBy("label", "span_no").orderBy("sample_id")) - 1
     by_id = F.sort_array(F.collect_list(F.struct("sample_id", "features")))
     return (
-        Lookup(chunks, "sample_id")
-        .attach_unique(samples.select("sample_id", "label", "features"))
-        .repartition("label", "chunk_no")
-        .groupBy("label", "chunk_no")
+        samples.select("sample_id", "label", "features")
+        .withColumn("span_no", span_no("label", "sample_id"))
+        .withColumn("chunk_no", F.floor((F.col("span_no") * span_size + in_span) / chunk_size))
+        .groupBy("label", "span_no", "chunk_no")
         .agg(by_id.alias("members"))
         .select(
             "label",

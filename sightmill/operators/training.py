@@ -1,5 +1,6 @@
 """Fit classifiers on valid samples, compare them on held-out rows, and look inside them."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -21,7 +22,9 @@ from sightmill.storage import cached, materialize
 
 # How many rows all running fits together may cache per core: 64 MB at 512 features.
 CACHED_ROWS_PER_CORE = 16_384
-MIN_ROWS_PER_TASK = 2048
+# A fit passes over its rows many times, so few rows are dealt to more tasks than they fill.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 2048, 16_384
+TASKS_FOR_FEW_ROWS = 8
 
 
 def fit_classifiers(
@@ -138,16 +141,15 @@ def _fit_all(
 def _cached_vectors(samples: DataFrame, n_rows: int, *columns: str) -> Iterator[DataFrame]:
     """The samples as cached rows of ``label`` and MLlib vector.
 
-    A fit passes over them many times, so a small set is first dealt to as many tasks as pay off.
-    It is then sorted, because a forest's draws follow the order of rows, which a shuffle loses.
+    A forest's draws follow the partitions and the order of the rows. Both are set here from the
+    rows and their number alone, so that a seed gives the same model on any cluster.
     """
     if not n_rows:
         raise ValueError("there are no samples to train on")
-    rows = samples.select("label", "features", *columns)
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    if n_rows <= cores * CACHED_ROWS_PER_CORE:
-        n_tasks = max(1, min(n_rows // MIN_ROWS_PER_TASK, cores))
-        rows = rows.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
+    n_tasks = min(n_rows // MIN_ROWS_PER_TASK, TASKS_FOR_FEW_ROWS)
+    n_tasks = max(n_tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    rows = samples.select("label", "features", *columns, F.xxhash64(*samples.columns).alias("_lot"))
+    rows = rows.repartition(n_tasks, "_lot").sortWithinPartitions("_lot")
     vectors = rows.select("label", array_to_vector("features").alias(VECTOR), *columns)
     with cached(vectors):
         vectors.count()

@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sightmill.common.rejects import set_aside
+from sightmill.common.rejects import PROBLEM, accepted, rejected, set_aside
+from sightmill.functions.columns import constant
 from sightmill.functions.vectors import FEATURE_WIDTH
 from sightmill.functions.video_decoders import VideoDecoder
 from sightmill.models.classifier import Classifier
@@ -13,7 +15,7 @@ from sightmill.operators.image_map import PNG_FILES, ImageReader
 from sightmill.operators.scoring import classify_uploads, classify_videos
 from sightmill.plans.training import train_forest
 from sightmill.sources.folders import path_label
-from sightmill.storage import replace_table
+from sightmill.storage import materialize, replace_table
 
 
 def classify_image_folder(
@@ -23,22 +25,49 @@ def classify_image_folder(
     model: Classifier,
     output: str,
     reader: ImageReader = PNG_FILES,
+    label: str | None = None,
 ) -> DataFrame:
-    """Classify each upload, beside the class that its folder gives it, if any.
+    """Classify each upload, beside the class that its folder gives it, or else ``label``.
 
     Writes ``predictions``, which is returned, and ``rejected_uploads``.
     """
     results = classify_uploads(uploads, network, model, reader)
     classified = set_aside(results, f"{output}/rejected_uploads", "upload_id", "path")
-    predictions = classified.withColumn("label", path_label(class_folders)).select(
-        "upload_id",
-        "path",
-        "label",
+    given = F.coalesce(path_label(class_folders), F.lit(label))
+    return _write_predictions(classified.withColumn("label", given), model, output)
+
+
+def check_folders_against_label(
+    uploads: DataFrame,
+    label: str,
+    network: Network,
+    model: Classifier,
+    output: str,
+    class_folders: Mapping[str, str] | None = None,
+    reader: ImageReader = PNG_FILES,
+) -> DataFrame:
+    """Per flat folder of new images, how many the model recognises as the folder's one label.
+
+    That is ``label``, unless ``class_folders`` names one for the folder's last segment. Names that
+    start with a dot are left out. Writes ``predictions`` and ``rejected_uploads``.
+    """
+    name = F.substring_index("path", "/", -1)
+    folder = F.left("path", F.length("path") - F.length(name) - 1)
+    labels = constant(dict(class_folders or {}), "map<string,string>")
+    given = F.coalesce(F.try_element_at(labels, F.substring_index(folder, "/", -1)), F.lit(label))
+    results = classify_uploads(uploads.where(~name.startswith(".")), network, model, reader)
+    results = materialize(results.withColumns({"folder": folder, "label": given}))
+    replace_table(rejected(results, "upload_id", "path"), f"{output}/rejected_uploads")
+    _write_predictions(accepted(results), model, output)
+
+    n_correct = F.count_if(F.col("predicted_label") == F.col("label"))
+    return results.groupBy("folder", "label").agg(
         model.label_index().alias("label_index"),
-        "prediction",
-        "predicted_label",
+        F.count("*").alias("n_files"),
+        F.count(PROBLEM).alias("n_rejected"),
+        n_correct.alias("n_correct"),
+        F.try_divide(n_correct, F.count("*") - F.count(PROBLEM)).alias("accuracy"),
     )
-    return replace_table(predictions, f"{output}/predictions")
 
 
 def classify_video_folder(
@@ -83,3 +112,9 @@ def train_and_classify_videos(
     """:func:`train_forest` on the archives, then :func:`classify_video_folder` with it."""
     forest = train_forest(archives, output, width)
     return classify_video_folder(videos, network, forest, output, decoder)
+
+
+def _write_predictions(classified: DataFrame, model: Classifier, output: str) -> DataFrame:
+    given = "label", model.label_index().alias("label_index")
+    predictions = classified.select("upload_id", "path", *given, "prediction", "predicted_label")
+    return replace_table(predictions, f"{output}/predictions")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.common.joins import Lookup
-from sightmill.common.rejects import set_aside
+from sightmill.common.rejects import rejected, set_aside
 from sightmill.functions.vectors import FEATURE_WIDTH
 from sightmill.functions.video_decoders import VideoDecoder
 from sightmill.models.networks import Network
@@ -25,8 +25,9 @@ from sightmill.sources.feature_store import (
     refreshable_store,
     write_feature_store,
 )
-from sightmill.sources.folders import labelled_files
-from sightmill.storage import is_committed, replace_table
+from sightmill.sources.folders import labelled_files, require_classes
+from sightmill.sources.root_archives import read_placed_vectors, write_root_archives
+from sightmill.storage import is_committed, materialize, replace_table
 
 # A stored vector comes from a file of the class folders or from an upload, and has that one id.
 IMAGE_STORE_COLUMNS = (
@@ -45,13 +46,38 @@ def build_feature_store(
 ) -> DataFrame:
     """Embed the files of the class folders, and return the store as read back.
 
-    Writes ``features``, grouped by class, and ``rejected_images``. Nothing is shuffled.
+    Writes ``features``, grouped by class, and ``rejected_images``. Nothing is shuffled. Files of
+    which none has a class do not replace an earlier store; they are an error.
     """
+    if is_committed(images.sparkSession, f"{output}/features"):
+        require_classes(images, class_folders)
     embedded = embed_images(labelled_files(images, class_folders), network, reader)
     vectors = set_aside(embedded, f"{output}/rejected_images", "image_id", "path")
     return write_feature_store(_as_stored(vectors, "upload_id"), f"{output}/features")
 
 
+def archive_class_folders(
+    images: DataFrame,
+    class_folders: Mapping[str, str],
+    network: Network,
+    output: str,
+    reader: ImageReader = PNG_FILES,
+) -> DataFrame:
+    """Embed the class folders of each dataset root, the first segment of a path, into one archive.
+
+    Writes ``archives``, a ``manifest`` of where each file went, and ``rejected_images``; what they
+    hold of other roots stays. Returns this run's manifest rows with the ``features`` read back.
+    """
+    listed = labelled_files(images, class_folders).withColumn("root", F.split("path", "/")[0])
+    embedded = materialize(embed_images(listed, network, reader))
+    roots, folder = embedded.select("root").distinct(), f"{output}/archives"
+    rejects = rejected(embedded, "image_id", "root", "path")
+    _replace_roots(rejects, roots, f"{output}/rejected_images")
+    places = write_root_archives(embedded, sorted(set(class_folders.values())), folder)
+    _replace_roots(places, roots, f"{output}/manifest")
+    return read_placed_vectors(places, folder)
+
+
 def refresh_feature_store(
     uploads: DataFrame,
     class_folders: Mapping[str, str],
@@ -118,6 +144,15 @@ def quarantine_samples(samples: DataFrame, output: str, width: int = FEATURE_WID
     return checked
 
 
+def _replace_roots(rows: DataFrame, roots: DataFrame, path: str) -> None:
+    """Save ``rows`` in place of what the table at ``path`` holds for the same ``roots``."""
+    spark = rows.sparkSession
+    if is_committed(spark, path):
+        others = spark.read.schema(rows.schema).parquet(path).join(roots, "root", "anti")
+        rows = rows.unionByName(materialize(others))
+    replace_table(rows, path)
+
+
 def _built_store(spark: SparkSession, output: str) -> str:
     """The store's path, provided that its build ran to the end."""
     path = f"{output}/features"

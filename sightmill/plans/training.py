@@ -14,13 +14,13 @@ from sightmill.models.trained import (
     random_forest,
     standard_estimators,
 )
-from sightmill.operators.evaluation import accuracy_by_model, confusion_matrix
+from sightmill.operators.evaluation import accuracy_by_model, confusion_matrix, square_grids
 from sightmill.operators.samples import split_samples
 from sightmill.operators.scoring import classify_with_each
 from sightmill.operators.training import fit_classifier, fit_classifiers, holdout_accuracy
 from sightmill.plans.extraction import ARCHIVE_VECTOR_KEY, load_archives
 from sightmill.session import run_concurrently
-from sightmill.storage import replace_table
+from sightmill.storage import list_folder, materialize, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -30,15 +30,20 @@ def train_and_compare(
     output: str,
     estimators: Mapping[str, Estimator] | None = None,
     width: int = FEATURE_WIDTH,
+    keep_models: bool = False,
 ) -> DataFrame:
     """Train several models on one split of the archives' vectors, and return their accuracies.
 
-    Writes ``archive_rejects`` and the tables of :func:`write_evaluation`.
+    Writes ``archive_rejects`` and the tables of :func:`write_evaluation`. With ``keep_models`` it
+    also saves the ``models``, for :func:`score_with_saved_models`, and their ``confusion_grids``.
     """
     samples = split_samples(load_archives(archives, output, width), ARCHIVE_VECTOR_KEY)
     models = fit_classifiers(samples, estimators or standard_estimators())
+    accuracy = write_evaluation(samples, models, output)
+    if keep_models:
+        _keep_with_grids(samples.sparkSession, models, output)
     n_vectors = F.lit(samples.count()).cast("bigint")
-    return write_evaluation(samples, models, output).select(
+    return accuracy.select(
         "model",
         n_vectors.alias("n_vectors"),
         (n_vectors - F.col("n_test")).alias("n_train"),
@@ -48,6 +53,29 @@ def train_and_compare(
     )
 
 
+def score_with_saved_models(
+    samples: DataFrame, trained: str, output: str, names: Iterable[str] | None = None
+) -> DataFrame:
+    """Classify usable samples with the named models saved in ``trained``, by default all of them.
+
+    Writes and returns ``predictions``: a row per sample and model, with classes by name and number.
+    """
+    spark = samples.sparkSession
+    models = load_models(spark, names or list_folder(spark, f"{trained}/models"), trained)
+    if not models:
+        raise FileNotFoundError(f"{trained} holds no saved models")
+    numbers = (F.when(F.col("model") == name, own.label_index()) for name, own in models.items())
+    predictions = classify_with_each(samples, models).select(
+        "sample_id",
+        "model",
+        "label",
+        F.coalesce(*numbers).alias("label_index"),
+        "prediction",
+        "predicted_label",
+    )
+    return replace_table(predictions, f"{output}/predictions")
+
+
 def train_forest(archives: DataFrame, output: str, width: int = FEATURE_WIDTH) -> TrainedClassifier:
     """A forest fitted on 70% of the archives' vectors. Writes ``archive_rejects``, ``accuracy``."""
     samples = split_samples(load_archives(archives, output, width), ARCHIVE_VECTOR_KEY)
@@ -58,13 +86,19 @@ def train_forest(archives: DataFrame, output: str, width: int = FEATURE_WIDTH) -
 
 def train_two_class_boosting(
     samples: DataFrame, classes: Sequence[str], output: str
-) -> TrainedClassifier:
-    """Boosted trees fitted on split samples of two ``classes``. Writes ``accuracy``."""
+) -> tuple[TrainedClassifier, DataFrame]:
+    """Boosted trees fitted on split samples of two ``classes``, and their verdict on each sample.
+
+    The samples are scored once; the ``accuracy`` that is written comes from those verdicts.
+    """
     if len(set(classes)) != 2:
         raise ValueError("boosted trees take two classes; wrap them in one_vs_rest for more")
     boosted = fit_classifier(samples, boosted_trees(), classes)
-    _report_accuracy(holdout_accuracy(samples, {"boosted_trees": boosted}), output)
-    return boosted
+    scored = materialize(boosted.classify(samples).drop("features"))
+    held_out = scored.where(~F.col("is_train")).withColumn("model", F.lit("boosted_trees"))
+    accuracy = accuracy_by_model(held_out, ["boosted_trees"])
+    _report_accuracy(accuracy.withColumnRenamed("n_samples", "n_test"), output)
+    return boosted, scored
 
 
 def write_evaluation(
@@ -94,6 +128,15 @@ def load_models(
     return dict(run_concurrently(spark, load, names))
 
 
+def _keep_with_grids(
+    spark: SparkSession, models: Mapping[str, TrainedClassifier], output: str
+) -> None:
+    save_models(spark, models, output)
+    classes = next(iter(models.values())).labels
+    predictions = spark.read.parquet(f"{output}/test_predictions")
+    replace_table(square_grids(predictions, list(models), classes), f"{output}/confusion_grids")
+
+
 def _report_accuracy(accuracy: DataFrame, output: str) -> DataFrame:
     report = replace_table(accuracy, f"{output}/accuracy")
     if log.isEnabledFor(logging.INFO):

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.common.rejects import PROBLEM, accepted
+from sightmill.common.repeats import drop_repeats
 from sightmill.operators import images
+from sightmill.operators.image_map import BGR_PIXELS
 from sightmill.operators.scoring import FRAME_KEY
 from sightmill.queries import inputs
-from sightmill.sources.folders import labelled_files
+from sightmill.sources.folders import decode_photos, labelled_files, read_photos
 from sightmill.sources.tables import read_table
 
 
@@ -34,10 +36,23 @@ def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("image_id", decodable, "height", "width", "n_channels", "pixels")
 
 
+def decode_lossy_photos(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The JPEG, PNG, GIF and BMP files below ``folder``, or else of ``image_files``, as RGB pixels."""
+    if folder:
+        photos = read_photos(spark, folder)
+    else:
+        photos = decode_photos(inputs.media(spark, data_dir, "image_files"), "image_id")
+    decodable = F.col(PROBLEM).isNull().alias("decodable")
+    decoded = images.decode_images(photos, BGR_PIXELS)
+    return decoded.select("image_id", "path", decodable, "height", "width", "n_channels", "pixels")
+
+
 def convert_to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound camera frame, once, with its channels turned from BGR to RGB."""
     frames = read_table(spark, data_dir, "camera_frames").drop("captured_at", "received_at")
-    return accepted(images.convert_to_rgb(frames, repeats_by=FRAME_KEY)).dropDuplicates(FRAME_KEY)
+    return drop_repeats(
+        frames, FRAME_KEY, lambda part: accepted(images.convert_to_rgb(part, repeats_by=FRAME_KEY))
+    )
 
 
 RGB_FRAMES_SQL = r"""

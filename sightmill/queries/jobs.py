@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightmill.models.networks import OnnxNetwork
 from sightmill.plans import classification, end_to_end, extraction, training
 from sightmill.queries import inputs
 from sightmill.sources.tables import read_table
@@ -19,6 +20,31 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.select("image_id", "path", "label", "features")
 
 
+def build_store_with_pretrained_network(
+    spark: SparkSession, data_dir: str, model_file: str
+) -> DataFrame:
+    """The same store, with the average-pooling layer of a ResNet-18 in an ONNX file as features."""
+    store = extraction.build_feature_store(
+        inputs.media(spark, data_dir, "image_files"),
+        inputs.class_folders(spark, data_dir),
+        OnnxNetwork.from_file(spark, model_file),
+        new_folder(spark, "feature_store"),
+    )
+    return store.select("image_id", "path", "label", "features")
+
+
+def class_folders_to_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training archive per dataset root, and for each listed file whether and where it went."""
+    places = extraction.archive_class_folders(
+        inputs.media(spark, data_dir, "image_files"),
+        inputs.class_folders(spark, data_dir),
+        inputs.network(spark, data_dir),
+        new_folder(spark, "root_archives"),
+    )
+    stored = places["position"].isNotNull().alias("stored")
+    return places.select("image_id", "root", "label", stored, "position", "features")
+
+
 def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of the labelled folders after the new and replaced images are merged into it."""
     folders, network = inputs.class_folders(spark, data_dir), inputs.network(spark, data_dir)
@@ -41,6 +67,20 @@ def classify_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_folders_against_label(
+    spark: SparkSession, data_dir: str, label: str = "face"
+) -> DataFrame:
+    """How well the supplied forest does on each folder of uploads; other folders are ``label``."""
+    return classification.check_folders_against_label(
+        inputs.media(spark, data_dir, "new_images"),
+        label,
+        inputs.network(spark, data_dir),
+        inputs.forest(spark, data_dir),
+        new_folder(spark, "folder_check"),
+        inputs.class_folders(spark, data_dir),
+    )
+
+
 def classify_video_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame of the recorded videos classified by the supplied forest."""
     return classification.classify_video_folder(
@@ -57,6 +97,13 @@ def train_and_compare_classifiers(spark: SparkSession, data_dir: str) -> DataFra
     return training.train_and_compare(archives, new_folder(spark, "model_comparison"))
 
 
+def reuse_compared_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable samples classified by the three compared models, saved and loaded again."""
+    archives, output = read_table(spark, data_dir, "feature_archives"), new_folder(spark, "models")
+    training.train_and_compare(archives, output, keep_models=True)
+    return training.score_with_saved_models(inputs.usable(spark, data_dir), output, output)
+
+
 def train_and_classify_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new images classified by a forest trained from the feature archives."""
     predictions = classification.train_and_classify_folder(

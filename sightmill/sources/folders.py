@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.common.rejects import PROBLEM
-from sightmill.common.sizing import collect_at_most
+from sightmill.common.sizing import collect_at_most, task_count
 from sightmill.functions.columns import constant
+from sightmill.sources.listing import file_content, list_files, stage_files
 from sightmill.storage import qualified
 
 # The standard class folders and their labels.
@@ -40,14 +41,35 @@ def labelled_files(files: DataFrame, class_folders: Mapping[str, str]) -> DataFr
     return files.withColumn("label", path_label(class_folders)).where(F.col("label").isNotNull())
 
 
-def read_files(spark: SparkSession, root: str, id_column: str, pattern: str = "*") -> DataFrame:
-    """The files below ``root`` in the shape of the input tables: id, path, time and content.
+def require_classes(files: DataFrame, class_folders: Mapping[str, str]) -> None:
+    """Raise if there are files but none has a class, which points to a wrong root."""
+    paths = files.select("path")
+    if labelled_files(paths, class_folders).isEmpty() and (example := paths.first()):
+        raise ValueError(f"no file lies directly in a class folder; one path is {example.path!r}")
 
-    The id is a hash of path and time, so a replaced file is a new upload. Spark's file sources
-    pass over empty files and names that start with ``.`` or ``_``.
+
+def root_name(spark: SparkSession, root: str) -> str:
+    """The last segment of a folder's absolute path."""
+    return qualified(spark, root).rstrip("/").rpartition("/")[2]
+
+
+def below(name: str, files: DataFrame, only_depth: int | None = None) -> DataFrame:
+    """Put a folder's ``name`` before each path, or before those of ``only_depth`` segments."""
+    path = F.concat(F.lit(f"{name}/"), "path")
+    if only_depth:
+        path = F.when(F.size(F.split("path", "/")) == only_depth, path).otherwise(F.col("path"))
+    return files.withColumn("path", path)
+
+
+def read_files(spark: SparkSession, root: str, id_column: str, suffix: str = "") -> DataFrame:
+    """The visible files below ``root`` that end in ``suffix``: id, path, time and content.
+
+    The id is a hash of path and time, so a replaced file is a new upload. Only names that start
+    with a dot are left out.
     """
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(*_identity(spark, root, id_column), "content")
+    files = _scan(spark, root, "binaryFile", suffix)
+    scanned = files.select(*_identity(id_column, *_origin(spark, root)), "content")
+    return scanned.unionByName(_passed_over(spark, root, id_column, suffix))
 
 
 def read_photos(spark: SparkSession, root: str, id_column: str = "image_id") -> DataFrame:
@@ -56,22 +78,59 @@ def read_photos(spark: SparkSession, root: str, id_column: str = "image_id") ->
     It knows JPEG, PNG, GIF and BMP. In place of ``content`` come ``height``, ``width``,
     ``pixels`` and ``problem``; give the image operators the reader ``BGR_PIXELS`` for these.
     """
-    return spark.read.load(root, "image", recursiveFileLookup=True).select(
-        *_identity(spark, root, id_column),
-        "image.height",
-        "image.width",
+    identity = _identity(id_column, *_origin(spark, root))
+    scanned = _scan(spark, root, "image").select(*identity, *_decoded())
+    return scanned.unionByName(decode_photos(_passed_over(spark, root, id_column), id_column))
+
+
+def decode_photos(files: DataFrame, id_column: str) -> DataFrame:
+    """:func:`read_photos` for a table that holds the files as ``content``, one row per id.
+
+    The image source reads only paths, so the files are first saved in the shared folder.
+    """
+    folder, listed = stage_files(files, id_column)
+    number = F.col("_metadata.file_name").cast("bigint").alias(id_column)
+    decoded = _scan(files.sparkSession, folder, "image").select(number, *_decoded())
+    empty = listed.table.where("NOT is_staged").withColumn(PROBLEM, F.lit("no_content"))
+    photos = listed.attach_unique(decoded).unionByName(empty, allowMissingColumns=True)
+    return photos.select(*files.drop("content").columns, "height", "width", "pixels", PROBLEM)
+
+
+def _scan(spark: SparkSession, root: str, source: str, suffix: str = "") -> DataFrame:
+    return spark.read.load(root, source, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+
+
+def _passed_over(spark: SparkSession, root: str, id_column: str, suffix: str = "") -> DataFrame:
+    """The files that Spark's sources skip, such as empty ones and a camera's ``_DSC0001.JPG``."""
+    seen = _scan(spark, root, "binaryFile", suffix).select(_origin(spark, root)[0].alias("path"))
+    listed = list_files(spark, root).where(F.col("path").endswith(suffix))
+    missed = listed.join(seen, "path", "anti")
+    return missed.repartition(task_count(spark), "path").select(
+        *_identity(id_column, F.col("path"), F.col("modified")),
+        file_content(spark, root).alias("content"),
+    )
+
+
+def _decoded() -> list[Column]:
+    return [
+        F.col("image.height"),
+        F.col("image.width"),
         F.col("image.data").alias("pixels"),
         F.when(F.col("image.height") < 0, "unknown_format").alias(PROBLEM),
-    )
+    ]
 
 
-def _identity(spark: SparkSession, root: str, id_column: str) -> list[Column]:
-    """A scanned file's id, its path relative to ``root``, and its modification time in UTC."""
+def _origin(spark: SparkSession, root: str) -> tuple[Column, Column]:
+    """A scanned file's path relative to ``root``, and its modification time."""
     # The path is a URI, in which a plus sign stands for itself and not for a space.
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     root_length = len(re.sub(_SCHEME_AND_HOST, "", qualified(spark, root)).rstrip("/"))
     path = F.substr(F.regexp_replace(location, _SCHEME_AND_HOST, ""), F.lit(root_length + 2))
-    modified = F.col("_metadata.file_modification_time")
+    return path, F.col("_metadata.file_modification_time")
+
+
+def _identity(id_column: str, path: Column, modified: Column) -> list[Column]:
+    """A file's id, its path, and its modification time in UTC."""
     return [
         F.xxhash64(path, modified).alias(id_column),
         path.alias("path"),

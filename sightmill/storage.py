@@ -111,8 +111,9 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def publish_file(location: str, content: bytes) -> None:
-    """Write a file from inside a task, given its :func:`qualified` path.
+@contextmanager
+def publishing(location: str) -> Iterator[pyarrow.NativeFile]:
+    """A stream on which a task writes a file, given its :func:`qualified` path.
 
     The file gets its name only once it is whole, so a lost or repeated task does no harm.
     """
@@ -121,17 +122,34 @@ def publish_file(location: str, content: bytes) -> None:
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft) as stream:
-        stream.write(content)
+        yield stream
     file_system.move(draft, path)
 
 
-def fetch_file(location: str) -> bytes:
-    """Read a file from inside a task, given its :func:`qualified` path."""
+def publish_file(location: str, content: bytes) -> None:
+    """:func:`publishing` for content that is at hand."""
+    with publishing(location) as stream:
+        stream.write(content)
+
+
+def open_file(location: str) -> pyarrow.NativeFile:
+    """Open a file from inside a task, given its :func:`qualified` path."""
     file_system, path = _locate_in_task(location)
-    with file_system.open_input_file(path) as stream:
+    return file_system.open_input_file(path)
+
+
+def fetch_file(location: str) -> bytes:
+    """The whole content of a file, as :func:`open_file` reaches it."""
+    with open_file(location) as stream:
         return stream.read()
 
 
+def fetch_listing(location: str) -> list[pyarrow.fs.FileInfo]:
+    """What lies directly inside a folder, seen from a task, given its :func:`qualified` path."""
+    file_system, path = _locate_in_task(location)
+    return file_system.get_file_info(pyarrow.fs.FileSelector(path))
+
+
 def _locate_in_task(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Python workers cannot call Hadoop, so they reach the same storage through Arrow."""
     root, path = re.fullmatch(r"([^:/]+:(?://[^/]*)?)(/.*)", location, re.DOTALL).groups()

@@ -1,24 +1,8 @@
-"""The tables hold no JPEG, so every file of image_files is first saved as one, in folders."""
+"""Made-up JPEG files for the tests, from pixels."""
 
 import struct
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-import _checks
-from sightmill.common.rejects import PROBLEM
-from sightmill.operators.image_map import BGR_PIXELS, PNG_FILES, map_images
-from sightmill.operators.images import decode_images
-from sightmill.queries import inputs
-from sightmill.sources.folders import read_photos
-from sightmill.storage import new_folder, publish_file, qualified
-
-# Only the library is shipped to the executors, so the encoder below travels with its task.
-cloudpickle.register_pickle_by_value(_checks)
 
 QUANTIZER = 8
 RGB_TO_YCBCR = np.array([[0.299, 0.587, 0.114], [-0.1687, -0.3313, 0.5], [0.5, -0.4187, -0.0813]])
@@ -29,40 +13,6 @@ DC_SYMBOLS = bytes(range(12))
 AC_SYMBOLS = bytes([0x00, 0xF0, *(run << 4 | size for run in range(16) for size in range(1, 11))])
 
 
-def decode_lossy_photos(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Folders of JPEG files decoded to RGB pixels, with the undecodable ones marked."""
-    root = write_photo_folders(inputs.media(spark, sf_dir, "image_files"))
-    return decode_images(read_photos(spark, root), BGR_PIXELS).select(
-        F.regexp_extract("path", r"(-?\d+)\.jpg$", 1).cast("bigint").alias("image_id"),
-        "path",
-        F.col(PROBLEM).isNull().alias("decodable"),
-        "height",
-        "width",
-        "n_channels",
-        "pixels",
-    )
-
-
-def write_photo_folders(files: DataFrame) -> str:
-    """Save each image as ``SHARD/IMAGE_ID.jpg``; a broken one becomes a cut-off JPEG file."""
-    spark = files.sparkSession
-    root = qualified(spark, new_folder(spark, "photos"))
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                name = f"{row['image_id'] % 16}/{row['image_id']}.jpg"
-                publish_file(f"{root}/{name}", row["jpeg"] or b"\xff\xd8\xff")
-            yield batch.select(["image_id"])
-
-    def encode(chunk):
-        return [[encode_jpeg(image) for image in chunk]]
-
-    photos = map_images(files.select("image_id", "content"), PNG_FILES, "jpeg binary", encode)
-    photos.mapInArrow(save, "image_id bigint").write.format("noop").mode("append").save()
-    return root
-
-
 def encode_jpeg(image: np.ndarray) -> bytes:
     """A baseline JFIF file (ITU-T T.81), grey or colour, without chroma subsampling."""
     height, width, channels = image.shape

@@ -1,33 +1,16 @@
-"""No ResNet-18 weights are at hand, so a model file with its interface is made from net_filters.
+"""Made-up ONNX models for the tests.
 
-Like an exported ResNet-18, it takes Nx3x224x224, declares only class scores as its output, and
-has the 512 pooled features as an inner value under the name that the exporter gives them.
+Like an exported ResNet-18, they take Nx3x224x224, declare only class scores as their output, and
+have the pooled features as an inner value under the name that the exporter gives them.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 
-from sightmill.models.networks import RESNET_POOLING_OUTPUT, OnnxNetwork, PatchNetwork
-from sightmill.plans.extraction import build_feature_store
-from sightmill.queries import inputs
-from sightmill.storage import new_folder, write_new_file
+from sightmill.models.networks import RESNET_POOLING_OUTPUT, PatchNetwork
 
 FLOAT, INTEGERS = 1, 7
 
 
-def build_store_with_onnx_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The feature store, built with the pooling layer of a model file."""
-    output = new_folder(spark, "onnx_store")
-    write_new_file(spark, f"{output}/model.onnx", to_onnx(inputs.network(spark, sf_dir)))
-    store = build_feature_store(
-        inputs.media(spark, sf_dir, "image_files"),
-        inputs.class_folders(spark, sf_dir),
-        OnnxNetwork.from_file(spark, f"{output}/model.onnx"),
-        output,
-    )
-    return store.select("image_id", "path", "label", "features")
-
-
 def to_onnx(network: PatchNetwork) -> bytes:
     """The network with a classifier head, by the field numbers of onnx.proto."""
     block, patch = [network.BLOCK] * 2, [network.PATCH] * 2

@@ -33,6 +33,7 @@ def write_files(root, files: dict[str, bytes]) -> str:
 def test_both_folder_readers_see_the_same_files_and_pixels(spark, tmp_path, configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
     files = {f"set/Doors/a+b 100%25 {n}.png": png(picture(n, channels=n)) for n in (1, 3, 4)}
+    files |= {"set/Doors/_DSC0001.png": png(picture(5)), "_old/Doors/empty.png": b""}
     root = write_files(tmp_path / "a root+", files | {"notes.txt": b"made up, no image"})
     in_python = rows_of(decode_images(read_files(spark, root, "image_id")))
     assert {row["path"] for row in in_python} == {*files, "notes.txt"}
@@ -68,6 +69,15 @@ def test_from_folders_by_way_of_archives_to_predictions(spark, handmade_dir, tmp
     predictions = written("labelled/predictions")
     assert [row.label == row.predicted_label for row in predictions] == [True] * 10
 
+    flat = {f"_DSC{n}.png": png(tinted(f, n)) for n, f in enumerate(["Reds", "Reds", "Blues"])}
+    flat = write_files(tmp_path / "new", flat | {"empty.png": b"", ".hidden": b"made up"})
+    run("classify-images", "flat", uploads=flat, label="red", **model)
+    assert {(row.label, row.label_index) for row in written("flat/predictions")} == {("red", 1)}
+    compared = network | {"model": f"{tmp_path}/compared/models/one_vs_rest"}
+    capsys.readouterr()
+    run("check-folder", "checked", uploads=flat, expect="red", **compared)
+    assert "|new|red|1|4|1|2|0.666" in capsys.readouterr().out.replace(" ", "")
+
     clip = np.stack([tinted("Reds", 20), tinted("Blues", 21)])[..., ::-1]
     videos = write_files(tmp_path / "videos", {"a": npy(clip)})
     run("classify-videos", "frames", videos=videos, **model)
@@ -81,6 +91,29 @@ def test_from_folders_by_way_of_archives_to_predictions(spark, handmade_dir, tmp
     assert len(written("chain/predictions")) == 30
 
 
+def test_class_folders_directly_below_the_root_lose_no_file(spark, handmade_dir, tmp_path):
+    sound = {name: png(picture(1)) for name in ("Doors/a.png", "Doors/_DSC0001.png", "Faces/b.png")}
+    others = {"Doors/empty.png": b"", "Doors/.hidden": b"made up"}
+    root = write_files(tmp_path / "complete", sound | others)
+    network = ["--network", f"{handmade_dir}/net_filters.parquet"]
+
+    def paths_in(table: str) -> set[str]:
+        rows = spark.read.parquet(f"{tmp_path}/{table}").collect()
+        return {row.path.removeprefix("complete/") for row in rows}
+
+    main(["build-store", "--images", root, *network, "--output", f"{tmp_path}/store"])
+    with pytest.raises(ValueError, match="class folder"):
+        main(["build-store", "--images", f"{root}/Doors", *network, "--output", f"{tmp_path}/store"])
+    assert paths_in("store/features") == set(sound)
+    assert paths_in("store/rejected_images") == {"Doors/empty.png"}
+
+    main(["build-archive", "--images", root, *network, "--output", f"{tmp_path}/packed"])
+    (archive,) = (tmp_path / "packed/archives").glob("*.npz")
+    sizes = {label: len(matrix) for label, matrix in np.load(archive).items()}
+    assert sizes == {"door": 2, "face": 1, "stairs": 0, "pedestrian": 0}
+    assert paths_in("packed/rejected_images") == {"Doors/empty.png"}
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["compare", "--output", "anywhere"])

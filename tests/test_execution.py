@@ -7,7 +7,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from sightmill.operators.images import embed_images
+from sightmill.operators.samples import group_by_class
 from sightmill.operators.scoring import classify_frames
+from sightmill.operators.videos import embed_video_frames
 from sightmill.plans.extraction import build_feature_store
 from sightmill.queries import (
     archives,
@@ -19,6 +21,7 @@ from sightmill.queries import (
     similarity,
     videos,
 )
+from sightmill.session import TUNING_DEFAULTS
 from sightmill.sources.archive_export import export_archives, read_export
 from sightmill.sources.folders import CLASS_FOLDERS, labelled_files
 from sightmill.sources.tables import read_table
@@ -79,6 +82,39 @@ def test_top_rows_are_picked_ahead_of_the_shuffle(spark, sample_dir, plan_of, qu
     assert re.search("WindowGroupLimit.*Partial", below_shuffle)
 
 
+def test_videos_are_read_once_for_embedding(spark, sample_dir, network, plan_of):
+    files = read_table(spark, sample_dir, "video_files")
+    assert plan_of(embed_video_frames(files, network)).count("FileScan") == 1
+
+
+def test_decoded_frames_are_not_checkpointed(spark, sample_dir, plan_of):
+    plan = plan_of(videos.extract_compressed_video_frames(spark, sample_dir))
+    assert "FileScan" in plan and "ExistingRDD" not in plan
+
+
+def test_only_frames_that_may_be_repeats_are_shuffled(spark, sample_dir, plan_of):
+    plan = plan_of(images.convert_to_rgb(spark, sample_dir))
+    single, suspect = plan.split("Exchange hashpartitioning")
+    assert "LeftAnti" in single and "LeftSemi" in suspect and "LeftAnti" not in suspect
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_class_matrices_move_their_vectors_once(spark, sample_dir, plan_of, monkeypatch):
+    valid = inputs.valid(spark, sample_dir)
+    expected = sorted(group_by_class(valid, 50).drop("vectors").collect())
+    monkeypatch.setattr("sightmill.operators.samples.MAX_SPANS", 10)
+    chunks = group_by_class(valid, 50)
+    assert plan_of(chunks).count("Exchange") == 1
+    assert sorted(chunks.drop("vectors").collect()) == expected
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, sample_dir):
+    other = spark.newSession()
+    before = other.conf.getAll
+    images.embed_images(other, sample_dir).count()
+    assert other.conf.getAll == before and not TUNING_DEFAULTS.keys() & before.keys()
+
+
 def test_failed_tasks_lose_and_double_nothing(spark, handmade_dir, network, tmp_path):
     files = failing_once(read_table(spark, handmade_dir, "image_files"))
     store = build_feature_store(files, CLASS_FOLDERS, network, f"{tmp_path}/store")
@@ -111,6 +147,10 @@ def test_failed_tasks_lose_and_double_nothing(spark, handmade_dir, network, tmp_
         similarity.match_new_images_approx,
         jobs.refresh_feature_store,
         jobs.classify_image_folder,
+        jobs.class_folders_to_archives,
+        jobs.check_folders_against_label,
+        images.convert_to_rgb,
+        images.decode_lossy_photos,
     ],
 )
 def test_no_rows_in_no_rows_out(spark, empty_dir, query):

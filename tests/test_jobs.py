@@ -1,6 +1,6 @@
 """The end-to-end batch jobs: their results, their side tables, and running them again."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ import pytest
 from sightmill.models.networks import Network
 from sightmill.models.trained import TrainedClassifier, random_forest
 from sightmill.plans import classification, end_to_end, extraction, training
-from sightmill.queries import jobs
+from sightmill.queries import inputs, jobs
 from sightmill.sources.folders import CLASS_FOLDERS
 from sightmill.sources.tables import read_table
 from tests import brute_force
@@ -194,3 +194,93 @@ def test_the_whole_chain_resumes_after_its_last_finished_stage(spark, table, net
     with pytest.raises(Exception, match="stopped on purpose"):
         run(images.where(unreadable), uploads, "tuesday")
     assert_rows(run(images, uploads, "tuesday"), resumed)
+
+
+def test_files_without_any_class_leave_an_earlier_store_alone(spark, table, network, tmp_path):
+    files = table("image_files")
+    n_stored = extraction.build_feature_store(files, CLASS_FOLDERS, network, str(tmp_path)).count()
+    with pytest.raises(ValueError, match="class folder"):
+        extraction.build_feature_store(files, {"Cats": "cat"}, network, str(tmp_path))
+    assert extraction.read_image_store(spark, str(tmp_path)).count() == n_stored > 0
+
+
+def test_class_folders_to_archives(spark, data_dir):
+    features = {row["image_id"]: row["features"] for row in stored_files(data_dir)}
+    expected, n_placed = [], Counter()
+    for file in sorted(brute_force.table(data_dir, "image_files"), key=lambda row: row["image_id"]):
+        if label := brute_force.path_label(data_dir, file["path"]):
+            root, vector = file["path"].split("/")[0], features.get(file["image_id"])
+            stored = vector is not None
+            place = {"stored": stored, "position": n_placed[root, label] if stored else None}
+            expected.append(file | place | {"root": root, "label": label, "features": vector})
+            n_placed[root, label] += stored
+    assert_rows(jobs.class_folders_to_archives(spark, data_dir), expected, 1e-6)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_root_replaces_only_its_own_archive(spark, table, network, tmp_path, monkeypatch):
+    monkeypatch.setattr("sightmill.sources.root_archives.ROWS_PER_READ", 2)
+
+    def archive(root: str, folder: str) -> list[dict]:
+        moved = f"concat('{root}/{folder}/', image_id) AS path"
+        files = table("image_files").selectExpr("image_id", moved, "content")
+        return rows_of(extraction.archive_class_folders(files, CLASS_FOLDERS, network, output))
+
+    output = str(tmp_path)
+    archive("set", "Doors")
+    rows = archive("Set", "Doors") + archive("set", "Faces")
+    assert_rows(spark.read.parquet(f"{output}/manifest"), rows)
+    archives = {path.name: dict(np.load(path)) for path in (tmp_path / "archives").glob("*.npz")}
+    placed = [row for row in rows if row["position"] is not None]
+    assert sum(len(matrix) for own in archives.values() for matrix in own.values()) == len(placed)
+    for row in placed:
+        assert list(archives[row["archive_name"]][row["label"]][row["position"]]) == row["features"]
+
+
+def test_check_folders_against_label(spark, data_dir):
+    uploads = {row["upload_id"]: row["path"] for row in brute_force.table(data_dir, "new_images")}
+    decodable = brute_force.images(data_dir, "new_images")
+    predicted = {row["upload_id"]: row["predicted_label"] for row in decodable}
+    folders, labels, expected = defaultdict(Counter), inputs.forest(spark, data_dir).labels, []
+    for upload_id, path in uploads.items():
+        folder, _, name = path.rpartition("/")
+        if not name.startswith("."):
+            folders[folder][predicted.get(upload_id)] += 1
+    for folder, seen in folders.items():
+        label = CLASS_FOLDERS.get(folder.rpartition("/")[2], "face")
+        n_decodable = seen.total() - seen[None]
+        expected.append(
+            {"folder": folder, "label": label, "label_index": labels.index(label)}
+            | {"n_files": seen.total(), "n_rejected": seen[None], "n_correct": seen[label]}
+            | {"accuracy": seen[label] / n_decodable if n_decodable else None}
+        )
+    assert_rows(jobs.check_folders_against_label(spark, data_dir), expected)
+
+
+def test_reuse_compared_models(spark, sample_dir):
+    rows = jobs.reuse_compared_models(spark, sample_dir).collect()
+    labels = archive_dictionary(sample_dir)
+    assert len(rows) == 3 * len(brute_force.usable_samples(sample_dir))
+    for row in rows:
+        assert row.label_index == (labels.index(row.label) if row.label in labels else None)
+        assert row.predicted_label == labels[row.prediction]
+    for model, floor in {"forest": 0.7, "logistic": 0.5, "one_vs_rest": 0.7}.items():
+        assert share_right(row for row in rows if row.model == model) >= floor
+
+
+def test_kept_models_predict_what_their_grids_show(spark, table, tmp_path):
+    output = str(tmp_path)
+    training.train_and_compare(table("feature_archives"), output, keep_models=True)
+    tested = spark.read.parquet(f"{output}/test_predictions")
+    vectors = extraction.load_archives(table("feature_archives"), output)
+    held_out = vectors.join(tested, extraction.ARCHIVE_VECTOR_KEY, "semi")
+    samples = held_out.withColumnRenamed("position", "sample_id")
+    again = training.score_with_saved_models(samples, output, output).collect()
+    cells = Counter((row.model, row.label, row.predicted_label) for row in again)
+    cells += Counter((row.model, "All", row.predicted_label) for row in again)
+    grids = spark.read.parquet(f"{output}/confusion_grids").collect()
+    classes = {row.label for row in vectors.collect()}
+    assert len(grids) == 3 * (len(classes) + 1)
+    for row in grids:
+        assert row.counts == {name: cells[row.model, row.actual, name] for name in classes}
+        assert row.total == sum(row.counts.values())

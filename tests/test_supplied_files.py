@@ -1,26 +1,35 @@
-"""The two queries whose input is made here: JPEG folders, and an ONNX model file."""
+"""The queries that take files from their caller: a folder of JPEG photos, and an ONNX model."""
 
 import numpy as np
-import pytest
 
-from _checks.queries.lossy_photos import decode_lossy_photos
-from _checks.queries.pretrained_network import build_store_with_onnx_model, model, node
 from sightmill.models.networks import RESNET_POOLING_OUTPUT, OnnxNetwork
 from sightmill.plans.extraction import build_feature_store
+from sightmill.queries.images import decode_images, decode_lossy_photos
+from sightmill.queries.jobs import build_store_with_pretrained_network
 from sightmill.sources.folders import CLASS_FOLDERS
 from sightmill.sources.tables import read_table
 from tests import brute_force
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
+from tests.jpeg_files import encode_jpeg
+from tests.onnx_files import model, node, to_onnx
 
 
-@pytest.fixture(params=["data_dir", "handmade_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+def test_photos_in_a_table_decode_to_their_pixels(spark, data_dir):
+    photos = decode_lossy_photos(spark, data_dir).drop("path")
+    assert photos.count() == len(brute_force.table(data_dir, "image_files"))
+    sound = decode_images(spark, data_dir).where("decodable")
+    assert_rows(photos.join(sound.select("image_id"), "image_id"), rows_of(sound))
 
 
-def test_photos_decode_to_nearly_the_pixels_they_were_made_from(spark, folder):
-    photos = {row.image_id: row for row in decode_lossy_photos(spark, folder).collect()}
-    files = brute_force.table(folder, "image_files")
+def test_photos_decode_to_nearly_the_pixels_they_were_made_from(spark, handmade_dir, tmp_path):
+    files = brute_force.table(handmade_dir, "image_files")
+    for file in files:
+        image = brute_force.rgb(file["content"])
+        # An undecodable image becomes a JPEG file that is cut off on purpose.
+        content = b"\xff\xd8\xff" if image is None else encode_jpeg(image)
+        (tmp_path / f"_DSC{file['image_id']}.jpg").write_bytes(content)
+    decoded = decode_lossy_photos(spark, handmade_dir, str(tmp_path)).collect()
+    photos = {int(row.path[4:-4]): row for row in decoded}
     assert len(photos) == len(files)
     for file in files:
         photo, original = photos[file["image_id"]], brute_force.rgb(file["content"])
@@ -31,9 +40,11 @@ def test_photos_decode_to_nearly_the_pixels_they_were_made_from(spark, folder):
             assert np.abs(decoded.astype(int) - original).mean() < 4
 
 
-def test_the_onnx_model_gives_the_features_of_the_network_it_was_made_from(spark, folder):
-    expected = [row for row in brute_force.images(folder, "image_files") if row["label"]]
-    assert_rows(build_store_with_onnx_model(spark, folder), expected, 1e-4)
+def test_a_model_file_gives_the_features_of_its_network(spark, data_dir, network, tmp_path):
+    (tmp_path / "model.onnx").write_bytes(to_onnx(network))
+    store = build_store_with_pretrained_network(spark, data_dir, str(tmp_path / "model.onnx"))
+    expected = [row for row in brute_force.images(data_dir, "image_files") if row["label"]]
+    assert_rows(store, expected, 1e-4)
 
 
 def resnet18_with_random_weights() -> bytes:

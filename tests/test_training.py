@@ -97,7 +97,7 @@ def test_boosted_trees_two_classes(spark, data_dir):
 
 def test_boosting_curve_and_report_agree_with_mllib(spark, sample_dir, tmp_path):
     used = split_samples(inputs.valid(spark, sample_dir)).where("label IN ('face', 'stairs')")
-    boosted = train_two_class_boosting(used, ["face", "stairs"], str(tmp_path))
+    boosted, _ = train_two_class_boosting(used, ["face", "stairs"], str(tmp_path))
     curve = operators.boosting_curve(used, boosted).orderBy("n_rounds").collect()
     vectors = used.withColumn(trained.VECTOR, array_to_vector("features"))
     for column, side in (("train_loss", "is_train"), ("test_loss", "NOT is_train")):
@@ -189,3 +189,23 @@ def test_important_features_separate_the_classes(spark, sample_dir):
     centres = {label: matrix[np.array(labels) == label].mean(axis=0) for label in set(labels)}
     between = np.var([centres[label] for label in labels], axis=0) / matrix.var(axis=0).clip(1e-12)
     assert between @ importance > between.mean()
+
+
+def test_one_seed_gives_one_forest_however_the_rows_are_partitioned(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(operators, "MIN_ROWS_PER_TASK", 200)
+    split = split_samples(inputs.valid(spark, sample_dir))
+    first, second = (
+        operators.fit_classifier(layout, trained.random_forest()).classify(split).drop("features")
+        for layout in (split, split.repartition(7).sortWithinPartitions(F.desc("sample_id")))
+    )
+    assert_rows(first, rows_of(second), tolerance=0)
+
+
+def test_held_out_rows_never_reach_a_fit(spark):
+    # The held-out rows are far more, and say the opposite.
+    rows = [("a", [0.0], True), ("b", [1.0], True)] * 10
+    rows += [("b", [0.0], False), ("a", [1.0], False)] * 200
+    points = labelled_points(spark, rows)
+    models = operators.fit_classifiers(points, trained.standard_estimators())
+    results = operators.holdout_accuracy(points, models).collect()
+    assert [row.n_correct for row in results] == [0, 0, 0]
