@@ -28,9 +28,12 @@ _ARTICLE_NAMES = frozenset("article entry post story".split())
 
 # The share of a score that passes the edge of a region.
 _REGION_DAMPING = 0.35
-# Factors for text marked up as the article, and for text beside the headline.
+# Factors for text marked up as the article, for text that the headline leads to, and for text in
+# a row of like boxes, as comments and teasers are.
 _ARTICLE_BONUS = 3.0
-_HEADLINE_BONUS = 2.0
+_HEADLINE_BONUS = 3.0
+_LISTING_PENALTY = 0.5
+_LEAD_CHARS = 80
 _MAX_LINK_SHARE = 0.6
 
 
@@ -55,7 +58,7 @@ def main_text(html: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     """The article of one page."""
     paths, blocks = split_page(html)
     paths = _without_furniture(paths)
-    smoothed = _smooth(paths, _fuse(paths))
+    smoothed = _smooth(paths, _fuse(paths, _headed_parents(paths, blocks)))
     scores = {path: smoothed[path] for path in paths if _holds_prose(path)}
     cutoff = threshold * max(scores.values(), default=0)
     # A headline often stands one region above its text.
@@ -67,15 +70,16 @@ def main_text(html: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     return "\n\n".join(text for path, text in blocks if path in content)
 
 
-def _fuse(paths: list[TagPath]) -> dict[TagPath, float]:
+def _fuse(paths: list[TagPath], headed: set[TagPath]) -> dict[TagPath, float]:
     """The geometric mean of a path's text and punctuation, each in total and per block."""
-    headed = {path.parent for path in paths if path.tag == "h1"}
-    in_article, by_headline, scores = set(), set(), {}
+    in_article, by_headline, in_listing, scores = set(), set(), set(), {}
     for path in paths:
         if path.parent in in_article or path.tag in _ARTICLE_TAGS:
             in_article.add(path)
-        if path in headed or path.parent in by_headline and _upward_share(path) == 1:
+        if path in headed or path.parent in by_headline and not _is_enclosure(path):
             by_headline.add(path)
+        if path.parent in in_listing or _is_enclosure(path) and path.n_elements > 1:
+            in_listing.add(path)
         scores[path] = 0.0
         if _holds_prose(path):
             length, marks = path.n_chars - path.n_link_chars, path.n_marks + 1
@@ -84,10 +88,21 @@ def _fuse(paths: list[TagPath]) -> dict[TagPath, float]:
                 (length * text_ratio * marks * punctuation_ratio) ** 0.25
                 * (_ARTICLE_BONUS if path in in_article else 1)
                 * (_HEADLINE_BONUS if path in by_headline else 1)
+                * (_LISTING_PENALTY if path in in_listing else 1)
             )
     return scores
 
 
+def _headed_parents(paths: list[TagPath], blocks: list[tuple[TagPath, str]]) -> set[TagPath]:
+    """The elements that hold a headline, or the first paragraph of some length after one."""
+    shown, headed, awaits_lead = set(filter(_holds_prose, paths)), set(), False
+    for path, text in blocks:
+        if path in shown and (path.tag == "h1" or awaits_lead and len(text) >= _LEAD_CHARS):
+            headed.add(path if _is_enclosure(path) else path.parent)
+            awaits_lead = path.tag == "h1"
+    return headed
+
+
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Give each path the scores of all paths, damped at every edge of a region between them.
 
@@ -104,14 +119,17 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
 
 
 def _upward_share(path: TagPath) -> float:
-    serves_as_paragraph = 1 < path.n_elements and 0 < path.n_blocks <= path.n_elements
-    is_enclosure = (_is_region(path) or path.tag == "td") and not serves_as_paragraph
-    return _REGION_DAMPING if is_enclosure else 1
+    return _REGION_DAMPING if _is_enclosure(path) else 1
+
+
+def _is_enclosure(path: TagPath) -> bool:
+    serves_as_paragraph = path.n_elements > 1 and not path.holds_several_blocks
+    return (_is_region(path) or path.tag == "td") and not serves_as_paragraph
 
 
 def _is_region(path: TagPath) -> bool:
-    is_part_of_text = path.tag == "header" or path.tag == "section" and not path.names
-    return path.tag in REGION_TAGS and not is_part_of_text
+    is_chapter = path.tag == "section" and (path.n_elements > 1 or not path.names)
+    return path.tag in REGION_TAGS and path.tag != "header" and not is_chapter
 
 
 def _holds_prose(path: TagPath) -> bool:

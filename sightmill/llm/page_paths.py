@@ -35,12 +35,16 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 @dataclass(eq=False)
 class TagPath:
-    """All elements of a page that the same tags, classes and roles lead to, with their totals."""
+    """All elements of a page that the same tags and classes lead to, with their totals.
+
+    ``names`` are the words of their class, id and role. The counts are of text directly in them.
+    """
 
     tag: str
-    names: frozenset[str] = frozenset()
-    parent: "TagPath | None" = field(default=None, repr=False)
+    names: frozenset[str]
+    parent: "TagPath | None" = field(repr=False)
     n_elements: int = 0
+    holds_several_blocks: bool = False
     n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
@@ -52,22 +56,47 @@ def split_page(html: str) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
-    return list(reader.paths.values()), reader.blocks
+    paths, path_of = {}, {None: None}
+    for element in reader.elements:
+        parent, holds_several = path_of[element.parent], element.n_blocks_below > 1
+        # Without a class, only its place tells one column or region of a page from the next.
+        stands_alone = holds_several and element.tag in ("div", "td") and not element.classes
+        key = element if stands_alone else (parent, element.tag, element.classes, element.names)
+        if key not in paths:
+            paths[key] = TagPath(element.tag, element.names, parent)
+        path_of[element] = path = paths[key]
+        path.n_elements += element.n_blocks_below > 0
+        path.holds_several_blocks |= holds_several
+    for element, text, n_link_chars in reader.blocks:
+        path = path_of[element]
+        path.n_blocks += 1
+        path.n_chars += len(text)
+        path.n_link_chars += min(n_link_chars, len(text))
+        path.n_marks += len(_PUNCTUATION.findall(text))
+    return list(paths.values()), [(path_of[element], text) for element, text, _ in reader.blocks]
+
+
+@dataclass(eq=False, slots=True)
+class _Element:
+    tag: str
+    classes: str | None = None
+    names: frozenset[str] = frozenset()
+    parent: "_Element | None" = field(default=None, repr=False)
+    n_blocks_below: int = 0
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        root = TagPath("body")
-        self.paths: dict[tuple, TagPath] = {(): root}
-        self.blocks: list[tuple[TagPath, str]] = []
-        # The open elements; those that are not shown have no path.
-        self._open: list[tuple[str, TagPath | None]] = [("", root)]
+        self.elements = [_Element("body")]
+        # Each block's element, its text, and how many of its characters are links.
+        self.blocks: list[tuple[_Element, str, int]] = []
+        # The open tags; those that are not shown have no element.
+        self._open: list[tuple[str, _Element | None]] = [("", self.elements[0])]
         self._n_open = Counter()
         self._parts: list[str] = []
         self._n_link_chars = 0
         self._in_link = self._after_break = False
-        self._column = 0
 
     def handle_starttag(self, tag, attrs):
         if tag == "a":
@@ -80,7 +109,7 @@ class _BlockReader(HTMLParser):
         elif tag in PROSE_TAGS or tag in REGION_TAGS:
             self._start_element(tag, dict(attrs))
         elif tag not in _VOID_TAGS:
-            if tag in _UNSEEN_TAGS or self._path is None or _is_hidden(dict(attrs)):
+            if tag in _UNSEEN_TAGS or self._element is None or _is_hidden(dict(attrs)):
                 self._push(tag, None)
 
     def handle_endtag(self, tag):
@@ -91,7 +120,7 @@ class _BlockReader(HTMLParser):
                 pass
 
     def handle_data(self, data):
-        if self._path is not None:
+        if self._element is not None:
             self._parts.append(data)
             self._after_break &= data.isspace()
             if self._in_link:
@@ -108,54 +137,48 @@ class _BlockReader(HTMLParser):
         self._end_block()
 
     @property
-    def _path(self) -> TagPath | None:
+    def _element(self) -> _Element | None:
         return self._open[-1][1]
 
     def _start_element(self, tag: str, attributes: dict) -> None:
         self._end_block()
         while self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
             self._pop()
-        if self._path is None or _is_hidden(attributes):
-            self._push(tag, None)
-            return
-        # The columns of a layout table are different regions, though their tags are the same.
-        self._column = 0 if tag == "tr" else self._column + (tag == "td")
-        names = _names(attributes)
-        key = (self._path, tag, names, self._column if tag == "td" else 0)
-        if key not in self.paths:
-            self.paths[key] = TagPath(tag, names, self._path)
-        self.paths[key].n_elements += 1
-        self._push(tag, self.paths[key])
-
-    def _push(self, tag: str, path: TagPath | None) -> None:
-        self._open.append((tag, path))
+        element = None
+        if self._element is not None and not _is_hidden(attributes):
+            element = _Element(tag, attributes.get("class"), _names(attributes), self._element)
+            self.elements.append(element)
+        self._push(tag, element)
+
+    def _push(self, tag: str, element: _Element | None) -> None:
+        self._open.append((tag, element))
         self._n_open[tag] += 1
 
     def _pop(self) -> str:
-        if self._path is not None:
+        if (element := self._element) is not None:
             self._end_block()
             self._in_link = False
+            element.parent.n_blocks_below += element.n_blocks_below
         tag, _ = self._open.pop()
         self._n_open[tag] -= 1
         return tag
 
     def _end_block(self) -> None:
-        if not self._parts or (path := self._path) is None:
+        if not self._parts or (element := self._element) is None:
             return
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append((path, text))
-            path.n_blocks += 1
-            path.n_chars += len(text)
-            path.n_link_chars += min(self._n_link_chars, len(text))
-            path.n_marks += len(_PUNCTUATION.findall(text))
+            self.blocks.append((element, text, self._n_link_chars))
+            element.n_blocks_below += 1
         self._parts, self._n_link_chars, self._after_break = [], 0, False
 
 
 def _names(attributes: dict) -> frozenset[str]:
     """The words in an element's class, id and role. Parts with digits are generated, not words."""
+    if not attributes:
+        return frozenset()
     label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    parts = (part.rstrip("0123456789") for part in re.split(r"[\W_]+", label))
-    return frozenset(w.lower() for part in parts if part.isalpha() for w in _NAME_PART.findall(part))
+    parts = filter(str.isalpha, (part.rstrip("0123456789") for part in re.split(r"[\W_]+", label)))
+    return frozenset(word.lower() for part in parts for word in _NAME_PART.findall(part))
 
 
 def _is_hidden(attributes: dict) -> bool:

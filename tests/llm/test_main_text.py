@@ -8,8 +8,9 @@ from sightmill.common.sizing import small_table
 from sightmill.llm.main_text import extract_main_text, main_text
 from tests.llm.corpus import prose, with_clashes
 
-ONE, TWO, THREE, ASIDE = (" ".join(prose(n, size).split()) for n, size in enumerate([70, 50, 60, 14]))
-LONG_COMMENT = " ".join(prose(9, 400).split())
+ONE, TWO, THREE, ASIDE, COMMENT, LONG_COMMENT = (
+    " ".join(prose(seed, size).split()) for seed, size in enumerate([70, 50, 60, 14, 45, 400])
+)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 BODY = (
     f"<p>{ONE}<h2>Part two</h2><p>{TWO}</p><ul><li>first<li>second</ul>"
@@ -30,6 +31,14 @@ DESIGNS = {
     "meaningless_names": f"""<div class="qa">{MENU}</div><div class="qb">{ASIDE}</div>
         <div class="qc"><div class="qd"><h1>Title</h1>{BODY}</div><div class="qe"><p>{ASIDE}</div>
         </div><div class="qf">{f'<div class="qg"><p>{ASIDE}</p></div>' * 4}</div>""",
+    "numbered_names": f"""<div class="c1"><p>{ASIDE}</p></div><div class="c2"><h1>Title</h1>
+        <div class="c3">{BODY}</div></div><div class="c4"><h3>Replies</h3>
+        {f'<div class="c5"><b>Someone</b><p>{COMMENT}</p></div>' * 9}</div>""",
+    "no_names": f"""<div><p>{ASIDE}</p></div><div><h1>Title</h1>{BODY}</div>
+        <div><h3>More</h3><p>{ASIDE}</p><p>{ASIDE}</p></div><div><p>{ASIDE}</p></div>""",
+    "wrapped_paragraphs": f"""<div>{MENU}</div><div><h1>Title</h1>
+        {"".join(f"<div class=w><p>{block}</p></div>" for block in BLOCKS[1:-1])}
+        <p>{THREE}</div><p>{ASIDE}""",
     "layout_table": f"""<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td><p>{ASIDE}
         <tr><td colspan=3>{ASIDE}</table>""",
     "all_in_a_form": f"<form><div>{MENU}</div><div id=a><h1>Title</h1>{BODY}</div></form>",
