@@ -38,7 +38,7 @@ _MAX_LINK_SHARE = 0.6
 
 
 def extract_main_text(pages: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Add or replace ``text``: the article in the whole ``html``, its blocks joined by a blank line.
+    """Add or replace ``text``: the article in the whole ``html``, blank lines between blocks.
 
     Character references are decoded, and white space within a block becomes one space. A path is
     content if its smoothed score is at least ``threshold`` times the best on its page.

@@ -129,7 +129,7 @@ def share_budget(
 
 
 def _solve_tilts(histogram: DataFrame, plans: Mapping[Source, _Plan], max_copies: int) -> None:
-    """Newton's method on the dual. A step that leaves the known bracket is replaced by bisection."""
+    """Newton's method on the dual. A step that leaves the known bracket becomes a bisection."""
     brackets = {}
     for source, plan in plans.items():
         if plan.target <= 0:
@@ -200,7 +200,7 @@ def _find_cutoffs(tickets: DataFrame, plans: Mapping[Source, _Plan]) -> None:
 
 
 def _pick_last_winners(tickets: DataFrame, plans: Mapping[Source, _Plan]) -> None:
-    """After the cutoff, take each ticket that still fits, then the least other if that is closer."""
+    """After the cutoff, take each ticket that still fits, then the least other if it helps."""
 
     def offer(state: Column, entry: Column) -> Column:
         winners = F.array_append(state["winners"], entry["ticket"])

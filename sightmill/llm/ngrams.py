@@ -59,7 +59,7 @@ def token_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class NgramTree:
-    """N-grams, each with its length and the index of itself without the last, and the first word."""
+    """For each n-gram, the index of its ``context`` and of the ``shorter`` one that it ends in."""
 
     length: np.ndarray
     context: np.ndarray

@@ -16,7 +16,7 @@ from sightmill.llm.batches import add_computed, offsets_of, ranges
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row ``i`` has the ``values`` and ``columns`` between ``offsets[i]`` and ``offsets[i + 1]``."""
+    """Row ``i`` has the ``values`` and ``columns`` from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     offsets: np.ndarray
     columns: np.ndarray
@@ -24,7 +24,7 @@ class SparseRows:
 
     @classmethod
     def of(cls, dense: np.ndarray, row_no: np.ndarray, hashes: np.ndarray, n_buckets: int) -> Self:
-        """The columns of ``dense``, then a bag of hashed terms: damped counts of length 1 per row."""
+        """The columns of ``dense``, then damped counts of hashed terms, of length 1 per row."""
         n_rows, width = dense.shape
         buckets = (hashes % np.uint64(n_buckets)).astype(np.int64)
         cells, counts = np.unique(row_no * np.int64(n_buckets) + buckets, return_counts=True)
@@ -84,7 +84,8 @@ def collect_features(
             "values": pa.ListArray.from_arrays(offsets, rows.values),
         }
 
-    fields, given = "columns array<int>, values array<float>", {name: F.col(name) for name in inputs}
+    fields = "columns array<int>, values array<float>"
+    given = {name: F.col(name) for name in inputs}
     featurised = add_computed(sample.dropDuplicates(["lot"]), as_lists, fields, **given)
     table = featurised.select("lot", "columns", "values", *numbers).toArrow().sort_by("lot")
     rows = SparseRows(

@@ -46,7 +46,7 @@ def length_histogram(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row for each encoded length ``n_tokens`` that occurs, with these counts:
 
     - ``n_docs``: the documents of that length;
-    - ``docs_at_least``, ``tokens_at_least``: the documents of that length or more, and their tokens;
+    - ``docs_at_least``, ``tokens_at_least``: documents of that length or more, and their tokens;
     - ``total_docs``, ``total_tokens``: the whole corpus;
     - ``quantile``: the share of documents of that length or less;
     - ``truncated_tokens``: what is left of the corpus if every document is cut to that length.
@@ -86,7 +86,7 @@ def length_histogram(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``: the ``truncated_docs`` above it and the ``truncated_tokens`` left.
+    """For each ``context_limit``: the ``truncated_docs`` above it, the ``truncated_tokens`` left.
 
     The first length above a limit holds the suffix sums of everything that the limit cuts.
     """

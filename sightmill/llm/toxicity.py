@@ -107,7 +107,7 @@ def _cast_votes(labelled: DataFrame, panel: Panel) -> DataFrame:
 
 
 def _fit_label_model(ballots: DataFrame, panel: Panel) -> tuple[LabelModel, DataFrame]:
-    """The model, fitted to the counts of all vote patterns, and the ballots with a ``posterior``."""
+    """The model, fitted to the counts of all vote patterns, and ballots with a ``posterior``."""
     tallies = ballots.groupBy("votes", "label").agg(F.count("*").alias("n_docs"))
     tallies = collect_at_most(tallies.orderBy("votes", "label"), MAX_VOTE_PATTERNS, "vote patterns")
     n_voters = len(panel.names)
@@ -126,7 +126,7 @@ def _fit_label_model(ballots: DataFrame, panel: Panel) -> tuple[LabelModel, Data
 
 
 def _pick_balanced(ballots: DataFrame, max_rows: int) -> DataFrame:
-    """Up to half of ``max_rows`` lots of each likely class, with the ``importance`` that undoes it."""
+    """Up to half of ``max_rows`` lots of each likely class, weighted back by ``importance``."""
     is_toxic = F.col("posterior") >= 0.5
     sizes = ballots.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
     taken = [min(size, max_rows // 2) for size in sizes]

@@ -27,7 +27,9 @@ LEXICONS = {
         "brainless contemptible despicable disgusting dumb idiotic loathsome moronic pathetic"
         " repulsive stupid ugly vile worthless"
     ).split(),
-    "dehumanising": "filth garbage maggot parasite scum scumbag subhuman swine trash vermin".split(),
+    "dehumanising": (
+        "filth garbage maggot parasite scum scumbag subhuman swine trash vermin"
+    ).split(),
     "profanity": "asshole bastard bitch bullshit dickhead fuck fucker fucking shit wanker".split(),
 }
 PATTERNS = {

@@ -41,7 +41,8 @@ def scores_of(model, docs) -> np.ndarray:
 def test_the_linear_time_margin_is_the_sum_over_all_pairs():
     rng = np.random.default_rng(0)
     x, weights, factors = rng.normal(size=(5, 6)), rng.normal(size=6), rng.normal(size=(3, 6))
-    pairs = sum(factors[:, i] @ factors[:, j] * x[:, i] * x[:, j] for i, j in combinations(range(6), 2))
+    products = factors.T @ factors
+    pairs = sum(products[i, j] * x[:, i] * x[:, j] for i, j in combinations(range(6), 2))
     margins = FactorisationMachine(weights, factors).margins(sparse(x))
     np.testing.assert_allclose(margins, x @ weights + pairs, atol=1e-5)
 
@@ -75,8 +76,8 @@ def test_the_label_model_finds_accuracies_and_a_copycat_without_labels():
 def test_toxic_words_of_an_unknown_language_are_learnt_from_labels(spark):
     toxic = [seed % 5 == 0 for seed in range(500)]
     texts = [abusive(n, [INVENTED, ENGLISH][n % 2]) if t else prose(n) for n, t in enumerate(toxic)]
-    docs = documents(spark, texts)
-    model = ToxicityClassifier.fit(docs, labels_of(spark, map(int, toxic[:250])), max_training_rows=300)
+    docs, labels = documents(spark, texts), labels_of(spark, map(int, toxic[:250]))
+    model = ToxicityClassifier.fit(docs, labels, max_training_rows=300)
     assert (scores_of(model, docs) >= 0.5).tolist() == toxic
     late = documents(spark, [prose(1, 3000), f"{prose(1, 3000)} {' '.join(ENGLISH * 3)}"])
     assert [row.doc_id for row in model.drop_toxic(late).collect()] == [0]

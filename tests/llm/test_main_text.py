@@ -27,7 +27,8 @@ DESIGNS = {
         <aside><p>{ASIDE}</p></aside><form><p>{ASIDE}</p><button>Send</button></form>""",
     "named_regions": f"""<div class="page has-sidebar"><div id="cookieNotice"><p>{ASIDE}</p></div>
         <div class="post"><h1>Title</h1><div class="post-body">{BODY}{MENU.replace("ul", "ol")}
-        <p style="display: none">{ASIDE}</p></div></div><div class="sidebar"><p>{ASIDE}</div></div>""",
+        <p style="display: none">{ASIDE}</p></div></div>
+        <div class="sidebar"><p>{ASIDE}</div></div>""",
     "meaningless_names": f"""<div class="qa">{MENU}</div><div class="qb">{ASIDE}</div>
         <div class="qc"><div class="qd"><h1>Title</h1>{BODY}</div><div class="qe"><p>{ASIDE}</div>
         </div><div class="qf">{f'<div class="qg"><p>{ASIDE}</p></div>' * 4}</div>""",
@@ -71,8 +72,8 @@ def test_blocks_and_white_space(html, expected):
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <td> <tr> <li> <br> <svg> </svg> <h1> <nav> <script> </> <![ <!--"
-            " < > & &#x110000; <a <p/> word. hidden".split()
+            "<p> </p> <div> </div> <td> <tr> <li> <br> <svg> </svg> <h1> <nav> <script> </> <!["
+            " <!-- < > & &#x110000; <a <p/> word. hidden".split()
         )
     )
 )

@@ -23,7 +23,8 @@ def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
 def brute_force(texts: Mapping[int, str | None]) -> list[tuple]:
     sets = {}
     for number, words in zip(texts, map(lowered_words, texts.values())):
-        sets[number] = {b" ".join(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
+        starts = range(max(len(words) - 4, bool(words)))
+        sets[number] = {b" ".join(words[start : start + 5]) for start in starts}
     links = (
         (a, b)
         for (a, x), (b, y) in combinations(sets.items(), 2)
@@ -44,7 +45,9 @@ def numbered(start: int, stop: int) -> str:
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
-@pytest.mark.parametrize("paths", [ChosenPaths(), ChosenPaths(max_depth=3, leaf_size=24, chunk_size=8)])
+@pytest.mark.parametrize(
+    "paths", [ChosenPaths(), ChosenPaths(max_depth=3, leaf_size=24, chunk_size=8)]
+)
 def test_groups_equal_those_of_all_pairs(spark, paths):
     rng = random.Random(0)
     crowd = [edited(prose(5, 100), rng.randrange(6), rng) for _ in range(150)]
@@ -84,5 +87,6 @@ def test_components_of_a_long_path_and_a_star_around_the_greatest_id(spark):
 
 
 def test_a_higher_recall_takes_more_trees():
-    assert ChosenPaths(recall=0.9).n_trees < ChosenPaths().n_trees < ChosenPaths(recall=0.99999).n_trees
+    few, some, many = (ChosenPaths(recall=recall).n_trees for recall in (0.9, 0.999, 0.99999))
+    assert few < some < many
     assert ChosenPaths(threshold=1).n_trees == 1

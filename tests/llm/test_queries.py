@@ -91,7 +91,8 @@ def test_held_out_labels_are_predicted_and_never_read(
 
     shutil.copyfile(f"{sample_dir}/documents.parquet", tmp_path / "documents.parquet")
     flipped = ((number, label ^ (number in held_out)) for number, label in labels.items())
-    small_table(spark, flipped, f"doc_id long, {name} int").write.parquet(f"{tmp_path}/labels.parquet")
+    table = small_table(spark, flipped, f"doc_id bigint, {name} int")
+    table.write.parquet(f"{tmp_path}/labels.parquet")
     assert sorted(query(spark, str(tmp_path)).collect()) == rows
 
 
