@@ -37,7 +37,7 @@ def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_lossy_photos(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The JPEG, PNG, GIF and BMP files below ``folder``, or else of ``image_files``, as RGB pixels."""
+    """RGB pixels of the JPEG, PNG, GIF and BMP files in ``image_files``, or below ``folder``."""
     if folder:
         photos = read_photos(spark, folder)
     else:

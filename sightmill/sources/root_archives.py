@@ -28,7 +28,7 @@ _PLACE_COLUMNS = "image_id bigint, root string, label string, archive_name strin
 
 
 def write_root_archives(files: DataFrame, labels: Sequence[str], folder: str) -> DataFrame:
-    """Write the ``features`` of each ``root`` to an archive in ``folder``, replacing its earlier one.
+    """Write each ``root``'s ``features`` to an archive in ``folder``, replacing its earlier one.
 
     Returns where each ``image_id`` went: ``archive_name``, ``label`` and ``position``. A file with
     null features has no position, but its root still gets an archive. Pass a stored table.
@@ -49,7 +49,7 @@ def write_root_archives(files: DataFrame, labels: Sequence[str], folder: str) ->
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, runs in groupby(_runs(batches), lambda run: run["archive_name"][0].as_py()):
-            with publishing(f"{location}/{name}") as stream, zipfile.ZipFile(stream, "w") as archive:
+            with publishing(f"{location}/{name}") as file, zipfile.ZipFile(file, "w") as archive:
                 for label, own in groupby(runs, lambda run: run["label"][0].as_py()):
                     yield from _write_member(archive, label, own)
 

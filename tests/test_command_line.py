@@ -101,9 +101,10 @@ def test_class_folders_directly_below_the_root_lose_no_file(spark, handmade_dir,
         rows = spark.read.parquet(f"{tmp_path}/{table}").collect()
         return {row.path.removeprefix("complete/") for row in rows}
 
-    main(["build-store", "--images", root, *network, "--output", f"{tmp_path}/store"])
+    build_store = ["build-store", *network, "--output", f"{tmp_path}/store", "--images"]
+    main([*build_store, root])
     with pytest.raises(ValueError, match="class folder"):
-        main(["build-store", "--images", f"{root}/Doors", *network, "--output", f"{tmp_path}/store"])
+        main([*build_store, f"{root}/Doors"])
     assert paths_in("store/features") == set(sound)
     assert paths_in("store/rejected_images") == {"Doors/empty.png"}
 

@@ -17,7 +17,7 @@ MODELS = {
 
 @pytest.fixture
 def samples(spark):
-    rows = [(1, "a", [3, 1]), (2, "a", [1, 2]), (3, "b", [1, 1]), (4, "b", [0, 2]), (5, "b", [4, 0])]
+    rows = zip([1, 2, 3, 4, 5], "aabbb", [[3, 1], [1, 2], [1, 1], [0, 2], [4, 0]])
     return small_table(spark, rows, "sample_id bigint, label string, features array<float>")
 
 
