@@ -10,7 +10,8 @@ from sightmill.models.classifier import Classifier
 from sightmill.models.networks import Network
 from sightmill.operators.evaluation import confusion_cells
 from sightmill.operators.image_map import PNG_FILES, ImageReader
-from sightmill.operators.scoring import classify_uploads
+from sightmill.operators.images import embed_images
+from sightmill.operators.scoring import UPLOAD_KEY, classify_uploads
 from sightmill.sources.folders import labelled_files
 from sightmill.sources.upsert_table import UpsertTable
 from sightmill.storage import cached
@@ -28,19 +29,27 @@ def classify_upload_stream(
     """Keep ``current_labels``: per path, the class of its latest decodable upload.
 
     The stream's state holds each path's winner, so a batch upserts only the paths that it
-    touches and never reads the table. Undecodable uploads go to ``rejected_uploads``.
+    touches and never reads the table. A repeat cannot change a winner, so only the ids of
+    undecodable uploads are remembered; those go to ``rejected_uploads``, once.
     """
     table = current_labels(uploads.sparkSession, output)
-    classified = classify_uploads(uploads, network, model, reader)
+    classified = model.classify(embed_images(uploads, network, reader, UPLOAD_KEY))
     # An undecodable upload forms a group of its own: it is reported and displaces nothing.
     reject_id = F.when(F.col(PROBLEM).isNotNull(), F.col("upload_id")).alias("reject_id")
     latest = F.max(F.struct("modified_at", "upload_id", "predicted_label", PROBLEM)).alias("latest")
-    winners = classified.groupBy("path", reject_id).agg(latest).select("path", "latest.*")
+    # In a stream the current time is that of the batch, and is the same when a batch is repeated.
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    winners = (
+        classified.withColumn("batch_time", F.current_timestamp())
+        .groupBy("path", reject_id)
+        .agg(latest, is_new)
+        .select("path", "latest.*", "is_new")
+    )
 
     def write(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             table.upsert(accepted(batch), batch_no)
-            rejects = rejected(batch, "upload_id", "path")
+            rejects = rejected(batch.where("is_new"), "upload_id", "path")
             append_batch(rejects, f"{output}/rejected_uploads", batch_no)
 
     return StreamJob(start_stream(winners, write, output, every), table.read)
