@@ -14,7 +14,7 @@ from sightmill.common.sizing import small_table, task_count
 from sightmill.functions.arrow import from_matrix, to_matrix
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
 from sightmill.session import prepare_workers
-from sightmill.storage import fetch_file, publish_file, qualified, replace_table
+from sightmill.storage import TaskFileSystem, fetch_file, publish_file, qualified, replace_table
 
 VECTORS_PER_ARCHIVE = 8192
 
@@ -22,13 +22,16 @@ _MANIFEST_COLUMNS = "sample_id bigint, archive_name string, label string, positi
 
 
 def export_archives(
-    samples: DataFrame, output: str, vectors_per_archive: int = VECTORS_PER_ARCHIVE
+    samples: DataFrame,
+    output: str,
+    vectors_per_archive: int = VECTORS_PER_ARCHIVE,
+    file_system: TaskFileSystem = None,
 ) -> DataFrame:
     """Write valid samples to ``output/archives``, replacing an earlier export.
 
     Samples are dealt to archives by a hash of their id, so archives are of even size whatever
     the classes' sizes. Returns ``output/manifest``, which says where each sample went and stays
-    empty until all archives are in place.
+    empty until all archives are in place. Tasks write them through ``file_system``, if given.
     """
     spark = samples.sparkSession
     prepare_workers(spark)
@@ -42,7 +45,7 @@ def export_archives(
     def write_archive(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("label", "ascending"), ("sample_id", "ascending")])
         content, positions = _pack(rows)
-        publish_file(f"{folder}/{rows['archive_name'][0].as_py()}", content)
+        publish_file(f"{folder}/{rows['archive_name'][0].as_py()}", content, file_system)
         return rows.drop_columns("features").append_column("position", pa.array(positions))
 
     archive_name = _archive_name(draw_below(n_archives, DEFAULT_SEED, "sample_id"))
@@ -51,7 +54,7 @@ def export_archives(
     return replace_table(manifest, f"{output}/manifest")
 
 
-def read_export(spark: SparkSession, output: str) -> DataFrame:
+def read_export(spark: SparkSession, output: str, file_system: TaskFileSystem = None) -> DataFrame:
     """An export's manifest with each sample's ``features`` as they stand in its archive.
 
     The manifest's rows go to their archives, so no vector is shuffled.
@@ -60,7 +63,7 @@ def read_export(spark: SparkSession, output: str) -> DataFrame:
     folder = qualified(spark, f"{output}/archives")
 
     def read_archive(rows: pa.Table) -> pa.Table:
-        content = fetch_file(f"{folder}/{rows['archive_name'][0].as_py()}")
+        content = fetch_file(f"{folder}/{rows['archive_name'][0].as_py()}", file_system)
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = {name: np.load(archive.open(name)) for name in archive.namelist()}
         places = zip(rows["label"].to_pylist(), rows["position"].to_pylist())

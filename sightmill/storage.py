@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Tasks reach storage through Arrow, which does not know Spark's Hadoop credentials or endpoints.
+# Where those are needed, give a configured file system; None picks one by the path's scheme.
+TaskFileSystem = pyarrow.fs.FileSystem | None
+
 _TABLE_FILES = r"_.*|\.?part-.*|\w+=.*"
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -112,12 +116,12 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 @contextmanager
-def publishing(location: str) -> Iterator[pyarrow.NativeFile]:
+def publishing(location: str, file_system: TaskFileSystem = None) -> Iterator[pyarrow.NativeFile]:
     """A stream on which a task writes a file, given its :func:`qualified` path.
 
     The file gets its name only once it is whole, so a lost or repeated task does no harm.
     """
-    file_system, path = _locate_in_task(location)
+    file_system, path = _locate_in_task(location, file_system)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
@@ -126,33 +130,37 @@ def publishing(location: str) -> Iterator[pyarrow.NativeFile]:
     file_system.move(draft, path)
 
 
-def publish_file(location: str, content: bytes) -> None:
+def publish_file(location: str, content: bytes, file_system: TaskFileSystem = None) -> None:
     """:func:`publishing` for content that is at hand."""
-    with publishing(location) as stream:
+    with publishing(location, file_system) as stream:
         stream.write(content)
 
 
-def open_file(location: str) -> pyarrow.NativeFile:
+def open_file(location: str, file_system: TaskFileSystem = None) -> pyarrow.NativeFile:
     """Open a file from inside a task, given its :func:`qualified` path."""
-    file_system, path = _locate_in_task(location)
+    file_system, path = _locate_in_task(location, file_system)
     return file_system.open_input_file(path)
 
 
-def fetch_file(location: str) -> bytes:
+def fetch_file(location: str, file_system: TaskFileSystem = None) -> bytes:
     """The whole content of a file, as :func:`open_file` reaches it."""
-    with open_file(location) as stream:
+    with open_file(location, file_system) as stream:
         return stream.read()
 
 
 def fetch_listing(location: str) -> list[pyarrow.fs.FileInfo]:
     """What lies directly inside a folder, seen from a task, given its :func:`qualified` path."""
-    file_system, path = _locate_in_task(location)
+    file_system, path = _locate_in_task(location, None)
     return file_system.get_file_info(pyarrow.fs.FileSelector(path))
 
 
-def _locate_in_task(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def _locate_in_task(location: str, given: TaskFileSystem) -> tuple[pyarrow.fs.FileSystem, str]:
     """Python workers cannot call Hadoop, so they reach the same storage through Arrow."""
     root, path = re.fullmatch(r"([^:/]+:(?://[^/]*)?)(/.*)", location, re.DOTALL).groups()
+    if given is not None:
+        # Arrow's object stores take the bucket as the first segment of the path.
+        bucket = root.partition("//")[2] if given.type_name in ("s3", "gcs") else ""
+        return given, bucket + path
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root) + quote(path))
 
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.fs
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -126,6 +127,14 @@ def test_failed_tasks_lose_and_double_nothing(spark, handmade_dir, network, tmp_
     assert_rows(exported, brute_force.valid_samples(handmade_dir), tolerance=0)
 
 
+def test_archives_go_through_a_given_file_system(spark, handmade_dir, tmp_path):
+    elsewhere = pyarrow.fs.SubTreeFileSystem(f"{tmp_path}/elsewhere", pyarrow.fs.LocalFileSystem())
+    export_archives(inputs.valid(spark, handmade_dir), f"{tmp_path}/export", file_system=elsewhere)
+    assert not list(tmp_path.glob("export/archives/*.npz"))
+    exported = read_export(spark, f"{tmp_path}/export", elsewhere).drop("archive_name", "position")
+    assert_rows(exported, brute_force.valid_samples(handmade_dir), tolerance=0)
+
+
 @pytest.mark.parametrize(
     "query",
     [
