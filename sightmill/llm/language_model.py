@@ -10,28 +10,31 @@ before. The model stays distributed: nothing is pruned, collected or broadcast.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sightmill.functions.columns import DEFAULT_SEED
 from sightmill.llm import ngrams
 from sightmill.llm.batches import offsets_of
-from sightmill.llm.ngrams import MESSAGE_COLUMNS, SLOT_BITS, Block, Census, NgramTree
-from sightmill.llm.packing import gaps, pack, unpack
+from sightmill.llm.exchange import PARCEL_COLUMNS, Mail, Post, parcel_table
+from sightmill.llm.ngrams import Block, Census, NgramTree
+from sightmill.llm.packing import pack, unpack
 from sightmill.llm.seating import draw_tables
 from sightmill.llm.tables import store
 from sightmill.session import prepare_workers
 
 # An n-gram's seating is five numbers, each stored as its shortfall from the n-gram's count, so
-# that those seen once need no entry. As a dish it has customers and tables, and the customers that
-# the longer n-grams send for the next sweep; as a context, its restaurant's customers and tables.
-_CUSTOMERS, _TABLES, _ARRIVALS, _ALL_CUSTOMERS, _ALL_TABLES = _FIELDS = range(5)
+# that those seen once need no entry: its customers and tables as a dish, those of its restaurant
+# as a context, and the customers that the longer n-grams send it for the next sweep.
+_CUSTOMERS, _TABLES, _ALL_CUSTOMERS, _ALL_TABLES, _ARRIVALS = _FIELDS = range(5)
 
 _SCORE_COLUMNS = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
@@ -42,7 +45,7 @@ _LEAST_WEIGHT = 1e-30
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The model's settings. Predictions are averaged over ``n_samples`` sweeps after ``burn_in``."""
+    """The settings. Predictions are averaged over ``n_samples`` sweeps after ``burn_in``."""
 
     order: int = 2
     discount: float = 0.85
@@ -76,82 +79,136 @@ def score_texts(docs: DataFrame, is_training: Column, model: PitmanYor = PitmanY
     spark = docs.sparkSession
     prepare_workers(spark)
     blocks = store(ngrams.token_blocks(docs, is_training))
-    n_tokens = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+    n_blocks, n_tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
     n_shards = math.ceil(n_tokens * model.order / ngrams.TOKENS_PER_SHARD)
     n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
-    census = store(ngrams.take_census(blocks, model.order, n_shards))
-    franchise = _Franchise(model, census.agg(F.zeroifnull(F.sum("n_words"))).first()[0])
-
-    samples = _sample_seatings(blocks, census, franchise)
-    reply_columns = f"{MESSAGE_COLUMNS}, seatings binary"
-    replies = store(_meet("shard", census, samples, franchise.look_up, reply_columns))
-    scores = _meet("block", blocks, replies, franchise.score, _SCORE_COLUMNS)
+    post = Post.among(max(n_blocks, n_shards))
+    census = store(ngrams.take_census(blocks, model.order, n_shards, post))
+    franchise = _Franchise(model, census.agg(F.zeroifnull(F.sum("n_words"))).first()[0], post)
+    counts = post.deliver(census.drop("n_words"))
+    samples = _sample_seatings(blocks, counts, franchise)
+    seatings = store(_receive(census.groupBy("sender"), samples, franchise.look_up))
+    parcels = _numbered([counts, post.deliver(seatings)])
+    scores = _receive(blocks.groupBy("block"), parcels, franchise.score, _SCORE_COLUMNS)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _sample_seatings(blocks: DataFrame, census: DataFrame, franchise: "_Franchise") -> DataFrame:
-    """Every block's part of the seating after each sweep that is kept, numbered by ``sample``."""
-    opened = store(_meet("block", blocks.select("block", "content"), census, franchise.open))
-    menus, seating = opened.where(F.col("shard").isNull()), opened.where(F.col("shard").isNotNull())
-    samples = []
-    for sweep in range(franchise.model.burn_in + franchise.model.n_samples):
-        totals = seating.groupBy("shard").applyInArrow(_add_up, MESSAGE_COLUMNS)
-        numbered = menus.withColumn("sweep", F.lit(sweep))
-        seating = store(_meet("block", numbered, totals, franchise.reseat))
-        if sweep >= franchise.model.burn_in:
-            samples.append(seating.withColumn("sample", F.lit(len(samples))))
-    return reduce(DataFrame.unionByName, samples)
-
-
-def _meet(
-    key: str,
-    left: DataFrame,
-    right: DataFrame,
+def _sample_seatings(blocks: DataFrame, counts: DataFrame, franchise: "_Franchise") -> DataFrame:
+    """The blocks' parcels to the shards after each sweep that counts as a sample."""
+    model, post = franchise.model, franchise.post
+    opened = store(_receive(blocks.drop("doc_ids").groupBy("block"), counts, franchise.open))
+    menus = opened.where(F.col("stop").isNull())
+    seatings = [post.deliver(opened.where(F.col("stop").isNotNull()))]
+    for sweep in range(model.burn_in + model.n_samples):
+        by_shard = seatings[-1].groupBy("stop")
+        totals = by_shard.applyInArrow(lambda parcels: franchise.add_up(parcels), PARCEL_COLUMNS)
+        by_block = menus.withColumn("sweep", F.lit(sweep)).groupBy("sender")
+        reseated = store(_receive(by_block, post.deliver(totals), franchise.reseat))
+        seatings.append(post.deliver(reseated))
+    return _numbered(seatings[-model.n_samples :])
+
+
+def _receive(
+    groups: GroupedData,
+    parcels: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    columns: str = MESSAGE_COLUMNS,
+    columns: str = PARCEL_COLUMNS,
 ) -> DataFrame:
-    """Bring the rows of both tables for one block or shard together, and ``work`` on them."""
-    together = left.groupBy(key).cogroup(right.groupBy(key))
+    """Bring each block or shard together with its delivered parcels, and ``work`` on them."""
+    together = groups.cogroup(parcels.groupBy("stop"))
     return together.applyInArrow(lambda own, received: work(own, received), columns)
 
 
+def _numbered(deliveries: list[DataFrame]) -> DataFrame:
+    numbered = (part.withColumn("delivery", F.lit(n)) for n, part in enumerate(deliveries))
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def _open_delivery(parcels: pa.Table, number: int) -> Mail | None:
+    own = parcels.filter(pc.equal(parcels["delivery"], number))
+    return Mail.open(own) if len(own) else None
+
+
+@dataclass(frozen=True)
+class _Menu:
+    """The repeated n-grams that a block owns, which are its ``dishes``, or that those depend on."""
+
+    shards: np.ndarray
+    slots: np.ndarray
+    counts: np.ndarray
+    dishes: np.ndarray
+    tree: NgramTree
+
+    @classmethod
+    def of(cls, tree: NgramTree, census: Census) -> Self:
+        needed = census.owned.copy()
+        for _ in range(tree.length.max()):
+            needed[np.concatenate([tree.context[needed], tree.shorter[needed]])] = True
+        place, length = np.cumsum(needed) - 1, tree.length[needed]
+        return cls(
+            *(column[needed] for column in (census.shards, census.slots, census.counts)),
+            np.flatnonzero(census.owned[needed] & (length > 0)),
+            NgramTree(length, place[tree.context[needed]], place[tree.shorter[needed]]),
+        )
+
+    @classmethod
+    def unpack(cls, payload: bytes) -> Self:
+        shards, slots, counts, steps, *links = unpack(payload)
+        return cls(shards, slots, counts, steps.cumsum(), NgramTree(*links))
+
+    def pack(self) -> bytes:
+        links = self.tree.length, self.tree.context, self.tree.shorter
+        return pack(self.shards, self.slots, self.counts, np.diff(self.dishes, prepend=0), *links)
+
+    def report(self, block: int, customers: np.ndarray, tables: np.ndarray) -> Mail:
+        """What the seating of the dishes adds to that of each n-gram, for its shard."""
+        dishes, contexts = self.dishes, self.tree.context[self.dishes]
+        fewer_customers, fewer_tables = self.counts[dishes] - [customers, tables]
+        additions = {
+            _CUSTOMERS: (dishes, fewer_customers),
+            _TABLES: (dishes, fewer_tables),
+            _ALL_CUSTOMERS: (contexts, fewer_customers),
+            _ALL_TABLES: (contexts, fewer_tables),
+            _ARRIVALS: (self.tree.shorter[dishes], fewer_tables),
+        }
+        fields = (_sum_by(*additions[field], len(self.slots)) for field in _FIELDS)
+        return Mail.about(self.slots, block, self.shards, *fields)
+
+
 @dataclass(frozen=True)
 class _Franchise:
     """The work on one block or shard of all the restaurants."""
 
     model: PitmanYor
     n_words: int
+    post: Post
 
-    def open(self, blocks: pa.Table, replies: pa.Table) -> pa.Table:
-        """A block's first seating, and without a shard its menu: what it owns and depends on."""
-        number, census = blocks["block"][0].as_py(), Census.read(replies)
-        full = Block.read(blocks["content"][0].as_py(), self.model.order).tree
-        repeats = census.counts > 1
-        owned = np.zeros(len(repeats), bool)
-        owned[repeats] = census.owned
-        needed = owned.copy()
-        for _ in range(self.model.order):
-            needed[np.concatenate([full.context[needed], full.shorter[needed]])] = True
-        place = np.cumsum(needed) - 1
-        context, shorter = place[full.context[needed]], place[full.shorter[needed]]
-        tree = NgramTree(full.length[needed], context, shorter)
-        ids, counts = census.ids[needed[repeats]], census.counts[needed]
-        owned = owned[needed] & (tree.length > 0)
-        menu = pack(gaps(ids), counts, owned, tree.length, tree.context, tree.shorter)
+    def open(self, blocks: pa.Table, parcels: pa.Table) -> pa.Table:
+        """A block's first seating, and its menu as a parcel that goes nowhere."""
+        number = blocks["block"][0].as_py()
+        block = Block.read(blocks["content"][0].as_py(), self.model.order)
+        menu = _Menu.of(block.tree, Census.read(Mail.open(parcels)))
+        customers = menu.counts[menu.dishes]
         # Tables grow as this power of the customers, which is a good place to start from.
-        tables = np.rint(counts[owned] ** self.model.discount)
-        seating = _publish(number, ids, counts, tree, np.flatnonzero(owned), counts[owned], tables)
-        return ngrams.messages([(number, None, menu), *seating])
-
-    def reseat(self, menus: pa.Table, totals: pa.Table) -> pa.Table:
+        first = menu.report(number, customers, np.rint(customers**self.model.discount))
+        kept = parcel_table([(number, None, menu.pack())])
+        return pa.concat_tables([kept, self.post.send(first)])
+
+    def add_up(self, parcels: pa.Table) -> pa.Table:
+        """A shard's reply to each block: the sums over all blocks for the n-grams on its menu."""
+        reports = Mail.open(parcels)
+        slots = reports.keys()
+        totals = (_sum_by(slots, field)[slots] for field in reports.columns[1:])
+        return self.post.send(reports.reply(*totals))
+
+    def reseat(self, menus: pa.Table, parcels: pa.Table) -> pa.Table:
         """One Gibbs sweep over the dishes that a block owns."""
-        if not len(totals):
-            return ngrams.messages([])
-        (menu,), model = menus.to_pylist(), self.model
-        steps, counts, owned, *links = unpack(menu["payload"])
-        tree, dishes = NgramTree(*links), np.flatnonzero(owned)
-        seating = counts - np.hstack([part for _, part in ngrams.read_messages(totals, "shard")])
-        random = np.random.default_rng([model.seed, menu["sweep"], menu["block"]])
+        if not len(parcels):
+            return parcel_table([])
+        (row,), model = menus.to_pylist(), self.model
+        menu = _Menu.unpack(row["payload"])
+        tree, dishes, seating = menu.tree, menu.dishes, menu.counts - Mail.open(parcels).columns
+        random = np.random.default_rng([model.seed, row["sweep"], row["sender"]])
 
         # Given a draw of the parent's probability of a dish, its restaurants are independent.
         parents = tree.shorter[dishes]
@@ -165,31 +222,27 @@ class _Franchise:
         opening = (model.strength + model.discount * other_tables) * base
         growth = model.discount * base
         tables = draw_tables(customers, tables, opening, growth, model.discount, random)
-        return ngrams.messages(
-            _publish(menu["block"], steps.cumsum(), counts, tree, dishes, customers, tables)
-        )
-
-    def look_up(self, census: pa.Table, samples: pa.Table) -> pa.Table:
-        """A shard's census, with the sampled ``seatings`` of each block's repeated n-grams."""
-        asked = [unpack(reply)[1].cumsum() for reply in census["payload"].to_pylist()]
-        n_slots = 1 + max(slots.max(initial=0) for slots in asked)
-        totals = np.zeros((self.model.n_samples, len(_FIELDS), n_slots), np.int64)
-        for sample, payload in zip(samples["sample"].to_pylist(), samples["payload"].to_pylist()):
-            steps, *fields = unpack(payload)
-            totals[sample][:, steps.cumsum()] += fields
-        # Predictions do not use the arrivals, and zeros take no room.
-        totals[:, _ARRIVALS] = 0
-        seatings = [pack(*totals.reshape(-1, n_slots)[:, slots]) for slots in asked]
-        return census.drop_columns("n_words").append_column("seatings", pa.array(seatings))
-
-    def score(self, blocks: pa.Table, replies: pa.Table) -> pa.Table:
-        """The scores of a block's documents."""
+        return self.post.send(menu.report(row["sender"], customers, tables))
+
+    def look_up(self, sent: pa.Table, parcels: pa.Table) -> pa.Table:
+        """For each block in a shard's census, the sampled seatings of its repeated n-grams."""
+        letters = Mail.open(sent)
+        census, fields = Census.read(letters), []
+        asked, n_slots = census.slots[census.counts > 1], census.slots.max() + 1
+        for sample in range(self.model.n_samples):
+            reports = _open_delivery(parcels, sample)
+            slots = reports.keys() if reports else asked[:0]
+            additions = reports.columns[1:][:_ARRIVALS] if reports else [slots] * _ARRIVALS
+            fields += [_sum_by(slots, addition, n_slots)[asked] for addition in additions]
+        return self.post.send(letters.only(census.counts > 1).holding(*fields))
+
+    def score(self, blocks: pa.Table, parcels: pa.Table) -> pa.Table:
+        """The scores of a block's documents, from its census and then its seatings."""
         block = Block.read(blocks["content"][0].as_py(), self.model.order)
-        counts, tree = Census.read(replies).counts, block.tree
-        seatings = replies.sort_by("shard")["seatings"].to_pylist()
+        counts, tree = Census.read(_open_delivery(parcels, 0)).counts, block.tree
         repeated, probability = np.flatnonzero(counts > 1), np.zeros(len(counts))
-        for sample in np.split(np.hstack([unpack(s) for s in seatings]), self.model.n_samples):
-            seating = np.tile(counts, (len(_FIELDS), 1))
+        for sample in np.split(np.array(_open_delivery(parcels, 1).columns), self.model.n_samples):
+            seating = np.tile(counts, (len(sample), 1))
             seating[:, repeated] -= sample
             probability += self.predict(tree, seating) / self.model.n_samples
 
@@ -224,39 +277,5 @@ class _Franchise:
         return probability
 
 
-def _publish(
-    block: int,
-    ids: np.ndarray,
-    counts: np.ndarray,
-    tree: NgramTree,
-    dishes: np.ndarray,
-    customers: np.ndarray,
-    tables: np.ndarray,
-) -> Iterator[tuple[int, int, bytes]]:
-    """Messages with what a block's ``dishes`` add to the seating of each n-gram on its menu."""
-    fewer_customers, fewer_tables = counts[dishes] - customers, counts[dishes] - tables
-    additions = {
-        _CUSTOMERS: (dishes, fewer_customers),
-        _TABLES: (dishes, fewer_tables),
-        _ARRIVALS: (tree.shorter[dishes], fewer_tables),
-        _ALL_CUSTOMERS: (tree.context[dishes], fewer_customers),
-        _ALL_TABLES: (tree.context[dishes], fewer_tables),
-    }
-    fields = np.array([np.bincount(*additions[field], len(ids)) for field in _FIELDS], np.int64)
-    shards, starts, lengths = np.unique(ids >> SLOT_BITS, return_index=True, return_counts=True)
-    for shard, start, stop in zip(shards.tolist(), starts, starts + lengths):
-        slots = ids[start:stop] - (shard << SLOT_BITS)
-        yield block, shard, pack(gaps(slots), *fields[:, start:stop])
-
-
-def _add_up(seating: pa.Table) -> pa.Table:
-    """A shard's reply to each block: the sums over all blocks for the n-grams on its menu."""
-    parts = [
-        (block, steps.cumsum(), fields)
-        for block, (steps, *fields) in ngrams.read_messages(seating, "block")
-    ]
-    totals = np.zeros((len(_FIELDS), 1 + max(slots[-1] for _, slots, _ in parts)), np.int64)
-    for _, slots, fields in parts:
-        totals[:, slots] += fields
-    shard = seating["shard"][0].as_py()
-    return ngrams.messages((block, shard, pack(*totals[:, slots])) for block, slots, _ in parts)
+def _sum_by(places: np.ndarray, values: np.ndarray, n_places: int = 0) -> np.ndarray:
+    return np.bincount(places, values, n_places).astype(np.int64)

@@ -1,7 +1,7 @@
 """A corpus as blocks of tokens, and exact counts of all its n-grams.
 
-Blocks and the shards of the n-gram table exchange packed arrays, one message per block and shard.
-A block names each distinct n-gram once, so a very frequent one weighs no more than any other.
+Each block reports its distinct n-grams to the shards of the n-gram table, which add them up and
+reply. A block names an n-gram once, so a very frequent one weighs no more than any other.
 Blocks and shards keep their size as the corpus grows; only their number follows it.
 """
 
@@ -16,19 +16,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 
 from sightmill.llm.batches import offsets_of, rebatch
-from sightmill.llm.packing import gaps, pack, unpack
+from sightmill.llm.exchange import PARCEL_COLUMNS, Mail, Post
+from sightmill.llm.packing import pack, unpack
 from sightmill.llm.words import Words, extend_hashes, hash_strings, text_of
 
 BLOCK_BYTES = 6 * 2**20
 TOKENS_PER_SHARD = 2**21
 MAX_ORDER = 7
 
-MESSAGE_COLUMNS = "block bigint, shard bigint, payload binary"
-
 # The key of an n-gram is a hash below 2**63 whose lowest bits hold its length.
 _KEY_BITS = 63
-# A repeated n-gram also has a dense id: its shard, then its slot among that shard's repeated ones.
-SLOT_BITS = 32
 
 
 def token_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -115,80 +112,62 @@ class Block:
 
 @dataclass(frozen=True)
 class Census:
-    """What the shards know of a block's n-grams: corpus counts, and ids for the repeated ones.
+    """The shards' answers on a run of n-grams: their corpus counts, and where they are kept.
 
-    Each repeated n-gram is ``owned`` by exactly one of the blocks that hold it.
+    A repeated n-gram has a slot of its own in its shard, and is ``owned`` by exactly one of the
+    blocks that hold it.
     """
 
     counts: np.ndarray
-    ids: np.ndarray
+    shards: np.ndarray
+    slots: np.ndarray
     owned: np.ndarray
 
     @classmethod
-    def read(cls, replies: pa.Table) -> Self:
-        """Join one block's rows of :func:`take_census`."""
-        parts = [
-            (counts, (shard << SLOT_BITS) + steps.cumsum(), owned.astype(bool))
-            for shard, (counts, steps, owned) in read_messages(replies, "shard")
-        ]
-        return cls(*map(np.concatenate, zip(*parts)))
+    def read(cls, mail: Mail) -> Self:
+        """Read letters of :func:`take_census`. Those to one block are in the order of its keys."""
+        _, counts, owned = mail.columns
+        return cls(counts, np.repeat(mail.senders, mail.lengths), mail.keys(), owned.astype(bool))
 
 
-def take_census(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """Each shard's reply to each block; the column ``n_words`` sums to the training vocabulary."""
-    bounds = np.arange(n_shards) * ((2**_KEY_BITS - 1) // n_shards)
+def take_census(blocks: DataFrame, order: int, n_shards: int, post: Post) -> DataFrame:
+    """The shards' replies to the blocks, as sent; ``n_words`` sums to the training vocabulary."""
+    keys_per_shard = 2 ** (_KEY_BITS - 1) // n_shards + 1
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, content in zip(batch["block"].to_pylist(), batch["content"]):
                 block = Block.read(content.as_py(), order)
-                cuts = np.searchsorted(block.keys, bounds[1:])
-                parts = zip(np.split(block.keys, cuts), np.split(block.own_counts(), cuts))
-                yield from messages(
-                    (number, shard, pack(gaps(keys), counts))
-                    for shard, (keys, counts) in enumerate(parts)
-                    if len(keys)
-                ).to_batches()
-
-    reports = blocks.select("block", "content").mapInArrow(report, MESSAGE_COLUMNS)
-    return reports.groupBy("shard").applyInArrow(_count, f"{MESSAGE_COLUMNS}, n_words bigint")
-
-
-def messages(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
-    """A table with the ``MESSAGE_COLUMNS``."""
-    fields = pa.struct({"block": pa.int64(), "shard": pa.int64(), "payload": pa.binary()})
-    return pa.Table.from_struct_array(pa.array(list(rows), fields))
+                shards = (block.keys >> 1) // keys_per_shard
+                mail = Mail.about(block.keys, number, shards, block.own_counts())
+                yield from post.send(mail).to_batches()
 
+    def answer(reports: pa.Table) -> pa.Table:
+        reply, n_words = _count(Mail.open(reports))
+        parcels = post.send(reply)
+        return parcels.append_column("n_words", pa.array([n_words] + [0] * (len(parcels) - 1)))
 
-def read_messages(table: pa.Table, sender: str) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The sender and the arrays of each message, in the order of the senders."""
-    table = table.sort_by(sender)
-    return zip(table[sender].to_pylist(), map(unpack, table["payload"].to_pylist()))
+    reports = post.deliver(blocks.select("block", "content").mapInArrow(report, PARCEL_COLUMNS))
+    return reports.groupBy("stop").applyInArrow(answer, f"{PARCEL_COLUMNS}, n_words bigint")
 
 
-def _count(reports: pa.Table) -> pa.Table:
-    received = list(read_messages(reports, "block"))
-    keys = np.concatenate([steps.cumsum() for _, (steps, _) in received])
+def _count(reports: Mail) -> tuple[Mail, int]:
+    """A shard's replies, and how many of its n-grams are single words seen in training."""
+    keys = reports.keys()
     by_key = np.argsort(keys)
     keys = keys[by_key]
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
     keys, n_holders = keys[starts], np.diff(starts, append=len(by_key))
-    counts = np.add.reduceat(np.concatenate([own for _, (_, own) in received])[by_key], starts)
-    slots = np.cumsum(counts > 1) - 1
-    owns = np.zeros(len(by_key), bool)
-    owns[by_key[starts + keys // (MAX_ORDER + 1) % n_holders]] = True
-    ngram = np.empty(len(by_key), np.int32)
-    ngram[by_key] = np.repeat(np.arange(len(keys), dtype=np.int32), n_holders)
-
-    shard, replies = reports["shard"][0].as_py(), []
-    cuts = np.cumsum([len(steps) for _, (steps, _) in received])[:-1]
-    for (block, _), asked, owned in zip(received, np.split(ngram, cuts), np.split(owns, cuts)):
-        repeats = counts[asked] > 1
-        reply = pack(counts[asked], gaps(slots[asked[repeats]]), owned[repeats])
-        replies.append((block, shard, reply))
-    n_words = np.zeros(len(replies), np.int64)
-    n_words[0] = np.count_nonzero(counts[keys & MAX_ORDER == 1])
-    return messages(replies).append_column("n_words", pa.array(n_words))
+    counts = np.add.reduceat(reports.columns[1][by_key], starts)
+    ngram = np.empty(len(by_key), np.int64)
+    ngram[by_key] = np.repeat(np.arange(len(keys)), n_holders)
+
+    blocks = np.repeat(reports.senders, reports.lengths)
+    lots = extend_hashes(keys[ngram].view(np.uint64), blocks.view(np.uint64))
+    owns = (lots == np.minimum.reduceat(lots[by_key], starts)[ngram]) & (counts[ngram] > 1)
+    slots = reports.steps_of(np.cumsum(counts > 1)[ngram])
+    n_words = int(np.count_nonzero(counts[keys & MAX_ORDER == 1]))
+    return reports.reply(slots, counts[ngram], owns), n_words
 
 
 def _as_keys(hashes: np.ndarray, length: int) -> np.ndarray:

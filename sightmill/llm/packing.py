@@ -35,8 +35,3 @@ def unpack(packed: bytes) -> list[np.ndarray]:
         planes, body = body[: length * width].reshape(width, length), body[length * width :]
         arrays.append(np.stack(list(planes), axis=1).ravel().view(f"<u{width}").astype(np.int64))
     return arrays
-
-
-def gaps(ascending: np.ndarray) -> np.ndarray:
-    """The steps of an ascending array, which pack smaller; ``cumsum`` restores it."""
-    return np.diff(ascending, prepend=ascending.dtype.type(0))
