@@ -6,7 +6,7 @@ each document to the child of its token under each of them. Similar documents ar
 together, and dissimilar ones part quickly. A small node is compared exhaustively, by sketches and
 then on the full sets.
 
-A large group of near copies never parts, so large nodes are probed against a pivot before they
+A large group of near copies never parts, so large nodes are probed against pivots before they
 branch. Documents that this already connects need no comparison with each other: a node is small
 once few of its documents lie outside its largest known group. Comparisons run in cells of bounded
 size, which return a spanning forest and never all their pairs.
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.common.joins import Lookup
-from sightmill.functions.columns import DEFAULT_SEED, draw_below, draw_uniform
+from sightmill.functions.columns import DEFAULT_SEED, draw_below, draw_uniform, sum_where
 from sightmill.llm.batches import add_computed
 from sightmill.llm.components import connected_components, least_connected
 from sightmill.llm.shingles import N_MINHASHES, ShingleSets
@@ -36,6 +36,7 @@ from sightmill.llm.words import text_of
 _SHINGLES_PER_WEIGHT = 2000
 # The part of the allowed misses that the sketch comparison may cause.
 _SKETCH_MISS_SHARE = 0.002
+_N_PIVOTS = 16
 _MEMBER = ["node", "doc_id", "weight", "group"]
 
 
@@ -152,7 +153,8 @@ class _Join:
         if (crowded := members.where(is_crowded)).count():
             found.append(groups := connected_components(self._probe(crowded)))
             grouped = crowded.join(groups.hint("merge"), "doc_id", "left")
-            leaves += self._descend(grouped.withColumn("group", F.coalesce("parent", "doc_id")))
+            small = self._descend(grouped.withColumn("group", F.coalesce("parent", "doc_id")))
+            leaves.append(_pool(reduce(DataFrame.unionByName, small)))
         is_outside = F.col("group") != F.col("largest")
         cells = self._cells(reduce(DataFrame.unionByName, leaves), is_outside, F.col("outside"))
         return reduce(DataFrame.unionByName, found, self._compare(cells))
@@ -179,21 +181,25 @@ class _Join:
 
     def _weigh_nodes(self, members: DataFrame) -> DataFrame:
         """The members of nodes with several groups, with the node's ``total`` weight, its
-        ``largest`` group, the weight ``outside`` that group, and a random member as ``pivot``."""
+        ``largest`` group, and the weight ``outside`` that group."""
         members = members.select(*_MEMBER)
         by_group = members.groupBy("node", "group").agg(F.sum("weight").alias("weight"))
-        order = F.xxhash64("node", "group")
+        tie_break = draw_uniform(self.paths.seed, "group")
         nodes = by_group.groupBy("node").agg(
             F.sum("weight").alias("total"),
             (F.sum("weight") - F.max("weight")).alias("outside"),
-            F.max_by("group", F.col("weight") + order / 2.0**65).alias("largest"),
-            F.max_by("group", order).alias("pivot"),
+            F.max_by("group", F.col("weight") + tie_break).alias("largest"),
         )
         return store(members.join(store(nodes.where("outside > 0")).hint("merge"), "node"))
 
     def _probe(self, members: DataFrame) -> DataFrame:
-        """Links within each chunk of a node, and between all its chunks and its pivot."""
-        return self._compare(self._cells(members, F.col("doc_id") == F.col("pivot"), F.lit(1)))
+        """Links within each chunk of a node, and between all its chunks and a few pivots.
+
+        Nodes with much the same members pick the same pivots, so that their trials coincide.
+        """
+        lot = draw_uniform(self.paths.seed, "doc_id") * F.col("total")
+        is_pivot = lot < _N_PIVOTS * F.col("weight")
+        return self._compare(self._cells(members, is_pivot, active_weight=F.lit(1)))
 
     def _cells(self, members: DataFrame, is_active: Column, active_weight: Column) -> DataFrame:
         """Copy members into cells, such that each active one meets every other of its node.
@@ -208,7 +214,8 @@ class _Join:
 
         n_active, n_passive = n_chunks(active_weight), n_chunks(F.col("total") - active_weight)
         fits, lot = F.col("total") <= 2 * self.paths.chunk_size, F.xxhash64("doc_id")
-        chunk = F.when(is_active, F.pmod(lot, n_active)).otherwise(n_active + F.pmod(lot, n_passive))
+        passive_chunk = n_active + F.pmod(lot, n_passive)
+        chunk = F.when(is_active, F.pmod(lot, n_active)).otherwise(passive_chunk)
         last_partner = n_active - 1 + F.when(is_active, n_passive).otherwise(0)
         partners = F.array_remove(F.sequence(F.lit(0), last_partner), chunk)
         copies = members.select(
@@ -234,7 +241,8 @@ class _Join:
                 yield pa.concat_batches([_confirmed_links(batch[run], paths) for run in runs])
 
         sketched = _in_runs(self._with_minhashes(cells), "cell")
-        suspects = store(sketched.mapInArrow(find_suspects, "trial bigint, doc_id bigint").distinct())
+        named = sketched.mapInArrow(find_suspects, "trial bigint, doc_id bigint")
+        suspects = store(named.distinct())
         wanted = Lookup(suspects.select("doc_id").distinct(), "doc_id").attach_unique(self.texts)
         trials = suspects.join(wanted.distinct().hint("merge"), "doc_id")
         return _in_runs(trials, "trial").mapInArrow(confirm, "doc_id bigint, parent bigint")
@@ -243,6 +251,31 @@ class _Join:
         return members.join(self.originals.select("doc_id", "minhashes").hint("merge"), "doc_id")
 
 
+def _pool(leaves: DataFrame) -> DataFrame:
+    """Make one node of all leaves with the same largest group, if that takes fewer comparisons.
+
+    Every tree gathers much the same documents around a large group of near copies.
+    """
+    pools = (
+        leaves.groupBy("largest", "doc_id", "group", "weight")
+        .agg(F.sum(F.col("outside").cast("double")).alias("partners"))
+        .groupBy("largest")
+        .agg(
+            F.sum("weight").alias("pool_total"),
+            sum_where(F.col("group") != F.col("largest"), "weight").alias("pool_outside"),
+            F.sum(F.col("weight") * F.col("partners")).alias("cost_apart"),
+        )
+        .where(F.col("pool_outside") < F.col("cost_apart") / F.col("pool_total"))
+    )
+    pooled = {
+        "node": F.nvl2("pool_total", F.xxhash64("largest"), "node"),
+        "total": F.coalesce("pool_total", "total"),
+        "outside": F.coalesce("pool_outside", "outside"),
+    }
+    members = leaves.join(store(pools).hint("merge"), "largest", "left").withColumns(pooled)
+    return members.select(*_MEMBER, "total", "outside", "largest").distinct()
+
+
 def _suspects(batch: pa.RecordBatch, cells: list[slice], min_agreement: int) -> pa.RecordBatch:
     """The documents that sketches connect within each cell, with the ``trial`` that decides.
 
