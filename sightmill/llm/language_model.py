@@ -28,7 +28,7 @@ from sightmill.llm.exchange import PARCEL_COLUMNS, Mail, Post, parcel_table
 from sightmill.llm.ngrams import Block, Census, NgramTree
 from sightmill.llm.packing import pack, unpack
 from sightmill.llm.seating import draw_tables
-from sightmill.llm.tables import store
+from sightmill.llm.tables import store, temporary_store
 from sightmill.session import prepare_workers
 
 # An n-gram's seating is five numbers, each stored as its shortfall from the n-gram's count, so
@@ -83,27 +83,33 @@ def score_texts(docs: DataFrame, is_training: Column, model: PitmanYor = PitmanY
     n_shards = math.ceil(n_tokens * model.order / ngrams.TOKENS_PER_SHARD)
     n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
     post = Post.among(max(n_blocks, n_shards))
-    census = store(ngrams.take_census(blocks, model.order, n_shards, post))
-    franchise = _Franchise(model, census.agg(F.zeroifnull(F.sum("n_words"))).first()[0], post)
-    counts = post.deliver(census.drop("n_words"))
-    samples = _sample_seatings(blocks, counts, franchise)
-    seatings = store(_receive(census.groupBy("sender"), samples, franchise.look_up))
+    with temporary_store(spark) as keep:
+        census = store(ngrams.take_census(blocks, model.order, n_shards, post))
+        franchise = _Franchise(model, census.agg(F.zeroifnull(F.sum("n_words"))).first()[0], post)
+        counts = post.deliver(census.drop("n_words"))
+        samples = _sample_seatings(blocks, counts, franchise, keep)
+        seatings = store(_receive(census.groupBy("sender"), samples, franchise.look_up))
     parcels = _numbered([counts, post.deliver(seatings)])
     scores = _receive(blocks.groupBy("block"), parcels, franchise.score, _SCORE_COLUMNS)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _sample_seatings(blocks: DataFrame, counts: DataFrame, franchise: "_Franchise") -> DataFrame:
+def _sample_seatings(
+    blocks: DataFrame,
+    counts: DataFrame,
+    franchise: "_Franchise",
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """The blocks' parcels to the shards after each sweep that counts as a sample."""
     model, post = franchise.model, franchise.post
-    opened = store(_receive(blocks.drop("doc_ids").groupBy("block"), counts, franchise.open))
+    opened = keep(_receive(blocks.drop("doc_ids").groupBy("block"), counts, franchise.open))
     menus = opened.where(F.col("stop").isNull())
     seatings = [post.deliver(opened.where(F.col("stop").isNotNull()))]
     for sweep in range(model.burn_in + model.n_samples):
         by_shard = seatings[-1].groupBy("stop")
         totals = by_shard.applyInArrow(lambda parcels: franchise.add_up(parcels), PARCEL_COLUMNS)
         by_block = menus.withColumn("sweep", F.lit(sweep)).groupBy("sender")
-        reseated = store(_receive(by_block, post.deliver(totals), franchise.reseat))
+        reseated = keep(_receive(by_block, post.deliver(totals), franchise.reseat))
         seatings.append(post.deliver(reseated))
     return _numbered(seatings[-model.n_samples :])
 

@@ -1,5 +1,8 @@
 """The corpus tables, and the storing of intermediate results."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sightmill.sources.tables import table_path
@@ -33,10 +36,28 @@ def store(table: DataFrame) -> DataFrame:
     Those would otherwise stay until a garbage collection, and pile up in a job of many steps.
     """
     settings = table.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    before = settings.get(_SHUFFLE_CLEANUP, None)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         # A DataFrame reads the setting when it is created.
         return materialize(table.select("*"))
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            settings.unset(_SHUFFLE_CLEANUP)
+        else:
+            settings.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def temporary_store(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`store` that removes the checkpoints it has made when the block ends."""
+    made = []
+
+    def store_for_now(table: DataFrame) -> DataFrame:
+        stored = store(table)
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        return stored
+
+    yield store_for_now
+    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
