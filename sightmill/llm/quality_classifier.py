@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sightmill.llm.batches import add_computed
 from sightmill.llm.factorisation import FactorisationMachine
-from sightmill.llm.sparse import SparseRows, collect_features, sample_cutoff, with_labels
+from sightmill.llm.sparse import SparseRows, collect_features, label_lookup, sample_cutoff
 from sightmill.llm.words import Words, extend_hashes, text_of
 
 N_WORD_BUCKETS = 2**16
@@ -46,7 +46,7 @@ class QualityClassifier:
         """
         inputs = _inputs(metadata)
         columns = [column.alias(name) for name, column in inputs.items()]
-        labelled = with_labels(docs.select("doc_id", *columns), labels)
+        labelled = label_lookup(labels).attach_unique(docs.select("doc_id", *columns))
         labelled = labelled.withColumn("lot", F.xxhash64("doc_id"))
         sample = labelled.where(sample_cutoff(labelled, max_training_rows))
         rows, targets = collect_features(sample, _features, list(inputs), F.col("label"))

@@ -52,11 +52,10 @@ class SparseRows:
         return np.add.reduceat(terms, self.offsets[:-1], axis=-1)
 
 
-def with_labels(docs: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``label``: the mean of the labels, nulls aside, that ``labels`` has for a ``doc_id``."""
+def label_lookup(labels: DataFrame) -> Lookup:
+    """One ``label`` per ``doc_id``: the mean of those that ``labels`` has for it, nulls aside."""
     known = labels.select("doc_id", F.col("label").cast("double")).dropna()
-    means = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    return Lookup(means, "doc_id").attach_unique(docs, how)
+    return Lookup(known.groupBy("doc_id").agg(F.avg("label").alias("label")), "doc_id")
 
 
 def sample_cutoff(keys: DataFrame, max_rows: int) -> Column:

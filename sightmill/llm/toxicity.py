@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightmill.common.joins import Lookup
 from sightmill.common.sizing import collect_at_most, small_table
 from sightmill.llm.batches import add_computed
 from sightmill.llm.factorisation import FactorisationMachine
 from sightmill.llm.label_model import LabelModel
-from sightmill.llm.sparse import SparseRows, collect_features, sample_cutoff, with_labels
+from sightmill.llm.sparse import SparseRows, collect_features, label_lookup, sample_cutoff
 from sightmill.llm.tables import store
 from sightmill.llm.voters import LEXICONS, PATTERNS, Lexicon, Panel, Terms, learn_lexicons
 from sightmill.llm.words import text_of
@@ -60,11 +61,11 @@ class ToxicityClassifier:
             labels = small_table(spark, [], "doc_id bigint, label double")
         texts = docs.select("doc_id", text_of().alias("text"))
         texts = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
-        labelled = with_labels(texts, labels, "left").withColumn("label", F.round("label"))
+        known = label_lookup(labels)
         given = {name: Lexicon.of_words(words) for name, words in lexicons.items()}
-        panel = Panel(learn_lexicons(labelled.where(F.col("label").isNotNull())) | given, patterns)
+        panel = Panel(learn_lexicons(known.attach_unique(texts)) | given, patterns)
 
-        label_model, ballots = _fit_label_model(store(_cast_votes(labelled, panel)), panel)
+        label_model, ballots = _fit_label_model(store(_cast_votes(texts, known, panel)), panel)
         picked = _pick_balanced(ballots, max_training_rows)
         rows, targets, importance = collect_features(
             texts.join(F.broadcast(picked), "lot"),
@@ -95,15 +96,16 @@ class ToxicityClassifier:
         return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _cast_votes(labelled: DataFrame, panel: Panel) -> DataFrame:
+def _cast_votes(texts: DataFrame, known: Lookup, panel: Panel) -> DataFrame:
     """Each row's ``lot``, its ``votes`` as bits, and its ``label``, which is NaN if unknown."""
 
     def vote(batch: pa.RecordBatch) -> dict:
         votes, _ = panel.vote(batch["text"], Terms.of(batch["text"]))
         return {"votes": [row.tobytes() for row in np.packbits(votes, axis=1)]}
 
-    voted = add_computed(labelled, vote, "votes binary", text=F.col("text"))
-    return voted.select("lot", "votes", F.coalesce("label", F.lit(np.nan)).alias("label"))
+    voted = add_computed(texts, vote, "votes binary", text=F.col("text")).drop("text")
+    label = F.coalesce(F.round("label"), F.lit(np.nan)).alias("label")
+    return known.attach_unique(voted, "left").select("lot", "votes", label)
 
 
 def _fit_label_model(ballots: DataFrame, panel: Panel) -> tuple[LabelModel, DataFrame]:
