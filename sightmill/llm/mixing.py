@@ -32,7 +32,7 @@ _MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-6
 _TICKET_BITS = 50
 _BITS_PER_PASS = 10
-# So many tickets after a source's cutoff are tried one by one, to fill what is left of its target.
+# So many tickets around the first that does not fit are weighed one by one, to meet the target.
 _LAST_TICKETS = 256
 
 
@@ -48,11 +48,13 @@ class _Plan:
     spare: float = 0.0
     cutoff: int = 0
     winners: list[int] = field(default_factory=list)
+    # Enough tickets to pick those further winners from lie below this one.
+    horizon: int = 2**_TICKET_BITS
 
 
 _PLAN_COLUMNS = (
     "source string, source_size bigint, target double, tilt double, spare double, cutoff bigint,"
-    " winners array<bigint>"
+    " winners array<bigint>, horizon bigint"
 )
 
 
@@ -173,58 +175,85 @@ def _issue_tickets(
 
 
 def _find_cutoffs(tickets: DataFrame, plans: Mapping[Source, _Plan]) -> None:
-    """Move each cutoff close to the first ticket that no longer fits, by ever finer histograms."""
+    """Set each cutoff shortly before the first ticket that does not fit, by finer histograms."""
     unsettled = dict(plans)
-    up_to_here = Window.partitionBy("source").orderBy("bucket")
     for shift in range(_TICKET_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
         if not unsettled:
             return
-        bucket = F.shiftright(F.col("ticket") - F.col("plan.cutoff"), shift)
-        first_too_much = (
-            _with_plans(tickets, unsettled)
-            .where(bucket.between(0, 2**_BITS_PER_PASS - 1))
-            .groupBy("source", "plan.spare", bucket.alias("bucket"))
-            .agg(F.sum("words").alias("words"), F.count("*").alias("n_tickets"))
-            .withColumn("reached", F.sum("words").over(up_to_here))
-            .where(F.col("reached") > F.col("spare"))
-            .groupBy("source")
-            .agg(F.min(F.struct("bucket", F.col("reached") - F.col("words"), "n_tickets")))
-        )
-        found = dict(first_too_much.collect())
+        edges = _overflowing_buckets(_with_plans(tickets, unsettled), shift)
+        found = {row.source: row for row in edges.collect()}
         for source, plan in list(unsettled.items()):
-            number, words_before, n_tickets = found.get(source, (2**_BITS_PER_PASS, 0, 0))
-            plan.cutoff += number << shift
-            plan.spare -= words_before
-            if n_tickets <= _LAST_TICKETS // 2:
+            if source not in found:
+                unsettled.pop(source).cutoff = 2**_TICKET_BITS
+                continue
+            _, start, earlier, end = found[source]
+            if end is not None:
+                plan.horizon = plan.cutoff + (end << shift)
+            if start.n_tickets <= _LAST_TICKETS // 2:
+                start = earlier
                 del unsettled[source]
+            plan.cutoff += start.bucket << shift
+            plan.spare -= start.words_before
+
+
+def _overflowing_buckets(planned: DataFrame, shift: int) -> DataFrame:
+    """Per source: the first bucket that does not fit, an earlier one, and a later one's number."""
+    bucket = F.shiftright(F.col("ticket") - F.col("plan.cutoff"), shift)
+    by_source = Window.partitionBy("source")
+    before = by_source.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    overflows = F.col("words_before") + F.col("words") > F.col("spare")
+    place, summary = F.col("place"), F.struct("bucket", "words_before", "n_tickets")
+    return (
+        planned.where(bucket.between(0, 2**_BITS_PER_PASS - 1))
+        .groupBy("source", "plan.spare", bucket.alias("bucket"))
+        .agg(F.sum("words").alias("words"), F.count("*").alias("n_tickets"))
+        .withColumn("words_before", F.zeroifnull(F.sum("words").over(before)))
+        .withColumn("place", F.zeroifnull(F.sum("n_tickets").over(before)))
+        .withColumn("place", place - F.min(F.when(overflows, place)).over(by_source))
+        .where(place.isNotNull())
+        .groupBy("source")
+        .agg(
+            F.min(F.when(place >= 0, summary)),
+            F.min(F.when(place >= -_LAST_TICKETS // 4, summary)),
+            F.min(F.when(place >= _LAST_TICKETS, F.col("bucket"))),
+        )
+    )
 
 
 def _pick_last_winners(tickets: DataFrame, plans: Mapping[Source, _Plan]) -> None:
-    """After the cutoff, take each ticket that still fits, then the least other if it helps."""
-
-    def offer(state: Column, entry: Column) -> Column:
-        winners = F.array_append(state["winners"], entry["ticket"])
-        taken = record_of(spare=state["spare"] - entry["words"], winners=winners)
-        return F.when(entry["words"] <= state["spare"], taken).otherwise(state)
-
-    def finish(state: Column) -> Column:
-        others = F.filter("entries", lambda e: ~F.array_contains(state["winners"], e["ticket"]))
-        least = F.array_min(F.transform(others, lambda e: F.array(e["words"], e["ticket"])))
-        one_more = F.array_append(state["winners"], least[1])
-        return F.when(least[0] < 2 * state["spare"], one_more).otherwise(state["winners"])
+    """From the cutoff on, take each ticket that still fits.
 
-    later = _with_plans(tickets, plans).where(F.col("ticket") >= F.col("plan.cutoff"))
+    If that comes closer, the least of the others is taken too, and late winners make room for it.
+    """
+    later = _with_plans(tickets, plans).where("ticket >= plan.cutoff AND ticket < plan.horizon")
     queues = (
         top_per_group(later, ["source"], ["ticket"], _LAST_TICKETS)
         .groupBy("source", "plan.spare")
-        .agg(F.sort_array(F.collect_list(F.struct("ticket", "words"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("ticket", "words"))).alias("queue"))
     )
-    start = record_of(spare=F.col("spare"), winners=F.array().cast("array<bigint>"))
-    picked = queues.select("source", F.aggregate("entries", start, offer, finish))
+    taken = _fill(F.col("queue"), F.col("spare"))
+    others = F.array_except("queue", taken["entries"])
+    least = F.array_min(F.transform(others, lambda one: F.array(one["words"], one["ticket"])))
+    returned = _fill(F.reverse(taken["entries"]), least[0] - taken["room"])
+    staying = F.array_except(taken["entries"], returned["entries"])
+    swapped = F.when(returned["room"] < taken["room"], F.array_append(staying["ticket"], least[1]))
+    picked = queues.select("source", swapped.otherwise(taken["entries"]["ticket"]))
     for source, winners in picked.collect():
         plans[source].winners = winners
 
 
+def _fill(queue: Column, room: Column) -> Column:
+    """The ``entries`` of a queue that fit one after the other, and the ``room`` that is left."""
+
+    def offer(state: Column, entry: Column) -> Column:
+        entries = F.array_append(state["entries"], entry)
+        taken = record_of(room=state["room"] - entry["words"], entries=entries)
+        return F.when(entry["words"] <= state["room"], taken).otherwise(state)
+
+    nothing = F.array().cast("array<struct<ticket:bigint,words:bigint>>")
+    return F.aggregate(queue, record_of(room=room, entries=nothing), offer)
+
+
 def _rate(plan: Column, max_copies: int) -> Column:
     tilted = F.least(F.exp(plan["tilt"] * F.col("size")), F.lit(float(max_copies)))
     return F.when(F.col("size") > 0, tilted).otherwise(0.0)
