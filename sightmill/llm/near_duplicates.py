@@ -149,14 +149,13 @@ class _Join:
         at_roots = self.originals.withColumns({"node": roots, "group": F.col("doc_id")})
         members = self._weigh_nodes(self._branch(at_roots))
         is_crowded = F.col("outside") > self.paths.chunk_size
-        leaves, found = [members.where(~is_crowded)], []
+        leaves, found = _as_leaves(members.where(~is_crowded)), []
         if (crowded := members.where(is_crowded)).count():
             found.append(groups := connected_components(self._probe(crowded)))
             grouped = crowded.join(groups.hint("merge"), "doc_id", "left")
             small = self._descend(grouped.withColumn("group", F.coalesce("parent", "doc_id")))
-            leaves.append(_pool(reduce(DataFrame.unionByName, small)))
-        is_outside = F.col("group") != F.col("largest")
-        cells = self._cells(reduce(DataFrame.unionByName, leaves), is_outside, F.col("outside"))
+            leaves = leaves.unionByName(_pool(reduce(DataFrame.unionByName, small)))
+        cells = self._cells(leaves, F.col("is_outside"), F.col("outside"))
         return reduce(DataFrame.unionByName, found, self._compare(cells))
 
     def _descend(self, members: DataFrame) -> Iterator[DataFrame]:
@@ -273,7 +272,12 @@ def _pool(leaves: DataFrame) -> DataFrame:
         "outside": F.coalesce("pool_outside", "outside"),
     }
     members = leaves.join(store(pools).hint("merge"), "largest", "left").withColumns(pooled)
-    return members.select(*_MEMBER, "total", "outside", "largest").distinct()
+    return _as_leaves(members).distinct()
+
+
+def _as_leaves(members: DataFrame) -> DataFrame:
+    is_outside = (F.col("group") != F.col("largest")).alias("is_outside")
+    return members.select("node", "doc_id", "group", "total", "outside", is_outside)
 
 
 def _suspects(batch: pa.RecordBatch, cells: list[slice], min_agreement: int) -> pa.RecordBatch:
