@@ -125,10 +125,12 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 def _sketch(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> dict:
         sets = ShingleSets.of(batch["text"], paths.shingle_words)
+        # Stored byte plane by byte plane, so that the first plane can travel alone as the sketch.
+        planes = sets.minhashes(paths.seed).view(np.uint8).reshape(-1, N_MINHASHES, 4).mT
         return {
             "n_shingles": sets.sizes(),
             "fingerprint": sets.fingerprints(),
-            "minhashes": [row.tobytes() for row in sets.minhashes(paths.seed)],
+            "minhashes": [row.tobytes() for row in planes],
         }
 
     fields = "n_shingles bigint, fingerprint binary, minhashes binary"
@@ -166,7 +168,7 @@ class _Join:
             if not (large := members.where(~is_small)).count():
                 break
             yield members.where(is_small)
-            members = self._weigh_nodes(self._branch(self._with_minhashes(large)))
+            members = self._weigh_nodes(self._branch(self._attach(large, F.col("minhashes"))))
         yield members
 
     def _branch(self, members: DataFrame) -> DataFrame:
@@ -174,9 +176,9 @@ class _Join:
         seed, fan_out = self.paths.seed, 1 / self.paths.threshold
         n_choices = F.floor(fan_out + draw_uniform(seed, "node"))
         function = draw_below(N_MINHASHES, seed, "node", "choice").cast("int")
-        token = F.substring("minhashes", 4 * function + 1, 4)
+        token = (F.substring("minhashes", function + 1 + n * N_MINHASHES, 1) for n in range(4))
         chosen = members.withColumn("choice", F.explode(F.sequence(F.lit(1), n_choices)))
-        return chosen.withColumn("node", F.xxhash64("node", "choice", token)).select(*_MEMBER)
+        return chosen.withColumn("node", F.xxhash64("node", "choice", *token)).select(*_MEMBER)
 
     def _weigh_nodes(self, members: DataFrame) -> DataFrame:
         """The members of nodes with several groups, with the node's ``total`` weight, its
@@ -239,15 +241,16 @@ class _Join:
             for batch, runs in _whole_runs(batches, "trial"):
                 yield pa.concat_batches([_confirmed_links(batch[run], paths) for run in runs])
 
-        sketched = _in_runs(self._with_minhashes(cells), "cell")
+        sketch = F.substring("minhashes", 1, N_MINHASHES).alias("sketch")
+        sketched = _in_runs(self._attach(cells, sketch), "cell")
         named = sketched.mapInArrow(find_suspects, "trial bigint, doc_id bigint")
         suspects = store(named.distinct())
         wanted = Lookup(suspects.select("doc_id").distinct(), "doc_id").attach_unique(self.texts)
         trials = suspects.join(wanted.distinct().hint("merge"), "doc_id")
         return _in_runs(trials, "trial").mapInArrow(confirm, "doc_id bigint, parent bigint")
 
-    def _with_minhashes(self, members: DataFrame) -> DataFrame:
-        return members.join(self.originals.select("doc_id", "minhashes").hint("merge"), "doc_id")
+    def _attach(self, members: DataFrame, column: Column) -> DataFrame:
+        return members.join(self.originals.select("doc_id", column).hint("merge"), "doc_id")
 
 
 def _pool(leaves: DataFrame) -> DataFrame:
@@ -287,11 +290,11 @@ def _suspects(batch: pa.RecordBatch, cells: list[slice], min_agreement: int) ->
     mostly name the same trial, and a text travels once to it and not once per tree.
     """
     ids, groups, chunks = (batch[name].to_numpy() for name in ("doc_id", "group", "chunk"))
-    minhashes = np.frombuffer(b"".join(batch["minhashes"].to_numpy(False)), "<u4")
-    low_bytes = minhashes.astype(np.uint8).reshape(len(batch), N_MINHASHES)
+    sketches = np.frombuffer(b"".join(batch["sketch"].to_numpy(zero_copy_only=False)), np.uint8)
+    sketches = sketches.reshape(len(batch), N_MINHASHES)
     trials, suspects = [], []
     for cell in cells:
-        is_close = _agreement(low_bytes[cell]) >= min_agreement
+        is_close = _agreement(sketches[cell]) >= min_agreement
         is_close &= groups[cell, None] != groups[cell]
         if not is_close.any():
             continue
