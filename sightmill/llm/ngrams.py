@@ -36,16 +36,13 @@ def token_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
         first_block = TaskContext.get().partitionId() << 24
         for block, batch in enumerate(rebatch(batches, block_bytes), first_block):
             words = Words.split(pc.ascii_lower(batch["text"]))
-            # Token 0 ends every text, and is the context of the next one's first word.
-            hashes = np.concatenate([np.zeros(1, np.uint64), hash_strings(words.vocabulary)])
-            tokens = np.insert(words.codes + 1, words.lengths.cumsum(), 0)
             trains = batch["trains"].to_numpy(zero_copy_only=False)
             yield pa.record_batch(
                 {
                     "block": [block],
-                    "n_tokens": [len(tokens)],
+                    "n_tokens": [len(words.codes) + len(batch)],
                     "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                    "content": [pack(hashes, tokens, words.lengths + 1, trains)],
+                    "content": [pack(*_as_tokens(words), words.lengths + 1, trains)],
                 }
             )
 
@@ -77,8 +74,8 @@ class Block:
     @classmethod
     def read(cls, content: bytes, order: int) -> Self:
         """Find the n-grams of up to ``order`` tokens. None reaches across the start of a text."""
-        hashes, tokens, text_lengths, trains = unpack(content)
-        hashes = hashes.view(np.uint64)
+        hash_steps, tokens, text_lengths, trains = unpack(content)
+        hashes = hash_steps.view(np.uint64).cumsum()
         position = np.arange(len(tokens)) - np.repeat(offsets_of(text_lengths)[:-1], text_lengths)
         keys = np.concatenate([[0], _as_keys(hashes, 1)])
         links = [np.zeros((2, len(keys)), np.int32)]
@@ -151,6 +148,18 @@ def take_census(blocks: DataFrame, order: int, n_shards: int, post: Post) -> Dat
     return reports.groupBy("stop").applyInArrow(answer, f"{PARCEL_COLUMNS}, n_words bigint")
 
 
+def _as_tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The steps between the hashes of a vocabulary, and the texts as indices into it.
+
+    Token 0 ends every text, and is the context of the next one's first word. The words follow by
+    falling frequency and then by hash, which makes both arrays pack smaller.
+    """
+    hashes = hash_strings(words.vocabulary)
+    order = np.lexsort([hashes, -np.bincount(words.codes)])
+    steps = np.diff(hashes[order], prepend=np.zeros(2, np.uint64))
+    return steps, np.insert(np.argsort(order)[words.codes] + 1, words.lengths.cumsum(), 0)
+
+
 def _count(reports: Mail) -> tuple[Mail, int]:
     """A shard's replies, and how many of its n-grams are single words seen in training."""
     keys = reports.keys()
