@@ -64,6 +64,7 @@ def plan_mix(
     budget_share: float = 1.0,
     max_copies: int = 2,
     seed: int = DEFAULT_SEED,
+    keep_columns: bool = True,
 ) -> DataFrame:
     """Decide how often each document enters a mix of ``budget_share`` times all words.
 
@@ -73,7 +74,8 @@ def plan_mix(
 
     Adds or replaces ``size`` (words), ``source_size``, ``target`` (see :func:`share_budget`),
     ``rate`` and ``copies``, which is the rate rounded down or up. The result depends on the rows
-    and the seed alone.
+    and the seed alone. Without ``keep_columns``, only ``doc_id`` and ``source`` stay beside them,
+    which spares a second reading of the texts.
 
     Null is a source like any other. A document without words has size 0 and no copies. Every row
     counts; rows equal in source, size and ``doc_id``, null or not, are rounded the same way.
@@ -103,7 +105,7 @@ def plan_mix(
     rounds_up = (ticket < plan["cutoff"]) | F.array_contains(plan["winners"], ticket)
     copies = (F.floor(rate) + F.when(rounds_up, 1).otherwise(0)).cast("int")
     decided = {"source_size": plan["source_size"], "target": plan["target"]}
-    planned = _with_plans(sized, plans, name)
+    planned = _with_plans(sized if keep_columns else sizes, plans, name)
     return planned.withColumns({**decided, "rate": rate, "copies": copies}).drop(name)
 
 

@@ -148,7 +148,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     docs = read_corpus_table(spark, data_dir, "documents")
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    planned = plan_mix(docs, mix_weights, **MIX_OPTIONS)
+    planned = plan_mix(docs, mix_weights, keep_columns=False, **MIX_OPTIONS)
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate")
 
 

@@ -47,6 +47,15 @@ def test_rates_are_tilted_and_copies_meet_the_targets(spark, monkeypatch):
         assert fractions[half, 1].mean() == pytest.approx(fractions[half, 0].mean(), abs=0.05)
 
 
+def test_a_plan_without_the_other_columns_does_not_read_the_texts_again(spark, tmp_path):
+    rows = [(n, ["a", "b", None][n % 3], "w " * (n % 17) or None) for n in range(90)]
+    small_table(spark, rows, COLUMNS).write.parquet(path := str(tmp_path / "docs"))
+    docs, weights = spark.read.parquet(path), {"a": 3, "b": 2, None: 1}
+    narrow, wide = plan_mix(docs, weights, keep_columns=False), plan_mix(docs, weights)
+    assert wide.inputFiles() and not narrow.inputFiles()
+    assert narrow.orderBy("doc_id").collect() == wide.drop("text").orderBy("doc_id").collect()
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a b"), (2, "é", None), (3, "Z", ""), (None, "a", "a b c")]
     rows += [(4, "a", "a b c")] * 2 + [(5, "long", "w " * 200_000)]
