@@ -58,5 +58,24 @@ class Matcher:
         return np.divmod(np.flatnonzero(rough >= (kth_best - margin)[:, None]), len(self.ids))
 
 
+def group_nearby(vectors: np.ndarray, sizes: np.ndarray, capacity: int) -> list[np.ndarray]:
+    """Row numbers in groups of like direction: single rows, or ``sizes`` within ``capacity``.
+
+    A group that is too large is cut across the axis along which it spreads most.
+    """
+    units = _unit_rows(vectors, lengths(vectors), np.float64)
+    groups, pending = [], [np.arange(len(vectors))]
+    while pending:
+        rows = pending.pop()
+        if len(rows) == 1 or sizes[rows].sum() <= capacity:
+            groups.append(rows)
+            continue
+        centred = units[rows] - units[rows].mean(axis=0)
+        along = centred @ np.linalg.svd(centred, full_matrices=False).Vh[0]
+        cut = np.clip(np.count_nonzero(along < 0), len(rows) // 8 or 1, len(rows) * 7 // 8)
+        pending.extend(np.split(rows[np.argsort(along)], [cut]))
+    return groups
+
+
 def _unit_rows(matrix: np.ndarray, row_lengths: np.ndarray, precision) -> np.ndarray:
     return np.divide(matrix, row_lengths[:, None], out=np.empty(matrix.shape, precision))

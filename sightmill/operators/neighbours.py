@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sightmill.common.joins import Lookup
 from sightmill.common.ordering import top_per_group
+from sightmill.functions.packed import pack_features
 from sightmill.operators.search import DEFAULT_RECALL, CellIndex, exact_search
 from sightmill.operators.similarity import first_members
 from sightmill.storage import materialize
@@ -29,7 +30,7 @@ def nearest_neighbours(samples: DataFrame, k: int = 5, recall: float = DEFAULT_R
     samples = samples.select("sample_id", "label", "features", _fingerprint())
     copy = F.struct(F.col("sample_id").alias("id"), "label")
     vectors = materialize(
-        top_per_group(samples, ["fingerprint"], ["sample_id"], k + 1)
+        top_per_group(pack_features(samples), ["fingerprint"], ["sample_id"], k + 1)
         .groupBy("fingerprint")
         .agg(
             F.min("sample_id").alias("id"),
@@ -64,8 +65,9 @@ def match_to_samples(
     vectors: DataFrame, key: str, samples: DataFrame, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """For each of ``vectors``, about the most similar sample; nulls if there are no samples."""
-    queries = materialize(vectors.select(F.col(key).alias("query_id"), "features"))
-    distinct = top_per_group(samples.select("*", _fingerprint()), ["fingerprint"], ["sample_id"], 1)
+    queries = materialize(pack_features(vectors.select(F.col(key).alias("query_id"), "features")))
+    samples = pack_features(samples.select("sample_id", "label", "features", _fingerprint()))
+    distinct = top_per_group(samples, ["fingerprint"], ["sample_id"], 1)
     matches = CellIndex(materialize(_as_corpus(distinct)), recall).search(queries, 1)
     answered = queries.select("query_id").join(matches, "query_id", "left")
     return answered.select(F.col("query_id").alias(key), "match_id", "match_label", "cosine")

@@ -2,6 +2,7 @@
 
 ``queries`` have a unique ``query_id`` and ``features``; the ``corpus`` has a unique ``match_id``
 and ``features``. Both searches return the other columns of both sides, ``cosine`` and ``rank``.
+The features may be arrays or packed.
 """
 
 import math
@@ -9,15 +10,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sightmill.common.joins import Lookup
 from sightmill.common.ordering import top_per_group
-from sightmill.functions.arrow import in_blocks, to_matrix
+from sightmill.functions.arrow import in_blocks
 from sightmill.functions.columns import DEFAULT_SEED, draw_below
-from sightmill.functions.matching import Matcher
+from sightmill.functions.matching import Matcher, Matches, group_nearby
+from sightmill.functions.packed import pack_features, unpack
 from sightmill.session import prepare_workers
 from sightmill.storage import materialize
 
@@ -26,9 +29,13 @@ MIN_CELL_SIZE, MAX_CELL_SIZE = 64, 2048
 # The pivots below one node of the tree, on average. Those below the root are broadcast.
 FAN_OUT = 4096
 MAX_SCAN_QUERY_BYTES = 256 * 2**20
-# How much of the corpus, and how many queries, one task compares at a time.
-MEMBERS_PER_TILE = 8192
-QUERIES_PER_TILE = 32_768
+# How much of the corpus, and how many queries, one task holds at a time, packed.
+MEMBERS_PER_TILE = 65_536
+QUERIES_PER_TILE = 131_072
+# How many vectors of either side it unpacks and compares at a time.
+ROWS_PER_BLOCK = 8192
+# A corpus too small to fill so many shards gets smaller ones, which keeps all cores busy.
+SHARDS_PER_CORE = 2
 CALIBRATION_QUERIES = 1000
 FIRST_BEAM = 8
 NEAR_COPY_COSINE = 1 - 1e-6
@@ -47,7 +54,7 @@ def exact_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     shared = corpus.sparkSession.sparkContext.broadcast(stored.table.toArrow())
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, MEMBERS_PER_TILE):
+        for block in in_blocks(batches, ROWS_PER_BLOCK):
             yield from _match_blocks(shared.value, block, k).to_batches()
 
     return _keep_best(corpus.mapInArrow(match, _match_schema(queries, corpus)), k)
@@ -61,13 +68,16 @@ class CellIndex:
     the depth follows the size of the corpus. How widely a query searches it is measured, as the
     width at which trial queries find the share ``recall`` of their true matches.
 
+    Cells that lie close together form a shard. A query's vector is sent once to each shard on its
+    route, however many cells it visits there. Shards change what is shuffled, never the answer.
+
     The index holds ids and no copy of the vectors. Corpus and queries are read several times, so
     pass stored tables. Remove copies from the corpus first, as no pivots can tell them apart.
     """
 
     def __init__(self, corpus: DataFrame, recall: float = DEFAULT_RECALL, seed: int = DEFAULT_SEED):
         prepare_workers(corpus.sparkSession)
-        self.corpus, self.recall, self.seed = corpus, recall, seed
+        self.corpus, self.recall, self.seed = pack_features(corpus), recall, seed
         n_vectors, lowest_id = corpus.agg(F.count("*"), F.min("match_id")).collect()[0]
         # Each level keeps one vector in so many, and is a part of the level below it.
         strides = [min(max(6 * math.isqrt(n_vectors), MIN_CELL_SIZE), MAX_CELL_SIZE)]
@@ -77,9 +87,9 @@ class CellIndex:
         def is_pivot(stride: int) -> Column:
             return (draw_below(stride, seed, "match_id") == 0) | (F.col("match_id") == lowest_id)
 
-        vectors = corpus.select("match_id", "features")
-        top = vectors.where(is_pivot(strides[0])).toArrow()
-        self._top, self._levels = corpus.sparkSession.sparkContext.broadcast(top), []
+        vectors = self.corpus.select("match_id", "features")
+        pivots = materialize(vectors.where(is_pivot(strides[0])))
+        self._top, self._levels = corpus.sparkSession.sparkContext.broadcast(pivots.toArrow()), []
         for above, stride in zip(strides, [*strides[1:], 1]):
             level = vectors if stride == 1 else materialize(vectors.where(is_pivot(stride)))
             routes = self._route(level.toDF("query_id", "features"), beam=1, n_cells=1)
@@ -87,14 +97,16 @@ class CellIndex:
             cell = F.when(is_pivot(above), F.col("match_id")).otherwise(F.col("_cell"))
             placed = routes.withColumnRenamed("query_id", "match_id")
             self._cells = Lookup(placed.select("match_id", cell.alias("_cell")), "match_id")
+            self._shards = _shards(pivots, self._cells)
             if stride > 1:
-                self._levels.append(self._cells.attach_unique(level))
+                pivots = self._cells.attach_unique(level)
+                self._levels.append((self._shards.attach(pivots), self._shards))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """About the ``k`` best matches of each query, with their exact cosines."""
         routes = self._route(queries, *self._calibrate(queries, k))
-        members = self._cells.attach_unique(self.corpus)
-        return _keep_best(_match_in_cells(_visitors(queries, routes), members, k), k)
+        members = self._shards.attach(self._cells.attach_unique(self.corpus))
+        return _keep_best(_match_in_cells(_visitors(queries, routes, self._shards), members, k), k)
 
     def _route(self, points: DataFrame, beam: int, n_cells: int) -> DataFrame:
         """Each ``query_id`` with its ``n_cells`` nearest cells, as rows of ``_cell`` and ``rank``.
@@ -107,15 +119,16 @@ class CellIndex:
         def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matcher = _matcher(top.value)
             for batch in batches:
-                rows, pivots, _ = matcher.best(to_matrix(batch["features"]), first_width)
+                rows, pivots, _ = matcher.best(unpack(batch["features"]), first_width)
                 ranks = 1 + np.arange(len(rows)) - np.searchsorted(rows, rows)
                 columns = [batch["query_id"].take(rows), matcher.ids[pivots], ranks]
                 yield pa.record_batch(columns, names=["query_id", "_cell", "rank"])
 
         columns = f"{points.select('query_id').schema.toDDL()}, _cell bigint, rank bigint"
         routes = points.mapInArrow(enter, columns)
-        for level, width in zip(self._levels, widths):
-            nearest = _keep_best(_match_in_cells(_visitors(points, routes), level, width), width)
+        for (level, shards), width in zip(self._levels, widths):
+            visitors = _visitors(points, routes, shards)
+            nearest = _keep_best(_match_in_cells(visitors, level, width), width)
             routes = nearest.select("query_id", F.col("match_id").alias("_cell"), "rank")
         return routes
 
@@ -144,49 +157,104 @@ class CellIndex:
             beam *= 3
 
 
-def _visitors(points: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each point once for every ``_cell`` on its route."""
-    cells = routes.groupBy("query_id").agg(F.collect_list("_cell").alias("_cell"))
-    return Lookup(cells, "query_id").attach_unique(points).withColumn("_cell", F.explode("_cell"))
+def _shards(pivots: DataFrame, cells: Lookup) -> Lookup:
+    """The ``_shard`` of each pivot's ``_cell``. Only pivots below one node share a shard."""
+    n_cores = pivots.sparkSession.sparkContext.defaultParallelism
+    capacity = min(MEMBERS_PER_TILE, cells.n_rows // (SHARDS_PER_CORE * n_cores))
+    parent = F.col("_cell") if "_cell" in pivots.columns else F.lit(0)
+    nodes = pivots.select(parent.alias("parent"), F.col("match_id").alias("_cell"), "features")
+
+    def gather(siblings: pa.Table) -> pa.Table:
+        ids = siblings["_cell"].to_numpy().astype(np.int64)
+        shards, sizes = np.empty_like(ids), siblings["count"].to_numpy()
+        for rows in group_nearby(unpack(siblings["features"]), sizes, capacity):
+            shards[rows] = ids[rows].min()
+        return pa.table({"_cell": ids, "_shard": shards})
+
+    families = nodes.join(cells.table.groupBy("_cell").count(), "_cell").groupBy("parent")
+    return Lookup(families.applyInArrow(gather, "_cell bigint, _shard bigint"), "_cell")
+
+
+def _visitors(points: DataFrame, routes: DataFrame, shards: Lookup) -> DataFrame:
+    """Each point once for every ``_shard`` on its route, with the ``_cells`` it visits there."""
+    stops = F.collect_list(F.struct("_shard", "_cell")).alias("_stops")
+    journeys = Lookup(shards.attach(routes).groupBy("query_id").agg(stops), "query_id")
+    here = F.filter("_stops", lambda stop: stop["_shard"] == F.col("_shard"))
+    return (
+        journeys.attach_unique(pack_features(points))
+        .withColumn("_shard", F.explode(F.array_distinct("_stops._shard")))
+        .select(*points.columns, "_shard", here["_cell"].alias("_cells"))
+    )
 
 
 def _match_in_cells(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each visitor's best ``k`` members of its cell. Crowded cells are cut into tiles."""
-    sides = visitors.select("_cell", F.lit(True).alias("visits")).union(
-        members.select("_cell", F.lit(False))
+    """Each visitor's best ``k`` members of its cells. Crowded shards are cut into tiles."""
+    sides = visitors.select("_shard", F.lit(True).alias("visits")).union(
+        members.select("_shard", F.lit(False))
     )
-    grid = sides.groupBy("_cell").agg(
+    sizes = sides.groupBy("_shard").agg(
         F.ceil(F.count_if("visits") / QUERIES_PER_TILE).alias("_n_rows"),
         F.ceil(F.count_if(~F.col("visits")) / MEMBERS_PER_TILE).alias("_n_columns"),
     )
-    crowded = Lookup(grid.where("_n_rows * _n_columns > 1"), "_cell")
-    tile = ["_cell", "_row", "_column"]
+    grid = Lookup(sizes.where("_n_rows * _n_columns > 0"), "_shard")
+    (n_tiles,) = grid.table.agg(F.sum(F.col("_n_rows") * F.col("_n_columns"))).collect()[0]
+    tile = ["_shard", "_row", "_column"]
 
     def one_of(count: str, key: str) -> Column:
-        return F.pmod(F.hash(key), F.coalesce(count, F.lit(1)))
+        return F.pmod(F.hash(key), F.col(count))
 
     def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     def tiled(side: DataFrame, row: Column, column: Column) -> GroupedData:
-        placed = crowded.attach(side, "left").select(*side.columns, row, column)
-        return placed.toDF(*side.columns, "_row", "_column").groupBy(*tile)
+        placed = grid.attach(side).select(*side.columns, row, column)
+        placed = placed.toDF(*side.columns, "_row", "_column")
+        # The tasks grow in number with the tiles, so that sorting them does not spill.
+        return placed.repartition(n_tiles or 1, *tile).groupBy(*tile)
 
     def match(queries: pa.Table, corpus: pa.Table) -> pa.Table:
-        return _match_blocks(queries.drop_columns(tile), corpus.drop_columns(tile), k)
+        return _match_in_shard(queries.drop_columns(tile), corpus.drop_columns(tile), k)
 
     query_tiles = tiled(visitors, one_of("_n_rows", "query_id"), each_of("_n_columns"))
     corpus_tiles = tiled(members, each_of("_n_rows"), one_of("_n_columns", "match_id"))
-    schema = _match_schema(visitors.drop("_cell"), members.drop("_cell"))
+    schema = _match_schema(visitors.drop("_shard", "_cells"), members.drop("_shard", "_cell"))
     return query_tiles.cogroup(corpus_tiles).applyInArrow(match, schema)
 
 
 def _matcher(corpus: pa.Table) -> Matcher:
-    return Matcher(to_matrix(corpus["features"]), corpus["match_id"].to_numpy())
+    return Matcher(unpack(corpus["features"]), corpus["match_id"].to_numpy())
 
 
 def _match_blocks(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
-    query_rows, corpus_rows, cosines = _matcher(corpus).best(to_matrix(queries["features"]), k)
+    return _paired(queries, corpus, _matcher(corpus).best(unpack(queries["features"]), k))
+
+
+def _match_in_shard(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
+    """Each query's best ``k`` among the members of the ``_cells`` that it visits."""
+    visiting = pc.list_parent_indices(queries["_cells"]).to_numpy()
+    visited = pc.list_flatten(queries["_cells"]).to_numpy()
+    vectors, corpus = queries["features"].combine_chunks(), corpus.combine_chunks()
+    cells, ids = corpus["_cell"].to_numpy(), corpus["match_id"].to_numpy()
+
+    def blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+        return (rows[at : at + ROWS_PER_BLOCK] for at in range(0, len(rows), ROWS_PER_BLOCK))
+
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for cell in np.intersect1d(cells, visited):
+        for members in blocks(np.flatnonzero(cells == cell)):
+            matcher = _matcher(corpus.take(members))
+            for visitors in blocks(visiting[visited == cell]):
+                left, right, cosines = matcher.best(unpack(vectors.take(visitors)), k)
+                found.append((visitors[left], members[right], cosines))
+    left, right, cosines = (np.concatenate(column) for column in zip(*found))
+    order = np.lexsort((ids[right], -cosines, left))
+    best = order[np.arange(len(order)) - np.searchsorted(left[order], left[order]) < k]
+    matches = left[best], right[best], cosines[best]
+    return _paired(queries.drop_columns("_cells"), corpus.drop_columns("_cell"), matches)
+
+
+def _paired(queries: pa.Table, corpus: pa.Table, matches: Matches) -> pa.Table:
+    query_rows, corpus_rows, cosines = matches
     left = queries.drop_columns("features").take(query_rows)
     right = corpus.drop_columns("features").take(corpus_rows)
     names = [*left.column_names, *right.column_names, "cosine"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sightmill.common.sizing import small_table
 from sightmill.functions.matching import Matcher
+from sightmill.functions.packed import pack, unpack
 from sightmill.functions.vectors import cosine
 from sightmill.operators import search
 from sightmill.operators.neighbours import match_to_samples, nearest_neighbours
@@ -143,6 +144,43 @@ def test_a_crowd_of_near_copies_needs_no_more_visits(spark, monkeypatch):
     assert len(n_visits) == 1 and n_visits[0] <= 2 * len(matrix)
 
 
+def test_a_vector_is_sent_once_per_shard_and_finds_the_same_neighbours(spark, monkeypatch):
+    samples = samples_of(spark, np.random.default_rng(0).integers(0, 9, (1500, 64)) / 4)
+    sent, match_in_cells = [], search._match_in_cells
+
+    def measure(visitors, members, k):
+        figures = F.count("*"), F.sum(F.size("_cells")), F.max(F.octet_length("features"))
+        sent.append(visitors.agg(*figures).first())
+        return match_in_cells(visitors, members, k)
+
+    monkeypatch.setattr(search, "_match_in_cells", measure)
+    monkeypatch.setattr(search, "MAX_CELL_SIZE", 16)
+    sharded = sorted(nearest_neighbours(samples).collect())
+    monkeypatch.setattr(search, "SHARDS_PER_CORE", 8)
+    assert sorted(nearest_neighbours(samples).collect()) == sharded
+    (n_copies, n_visits, n_bytes), (n_copies_to_small_shards, same_visits, _) = sent
+    assert n_visits == same_visits > 3 * n_copies and n_copies < n_copies_to_small_shards
+    assert n_bytes < 4 * 64
+
+
+def test_a_crowd_of_near_copies_visits_no_more_cells_within_its_shards(spark):
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(6000, 2)) @ rng.normal(size=(2, 64))
+    matrix[:2000] = matrix[0] + rng.normal(0, 1e-5, (2000, 64))
+    vectors = samples_of(spark, matrix).drop("label")
+    index = search.CellIndex(vectors.toDF("match_id", "features"))
+    _, n_cells = index._calibrate(vectors.toDF("query_id", "features"), 6)
+    assert n_cells <= 2
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_packing_keeps_every_bit(precision):
+    matrix = np.random.default_rng(0).normal(size=(20, 33)).astype(precision)
+    matrix[0, :3] = -0.0, np.finfo(precision).smallest_subnormal, np.finfo(precision).max
+    unpacked = unpack(pack(matrix))
+    assert unpacked.shape == matrix.shape and unpacked.tobytes() == matrix.tobytes()
+
+
 @pytest.mark.parametrize("matrix", [np.ones((1, 3)), np.eye(3), np.zeros((9, 3))])
 def test_nearest_neighbours_of_very_few_or_equal_vectors(spark, matrix):
     samples = samples_of(spark, matrix)
