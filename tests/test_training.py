@@ -110,6 +110,18 @@ def test_boosting_curve_and_report_agree_with_mllib(spark, sample_dir, tmp_path)
     assert spark.read.parquet(f"{tmp_path}/accuracy").first().accuracy == pytest.approx(accuracy)
 
 
+def test_boosting_builds_its_histograms_in_few_large_tasks(spark, monkeypatch):
+    monkeypatch.setattr(
+        trained.TrainedClassifier, "fit", lambda _, rows, labels: rows.rdd.getNumPartitions()
+    )
+    points = spark.range(500_000).selectExpr(
+        "string(id % 3) AS label", "array(float(id)) AS features", "true AS is_train"
+    )
+    boosted = trained.boosted_trees()
+    estimators = boosted, trained.one_vs_rest(boosted), trained.random_forest()
+    assert [operators.fit_classifier(points, each) for each in estimators] == [12, 12, 31]
+
+
 def test_boosting_lowers_the_loss(spark, sample_dir):
     curve = training.boosting_loss_by_round(spark, sample_dir).orderBy("n_rounds").collect()
     assert [row.n_rounds for row in curve] == list(range(1, 11))
