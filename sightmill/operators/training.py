@@ -8,13 +8,14 @@ from itertools import accumulate, product
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.common.sizing import small_table
 from sightmill.models.trained import VECTOR, TrainedClassifier, random_forest
 from sightmill.operators.evaluation import accuracy, accuracy_by_model
+from sightmill.operators.logistic_folds import can_share_passes, fit_without_folds
 from sightmill.operators.samples import assign_folds, collect_classes, count_labels, count_split
 from sightmill.operators.scoring import classify_with_each
 from sightmill.session import CONCURRENT_JOBS, run_concurrently
@@ -64,14 +65,24 @@ def cross_validate(
     n_folds: int = 5,
     key: Sequence[str] = ("sample_id",),
 ) -> DataFrame:
-    """Per model and ``fold``: the accuracy on that fold of a fit on all the others."""
+    """Per model and ``fold``: the accuracy on that fold of a fit on all the others.
+
+    Logistic models are fitted together, for all folds and classes; any others fold by fold.
+    """
     spark, classes = samples.sparkSession, collect_classes(count_labels(samples))
     labels, n_rows = [row.label for row in classes], sum(row.n_samples for row in classes)
     trials = list(product(estimators, range(n_folds)))
     n_tasks = _task_count(n_rows, estimators.values())
-    with _cached_vectors(assign_folds(samples, n_folds, key), n_tasks, "fold") as rows:
-        fits = [(estimators[name], rows.where(F.col("fold") != fold)) for name, fold in trials]
-        models = dict(zip(trials, _fit_all(fits, labels, n_rows)))
+    precision = "float32" if dict(samples.dtypes)["features"] == "array<float>" else "float64"
+    with _cached_vectors(assign_folds(samples, n_folds, key), n_tasks, "fold") as vectors:
+        rows = vectors.withColumn("features", vector_to_array(VECTOR, precision))
+        together = _sharing_passes(estimators, n_folds, rows.where(F.col("label") == labels[-1]))
+        alone = [trial for trial in trials if trial not in together]
+        folds = [(estimators[name], fold) for name, fold in together]
+        models = dict(zip(together, fit_without_folds(rows, folds, labels)))
+        fits = [(estimators[name], vectors.where(F.col("fold") != fold)) for name, fold in alone]
+        if fits:
+            models.update(zip(alone, _fit_all(fits, labels, n_rows)))
 
         def test(fold: int) -> DataFrame:
             of_fold = {name: models[name, fold] for name in estimators}
@@ -120,6 +131,22 @@ def boosting_curve(samples: DataFrame, boosted: TrainedClassifier) -> DataFrame:
     )
 
 
+def _sharing_passes(
+    estimators: Mapping[str, Estimator], n_folds: int, last_class: DataFrame
+) -> list[tuple[str, int]]:
+    """The names and folds of the fits that shared passes give just as MLlib would.
+
+    If the last class lies wholly in one fold, MLlib's multinomial fit on the others varies with
+    the partitions of the rows, so that one fit stays with MLlib.
+    """
+    homes = {row.fold for row in last_class.select("fold").distinct().collect()}
+    return [
+        (name, fold)
+        for (name, estimator), fold in product(estimators.items(), range(n_folds))
+        if can_share_passes(estimator) and (homes != {fold} or isinstance(estimator, OneVsRest))
+    ]
+
+
 def _fit_all(
     fits: Sequence[tuple[Estimator, DataFrame]], labels: Sequence[str], n_rows: int
 ) -> list[TrainedClassifier]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sightmill.common.sizing import small_table
 from sightmill.models import trained
+from sightmill.operators import logistic_folds
 from sightmill.operators import training as operators
 from sightmill.operators.samples import split_samples
 from sightmill.plans.training import train_two_class_boosting
@@ -164,6 +165,66 @@ def test_cross_validation(spark, sample_dir):
         assert np.mean([row.accuracy for row in folds]) >= floor
 
 
+def overlapping_classes(spark, n_rows=300):
+    rng = np.random.default_rng(0)
+    classes = rng.integers(0, 3, n_rows)
+    matrix = (rng.normal(size=(3, 12))[classes] + rng.normal(size=(n_rows, 12))) * np.arange(12) + 3
+    rows = [(n, "abc"[classes[n]], matrix[n].tolist(), n % 3) for n in range(n_rows)]
+    rows.append((n_rows, "rare", matrix[0].tolist(), 0))
+    return small_table(spark, rows, "sample_id long, label string, features array<float>, fold int")
+
+
+@pytest.mark.parametrize(
+    "make",
+    [
+        trained.logistic_regression,
+        lambda: trained.logistic_regression(regParam=0.01),
+        lambda: trained.logistic_regression(elasticNetParam=0.0),
+        trained.one_vs_rest,
+    ],
+)
+def test_models_fitted_in_shared_passes_are_those_of_mllib(spark, make):
+    rows, labels = overlapping_classes(spark), ["a", "b", "c", "rare"]
+    models = logistic_folds.fit_without_folds(rows, [(make(), 0), (make(), 1)], labels)
+    for fold, shared in enumerate(models):
+        split = rows.withColumn("is_train", F.col("fold") != fold)
+        alone = operators.fit_classifier(split, make(), labels).model
+        if hasattr(alone, "models"):
+            # MLlib has no model for a last class without training rows; it never wins.
+            weights, intercepts = np.zeros((4, 12)), np.full(4, -np.inf)
+            for number, binary in enumerate(alone.models):
+                weights[number], intercepts[number] = binary.coefficients, binary.intercept
+        else:
+            weights = alone.coefficientMatrix.toArray()
+            intercepts = alone.interceptVector.toArray() + shared.intercepts.mean()
+        np.testing.assert_allclose(shared.weights, weights, rtol=0, atol=1e-8)
+        np.testing.assert_allclose(shared.intercepts, intercepts, rtol=0, atol=1e-8)
+
+
+def test_logistic_models_with_further_options_are_left_to_mllib(spark):
+    for option in ({"fitIntercept": False}, {"standardization": False}, {"thresholds": [0.1, 0.9]}):
+        assert not logistic_folds.can_share_passes(trained.logistic_regression(**option))
+    assert not logistic_folds.can_share_passes(trained.one_vs_rest(trained.boosted_trees()))
+
+
+def test_the_logistic_models_of_all_folds_share_their_passes(spark):
+    context, points = spark.sparkContext, overlapping_classes(spark).drop("fold")
+    estimators = {"logistic": trained.logistic_regression(), "one_vs_rest": trained.one_vs_rest()}
+    context.setLocalProperty("spark.jobGroup.id", "folds")
+    try:
+        assert len(operators.cross_validate(points, estimators).collect()) == 10
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One by one, the 25 fits of ten iterations each would take over 250 jobs.
+    assert 10 < len(context.statusTracker().getJobIdsForGroup("folds")) < 80
+
+
+def test_a_multinomial_fit_without_the_last_class_is_left_to_mllib(spark):
+    last_class = small_table(spark, [(1,), (1,)], "fold int")
+    together = operators._sharing_passes(trained.standard_estimators(), 2, last_class)
+    assert together == [("logistic", 0), ("one_vs_rest", 0), ("one_vs_rest", 1)]
+
+
 def test_a_fold_is_never_trained_on_and_may_be_empty(spark):
     own_class_each = spark.range(3).select(
         F.col("id").alias("sample_id"), F.hex("id").alias("label"), F.array("id").alias("features")
